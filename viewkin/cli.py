@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from viewkin.application import Recommender
 from viewkin.operators.recommend import DEFAULT_K, recommend
 from viewkin.plans import JOBS
+from viewkin.plans.inputs import OUTPUT_DIR
 from viewkin.session import build_session
 from viewkin.sources.scratch import scratch_scope
 from viewkin.sources.streams import read_messages
@@ -60,7 +61,14 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
-    JOBS[options.name](spark, options.tables).write.parquet(options.output)
+    job = JOBS[options.name]
+    defaults = {name: parameter.default for name, parameter in list(inspect.signature(job).parameters.items())[2:]}
+    if unknown := {name for name, _ in options.set} - set(defaults):
+        raise SystemExit(f"{options.name} has no parameter {', '.join(unknown)}; it takes {list(defaults)}")
+    parameters = {name: text if isinstance(defaults[name], str) else json.loads(text) for name, text in options.set}
+    spark.conf.set(OUTPUT_DIR, options.output)
+    with scratch_scope(spark):
+        job(spark, options.tables, **parameters).write.parquet(f"{options.output}/result")
 
 
 def _list_jobs() -> None:
@@ -109,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     job = add("job", _job, "run a job over a folder of input tables", store=False)
     job.add_argument("name", choices=JOBS, metavar="NAME")
     job.add_argument("--tables", required=True, help="folder with one <table>.parquet per input")
-    job.add_argument("--output", required=True, help="new folder for the result")
+    job.add_argument("--output", required=True, help="new folder for the result and what the job stores")
+    job.add_argument("--set", action="append", default=[], type=_key_and_value, metavar="PARAMETER=VALUE")
     add("jobs", None, "list the jobs", store=False)
     return parser

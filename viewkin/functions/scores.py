@@ -1,5 +1,7 @@
 """Similarity scores and their text form."""
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,10 +15,19 @@ def cosine(shared: str, left: str, right: str) -> Column:
     return F.expr(f"sqrt(double({shared}) * {shared} / (double({left}) * {right}))")
 
 
+def tie_level(score: str) -> Column:
+    """A summed score in billionths. Ranking by it keeps the order of summing from breaking a tie."""
+    return F.expr(f"floor({score} * 1e9D + 0.5D)")
+
+
 def score_text(score: Column) -> Column:
     """The shortest text that reads back as `score`: 1.0, 0.89 or, below 0.001, 5.0E-4."""
     plain = score.cast("string")
+
+    def in_16_digits(near_score: Column) -> Column:
+        text = F.regexp_replace(F.format_string("%.15E", near_score), "0*E-0*", "E-")
+        return F.when(text.try_cast("double") == score, text)
+
     # Before Java 19 some tiny powers of two print a 17th digit that they do not need.
-    shorter = F.regexp_replace(F.format_string("%.15E", score), r"(?<=\d)0*E-0*", "E-")
-    too_long = plain.rlike(r"\.\d{16}E-") & (shorter.try_cast("double") == score)
-    return F.when(too_long, shorter).otherwise(plain)
+    shorter = F.coalesce(in_16_digits(score), in_16_digits(score * (1 + sys.float_info.epsilon)), plain)
+    return F.when(plain.rlike(r"\.\d{16}E-"), shorter).otherwise(plain)

@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewkin import schemas
 from viewkin.functions.scores import cosine
+from viewkin.operators.interactions import PAIR, distinct_interactions
 from viewkin.operators.joins import grid_join, lookup, lookup_both
-from viewkin.sources.scratch import measure, scratch_scope
-from viewkin.sources.tables import Table, TotalsTable
-from viewkin.store import add_new_interactions
+from viewkin.sources.scratch import Measured, materialize, measure, scratch_scope
+from viewkin.sources.tables import FoldingTable, TotalsTable
 
+SEEN = "customer string, product string, day date"
 COUNTS = "p1 string, p2 string, co bigint, changed_on date"
 
 
@@ -21,28 +21,27 @@ class OnlineModel:
     One new customer of a popular product changes the cosine of all that product's pairs. Storing
     cosines would mean rewriting most of the model at every merge. So the table holds counts, with
     each product's own customers as the pair `(p, p)`, and the cosine is taken on reading. A merge
-    then writes one row per count that grew, in one atomic step.
+    then writes one row per count that is new or has grown, in one atomic step.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.seen = Table(spark, f"{path}/seen", schemas.INTERACTIONS)
-        self.counts = TotalsTable(spark, f"{path}/counts", COUNTS, co="sum", changed_on="max")
+        self.seen = FoldingTable(spark, f"{path}/seen", SEEN)
+        self.counts = TotalsTable(spark, f"{path}/counts", COUNTS, {"co": "sum", "changed_on": "max"})
 
-    def merge(self, interactions: DataFrame, label: str, day: date | None = None) -> None:
-        """Count the pairs that are new. Repeating a label completes an interrupted merge, or does nothing."""
-        if self.counts.log.has(label):
-            return
-        earlier = self.seen.read_before(label)
-        new = add_new_interactions(self.seen, interactions, label)
-        self.counts.add(_increments(new, earlier).withColumn("changed_on", F.lit(day)), label)
+    def merge(self, interactions: DataFrame, day: date | None = None) -> None:
+        """Count the `(customer, product)` pairs that are new. Merging the same rows again changes nothing."""
+        with scratch_scope(self.seen.spark):
+            self._finish_interrupted_merge()
+            offered = measure(distinct_interactions(interactions))
+            earlier = _baskets_of(offered, self.seen.read())
+            new = offered.df.join(earlier, PAIR, "left_anti").withColumn("day", F.lit(day))
+            self._count(self.seen.append(new), earlier)
 
     def merge_by_day(self, views: DataFrame) -> None:
-        """Merge each day of `arrived_at` in turn. Pass whole days: one that was merged before is skipped."""
-        dated = views.withColumn("day", F.expr("date(arrived_at)"))
-        for day in sorted(row.day for row in dated.select("day").distinct().collect()):
-            in_day = f"arrived_at >= TIMESTAMP_NTZ '{day}' AND arrived_at < TIMESTAMP_NTZ '{day}' + INTERVAL 1 DAY"
-            with scratch_scope(views.sparkSession):
-                self.merge(views.where(in_day), f"day-{day}", day)
+        """Merge the views of each day of `arrived_at` in turn."""
+        for day in sorted(row.day for row in views.selectExpr("date(arrived_at) day").distinct().collect()):
+            midnight = f"TIMESTAMP_NTZ '{day}'"
+            self.merge(views.where(f"arrived_at >= {midnight} AND arrived_at < {midnight} + INTERVAL 1 DAY"), day)
 
     def cooccurrence(self) -> DataFrame:
         """`(p1 < p2, co)`."""
@@ -60,13 +59,23 @@ class OnlineModel:
             F.greatest("changed_on", "changed_on1", "changed_on2").alias("changed_on"),
         )
 
+    def _count(self, new: DataFrame, earlier: DataFrame) -> None:
+        """Pair each new view with the customer's earlier and other new views, and store the sums."""
+        old = earlier.selectExpr("customer", "product AS other", "true AS is_earlier")
+        baskets = old.union(new.selectExpr("customer", "product", "false"))
+        pairs = grid_join(new, baskets, "customer").where("is_earlier OR product <= other")
+        gains = pairs.groupBy(F.expr("least(product, other) AS p1"), F.expr("greatest(product, other) AS p2"))
+        # The label records which version of `seen` the counts have caught up with.
+        label = str(self.seen.version())
+        self.counts.append(gains.agg(F.expr("count(*) AS co"), F.expr("max(day) AS changed_on")), label)
 
-def _increments(new: DataFrame, earlier: DataFrame) -> DataFrame:
-    """`(p1 <= p2, co)` from each new view with the customer's earlier and other new views."""
-    theirs = lookup(earlier, new.select("customer").distinct(), "customer", "left_semi")
-    baskets = theirs.selectExpr("customer", "product AS other", "true AS is_earlier").union(
-        new.selectExpr("customer", "product", "false")
-    )
-    pairs = grid_join(new, baskets, "customer").where("is_earlier OR product <= other")
-    by_pair = pairs.groupBy(F.expr("least(product, other) AS p1"), F.expr("greatest(product, other) AS p2"))
-    return by_pair.agg(F.count("*").alias("co"))
+    def _finish_interrupted_merge(self) -> None:
+        counted, stored = max(map(int, self.counts.labels()), default=0), self.seen.version()
+        if counted < stored:
+            pending = measure(self.seen.appended(after=counted, through=stored))
+            self._count(pending.df, _baskets_of(pending, self.seen.read(counted)))
+
+
+def _baskets_of(views: Measured, seen: DataFrame) -> DataFrame:
+    """The seen pairs of the customers in `views`. This is a merge's only scan of the whole history."""
+    return materialize(lookup(seen.select(PAIR), views.distinct("customer"), "customer", "left_semi"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewkin.functions.text import base_spelling
-from viewkin.operators.interactions import as_interactions, distinct_interactions, parse_lines
+from viewkin.operators.interactions import as_interactions, distinct_interactions, keys_by_kind, parse_lines
 
 # Verdicts of messages that give no view.
 UNUSABLE = ("null_value", "no_product")
@@ -26,9 +26,7 @@ def key_variants(interactions: DataFrame) -> DataFrame:
 
     `main_key` is the spelling with most views, and `stray_views` counts the views of the others.
     """
-    keys = as_interactions(interactions).selectExpr(
-        "stack(2, 'customer', customer, 'product', product) AS (kind, name)"
-    )
+    keys = keys_by_kind(as_interactions(interactions))
     spellings = keys.where("name IS NOT NULL").groupBy("kind", "name").count()
     bases = spellings.groupBy("kind", base_spelling(F.col("name")).alias("base")).agg(
         F.expr("count(*) AS spellings"),

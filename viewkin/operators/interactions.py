@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewkin.functions.text import comma_field, json_member
-from viewkin.operators.joins import lookup
 from viewkin.operators.ranking import require_list_length
 from viewkin.schemas import require_columns
 
@@ -45,11 +44,15 @@ def parse_views(messages: DataFrame) -> DataFrame:
     return with_both_keys(parse_lines(messages)).drop("value")
 
 
+def keys_by_kind(interactions: DataFrame) -> DataFrame:
+    """Two `(kind, name)` rows per interaction, of the kinds `customer` and `product`."""
+    return interactions.selectExpr("stack(2, 'customer', customer, 'product', product) AS (kind, name)")
+
+
 def from_orders(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
     """Who bought which part, from an order table and its lines."""
-    # Thinning the lines first leaves even the largest order with one row per part.
-    parts = lineitem.selectExpr("l_orderkey AS o_orderkey", "l_partkey").distinct()
-    bought = lookup(parts, orders.select("o_orderkey", "o_custkey"), "o_orderkey")
+    # Both sides are plain scans, so adaptive execution can split a very large order by itself.
+    bought = lineitem.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
     return as_interactions(bought, "o_custkey", "l_partkey")
 
 

@@ -43,7 +43,7 @@ def similar_customers(
     ideal = materialize(_score_sums(_exact_matches(_probes(customers), baskets, k), "ideal"))
     for effort in count():
         widening = 2**effort
-        guesses = _guesses(baskets, customers, holders=(k + 1) * widening)
+        guesses = _guesses(baskets, holders=(k + 1) * widening)
         shortlist = top_k(guesses, "id1", [F.desc("guess"), "id2"], (3 * k + 1) * widening)
         found = materialize(_best(_shared_products(shortlist.select("id1", "id2"), baskets), k))
         reached = _assured_share(found, ideal)
@@ -61,21 +61,20 @@ def _participants(matrix: ViewMatrix, min_products: int) -> tuple[Measured, Meas
     return customers, measure(lookup(matrix.blocks(), customers, "customer").select("id", "size", "members"))
 
 
-def _guesses(baskets: Measured, customers: Measured, holders: int) -> DataFrame:
+def _guesses(baskets: Measured, holders: int) -> DataFrame:
     """`(id1, id2, guess)`: a customer, a small holder of one of their keys, and a score that ranks them."""
     spread = baskets.df.repartition(task_count(baskets.df.sparkSession), "id", "members")
-    firsts = spread.selectExpr("id", "members", "posexplode(members) AS (i, a)")
+    firsts = spread.selectExpr("*", "posexplode(members) AS (i, a)")
     reach = f"if(i >= size(members) - {SIGNATURE_SIZE}, {SIGNATURE_SIZE}, 1)"
-    both = firsts.selectExpr("id", "a", f"explode(slice(members, i + 1, {reach})) AS b")
-    keys = both.selectExpr("id AS id1", "xxhash64(a, b) AS key", "a != b AS is_pair")
+    both = firsts.selectExpr("id", "size", "a", f"explode(slice(members, i + 1, {reach})) AS b")
+    keys = both.selectExpr("id AS id1", "size", "xxhash64(a, b) AS key", "a != b AS is_pair")
 
-    smallest = top_k(keys, "key", ["id1"], holders).groupBy("key").agg(F.collect_list("id1").alias("holders"))
-    met = lookup(keys, smallest.where("size(holders) > 1"), "key").selectExpr("*", "explode(holders) AS id2")
+    listed = F.expr("collect_list(struct(id1 AS id2, size)) AS holders")
+    smallest = top_k(keys, "key", ["id1"], holders).groupBy("key").agg(listed).where("size(holders) > 1")
+    met = lookup(keys, smallest, "key").selectExpr("id1", "is_pair", "inline(holders)").where("id1 != id2")
     # Sharing m product pairs takes at least (1 + sqrt(1 + 8m)) / 2 shared products.
-    at_least = "greatest(count_if(NOT is_pair), ceil((1 + sqrt(1 + 8 * count_if(is_pair))) / 2)) AS co"
-    counted = met.where("id1 != id2").groupBy("id1", "id2").agg(F.expr(at_least))
-    sized = lookup(counted, customers.select("id AS id2", "size"), "id2")
-    return sized.selectExpr("id1", "id2", "co * co / size AS guess")
+    at_least = "greatest(count_if(NOT is_pair), ceil((1 + sqrt(1 + 8 * count_if(is_pair))) / 2))"
+    return met.groupBy("id1", "id2").agg(F.expr(f"{at_least} / sqrt(max(size)) AS guess"))
 
 
 def _shared_products(pairs: DataFrame, baskets: Measured) -> DataFrame:

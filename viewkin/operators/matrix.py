@@ -66,7 +66,7 @@ class ViewMatrix:
 
         `rarer` is a number of products in the basket that would, on this basket's evidence alone,
         be a better neighbour for either product than the other one. With `value`, the rows also
-        hold that column of the two cells as `x` and `y`, in no particular order.
+        hold that column of the two cells, as `x` for `j1` and `y` for `j2`.
         """
         member, j = (f"named_struct('j', j, 'value', {value})", ".j") if value else ("j", "")
         firsts = self._tiles(member).selectExpr("*", "posexplode(own) AS (i, a)")
@@ -77,29 +77,29 @@ class ViewMatrix:
             f"least(a{j}, b{j}) AS j1",
             f"greatest(a{j}, b{j}) AS j2",
             "if(diagonal, i, least(i, k)) AS rarer",
-            *(["a.value AS x", "b.value AS y"] if value else []),
+            *(["least(a, b).value AS x", "greatest(a, b).value AS y"] if value else []),
         )
 
-    def shared_counts(self, min_shared: int = 1, best: int | None = None) -> DataFrame:
-        """`(j1, j2, co)`: the exact number of shared customers, for pairs with at least `min_shared`.
+    def shared_counts(self, min_shared: int = 1) -> DataFrame:
+        """`(j1, j2, co)`: the number of shared customers, for all pairs with at least `min_shared`."""
+        giants = _Giants(self, at_most=min_shared - 1)
+        counts = giants.rest.pairs().groupBy("j1", "j2").agg(F.expr("count(*) AS co"))
+        return giants.add_to(counts).where(f"co >= {min_shared}")
 
-        With `best`, pairs may be left out that are not among either product's `best` neighbours
-        by cosine.
-        """
-        if best is None:
-            giants = Giants(self, at_most=min_shared - 1)
-            counts = giants.rest.pairs().groupBy("j1", "j2").agg(F.expr("count(*) AS co"))
-            return giants.add_to(counts).where(f"co >= {min_shared}")
+    def contending_counts(self, k: int, weight: str | None = None) -> DataFrame:
+        """`(j1, j2, co)` without the many pairs that cannot be among either product's best `k`.
 
-        giants = Giants(self)
-        listed = giants.rest.pairs().selectExpr("j1", "j2", "1L AS co", "rarer")
+        With `weight`, a customer counts as much as that column of their cell for the rarer product.
+        """
+        giants = _Giants(self)
+        votes = giants.rest.pairs(weight).selectExpr("j1", "j2", "x AS co" if weight else "1L AS co", "rarer")
         counts = (
-            giants.with_contenders(listed, best)
+            giants.with_contenders(votes.where("co > 0"), k)
             .groupBy("j1", "j2")
             .agg(F.expr("sum(co) AS co"), F.expr("min(rarer) AS rarer"))
         )
         # One shared customer scores by rarity alone, so such a pair loses to its basket's rarest.
-        return giants.add_to(counts).where(f"co >= {min_shared} AND (co > 1 OR rarer < {best})").drop("rarer")
+        return giants.add_to(counts).where(f"co > 1 OR rarer < {k}").drop("rarer")
 
     def describe(self, pairs: DataFrame) -> DataFrame:
         """Add to `(j1, j2)` rows the names `p1`, `p2`, the counts `n1`, `n2` and any other totals."""
@@ -136,7 +136,7 @@ class ViewMatrix:
         )
 
 
-class Giants:
+class _Giants:
     """The few largest baskets of a matrix, counted exactly without listing their pairs.
 
     Each product gets a bit mask of the giant baskets that hold it, and the giants that two

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewkin.operators.interactions import PAIR, distinct_interactions
+from viewkin.operators.interactions import PAIR, distinct_interactions, keys_by_kind
 from viewkin.operators.joins import grid_join, lookup
 from viewkin.sources.scratch import materialize, measure
 
@@ -18,8 +18,7 @@ def dense_core(interactions: DataFrame, min_degree: int = 3) -> DataFrame:
     """
     cells = materialize(distinct_interactions(interactions))
     while True:
-        keys = cells.selectExpr("stack(2, 'customer', customer, 'product', product) AS (kind, name)")
-        weak = measure(keys.groupBy("kind", "name").count().where(f"count < {min_degree}"))
+        weak = measure(keys_by_kind(cells).groupBy("kind", "name").count().where(f"count < {min_degree}"))
         if not weak.rows:
             return cells.select(PAIR)
         for kind in PAIR:

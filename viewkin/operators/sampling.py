@@ -3,6 +3,7 @@
 Samples are drawn by hashing, so a rerun or a retried task draws the same ones.
 """
 
+import logging
 import math
 from dataclasses import replace
 
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 
 from viewkin.functions.scores import cosine
 from viewkin.operators.interactions import PAIR
-from viewkin.operators.joins import grid_join, lookup
-from viewkin.operators.matrix import Giants, ViewMatrix
+from viewkin.operators.joins import lookup
+from viewkin.operators.matrix import ViewMatrix
 from viewkin.operators.ranking import top_k
-from viewkin.operators.similarity import in_key_order, item_similarity
+from viewkin.operators.similarity import in_key_order, item_similarity, with_cosine
 from viewkin.sources.scratch import Measured, measure
 
+log = logging.getLogger(__name__)
+
 # A number in [0, 1) that is fixed for each cell.
 _LOT = f"shiftrightunsigned(xxhash64(customer, product), 11) / {2**53}"
 
@@ -46,7 +49,7 @@ def sampled_similarity(interactions: DataFrame, threshold: float = 0.0) -> DataF
 
 
 def approximate_neighbours(
-    interactions: DataFrame, k: int = 3, quality: float = 0.9, sample_size: int = 64
+    interactions: DataFrame, k: int = 3, quality: float = 0.9, sample_size: int = 32
 ) -> DataFrame:
     """`(product, rank, item, score)`: nearly the best `k` neighbours, with their exact cosines.
 
@@ -61,26 +64,26 @@ def approximate_neighbours(
     if not 0 < quality < 1:
         raise ValueError(f"The quality must lie strictly between 0 and 1, got {quality}")
     matrix = ViewMatrix.of(interactions)
-    giants = Giants(matrix)
     while True:
-        votes = giants.with_contenders(_sampled_pairs(giants.rest, sample_size), k)
-        estimates = giants.add_to(votes.groupBy("j1", "j2").agg(F.sum("co").alias("co")))
+        estimates = _sampled(matrix, sample_size).contending_counts(k, weight="stands_for")
         hoped = _ranked(matrix, estimates, length=2 * k, summed=k)
-        shortlist = measure(hoped.df.select("j1", "j2").distinct())
-        found = _ranked(matrix, giants.add_to(_exact_counts(giants.rest, shortlist)), length=k, summed=k)
+        # A product with no more customers than the sample holds was counted in full.
+        counted = hoped.where(f"n1 <= {sample_size}").distinct("j1", "j2", "co")
+        popular = replace(matrix, products=matrix.products.where(f"n > {sample_size}"))
+        recounted = _exact_counts(popular, hoped.where(f"n1 > {sample_size}").distinct("j1", "j2"))
+        found = _ranked(matrix, counted.df.union(recounted), length=k, summed=k)
         if all(found.totals[name] >= quality * hoped.totals[name] for name in found.totals):
             return found.df.select("product", "rank", "item", "score")
         sample_size *= 4
+        log.info("The estimates were too rough; sampling %d customers per product", sample_size)
 
 
-def _sampled_pairs(matrix: ViewMatrix, sample_size: int) -> DataFrame:
-    """`(j1, j2, co)` per sampled customer of `j1`, where `co` is how many customers they stand for."""
-    cells = matrix.numbered_cells()
-    drawn = cells.where(f"{_LOT} < {sample_size} / n")
-    sample = measure(drawn.selectExpr("customer", "j AS j1", f"greatest(n / {sample_size}, 1) AS co"))
-    baskets = lookup(cells, sample.df.select("customer").distinct(), "customer", "left_semi")
-    met = grid_join(sample.df, baskets.selectExpr("customer", "j AS j2"), "customer")
-    return met.where("j1 < j2").select("j1", "j2", "co")
+def _sampled(matrix: ViewMatrix, sample_size: int) -> ViewMatrix:
+    """The baskets in any product's sample. A drawn cell `stands_for` one or more customers, others for 0."""
+    stands_for = f"if({_LOT} < {sample_size} / n, greatest(n / {sample_size}, 1), 0) AS stands_for"
+    cells = matrix.numbered_cells().selectExpr(*PAIR, stands_for)
+    drawn = cells.where("stands_for > 0").select("customer").distinct()
+    return replace(matrix, cells=lookup(cells, drawn, "customer", "left_semi"))
 
 
 def _exact_counts(matrix: ViewMatrix, pairs: Measured) -> DataFrame:
@@ -90,16 +93,16 @@ def _exact_counts(matrix: ViewMatrix, pairs: Measured) -> DataFrame:
     if matrix.large_baskets.rows:
         large = lookup(matrix.numbered_cells(), matrix.large_baskets, "customer", "left_semi")
         sought = lookup(large.selectExpr("customer", "j AS j1"), pairs, "j1")
-        found = lookup(sought, large.selectExpr("customer", "j AS j2"), ["customer", "j2"], "left_semi")
+        found = sought.join(large.selectExpr("customer", "j AS j2"), ["customer", "j2"], "left_semi")
         hits = hits.union(found.select("j1", "j2"))
-    votes = hits.withColumn("co", F.lit(1)).union(pairs.df.withColumn("co", F.lit(0)))
-    return votes.groupBy("j1", "j2").agg(F.sum("co").alias("co"))
+    return hits.groupBy("j1", "j2").agg(F.count("*").alias("co"))
 
 
 def _ranked(matrix: ViewMatrix, counts: DataFrame, length: int, summed: int) -> Measured:
     """Lists of the given `length`, measured with the score sums over their first `summed` ranks."""
-    scored = matrix.describe(counts).withColumn("score", cosine("co", "n1", "n2"))
-    directed = scored.selectExpr("stack(2, p1, p2, n1, p2, p1, n2) AS (product, item, n)", "j1", "j2", "score")
+    directed = with_cosine(matrix, counts).selectExpr(
+        "stack(2, p1, p2, n1, p2, p1, n2) AS (product, item, n)", "j1", "j2", "n1", "co", "value AS score"
+    )
     return measure(
         top_k(directed, "product", [F.desc("score"), "item"], length),
         overall=f"coalesce(sum(if(rank <= {summed}, score, 0)), 0)",

@@ -26,9 +26,14 @@ def both_ways(pairs: DataFrame, *values: str) -> DataFrame:
     return pairs.selectExpr("stack(2, p1, p2, p2, p1) AS (product, item)", *values)
 
 
-def scored_pairs(matrix: ViewMatrix, min_shared: int = 1, best: int | None = None) -> DataFrame:
-    """Neighbour pairs with ids, names, counts and their cosine as `value`. The rarer product is first."""
-    return matrix.describe(matrix.shared_counts(min_shared, best)).withColumn("value", cosine("co", "n1", "n2"))
+def with_cosine(matrix: ViewMatrix, counts: DataFrame) -> DataFrame:
+    """Add to `(j1, j2, co)` rows the products' names and counts, and their cosine as `value`."""
+    return matrix.describe(counts).withColumn("value", cosine("co", "n1", "n2"))
+
+
+def scored_pairs(matrix: ViewMatrix, min_shared: int = 1) -> DataFrame:
+    """All neighbour pairs with `min_shared` customers, `with_cosine`. The rarer product comes first."""
+    return with_cosine(matrix, matrix.shared_counts(min_shared))
 
 
 def cooccurrence(interactions: DataFrame) -> DataFrame:
@@ -48,7 +53,8 @@ def top_neighbours(matrix: ViewMatrix, k: int = 3, min_shared: int = 1) -> DataF
     dropped before they are named and sorted.
     """
     require_list_length(k)
-    candidates = both_ways(scored_pairs(matrix, min_shared, best=k), "co", "value AS score")
+    contenders = matrix.contending_counts(k).where(F.col("co") >= min_shared)
+    candidates = both_ways(with_cosine(matrix, contenders), "co", "value AS score")
     ranked = top_k(candidates, "product", [F.desc("score"), "item"], k)
     return ranked.select("product", "rank", "item", "co", "score")
 

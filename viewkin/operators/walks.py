@@ -5,11 +5,12 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewkin.operators.joins import lookup
+from viewkin.functions.scores import tie_level
+from viewkin.operators.joins import lookup, lookup_both
 from viewkin.operators.ranking import top_k
 from viewkin.operators.recommend import DEFAULT_K, top_partners
 from viewkin.session import task_count
-from viewkin.sources.scratch import materialize, measure
+from viewkin.sources.scratch import Measured, materialize, measure
 
 # PageRank combines clicks into longer strides while a product has at most this many targets.
 MAX_TARGETS_PER_STRIDE = 100
@@ -26,42 +27,40 @@ def pagerank(model: DataFrame, k: int = DEFAULT_K, damping: float = 0.85, tolera
     product. Each click shrinks the total error by that factor, which fixes the number of clicks
     for a `tolerance`. Lists are short, so several clicks are combined into one shuffle.
     """
-    lists = top_partners(model, k)
     weight = (damping / F.count("*").over(Window.partitionBy("product"))).alias("weight")
-    links = measure(lists.select("product", "item", weight))
-    listed_by = links.df.groupBy(F.col("item").alias("product")).agg(F.count("*").alias("listed_by"))
-    # Shares are scaled to a mean of 1. `inflow` is what jumps bring a product during one stride.
-    inflow = measure(links.df.select("product").distinct().withColumn("share", F.lit(1 - damping)))
-
+    lists = materialize(top_partners(model, k).select("product", "item", weight).toDF("p1", "p2", "weight"))
+    mentions = lists.selectExpr("stack(2, p1, 0, p2, 1) AS (p, listed)").groupBy("p")
+    products = measure(mentions.agg(F.expr("sum(listed) AS listed_by")).withColumn("v", F.monotonically_increasing_id()))
+
+    # A link hands on `weight` times its source's share, plus `fixed`. Shares are scaled to a mean
+    # of 1, and what jumps bring a product is the fixed part of a link to itself.
+    clicks = lookup_both(lists, products, "p").selectExpr("v1 AS v", "v2 AS target", "weight", "0.0D AS fixed")
+    links = measure(clicks.union(products.df.selectExpr("v", "v", "0.0D", f"1 - {damping}D")))
     stride = 1
     while max(k, 2) ** (2 * stride) <= MAX_TARGETS_PER_STRIDE:
-        inflow = measure(_advance(inflow.df, _stride_table(links.df, inflow.df)))
-        onward = links.select("product AS item", "item AS target", "weight AS onward")
-        paths = lookup(links.df, onward, "item").groupBy("product", F.col("target").alias("item"))
-        links = measure(paths.agg(F.expr("sum(weight * onward) AS weight")))
-        stride *= 2
-
-    table = materialize(_stride_table(links.df, inflow.df))
-    shares = table.selectExpr("product", "1.0D AS share")
+        links, stride = measure(_twice(links)), 2 * stride
+
+    shares = products.df.selectExpr("v", "1.0D AS share")
     for done in range(1, math.ceil(math.log(tolerance, damping) / stride) + 1):
-        shares = _advance(shares, table)
+        flows = links.df.join(shares.hint("shuffle_hash"), "v").groupBy(F.expr("target AS v"))
+        shares = flows.agg(F.expr("sum(weight * share + fixed) AS share"))
         if done % STRIDES_PER_WRITE == 0:
             shares = materialize(shares)
-    return shares.join(listed_by, "product", "left").selectExpr(
-        "product", "coalesce(listed_by, 0) AS listed_by", f"try_divide(share, {inflow.rows}) AS share"
+    return products.df.join(shares, "v").selectExpr(
+        "p AS product", "listed_by", f"try_divide(share, {products.rows}) AS share"
     )
 
 
-def _stride_table(links: DataFrame, inflow: DataFrame) -> DataFrame:
-    """Per product, what it hands to each item in one stride: `weight` times its share, plus `fixed`."""
-    handed = links.selectExpr("product", "item", "weight", "0.0D AS fixed")
-    flows = handed.union(inflow.selectExpr("product", "product", "0.0D", "share"))
-    return flows.groupBy("product").agg(F.expr("collect_list(struct(item, weight, fixed)) AS flows"))
-
-
-def _advance(shares: DataFrame, table: DataFrame) -> DataFrame:
-    flows = table.join(shares.hint("shuffle_hash"), "product").selectExpr("share", "inline(flows)")
-    return flows.groupBy(F.expr("item AS product")).agg(F.expr("sum(weight * share + fixed) AS share"))
+def _twice(links: Measured) -> DataFrame:
+    """The links that do in one step what the given ones do in two."""
+    onward = links.where("weight > 0").select("v AS target", "target AS next", "weight AS onward")
+    # Fixed parts stay on links from a product to itself, so they add no further links.
+    carried = lookup(links.df, onward, "target").selectExpr(
+        "stack(2, v, next, weight * onward, 0.0D, next, next, 0.0D, fixed * onward) AS (v, target, weight, fixed)"
+    )
+    fresh = links.df.selectExpr("v", "target", "0.0D", "fixed")
+    pieces = carried.union(fresh).where("weight > 0 OR fixed > 0")
+    return pieces.groupBy("v", "target").agg(F.sum("weight").alias("weight"), F.sum("fixed").alias("fixed"))
 
 
 def random_walk_neighbours(model: DataFrame, k: int = 10, links: int = 10, steps: int = 3) -> DataFrame:
@@ -82,7 +81,7 @@ def random_walk_neighbours(model: DataFrame, k: int = 10, links: int = 10, steps
     for _ in range(steps):
         arrivals = lookup(visits, moves, "item").groupBy("product", "next").agg(F.expr("sum(score * chance) AS visits"))
         visits = arrivals.selectExpr("product", "next AS item", "visits + if(next = product, 1, 0) AS score")
-    reached = visits.where("item != product AND score > 0").withColumn("level", F.round("score", 9))
+    reached = visits.where("item != product AND score > 0").withColumn("level", tie_level("score"))
     return top_k(reached, "product", [F.desc("level"), "item"], k).select("product", "rank", "item", "score")
 
 

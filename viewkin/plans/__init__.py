@@ -1,7 +1,7 @@
 """Complete jobs over a folder of input tables.
 
 Each job is a function of `(spark, data_dir)` that returns its result as a DataFrame. What it stores
-on the way goes to new folders under `spark.checkpoint.dir`; the inputs are never changed. Where a
+on the way goes to new folders (see `inputs.output_folder`); the inputs are never changed. Where a
 result can be stated exactly, the constant `<JOB>_SQL` beside the job states it.
 """
 

@@ -1,4 +1,6 @@
-"""The folder of input tables that every job reads: one Parquet table per name."""
+"""Where jobs find their input tables, and where they put the tables that they store."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,11 @@ from viewkin.sources.scratch import new_folder
 from viewkin.sources.streams import Replay
 from viewkin.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
+# The session setting that names a folder for what jobs store. Without it they use scratch space.
+OUTPUT_DIR = "spark.viewkin.outputDir"
+
 TABLE_SCHEMAS = {
     "interactions": schemas.INTERACTIONS,
     "stored_similarity": schemas.SIMILARITY,
@@ -26,6 +33,13 @@ TABLE_SCHEMAS = {
 CLOCKS = {"view_stream": "arrived_at", "request_log": "requested_at", "scoring_requests": "requested_at"}
 
 
+def output_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for something that a job stores. No run touches what an earlier one left."""
+    folder = new_folder(spark, name, spark.conf.get(OUTPUT_DIR, None))
+    log.info("Storing %s in %s", name, folder)
+    return folder
+
+
 class Inputs:
     """The tables `<folder>/<name>.parquet`, each read with its schema and never changed."""
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from viewkin.operators.audits import UNUSABLE, basket_costs, key_variants, label_messages
 from viewkin.operators.interactions import PAIR, parse_lines
 from viewkin.plans import definitions as sql
-from viewkin.plans.inputs import Inputs
+from viewkin.plans.inputs import Inputs, output_folder
 from viewkin.sources.history import audit_files
-from viewkin.sources.scratch import materialize, new_folder
+from viewkin.sources.scratch import materialize
 from viewkin.sources.streams import backfill
 from viewkin.sources.tables import Table
 from viewkin.store import Store, add_new_interactions
@@ -23,7 +23,7 @@ def _counted(rows: DataFrame) -> DataFrame:
 
 def history_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV history into a new store on a first start, skip it on a second, and return the store."""
-    history, path = Inputs(spark, data_dir).history_folder(), new_folder(spark, "store")
+    history, path = Inputs(spark, data_dir).history_folder(), output_folder(spark, "store")
     Store(spark, path).bootstrap(history)
     restarted = Store(spark, path)
     restarted.bootstrap(history)
@@ -37,7 +37,7 @@ def history_load_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the history pairs that an existing store lacks; a second load adds none. Count the store."""
     inputs = Inputs(spark, data_dir)
     history = inputs.history_folder()
-    store = Store(spark, new_folder(spark, "store"), interactions=inputs.path("interactions"))
+    store = Store(spark, output_folder(spark, "store"), interactions=inputs.path("interactions"))
     store.load_missing(history)
     store.load_missing(history)
     table = store.interactions
@@ -76,7 +76,7 @@ LEFT JOIN headers USING (path) LEFT JOIN records USING (path)"""
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every streamed message to the store, across stops and restarts, and count the store."""
     inputs = Inputs(spark, data_dir)
-    store = Store(spark, new_folder(spark, "store"), interactions=inputs.path("interactions"))
+    store = Store(spark, output_folder(spark, "store"), interactions=inputs.path("interactions"))
     views = inputs.replay("view_stream")
     backfill([views], lambda: append_views(views.stream(), store.interactions, store.checkpoint("views")))
     return _counted(store.interactions.read())
@@ -91,7 +91,7 @@ FROM (SELECT customer, product FROM interactions UNION ALL SELECT customer, prod
 def stream_store_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the stream into a store that holds each pair once, and return the store."""
     inputs = Inputs(spark, data_dir)
-    store = Store(spark, new_folder(spark, "store"))
+    store = Store(spark, output_folder(spark, "store"))
     add_new_interactions(store.interactions, inputs["interactions"])
     views = inputs.replay("view_stream")
     backfill([views], lambda: append_new_views(views.stream(), store.interactions, store.checkpoint("views")))
@@ -103,7 +103,7 @@ STREAM_STORE_UNIQUE_SQL = f"WITH {sql.VIEWS}, {sql.cells(sql.STORED_AND_STREAMED
 
 def compact_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the store without repeats and null keys, so that training reads less."""
-    store = Store(spark, new_folder(spark, "store"), interactions=Inputs(spark, data_dir).path("interactions"))
+    store = Store(spark, output_folder(spark, "store"), interactions=Inputs(spark, data_dir).path("interactions"))
     store.compact()
     return store.interactions.read()
 
@@ -114,8 +114,8 @@ COMPACT_INTERACTIONS_SQL = f"WITH {sql.cells()} SELECT * FROM cells"
 def archive_interactions(spark: SparkSession, data_dir: str, first_run_at: str = "2025-03-07") -> DataFrame:
     """Archive a growing store at `first_run_at` and again at the end of the stream; count the archive."""
     inputs = Inputs(spark, data_dir)
-    store = Store(spark, new_folder(spark, "store"), interactions=inputs.path("interactions"))
-    archive = new_folder(spark, "archive")
+    store = Store(spark, output_folder(spark, "store"), interactions=inputs.path("interactions"))
+    archive = output_folder(spark, "archive")
     messages = parse_lines(inputs["view_stream"])
     is_early = F.col("arrived_at") < F.lit(first_run_at).cast("timestamp_ntz")
     store.interactions.append(messages.where(is_early))
@@ -135,7 +135,7 @@ GROUP BY ALL"""
 def replay_stream_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every retained stream message, and quarantine those that give no view."""
     labelled = materialize(label_messages(Inputs(spark, data_dir)["view_stream"]))
-    quarantine = Table(spark, new_folder(spark, "quarantined_messages"), QUARANTINED_MESSAGES)
+    quarantine = Table(spark, output_folder(spark, "quarantined_messages"), QUARANTINED_MESSAGES)
     quarantine.replace(labelled.where(F.col("verdict").isin(*UNUSABLE)))
     return labelled.select("message_id", *PAIR, "verdict", "deliveries")
 

@@ -8,8 +8,8 @@ from viewkin.operators.interactions import PAIR, distinct_interactions, with_bot
 from viewkin.operators.patterns import dense_core, frequent_sets
 from viewkin.operators.similarity import cooccurrence, item_similarity
 from viewkin.plans import definitions as sql
-from viewkin.plans.inputs import Inputs
-from viewkin.sources.scratch import materialize, measure, new_folder
+from viewkin.plans.inputs import Inputs, output_folder
+from viewkin.sources.scratch import materialize, measure
 from viewkin.sources.tables import Table
 
 _DICTIONARIES = f"""{sql.cells()},
@@ -20,11 +20,9 @@ dictionaries AS (
 
 def key_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the customers, and the products, from 0 without gaps."""
-    rows = with_both_keys(Inputs(spark, data_dir)["interactions"])
-    customers, products = (
-        indexing.index_keys(rows, kind).df.select(F.lit(kind).alias("kind"), "name", "idx") for kind in PAIR
-    )
-    return customers.union(products)
+    stored = Table(spark, output_folder(spark, "dictionaries"), indexing.DICTIONARIES)
+    indexing.extend_dictionaries(stored, Inputs(spark, data_dir)["interactions"])
+    return stored.read()
 
 
 KEY_DICTIONARIES_SQL = f"WITH {_DICTIONARIES} SELECT * FROM dictionaries"
@@ -33,17 +31,13 @@ KEY_DICTIONARIES_SQL = f"WITH {_DICTIONARIES} SELECT * FROM dictionaries"
 def extend_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dictionaries and add the stream's new keys; known keys keep their numbers, also on a rerun."""
     inputs = Inputs(spark, data_dir)
-
-    def extended(kind: str) -> DataFrame:
-        dictionary = Table(spark, new_folder(spark, f"{kind}_dictionary"), indexing.DICTIONARY)
-        indexing.extend_dictionary(dictionary, with_both_keys(inputs["interactions"]), kind)
-        first = dictionary.read().withColumnRenamed("idx", "old_idx")
-        indexing.extend_dictionary(dictionary, inputs.views(), kind)
-        indexing.extend_dictionary(dictionary, inputs.views(), kind)
-        both = dictionary.read().join(first, "name", "left")
-        return both.selectExpr(f"'{kind}' AS kind", "name", "old_idx IS NULL AS is_new", "old_idx", "idx")
-
-    return extended("customer").union(extended("product"))
+    stored = Table(spark, output_folder(spark, "dictionaries"), indexing.DICTIONARIES)
+    indexing.extend_dictionaries(stored, inputs["interactions"])
+    first = stored.read().withColumnRenamed("idx", "old_idx")
+    indexing.extend_dictionaries(stored, inputs.views())
+    indexing.extend_dictionaries(stored, inputs.views())
+    both = stored.read().join(first, ["kind", "name"], "left")
+    return both.selectExpr("kind", "name", "old_idx IS NULL AS is_new", "old_idx", "idx")
 
 
 EXTEND_DICTIONARIES_SQL = f"""
@@ -74,8 +68,8 @@ def decode_similarity_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the model as a dictionary and a triangle of integers, then restore the names from the two."""
     rows = with_both_keys(Inputs(spark, data_dir)["interactions"])
     products = indexing.index_keys(rows, "product")
-    dictionary = Table(spark, new_folder(spark, "product_dictionary"), indexing.DICTIONARY)
-    triangle = Table(spark, new_folder(spark, "similarity_entries"), indexing.TRIANGLE)
+    dictionary = Table(spark, output_folder(spark, "product_dictionary"), indexing.DICTIONARY)
+    triangle = Table(spark, output_folder(spark, "similarity_entries"), indexing.TRIANGLE)
     dictionary.replace(products.df)
     triangle.replace(indexing.encode_pairs(item_similarity(rows), products))
     return indexing.decode_pairs(triangle.read(), measure(dictionary.read()))

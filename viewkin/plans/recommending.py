@@ -21,8 +21,8 @@ from viewkin.operators.recommend import (
 )
 from viewkin.operators.similarity import top_neighbours
 from viewkin.plans import definitions as sql
-from viewkin.plans.inputs import Inputs
-from viewkin.sources.scratch import materialize, new_folder
+from viewkin.plans.inputs import Inputs, output_folder
+from viewkin.sources.scratch import materialize
 from viewkin.sources.tables import KeyedTable, Table
 
 SERVING_DOCUMENTS = "product string, items array<string>, scores array<double>, fallback boolean"
@@ -130,7 +130,7 @@ def serving_table_export(spark: SparkSession, data_dir: str, k: int = DEFAULT_K)
     """Export one JSON document of recommendations per catalogue product, and read the export back."""
     inputs = Inputs(spark, data_dir)
     listed = ServingLists.from_interactions(inputs["interactions"], k).attach(inputs["product_catalog"])
-    export = Table(spark, new_folder(spark, "serving_export"), SERVING_DOCUMENTS, format="json")
+    export = Table(spark, output_folder(spark, "serving_export"), SERVING_DOCUMENTS, format="json")
     export.replace(listed.selectExpr("product", "entries.item AS items", "entries.score AS scores", "fallback"))
     return export.read()
 
@@ -147,7 +147,7 @@ FROM product_catalog LEFT JOIN packed USING (product)"""
 def serving_table_upsert(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Bring the served lists up to date with a fresh training by writing only what differs; return that."""
     inputs = Inputs(spark, data_dir)
-    served = KeyedTable(spark, new_folder(spark, "serving_table"), schemas.RANKED_LISTS, key=["product", "rank"])
+    served = KeyedTable(spark, output_folder(spark, "serving_table"), schemas.RANKED_LISTS, key=["product", "rank"])
     served.upsert(top_partners(inputs["stored_similarity"], k))
     changes = materialize(list_changes(served.read(), top_neighbours(ViewMatrix.of(inputs["interactions"]), k)))
     served.upsert(changes, delete_where="action = 'delete'")

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from viewkin.plans import definitions as sql
-from viewkin.plans.inputs import Inputs
-from viewkin.sources.scratch import new_folder
+from viewkin.plans.inputs import Inputs, output_folder
 from viewkin.sources.streams import backfill
 from viewkin.streaming.charts import PopularProducts, TrendingProducts
 from viewkin.streaming.customers import FollowThrough, RecentViews
@@ -14,7 +13,7 @@ from viewkin.streaming.monitors import IngestHealth, RequestOutcomes
 def stream_popular_products(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
     """Keep the list of the most popular products current from the view stream."""
     inputs = Inputs(spark, data_dir)
-    popular = PopularProducts(spark, new_folder(spark, "popular"), inputs.path("interactions"), size)
+    popular = PopularProducts(spark, output_folder(spark, "popular"), inputs.path("interactions"), size)
     views = inputs.replay("view_stream")
     backfill([views], lambda: popular.start(views.stream()))
     return popular.chart.read()
@@ -29,7 +28,7 @@ FROM audiences a QUALIFY rank <= 100"""
 
 def stream_trending_products(spark: SparkSession, data_dir: str, hours: int = 6, size: int = 3) -> DataFrame:
     """Track, hour by hour, the products with most viewers over the last hours."""
-    trending = TrendingProducts(spark, new_folder(spark, "trending"), hours, size)
+    trending = TrendingProducts(spark, output_folder(spark, "trending"), hours, size)
     views = Inputs(spark, data_dir).replay("view_stream")
     backfill([views], lambda: trending.start(views.stream()))
     return trending.chart.read()
@@ -48,7 +47,7 @@ FROM counts QUALIFY rank <= 3"""
 def stream_recent_view_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's five latest products, and three recommendations drawn from them, current."""
     inputs = Inputs(spark, data_dir)
-    recent = RecentViews(spark, new_folder(spark, "recent_views"), inputs["stored_similarity"])
+    recent = RecentViews(spark, output_folder(spark, "recent_views"), inputs["stored_similarity"])
     views = inputs.replay("view_stream")
     backfill([views], lambda: recent.start(views.stream()))
     return recent.read()
@@ -72,7 +71,7 @@ USING (customer)"""
 def stream_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the request stream with the view stream to find the recommendations that were followed."""
     inputs = Inputs(spark, data_dir)
-    tracker = FollowThrough(spark, new_folder(spark, "follow_through"), inputs["stored_similarity"])
+    tracker = FollowThrough(spark, output_folder(spark, "follow_through"), inputs["stored_similarity"])
     requests, views = inputs.replay("scoring_requests"), inputs.replay("view_stream")
     backfill([requests, views], lambda: tracker.start(requests.stream(), views.stream()))
     return tracker.matches.read()
@@ -90,7 +89,7 @@ GROUP BY ALL"""
 def stream_ingest_health(spark: SparkSession, data_dir: str, late_seconds: int = 120) -> DataFrame:
     """Monitor the view stream by hour: redeliveries, unusable and late messages, and what is new."""
     inputs = Inputs(spark, data_dir)
-    health = IngestHealth(spark, new_folder(spark, "ingest_health"), inputs["interactions"], late_seconds)
+    health = IngestHealth(spark, output_folder(spark, "ingest_health"), inputs["interactions"], late_seconds)
     views = inputs.replay("view_stream")
     backfill([views], lambda: health.start(views.stream()))
     return health.hours.read()
@@ -112,7 +111,7 @@ SELECT *, (SELECT count(*) FROM firsts f WHERE f.hour_start = h.hour_start) AS n
 
 def stream_request_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the request log by hour: how many requests are served, and why the others are refused."""
-    outcomes = RequestOutcomes(spark, new_folder(spark, "request_outcomes"))
+    outcomes = RequestOutcomes(spark, output_folder(spark, "request_outcomes"))
     log = Inputs(spark, data_dir).replay("request_log")
     backfill([log], lambda: outcomes.start(log.stream()))
     return outcomes.hours.read()

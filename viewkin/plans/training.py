@@ -10,8 +10,8 @@ from viewkin.operators.interactions import from_events
 from viewkin.operators.matrix import ViewMatrix
 from viewkin.operators.recommend import top_partners
 from viewkin.plans import definitions as sql
-from viewkin.plans.inputs import Inputs
-from viewkin.sources.scratch import materialize, new_folder
+from viewkin.plans.inputs import Inputs, output_folder
+from viewkin.sources.scratch import materialize
 from viewkin.sources.streams import backfill
 from viewkin.sources.tables import Table
 from viewkin.store import Store
@@ -23,7 +23,7 @@ CRAWLERS = "customer string, products bigint"
 
 def cold_start_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from CSV files to a stored model on a first start, and return the model that a second start finds."""
-    history, path = Inputs(spark, data_dir).history_folder(), new_folder(spark, "store")
+    history, path = Inputs(spark, data_dir).history_folder(), output_folder(spark, "store")
     Recommender(Store(spark, path), history).prepare()
     return Recommender(Store(spark, path), history).prepare()
 
@@ -33,7 +33,7 @@ COLD_START_TRAINING_SQL = f"WITH {sql.HISTORY}, {sql.trained('history')} SELECT
 
 def train_similarity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start with interactions but no model: train the exact cosines, store them and read them back."""
-    store = Store(spark, new_folder(spark, "store"), interactions=Inputs(spark, data_dir).path("interactions"))
+    store = Store(spark, output_folder(spark, "store"), interactions=Inputs(spark, data_dir).path("interactions"))
     return Recommender(store).prepare()
 
 
@@ -42,7 +42,7 @@ TRAIN_SIMILARITY_MODEL_SQL = f"WITH {sql.trained()} SELECT p1, p2, value FROM mo
 
 def forced_retrain_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Force a retrain over a stored model, and show every product's list before and after the switch."""
-    inputs, path = Inputs(spark, data_dir), new_folder(spark, "store")
+    inputs, path = Inputs(spark, data_dir), output_folder(spark, "store")
 
     def start(retrain: bool = False) -> DataFrame:
         store = Store(spark, path, interactions=inputs.path("interactions"), model=inputs.path("stored_similarity"))
@@ -64,7 +64,7 @@ def stream_model_refresh(
 ) -> DataFrame:
     """Store the streamed views and publish a retrained model at each refresh; return the last one."""
     inputs = Inputs(spark, data_dir)
-    store = Store(spark, new_folder(spark, "store"), interactions=inputs.path("interactions"))
+    store = Store(spark, output_folder(spark, "store"), interactions=inputs.path("interactions"))
     views = inputs.replay("view_stream")
     backfill([views], lambda: keep_model_current(views.stream(), store, refresh_seconds, drain=True))
     return store.refresh()
@@ -77,8 +77,8 @@ WITH {sql.VIEWS}, {sql.trained(sql.STORED_AND_STREAMED)} SELECT p1, p2, value FR
 def incremental_model_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each day's views into a stored model instead of retraining, and tell when each pair changed."""
     inputs = Inputs(spark, data_dir)
-    model = OnlineModel(spark, new_folder(spark, "online_model"))
-    model.merge(inputs["interactions"], "start")
+    model = OnlineModel(spark, output_folder(spark, "online_model"))
+    model.merge(inputs["interactions"])
     model.merge_by_day(inputs.views())
     return model.similarity()
 
@@ -95,7 +95,7 @@ FROM model LEFT JOIN grown a ON a.product = p1 LEFT JOIN grown b ON b.product =
 
 def stream_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the shared-customer counts current batch by batch, starting from nothing."""
-    views, path = Inputs(spark, data_dir).replay("view_stream"), new_folder(spark, "online_model")
+    views, path = Inputs(spark, data_dir).replay("view_stream"), output_folder(spark, "online_model")
     model = OnlineModel(spark, path)
     backfill([views], lambda: count_online(views.stream(), model, f"{path}/checkpoint"))
     return model.cooccurrence()
@@ -120,7 +120,7 @@ SELECT p1, p2, value FROM model"""
 def pruned_neighbour_model(spark: SparkSession, data_dir: str, k: int = 50, min_shared: int = 2) -> DataFrame:
     """Store a model small enough to serve: each product's best neighbours that rest on several customers."""
     matrix = ViewMatrix.of(Inputs(spark, data_dir)["interactions"])
-    pruned = Table(spark, new_folder(spark, "pruned_model"), PRUNED_MODEL)
+    pruned = Table(spark, output_folder(spark, "pruned_model"), PRUNED_MODEL)
     return pruned.replace(similarity.top_neighbours(matrix, k, min_shared))
 
 
@@ -135,7 +135,7 @@ WHERE rank <= 50"""
 def similarity_without_crawlers(spark: SparkSession, data_dir: str, max_basket: int = 200) -> DataFrame:
     """Train without the customers whose huge baskets distort the scores, and store who they are."""
     model, crawlers = similarity.similarity_without_crawlers(Inputs(spark, data_dir)["interactions"], max_basket)
-    Table(spark, new_folder(spark, "crawlers"), CRAWLERS).replace(crawlers)
+    Table(spark, output_folder(spark, "crawlers"), CRAWLERS).replace(crawlers)
     return model
 
 

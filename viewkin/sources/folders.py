@@ -18,7 +18,13 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    # Joining the paths in the JVM takes a few calls, where reading them one by one takes thousands.
+    jvm = spark._jvm
+    paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    objects = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, len(paths))
+    jvm.java.lang.System.arraycopy(paths, 0, objects, 0, len(paths))
+    joined = jvm.org.apache.commons.lang3.StringUtils.joinWith("\n", objects)
+    return [child.rpartition("/")[2] for child in joined.split("\n") if child]
 
 
 class OwnFolder:

@@ -89,6 +89,10 @@ class Measured:
         """Filter rows. The measured count and size stay valid as upper bounds."""
         return replace(self, df=self.df.where(condition))
 
+    def distinct(self, *columns: str) -> "Measured":
+        """The distinct values of some columns, with the same upper bounds."""
+        return replace(self, df=self.df.select(*columns).distinct())
+
 
 def measure(rows: DataFrame, **totals: str) -> Measured:
     """Materialize `rows` and, in the same pass, take their size and the SQL aggregates in `totals`."""

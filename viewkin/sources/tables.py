@@ -8,7 +8,8 @@ time and any number of readers.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +19,13 @@ from pyspark.sql.types import StructType
 from viewkin.schemas import require_columns
 from viewkin.sources import folders
 
-_PART_NAME = re.compile(r"(\d+)-(append|replace)-([\w.-]+)", re.ASCII)
+_PART_NAME = re.compile(r"(\d+)-(append|replace|rewrite)-([\w.-]+)", re.ASCII)
 
-# Replaced versions stay this many replacements long, so that running reads can finish.
+# A writer removes a full copy of its own once this many newer ones exist, so that reads can finish.
 KEPT_VERSIONS = 5
 
-# Tables that merge rows on reading fold their appends into one part after this many.
-APPENDS_BEFORE_FOLDING = 50
+# A `FoldingTable` merges its parts into one when a read would have to open more than this many.
+PARTS_BEFORE_FOLDING = 30
 
 
 def read_table(
@@ -40,7 +41,7 @@ def read_table(
 
 @dataclass(frozen=True, order=True)
 class Part:
-    """One write to a table."""
+    """One write to a table. A `rewrite` shares the version that it restates, and sorts after it."""
 
     version: int
     mode: str
@@ -75,157 +76,157 @@ class Table:
         self._format = format
         self._options = dict(options or {})
         self._complete: set[Part] = set()
-        self._own_versions: list[folders.OwnFolder] = []
+        self._own_copies: list[folders.OwnFolder] = []
 
     def parts(self) -> list[Part]:
         """The complete writes, oldest first."""
-        started = self._started_parts()
-        self._complete.update(
-            part
-            for part in started
-            if part not in self._complete and folders.exists(self.spark, f"{self._folder(part)}/_SUCCESS")
-        )
-        return [part for part in started if part in self._complete]
+        return [part for part in self._started_parts() if self._is_complete(part)]
 
     def exists(self) -> bool:
-        """Whether there is anything complete to read. An empty table exists; a half-written one does not."""
+        """Whether there is anything to read. An empty table exists; a half-written one does not."""
         return bool(self.parts()) or bool(self._origin and folders.exists(self.spark, self._origin))
 
     def version(self) -> int:
-        """A number that grows with every complete write."""
+        """A number that grows with every complete append or replacement."""
         return max((part.version for part in self.parts()), default=0)
 
-    def has(self, label: str) -> bool:
-        """Whether a write with this label is complete."""
-        return self._find(label) is not None
+    def labels(self) -> list[str]:
+        """The labels of the complete appends and replacements, oldest first."""
+        return [part.label for part in self.parts() if part.mode != "rewrite"]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table now, or as of `version`. Later writes do not change the returned DataFrame."""
-        paths = [self._origin] if self._origin else []
-        for part in self.parts():
-            if version is not None and part.version > version:
-                break
-            if part.mode == "replace":
-                paths.clear()
-            paths.append(self._folder(part))
-        return self._scan(paths)
+        parts = [part for part in self.parts() if version is None or part.version <= version]
+        if version and not (parts and parts[-1].version == version):
+            raise LookupError(f"{self.path} has no version {version}")
+        return self._contents(parts)
 
     def read_before(self, label: str) -> DataFrame:
         """The table as it was before the write with this label, or now if there is no such write."""
-        part = self._find(label)
-        return self.read(part.version - 1 if part else None)
+        labelled = self._find(label)
+        return self._contents([part for part in self.parts() if labelled is None or part < labelled])
 
     def appended(self, after: int, through: int) -> DataFrame:
-        """Rows that were added by the versions in `(after, through]`. Replacements add none."""
-        paths = [self._origin] if self._origin and after < 0 else []
+        """The rows that the versions in `(after, through]` added. Version 0 added the origin."""
+        origin = [self._origin] if self._origin and after < 0 else []
         added = [part for part in self.parts() if part.mode == "append" and after < part.version <= through]
-        return self._scan(paths + [self._folder(part) for part in added])
+        return self._scan(origin + [self._folder(part) for part in added])
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows and return them as stored. Repeating a label returns its rows and adds nothing."""
-        return self._write(rows, "append", label)
+        return self._write_once(rows, "append", label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make `rows` the whole table and return them as stored. A label counts once, as in `append`."""
-        return self._write(rows, "replace", label)
+        return self._write_once(rows, "replace", label)
 
-    def _write(self, rows: DataFrame, mode: str, label: str | None) -> DataFrame:
-        part = self._find(label)
+    def rewrite(self, restate: Callable[[DataFrame], DataFrame]) -> None:
+        """Store the current version in a leaner form that means the same.
+
+        This makes no new version, so it may run beside the table's writer: what that adds
+        meanwhile stays on top.
+        """
+        version = self.version()
+        self._write(restate(self.read(version)), Part(version, "rewrite", uuid.uuid4().hex))
+
+    def _write_once(self, rows: DataFrame, mode: str, label: str | None) -> DataFrame:
+        part = self._find(label) if label else None
         if part is None:
-            version = self._next_version()
+            version = max((started.version for started in self._started_parts()), default=0) + 1
             part = Part(version, mode, label or f"v{version}")
-            if not _PART_NAME.fullmatch(part.name):
-                raise ValueError(f"A label may hold letters, digits, '_', '.' and '-', got {label!r}")
-            folder = folders.OwnFolder(self.spark, self._folder(part))
-            writer = self._bind(rows).write.format(self._format).options(**self._options)
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder.path)
-            if mode == "replace":
-                self._retire_old_version(folder)
+            self._write(rows, part)
         return self._scan([self._folder(part)])
 
-    def _retire_old_version(self, newest: folders.OwnFolder) -> None:
-        self._own_versions.append(newest)
-        if len(self._own_versions) > KEPT_VERSIONS:
-            self._own_versions.pop(0).remove()
-
-    def _bind(self, rows: DataFrame) -> DataFrame:
+    def _write(self, rows: DataFrame, part: Part) -> None:
+        if not _PART_NAME.fullmatch(part.name):
+            raise ValueError(f"A label may hold letters, digits, '_', '.' and '-', got {part.label!r}")
         require_columns(rows, *self._schema.names)
-        return rows.selectExpr(
-            *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self._schema)
-        )
+        casts = (f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self._schema)
+        writer = rows.selectExpr(*casts).write.format(self._format).options(**self._options)
+        folder = folders.OwnFolder(self.spark, self._folder(part))
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder.path)
+        if part.mode != "append":
+            self._own_copies.append(folder)
+        if len(self._own_copies) > KEPT_VERSIONS:
+            self._own_copies.pop(0).remove()
+
+    def _contents(self, parts: list[Part]) -> DataFrame:
+        return self._scan(self._live_paths(parts))
+
+    def _live_paths(self, parts: list[Part]) -> list[str]:
+        paths = [self._origin] if self._origin else []
+        for part in parts:
+            if part.mode != "append":
+                paths.clear()
+            paths.append(self._folder(part))
+        return paths
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-            return self.spark.range(1).select(*nulls).limit(0)
+            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self._schema)
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
         return read_table(self.spark, paths, self._schema, self._format, self._options)
 
-    def _find(self, label: str | None) -> Part | None:
-        return next((part for part in self.parts() if part.label == label), None) if label else None
+    def _find(self, label: str) -> Part | None:
+        return next((part for part in self.parts() if part.label == label), None)
 
     def _started_parts(self) -> list[Part]:
         matches = map(_PART_NAME.fullmatch, folders.child_names(self.spark, self.path))
         return sorted(Part(int(match[1]), match[2], match[3]) for match in matches if match)
 
-    def _next_version(self) -> int:
-        return max((part.version for part in self._started_parts()), default=0) + 1
+    def _is_complete(self, part: Part) -> bool:
+        if part not in self._complete and folders.exists(self.spark, f"{self._folder(part)}/_SUCCESS"):
+            self._complete.add(part)
+        return part in self._complete
 
     def _folder(self, part: Part) -> str:
         return f"{self.path}/{part.name}"
 
 
-def _needs_folding(log: Table) -> bool:
-    latest = log.parts()[-APPENDS_BEFORE_FOLDING:]
-    return len(latest) == APPENDS_BEFORE_FOLDING and all(part.mode == "append" for part in latest)
+class FoldingTable(Table):
+    """A table that a stream both appends to and reads, batch after batch, without reads slowing down."""
+
+    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        if len(self._live_paths(self.parts())) >= PARTS_BEFORE_FOLDING:
+            self.rewrite(lambda contents: contents.hint("rebalance"))
+        return super().append(rows, label)
 
 
-class TotalsTable:
-    """Running aggregates per key. An update writes only its own rows; reading combines them.
+class TotalsTable(FoldingTable):
+    """Running aggregates per key. An append writes only its own rows; reading combines them.
 
-    `combine` gives each other column its SQL aggregate: `sum`, `min` or `max`.
+    `combine` gives each column outside the key its SQL aggregate: `sum`, `min` or `max`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, **combine: str):
-        self.log = Table(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Mapping[str, str]):
+        super().__init__(spark, path, schema)
         self._combine = combine
 
-    def read(self) -> DataFrame:
-        return self._fold(self.log.read())
-
-    def read_before(self, label: str) -> DataFrame:
-        return self._fold(self.log.read_before(label))
-
-    def add(self, rows: DataFrame, label: str) -> DataFrame:
-        """Merge rows into the totals, once per label, and return them as stored."""
-        if _needs_folding(self.log):
-            self.log.replace(self.read())
-        return self.log.append(rows, label)
-
-    def _fold(self, rows: DataFrame) -> DataFrame:
+    def _contents(self, parts: list[Part]) -> DataFrame:
+        rows = super()._contents(parts)
         key = [column for column in rows.columns if column not in self._combine]
         totals = [F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in self._combine.items()]
         return rows.groupBy(*key).agg(*totals).select(*rows.columns)
 
 
-class KeyedTable:
-    """One row per key. An update writes only the changed rows; reading takes each key's latest."""
+class KeyedTable(FoldingTable):
+    """One row per key. An upsert writes only the changed rows; reading takes each key's latest."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
-        self.log = Table(spark, path, f"{schema}, _version bigint, _deleted boolean")
+        super().__init__(spark, path, f"{schema}, _version bigint, _deleted boolean")
         self._key = list(key)
 
-    def read(self) -> DataFrame:
-        changes = self.log.read()
+    def upsert(self, rows: DataFrame, label: str | None = None, delete_where: str = "false") -> None:
+        """Insert or update one row per key, or delete the key where `delete_where` holds."""
+        self.append(rows.withColumn("_deleted", F.expr(f"({delete_where}) IS TRUE")), label)
+
+    def _write(self, rows: DataFrame, part: Part) -> None:
+        marked = rows if "_deleted" in rows.columns else rows.withColumn("_deleted", F.lit(False))
+        super()._write(marked.withColumn("_version", F.lit(part.version)), part)
+
+    def _contents(self, parts: list[Part]) -> DataFrame:
+        changes = super()._contents(parts)
         values = [column for column in changes.columns if column not in self._key]
         latest = changes.groupBy(*self._key).agg(F.max_by(F.struct(*values), "_version").alias("row"))
         live = latest.select(*self._key, "row.*").where("NOT _deleted")
         return live.select(*changes.columns).drop("_version", "_deleted")
-
-    def upsert(self, rows: DataFrame, label: str | None = None, delete_where: str = "false") -> None:
-        """Insert or update one row per key, or delete the key where `delete_where` holds."""
-        if _needs_folding(self.log):
-            self.log.replace(self._stamp(self.read(), "false"))
-        self.log.append(self._stamp(rows, delete_where), label)
-
-    def _stamp(self, rows: DataFrame, deleted: str) -> DataFrame:
-        return rows.selectExpr("*", f"{self.log.version() + 1} AS _version", f"{deleted} AS _deleted")

@@ -71,13 +71,16 @@ class Store:
         """The model of the interactions as they are now. Refreshing again without news trains nothing."""
         version = self.interactions.version()
         label = f"interactions-{version}"
-        if not self.model.has(label):
+        if label not in self.model.labels():
             self.model.replace(item_similarity(self.interactions.read(version)), label)
         return self._reported_model()
 
-    def compact(self) -> DataFrame:
-        """Replace the interactions by their distinct complete pairs, which train the same model."""
-        return self.interactions.replace(distinct_interactions(self.interactions.read()))
+    def compact(self) -> None:
+        """Replace the interactions by their distinct complete pairs, which train the same model.
+
+        This is safe while a stream is appending, and a stop part-way leaves the table as it was.
+        """
+        self.interactions.rewrite(distinct_interactions)
 
     def archive(self, path: str) -> DataFrame:
         """Copy the rows added since the last run to the Parquet archive at `path`; return the archive.
@@ -86,8 +89,8 @@ class Store:
         committed together and no row is archived twice.
         """
         archive = Table(self.spark, path, ARCHIVE)
-        runs = archive.parts()
-        archived, version = int(runs[-1].label) if runs else -1, self.interactions.version()
+        runs = archive.labels()
+        archived, version = max(map(int, runs), default=-1), self.interactions.version()
         if version > archived:
             rows = self.interactions.appended(after=archived, through=version)
             archive.append(rows.withColumn("archive_run", F.lit(len(runs) + 1)), str(version))

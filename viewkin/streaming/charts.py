@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from viewkin import schemas
 from viewkin.operators.interactions import PAIR, most_popular, parse_views, product_audiences
 from viewkin.operators.ranking import top_k
-from viewkin.sources.tables import KeyedTable, Table, TotalsTable
+from viewkin.sources.tables import FoldingTable, KeyedTable, Table, TotalsTable
 from viewkin.store import add_new_interactions
 from viewkin.streaming.batches import Trigger, for_each_batch, for_each_update
 
@@ -24,18 +24,18 @@ class PopularProducts:
 
     def __init__(self, spark: SparkSession, path: str, interactions: str | None = None, size: int = 100):
         self.chart = Table(spark, f"{path}/chart", f"rank int, {AUDIENCES}")
-        self._seen = Table(spark, f"{path}/seen", schemas.INTERACTIONS, origin=interactions)
-        self._audiences = TotalsTable(spark, f"{path}/audiences", AUDIENCES, customers="sum", gained="sum")
+        self._seen = FoldingTable(spark, f"{path}/seen", schemas.INTERACTIONS, origin=interactions)
+        self._audiences = TotalsTable(spark, f"{path}/audiences", AUDIENCES, {"customers": "sum", "gained": "sum"})
         self._checkpoint = f"{path}/checkpoint"
         self._size = size
 
     def start(self, messages: DataFrame, trigger: Trigger = None) -> StreamingQuery:
-        self._audiences.add(product_audiences(self._seen.read(0)).withColumn("gained", F.lit(0)), "earlier")
+        self._audiences.append(product_audiences(self._seen.read(0)).withColumn("gained", F.lit(0)), "earlier")
         return for_each_batch(parse_views(messages).select(PAIR), self._checkpoint, self._update, trigger)
 
     def _update(self, views: DataFrame, label: str) -> None:
         gains = add_new_interactions(self._seen, views, label).groupBy("product").count()
-        self._audiences.add(gains.selectExpr("product", "count AS customers", "count AS gained"), label)
+        self._audiences.append(gains.selectExpr("product", "count AS customers", "count AS gained"), label)
         self.chart.replace(most_popular(self._audiences.read(), self._size), label)
 
 

@@ -12,7 +12,7 @@ from viewkin.operators.ranking import top_k
 from viewkin.operators.recommend import DEFAULT_K, top_partners
 from viewkin.operators.sequences import VIEW_TIME, VISIT_GAP_MINUTES, with_follow_through
 from viewkin.sources.scratch import materialize, measure
-from viewkin.sources.tables import KeyedTable, Table, TotalsTable
+from viewkin.sources.tables import FoldingTable, KeyedTable, TotalsTable
 from viewkin.streaming.batches import Trigger, for_each_batch
 
 PROFILES = (
@@ -66,8 +66,8 @@ class FollowThrough:
     """
 
     def __init__(self, spark: SparkSession, path: str, model: DataFrame, k: int = DEFAULT_K):
-        self.matches = TotalsTable(spark, f"{path}/matches", MATCHES, viewed_at="min")
-        self._moments = Table(spark, f"{path}/moments", MOMENTS)
+        self.matches = TotalsTable(spark, f"{path}/matches", MATCHES, {"viewed_at": "min"})
+        self._moments = FoldingTable(spark, f"{path}/moments", MOMENTS)
         self._checkpoint = f"{path}/checkpoint"
         self._lists = measure(top_partners(model, k))
 
@@ -84,7 +84,7 @@ class FollowThrough:
         nearby = materialize(self._moments_near(added))
         requests = nearby.where("request_id IS NOT NULL").withColumnRenamed("time", "requested_at")
         views = nearby.where("request_id IS NULL").selectExpr("customer", "item AS product", "time AS sent_at")
-        self.matches.add(with_follow_through(requests, views).where("viewed_at IS NOT NULL"), label)
+        self.matches.append(with_follow_through(requests, views).where("viewed_at IS NOT NULL"), label)
 
     def _moments_near(self, added: DataFrame) -> DataFrame:
         """The stored moments of the same customer and item, in the same or an adjacent time slot."""

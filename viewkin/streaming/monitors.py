@@ -8,7 +8,7 @@ from viewkin.functions.times import hour_start
 from viewkin.operators.interactions import PAIR, as_interactions, parse_lines, with_both_keys
 from viewkin.operators.joins import lookup, without_known
 from viewkin.operators.requests import check_requests
-from viewkin.sources.tables import KeyedTable, Table, TotalsTable
+from viewkin.sources.tables import FoldingTable, KeyedTable, TotalsTable
 from viewkin.streaming.batches import Trigger, for_each_batch, for_each_update
 
 HEALTH_COUNTS = ("deliveries", "messages", "unusable", "late", "new_pairs")
@@ -26,9 +26,9 @@ class IngestHealth:
     """
 
     def __init__(self, spark: SparkSession, path: str, interactions: DataFrame, late_seconds: int = 120):
-        self.hours = TotalsTable(spark, f"{path}/hours", HEALTH, **dict.fromkeys(HEALTH_COUNTS, "sum"))
-        self._messages = Table(spark, f"{path}/messages", MESSAGES)
-        self._first_arrivals = TotalsTable(spark, f"{path}/first_arrivals", FIRST_ARRIVALS, arrived_at="min")
+        self.hours = TotalsTable(spark, f"{path}/hours", HEALTH, dict.fromkeys(HEALTH_COUNTS, "sum"))
+        self._messages = FoldingTable(spark, f"{path}/messages", MESSAGES)
+        self._first_arrivals = TotalsTable(spark, f"{path}/first_arrivals", FIRST_ARRIVALS, {"arrived_at": "min"})
         self._checkpoint = f"{path}/checkpoint"
         self._interactions = as_interactions(interactions)
         self._late_seconds = late_seconds
@@ -41,7 +41,7 @@ class IngestHealth:
         for more in (self._new_messages(rows, label), self._new_pairs(rows, label)):
             changes = changes.unionByName(more, allowMissingColumns=True)
         sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in HEALTH_COUNTS]
-        self.hours.add(changes.groupBy(hour_start("arrived_at").alias("hour_start")).agg(*sums), label)
+        self.hours.append(changes.groupBy(hour_start("arrived_at").alias("hour_start")).agg(*sums), label)
 
     def _new_messages(self, rows: DataFrame, label: str) -> DataFrame:
         judged = rows.selectExpr(
@@ -58,7 +58,7 @@ class IngestHealth:
         """+1 at each pair's earliest arrival, and -1 where a later one had been taken for it."""
         earlier = self._first_arrivals.read_before(label).withColumnRenamed("arrived_at", "counted_at")
         firsts = with_both_keys(rows).groupBy(PAIR).agg(F.min("arrived_at").alias("arrived_at"))
-        added = self._first_arrivals.add(without_known(firsts, self._interactions, PAIR), label)
+        added = self._first_arrivals.append(without_known(firsts, self._interactions, PAIR), label)
         counted = lookup(earlier, added.select(PAIR), PAIR, "left_semi")
         moved = added.join(counted, PAIR, "left").where("counted_at IS NULL OR arrived_at < counted_at")
         changes = moved.selectExpr("stack(2, arrived_at, 1, counted_at, -1) AS (arrived_at, new_pairs)")
