@@ -1,7 +1,5 @@
 """Similarity scores and their text form."""
 
-import sys
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,11 +21,12 @@ def tie_level(score: str) -> Column:
 def score_text(score: Column) -> Column:
     """The shortest text that reads back as `score`: 1.0, 0.89 or, below 0.001, 5.0E-4."""
     plain = score.cast("string")
+    # Before Java 19 some tiny powers of two print a 17th digit that they do not need.
+    mantissa = F.substring_index(plain, "E", 1).try_cast("decimal(17, 16)")
 
-    def in_16_digits(near_score: Column) -> Column:
-        text = F.regexp_replace(F.format_string("%.15E", near_score), "0*E-0*", "E-")
+    def if_exact(digits: Column) -> Column:
+        text = F.concat_ws("E", F.rtrim(digits.cast("string"), F.lit("0")), F.substring_index(plain, "E", -1))
         return F.when(text.try_cast("double") == score, text)
 
-    # Before Java 19 some tiny powers of two print a 17th digit that they do not need.
-    shorter = F.coalesce(in_16_digits(score), in_16_digits(score * (1 + sys.float_info.epsilon)), plain)
+    shorter = F.coalesce(if_exact(F.round(mantissa, 15)), if_exact(F.ceil(mantissa, 15)), plain)
     return F.when(plain.rlike(r"\.\d{16}E-"), shorter).otherwise(plain)
