@@ -28,7 +28,8 @@ def recommend_as_of_midnight(
     # The calendar bounds this list, however many requests there are.
     days = "CAST(array({}) AS array<date>)".format(", ".join(f"DATE '{day}'" for day in wanted.totals["days"]))
 
-    matrix = ViewMatrix.from_cells(materialize(_dated_cells(interactions, views, days)))
+    cells = materialize(_dated_cells(interactions, views, days))
+    matrix = ViewMatrix.from_cells(cells, fewest=f"greatest(1, count_if(since = array_min({days})))")
     gains = matrix.pairs("since").groupBy("j1", "j2", F.expr("greatest(x, y) AS since")).count()
     shared = materialize(_running_totals(gains, ["j1", "j2"], "co"))
 
@@ -56,10 +57,9 @@ def _daily_lists(matrix: ViewMatrix, shared: DataFrame, wanted: Measured, days:
     gains = matrix.numbered_cells().groupBy("product", "j", "since").count()
     spans = _running_totals(gains, ["product", "j"], "n").selectExpr("*", f"explode({days}) AS model_day")
     audiences = measure(spans.where(_IN_FORCE).select("product", "j", "model_day", "n"))
-    questions = audiences.df.join(wanted.df, ["product", "model_day"], "left_semi")
+    questions = measure(audiences.df.join(wanted.df, ["product", "model_day"], "left_semi"))
 
-    directed = shared.selectExpr("stack(2, j1, j2, j2, j1) AS (j, other)", "co", "since", "until")
-    in_force = lookup(directed, questions, "j").where(_IN_FORCE)
+    in_force = lookup(_contenders(matrix, shared, questions, days, k), questions, "j").where(_IN_FORCE)
     others = audiences.select("product AS item", "j AS other", "model_day", "n AS other_n")
     scored = lookup(in_force, others, ["other", "model_day"]).select(
         "product", "model_day", "item", cosine("co", "n", "other_n").alias("score")
@@ -67,6 +67,21 @@ def _daily_lists(matrix: ViewMatrix, shared: DataFrame, wanted: Measured, days:
     return pack_lists(top_k(scored, ["product", "model_day"], [F.desc("score"), "item"], k), "product", "model_day")
 
 
+def _contenders(matrix: ViewMatrix, shared: DataFrame, questions: Measured, days: str, k: int) -> DataFrame:
+    """The counts `(j, other)` of requested products, without those that reach the list on no day.
+
+    Within one list, scores rank as `co * co / n` of the other product, and both counts only grow.
+    So the first day's partners set a floor for all days, and few pairs are left to be scored daily.
+    """
+    directed = shared.selectExpr("stack(2, j1, j2, j2, j1) AS (j, other)", "co", "since", "until")
+    requested = lookup(directed, questions.distinct("j"), "j", "left_semi")
+    bounded = lookup(requested, matrix.products.select("j AS other", "fewest", "n AS most"), "other")
+    assured = bounded.where(f"since = array_min({days})").selectExpr("j", "double(co) * co / most AS floor")
+    floors = top_k(assured, "j", [F.desc("floor")], k).where(f"rank = {k}").select("j", "floor")
+    hopeful = lookup(bounded, floors, "j", "left").where("floor IS NULL OR double(co) * co / fewest >= floor")
+    return hopeful.select(*directed.columns)
+
+
 def _daily_fallbacks(matrix: ViewMatrix, shared: DataFrame, days: str, k: int) -> DataFrame:
     firsts = matrix.describe(shared).groupBy(F.expr("least(p1, p2) AS item")).agg(F.min("since").alias("since"))
     contenders = top_k(firsts, "since", ["item"], k).selectExpr("item", "since", f"explode({days}) AS model_day")

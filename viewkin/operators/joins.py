@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FractionalType, MapType
 
 from viewkin.session import BLOCK_SIZE, BROADCAST_BYTES, HOT_KEY_ROWS, task_count
 from viewkin.sources.scratch import Measured, materialize, measure
@@ -13,7 +14,7 @@ MAX_SALTED_KEYS = 10_000
 MAX_PIECES = 8_192
 
 # Hot keys are spotted in a sample that shows about this many rows of a key at the limit.
-SAMPLED_ROWS_AT_LIMIT = 200
+SAMPLED_ROWS_AT_LIMIT = 16
 
 
 def fits_broadcast(table: Measured) -> bool:
@@ -24,12 +25,15 @@ def lookup(rows: DataFrame, table: DataFrame | Measured, on: str | list[str], ho
     """Join `rows`, whose keys may be skewed, to a `table` with few rows per key.
 
     The table is broadcast if its measured size allows. Otherwise both sides are shuffled, with
-    the hot keys salted. `how` is `inner`, `left`, `left_semi` or `left_anti`.
+    the hot keys salted. `how` is `inner`, `left`, `left_semi` or `left_anti`. The hot keys of a
+    stream are not known ahead, so salting one takes a look-up per micro-batch.
     """
     table = table if isinstance(table, Measured) else measure(table)
     keys = _as_list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table.df), keys, how)
+    if rows.isStreaming:
+        return rows.join(table.df, keys, how)
     return _salted_join(rows, table.df, keys, how)
 
 
@@ -44,18 +48,21 @@ def lookup_both(pairs: DataFrame, table: Measured, on: str, how: str = "inner")
     return pairs
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Deal the rows of each hot key over several tasks and copy its table rows to all of them.
+def large_groups(rows: DataFrame, keys: list[str], limit: int) -> DataFrame:
+    """The keys that have over about `limit` rows, with their estimated `size`.
 
-    The sample decides only how many tasks a key gets; every row is joined. The salt is a hash of
-    the whole row, so a retried task sends each row to the same place.
+    The estimate comes from a sample and serves only to decide how finely a key's work is split.
     """
-    limit = HOT_KEY_ROWS.of(rows.sparkSession)
     fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    heaviest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).limit(MAX_SALTED_KEYS)
-    salts = _pieces(F.col("count"), limit * fraction).alias("_salts")
-    hot = F.broadcast(materialize(heaviest.select(*keys, salts)))
+    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys)
+    return sampled.agg(F.expr(f"bigint(count(*) / {fraction}D) AS size")).where(f"size > {limit}")
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Deal the rows of each hot key over several tasks and copy its table rows to all of them."""
+    limit = HOT_KEY_ROWS.of(rows.sparkSession)
+    heaviest = large_groups(rows, keys, limit).orderBy(F.desc("size")).limit(MAX_SALTED_KEYS)
+    hot = F.broadcast(materialize(heaviest.select(*keys, _pieces(F.col("size"), limit).alias("_salts"))))
     dealt = rows.join(hot, keys, "left").withColumn("_salt", _own_piece(rows, "_salts"))
     copied = table.join(hot, keys, "left").withColumn("_salt", _every_piece("_salts"))
     return dealt.drop("_salts").join(copied.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
@@ -106,12 +113,17 @@ def _as_list(on: str | list[str]) -> list[str]:
     return [on] if isinstance(on, str) else on
 
 
-def _pieces(rows: Column, piece_size: float) -> Column:
+def _pieces(rows: Column, piece_size: int) -> Column:
     return F.greatest(F.lit(1), F.least(F.ceil(rows / piece_size), F.lit(MAX_PIECES))).cast("int")
 
 
 def _own_piece(rows: DataFrame, pieces: str) -> Column:
-    return F.when(F.col(pieces) > 1, F.pmod(F.xxhash64(*rows.columns), pieces).cast("int")).otherwise(0)
+    """A piece chosen by hashing the row, so that a retried task sends it to the same place.
+
+    Floats and arrays are left out, because a recomputed sum or list may come out in another order.
+    """
+    stable = [f.name for f in rows.schema if not isinstance(f.dataType, (FractionalType, ArrayType, MapType))]
+    return F.when(F.col(pieces) > 1, F.pmod(F.xxhash64(*stable), pieces).cast("int")).otherwise(0)
 
 
 def _every_piece(pieces: str) -> Column:

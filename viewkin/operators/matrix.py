@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewkin.operators.interactions import distinct_interactions
-from viewkin.operators.joins import grid_join, lookup, lookup_both
+from viewkin.operators.joins import grid_join, large_groups, lookup, lookup_both
 from viewkin.operators.ranking import top_k
 from viewkin.session import BLOCK_SIZE, GIANT_BASKET, task_count
 from viewkin.sources.scratch import Measured, materialize, measure
@@ -29,7 +29,7 @@ class ViewMatrix:
         cells: `(customer, product)`, each pair once, with any value columns.
         products: `(product, n, j)`: the number of customers, and an integer id that rises with
             `(n, product)`. Pairs are shuffled as ids, however long the keys are.
-        large_baskets: `(customer, size)` of the baskets that exceed one block.
+        large_baskets: `(customer, size)` of the baskets to be cut into blocks; sizes are estimates.
     """
 
     cells: DataFrame
@@ -47,8 +47,7 @@ class ViewMatrix:
         totals = [F.expr(f"{sql} AS {name}") for name, sql in {"n": "count(*)", **product_totals}.items()]
         by_rarity = cells.groupBy("product").agg(*totals).orderBy("n", "product")
         products = measure(by_rarity.withColumn("j", F.monotonically_increasing_id()))
-        sizes = cells.groupBy("customer").agg(F.expr("count(*) AS size"))
-        large = sizes.where(f"size > {BLOCK_SIZE.of(cells.sparkSession)}")
+        large = large_groups(cells, ["customer"], BLOCK_SIZE.of(cells.sparkSession))
         return cls(cells, products, measure(large, largest="coalesce(max(size), 0)"))
 
     def numbered_cells(self) -> DataFrame:
@@ -66,19 +65,19 @@ class ViewMatrix:
 
         `rarer` is a number of products in the basket that would, on this basket's evidence alone,
         be a better neighbour for either product than the other one. With `value`, the rows also
-        hold that column of the two cells, as `x` for `j1` and `y` for `j2`.
+        hold that column of the two cells, as `x` for `j1` and `y` for `j2`; a cell whose value is
+        null is then paired only with rarer products.
         """
-        member, j = (f"named_struct('j', j, 'value', {value})", ".j") if value else ("j", "")
-        firsts = self._tiles(member).selectExpr("*", "posexplode(own) AS (i, a)")
-        both = firsts.selectExpr(
-            "diagonal", "i", "a", "posexplode(if(diagonal, slice(own, i + 2, size(own)), others)) AS (k, b)"
-        )
-        return both.selectExpr(
-            f"least(a{j}, b{j}) AS j1",
-            f"greatest(a{j}, b{j}) AS j2",
-            "if(diagonal, i, least(i, k)) AS rarer",
-            *(["least(a, b).value AS x", "greatest(a, b).value AS y"] if value else []),
-        )
+        firsts = self._tiles(value).selectExpr("*", "posexplode(own) AS (i, a)")
+        if value:
+            firsts = firsts.selectExpr("*", "own_values[i] AS at_a").where("at_a IS NOT NULL OR NOT diagonal")
+        both = firsts.selectExpr("*", "posexplode(if(diagonal, slice(own, i + 2, size(own)), others)) AS (k, b)")
+        columns = ["least(a, b) AS j1", "greatest(a, b) AS j2", "if(diagonal, i, least(i, k)) AS rarer"]
+        if not value:
+            return both.selectExpr(*columns)
+        valued = both.selectExpr("*", "if(diagonal, own_values[i + 1 + k], others_values[k]) AS at_b")
+        ordered = valued.selectExpr(*columns, "if(a < b, at_a, at_b) AS x", "if(a < b, at_b, at_a) AS y")
+        return ordered.where("x IS NOT NULL")
 
     def shared_counts(self, min_shared: int = 1) -> DataFrame:
         """`(j1, j2, co)`: the number of shared customers, for all pairs with at least `min_shared`."""
@@ -112,8 +111,9 @@ class ViewMatrix:
         counted = sized.selectExpr("*", f"coalesce(int(ceil(size / {size})), 1) AS blocks")
         return counted.selectExpr("*", "pmod(hash(j), blocks) AS block")
 
-    def _tiles(self, member: str) -> DataFrame:
-        """The sorted members of two blocks of a basket, or of one block in a `diagonal` tile."""
+    def _tiles(self, value: str | None) -> DataFrame:
+        """The sorted ids of two blocks of a basket, or of one in a `diagonal` tile, with any values."""
+        member = f"named_struct('j', j, 'value', {value})" if value else "j"
         copies = self._cells_in_blocks().selectExpr(
             "customer", f"{member} AS member", "block", "explode(sequence(0, blocks - 1)) AS partner"
         )
@@ -125,15 +125,19 @@ class ViewMatrix:
             "member",
         )
         tile = ["customer", "low", "high"]
-        return (
+        tiles = (
             placed.repartition(task_count(self.cells.sparkSession), *tile)
             .groupBy(*tile)
             .agg(
                 F.expr("sort_array(collect_list(member) FILTER (WHERE is_low)) AS own"),
                 F.expr("sort_array(collect_list(member) FILTER (WHERE NOT is_low)) AS others"),
             )
-            .selectExpr("low = high AS diagonal", "own", "others")
         )
+        if not value:
+            return tiles.selectExpr("low = high AS diagonal", "own", "others")
+        # Plain arrays are much cheaper to slice than arrays of structs.
+        unzipped = ["own.j own", "others.j others", "own.value own_values", "others.value others_values"]
+        return tiles.selectExpr("low = high AS diagonal", *unzipped)
 
 
 class _Giants:

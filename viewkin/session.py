@@ -6,8 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -37,7 +35,7 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.viewkin.broadcastBytes", 64 * 1024 * 1024)
 
 # A join key with more rows than this is spread over several tasks.
-HOT_KEY_ROWS = Limit("spark.viewkin.hotKeyRows", 1_000_000)
+HOT_KEY_ROWS = Limit("spark.viewkin.hotKeyRows", 100_000)
 
 # A basket with more products than this is cut into blocks of about this size.
 BLOCK_SIZE = Limit("spark.viewkin.blockSize", 256)
@@ -46,10 +44,17 @@ BLOCK_SIZE = Limit("spark.viewkin.blockSize", 256)
 GIANT_BASKET = Limit("spark.viewkin.giantBasket", 2_000)
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_count(spark: SparkSession) -> int:
-    """Partitions for a stage that multiplies its input.
+    """Partitions for work that adaptive execution cannot size.
 
-    Adaptive execution sizes a stage by the bytes going in, so it would give such a stage too
-    few tasks. An explicit partition count keeps it from merging them.
+    It judges a stage by the bytes going in, and so gives too few tasks to one that multiplies its
+    input. Streaming state is out of its reach altogether.
     """
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    partitions, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    if is_local(spark) and spark.conf.get(partitions, None) is None:
+        return cores
+    return max(int(spark.conf.get(partitions)), cores)

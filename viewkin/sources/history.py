@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from viewkin.functions.text import is_blank
 from viewkin.operators.joins import lookup
 from viewkin.operators.ranking import ROW_MASK
+from viewkin.session import task_count
 from viewkin.sources.scratch import Measured, measure
 
 # `restore_files` continues a longer file in a new one, so that no task writes an unbounded file.
-LINES_PER_FILE = 1_000_000
+LINES_PER_FILE = 200_000
 
 
 @dataclass(frozen=True)
@@ -79,18 +80,19 @@ def audit_files(lines: DataFrame) -> DataFrame:
 def restore_files(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
     """Write history that was kept as `(path, line_no, line)` to a new partitioned folder of CSV files."""
     pieces = lines.selectExpr("path", f"line_no div {lines_per_file} AS piece", "line_no", "line")
-    written = pieces.where(~is_blank(F.col("line")))
-    firsts = written.groupBy("path", "piece").agg(F.expr("min(struct(line_no, line)) AS first"))
-    headed = firsts.withColumn("header", F.min("first").over(Window.partitionBy("path")))
-    continued = headed.where("first != header").select("path", "piece", "header.*")
-    named = pieces.union(continued).select(
-        _safe_name(F.regexp_extract("path", "(.*)/", 1)).alias("folder"),
-        F.concat_ws("-", _safe_name(F.substring_index("path", "/", -1)), F.md5("path"), "piece").alias("file"),
-        "line_no",
-        "line",
-    )
-    in_order = named.repartition("folder", "file").sortWithinPartitions("folder", "file", "line_no")
-    in_order.drop("line_no").write.partitionBy("folder", "file").text(folder)
+    first = F.min(F.when(~is_blank(F.col("line")), F.struct("line_no", "line"))).alias("first")
+    name = F.concat_ws("-", _safe_name(F.substring_index("path", "/", -1)), F.md5("path"), "piece")
+    described = {
+        "header": F.min("first").over(Window.partitionBy("path")),
+        "folder": _safe_name(F.regexp_extract("path", "(.*)/", 1)),
+        "file": name,
+    }
+    files = measure(pieces.groupBy("path", "piece").agg(first).withColumns(described))
+    own_lines = lookup(pieces, files, ["path", "piece"]).select("file", "folder", "line_no", "line")
+    repeated_headers = files.df.where("first != header").select("file", "folder", "header.*")
+    by_file = own_lines.union(repeated_headers).repartition(task_count(lines.sparkSession), "file")
+    in_order = by_file.sortWithinPartitions("folder", "file", "line_no").drop("line_no")
+    in_order.write.partitionBy("folder", "file").text(folder)
 
 
 def _safe_name(name: Column) -> Column:

@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from viewkin.session import task_count
 from viewkin.sources.scratch import materialize, scratch_scope
 
 BatchHandler = Callable[[DataFrame, str], Any]
@@ -43,7 +44,8 @@ def for_each_update(
         # Computing the batch is what commits its state, even if the tables then skip the label.
         handle(materialize(updates), label)
 
-    with _defaults(aggregates.sparkSession, ON_DISK_STATE):
+    spark = aggregates.sparkSession
+    with _defaults(spark, {**ON_DISK_STATE, "spark.sql.shuffle.partitions": str(task_count(spark))}):
         return _start(aggregates, "update", checkpoint, handle_once_computed, trigger)
 
 

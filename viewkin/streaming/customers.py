@@ -20,7 +20,7 @@ PROFILES = (
     "items array<string>"
 )
 # An item that was shown for a request or, without `request_id` and `rank`, viewed.
-MOMENTS = "customer string, item string, time timestamp_ntz, request_id bigint, rank int"
+MOMENTS = "customer string, item string, time timestamp_ntz, slot bigint, request_id bigint, rank int"
 MATCHES = "request_id bigint, rank int, item string, viewed_at timestamp_ntz"
 
 
@@ -79,16 +79,21 @@ class FollowThrough:
     def _update(self, rows: DataFrame, label: str) -> None:
         shown = lookup(rows.where("request_id IS NOT NULL"), self._lists, "product")
         viewed = rows.where("request_id IS NULL").withColumnRenamed("product", "item").distinct()
-        added = self._moments.append(shown.unionByName(viewed, allowMissingColumns=True), label)
+        moments = shown.unionByName(viewed, allowMissingColumns=True)
+        added = self._moments.append(moments.withColumn("slot", time_slot("time", VISIT_GAP_MINUTES)), label)
 
-        nearby = materialize(self._moments_near(added))
+        nearby = added.unionByName(materialize(_counterparts(added, self._moments.read_before(label))))
         requests = nearby.where("request_id IS NOT NULL").withColumnRenamed("time", "requested_at")
         views = nearby.where("request_id IS NULL").selectExpr("customer", "item AS product", "time AS sent_at")
         self.matches.append(with_follow_through(requests, views).where("viewed_at IS NOT NULL"), label)
 
-    def _moments_near(self, added: DataFrame) -> DataFrame:
-        """The stored moments of the same customer and item, in the same or an adjacent time slot."""
-        slot = time_slot("time", VISIT_GAP_MINUTES)
-        around = F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")
-        touched = added.select("customer", "item", around).distinct()
-        return lookup(self._moments.read().withColumn("slot", slot), touched, touched.columns, "left_semi")
+
+def _counterparts(added: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The earlier views that could follow an added request, and the requests that could precede a view."""
+    reach = "stack(2, slot, slot + if(request_id IS NULL, -1, 1)) AS slot"
+    sought = added.selectExpr("customer", "item", "request_id IS NOT NULL AS is_view", reach)
+    wanted = measure(sought.distinct(), first="min(slot)", last="max(slot)")
+    # The range reaches the scan, which then skips the files of other times.
+    in_range = earlier.where(F.col("slot").between(wanted.totals["first"], wanted.totals["last"]))
+    kinds = in_range.withColumn("is_view", F.col("request_id").isNull())
+    return lookup(kinds, wanted, sought.columns, "left_semi").drop("is_view")

@@ -50,8 +50,9 @@ class IngestHealth:
             "product IS NULL AS unusable",
             f"arrived_at - sent_at > INTERVAL {self._late_seconds} SECONDS AS late",
         )
-        unknown = without_known(judged.distinct(), self._messages.read(), ["message_id"])
-        added = self._messages.append(unknown, label)
+        # A redelivery keeps its `arrived_at`, so the scan can skip all that arrived before this batch.
+        recent = self._messages.read().where(F.col("arrived_at") >= rows.agg(F.min("arrived_at")).scalar())
+        added = self._messages.append(without_known(judged.distinct(), recent, ["message_id"]), label)
         return added.selectExpr("arrived_at", "1 AS messages", "int(unusable) AS unusable", "int(late) AS late")
 
     def _new_pairs(self, rows: DataFrame, label: str) -> DataFrame:
