@@ -14,7 +14,7 @@ HISTORY_FILES = {
     "month=2/quoted.csv": ['"customer","a,b","product"', '"C4",x,"P1,XL"', '"C4",,"say \\"hi\\""', '"",x,"P1"', ",,"],
     "month=2/other.csv": ["account,sku", "customer,product", "C5,P5"],
     "month=2/padded.csv": ["customer, product", "C5,P5"],
-    "_größe/[1].csv.gz": ["customer,product", "#C6,P1", "#C6,\U0001f9e6", " ", "C7,back\\slash"],
+    "_größe/[1].csv.gz": ["customer,product", "#C6,P1", "#C6,\U0001f9e6", "\u00a0", "C7,back\\slash"],
     "header-only.csv": ["product,customer"],
     "blank.csv": ["", "  "],
 }
@@ -27,7 +27,7 @@ QUERIES = [
     *("customer=a%0Ab&product=P1%0A", "x=%0Acustomer=C1&product=P1", "customer=%E2%82&product=%F0%9F%A7%A6"),
 ]
 
-BROKEN_MESSAGES = [None, "", "C1", "C1,", ",P1", ",", " C1 , P2 ", "C1,P3,extra", '"C1","P4"', "C1, P1"]
+BROKEN_MESSAGES = [None, "", "C1", "C1,", ",P1", ",", " C1 , P2 ", "C1,P3,extra", '"C1","P4"', "C1,\u00a0P1"]
 
 PROPERTIES = [
     *('{"k": 9}', '{"k": 10}', '{"k": "9"}', '{"k": "P\\u00e9"}', '{"k": ""}', ' {"a": {"k": 1}, "k": -3} '),

@@ -14,6 +14,7 @@ def session():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "3",
             "spark.default.parallelism": "3",
             "spark.ui.enabled": "false",

@@ -10,6 +10,7 @@ from itertools import combinations
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,11 +25,14 @@ TIGHT_LIMITS = {
     "spark.sql.session.timeZone": "America/New_York",
 }
 
+# With these, Spark leaves every partition as the library has cut it.
+AS_PARTITIONED = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+
 # A shop small enough to work out by hand.
 SMALL_SHOP = {"C1": ["P101", "P121", "P131", "P201"], "C2": ["P101", "P201"], "C3": ["P121", "P201"]}
 
 # Keys that are easy to mangle: empty, padded, differing in case or Unicode form, or beyond the BMP.
-ODD_KEYS = ["", " P1", "p1", "P1\t", "a&b=c", "50%", "é", "é", "Ｘ", "\U0001f9e6", "x" * 3000]
+ODD_KEYS = ["", " P1", "p1", "P1\t", "a&b=c", "50%", "é", "e\u0301", "Ｘ", "\U0001f9e6", "x" * 3000]
 
 
 def session_with(spark, settings):
@@ -145,6 +149,12 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_share(df):
+    """The share of the rows that the fullest partition holds."""
+    sizes = [count for _, count in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 class Inbox:
     """A file stream that a test fills batch by batch."""
 

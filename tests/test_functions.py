@@ -27,7 +27,7 @@ def test_lines_split_at_commas_and_lose_only_outer_spaces(spark, kind):
     expected = {
         " a , b ": ("a", "b"),
         "a,b,c": ("a", "b"),
-        "\ta,b ": ("\ta", "b "),
+        "\ta,b\u00a0": ("\ta", "b\u00a0"),
         '"a,b",c': ('"a', 'b"'),
         "a": ("a", None),
         "a,": ("a", ""),
@@ -61,7 +61,7 @@ def test_cosine_survives_counts_whose_squares_overflow(spark):
 
 
 def test_base_spelling_changes_only_padding_and_ascii_case(spark):
-    expected = {" \tp1 ": "P1", "grün ß": "GRüN ß", " a": " A", " ": ""}
+    expected = {" \tp1 ": "P1", "grün ß": "GRüN ß", "\u00a0a": "\u00a0A", " ": ""}
     assert applied(spark, base_spelling, expected) == expected
 
 
@@ -96,7 +96,8 @@ PIECES = [*"&&==+ %aé\n", "customer=", "product=", "%26", "%3d", "%25", "%C3",
 def test_query_strings_parse_like_plain_python(session, queries):
     log = table(session, [(n, "GET", q) for n, q in enumerate(queries)], "request_id int, method string, query string")
     expected = [parameters_of(query) for query in queries]
-    assert_same_rows(request_parameters(log), [(n, *pair) for n, pairs in enumerate(expected) for pair in pairs.items()])
+    flat = [(n, name, value) for n, pairs in enumerate(expected) for name, value in pairs.items()]
+    assert_same_rows(request_parameters(log), flat)
     assert_same_rows(
         check_requests(log).select("request_id", "customer", "product"),
         [(n, pairs.get("customer"), pairs.get("product")) for n, pairs in enumerate(expected)],

@@ -88,8 +88,10 @@ def test_a_sample_that_is_too_small_is_enlarged(crowd, caplog):
 
 def test_large_audiences_are_estimated_from_small_sketches_whatever_the_repeats(spark):
     views = spark.range(120_000).selectExpr(
-        "'P' AS product", "string(id % 90000) AS customer", "TIMESTAMP_NTZ '2025-03-03' + make_dt_interval(id div 60000)"
-    ).toDF("product", "customer", "arrived_at")
+        "'P' AS product",
+        "string(id % 90000) AS customer",
+        "TIMESTAMP_NTZ '2025-03-03' + make_dt_interval(id div 60000) AS arrived_at",
+    )
     sketches = audience_sketches(views)
     first, second = sorted(rows(audience_estimates(sketches)))
     assert [*first[2:], *second[2:]] == pytest.approx([60_000, 60_000, 60_000, 90_000], rel=0.05)

@@ -6,19 +6,20 @@ import pytest
 from pyspark.mllib.linalg.distributed import RowMatrix
 
 from tests.support import (
+    AS_PARTITIONED,
     SMALL_SHOP,
     assert_same_rows,
     baskets_of,
     brute_force_counts,
     brute_force_lists,
     brute_force_model,
+    largest_share,
     pairs_of,
     rows,
     session_with,
     skewed_interactions,
     table,
 )
-from tests.test_joins import AS_PARTITIONED, largest_share
 from viewkin.operators.indexing import index_keys
 from viewkin.operators.interactions import as_interactions
 from viewkin.operators.matrix import ViewMatrix
@@ -61,7 +62,8 @@ def test_model_agrees_with_mllib(spark):
     baskets = baskets_of(skewed_interactions()).values()
     products = sorted(set().union(*baskets))
     dense = spark.sparkContext.parallelize([[float(p in basket) for p in products] for basket in baskets], 1)
-    expected = [(products[e.i], products[e.j], e.value) for e in RowMatrix(dense).columnSimilarities().entries.collect()]
+    entries = RowMatrix(dense).columnSimilarities().entries.collect()
+    expected = [(products[entry.i], products[entry.j], entry.value) for entry in entries]
     assert_same_rows(item_similarity(table(spark, skewed_interactions())), expected)
 
 

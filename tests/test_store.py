@@ -29,7 +29,7 @@ VIEWS = pairs_of(SMALL_SHOP)
 def history(tmp_path):
     folder = tmp_path / "history"
     (folder / "month=2").mkdir(parents=True)
-    (folder / "a.csv").write_text("﻿customer,product\r\nC1,A\r\n\r\nC1,A\r\nC2,\r\n", "utf-8")
+    (folder / "a.csv").write_text("\ufeffcustomer,product\r\nC1,A\r\n\r\nC1,A\r\nC2,\r\n", "utf-8")
     (folder / "month=2" / "b c.csv.gz").write_bytes(gzip.compress(b'Product,channel,"Customer"\n"B,XL",web,C1\n'))
     (folder / "month=2" / "foreign.csv").write_text("account,sku\nC9,Z\n")
     return str(folder)
@@ -90,6 +90,13 @@ def test_a_stale_model_is_reused_until_a_retrain_is_forced(spark, start, caplog)
     assert_same_rows(start().load_or_train(), brute_force_model([*VIEWS, ("C1", "P234")]))
 
 
+def test_a_mistyped_path_gives_an_error_rather_than_an_empty_model(spark, start, tmp_path):
+    with pytest.raises(LookupError, match="no interactions"):
+        start().load_or_train()
+    with pytest.raises(FileNotFoundError):
+        Store(spark, str(tmp_path / "store"), model=str(tmp_path / "missing.parquet"))
+
+
 def test_a_half_written_model_counts_as_absent(spark, start, tmp_path):
     start().interactions.append(table(spark, VIEWS))
     write_parquet(tmp_path / "store/model/00000001-replace-v1/part-0.parquet", [("X", "Y", 1.0)], SIMILARITY)

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import SMALL_SHOP, Inbox, assert_same_rows, at, brute_force_model, drain, pairs_of, rows, table
 from viewkin.online import OnlineModel
+from viewkin.operators.recommend import recommend_for
 from viewkin.schemas import INTERACTIONS, REQUEST_LOG, SCORING_REQUESTS, SIMILARITY, VIEW_MESSAGES
 from viewkin.sources.tables import Table
 from viewkin.store import Store
@@ -135,6 +136,14 @@ def test_requests_are_answered_once_from_the_model_of_their_time(spark, requests
     assert_same_rows(responses.read(), [(1, 200, ["B"], [0.5], 1), (2, 400, None, None, 1), (3, 200, ["C"], [0.9], 2)])
 
 
+def test_a_request_stream_is_scored_like_a_table(either, tmp_path, path):
+    requests = Inbox(either, tmp_path / "requests", INTERACTIONS)
+    requests.send(("C1", "B"), ("C1", "new"))
+    scored = recommend_for(requests.stream(), table(either, [("A", "B", 0.5)], SIMILARITY))
+    drain(scored.writeStream.start(f"{path}/scored", "parquet", checkpointLocation=f"{path}/checkpoint"))
+    assert_same_rows(either.read.parquet(f"{path}/scored"), [("C1", "B", 1, "A", 0.5), ("C1", "new", 1, "A", 0.0)])
+
+
 def test_the_popular_chart_counts_each_customer_once(spark, views, path, crash_and_resume):
     def start():
         return PopularProducts(spark, path, size=1).start(views.stream())

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewkin.operators.interactions import distinct_interactions, with_both_keys
-from viewkin.operators.joins import lookup
+from viewkin.operators.joins import lookup, narrowed
 from viewkin.operators.recommend import top_partners
 from viewkin.operators.sequences import VISIT_GAP_MINUTES, with_follow_through, with_previous_event
-from viewkin.sources.scratch import measure
+from viewkin.sources.scratch import materialize, measure
 
 log = logging.getLogger(__name__)
 
@@ -41,24 +41,28 @@ def labelled_showings(
     requests: DataFrame, model: DataFrame, views: DataFrame, interactions: DataFrame
 ) -> DataFrame:
     """One row per request and listed item, with its `features` and whether it was `followed`."""
-    cells = measure(distinct_interactions(interactions))
-    shown = lookup(with_both_keys(requests), top_partners(model), "product")
-    shown = with_follow_through(shown, views)
     # Activity goes by arrival: a view that was sent earlier but arrived later was not yet known.
     arrivals = views.selectExpr("customer", "arrived_at AS last_active_at")
-    shown = with_previous_event(shown, arrivals, ["customer"], "last_active_at", VISIT_GAP_MINUTES)
-
-    audiences = cells.df.groupBy(F.col("product").alias("item")).agg(F.count("*").alias("item_customers"))
-    baskets = cells.df.groupBy("customer").agg(F.count("*").alias("basket_size"))
-    seen = cells.select("customer", "product AS item", "true AS seen_before")
-    for table, on in ((audiences, "item"), (baskets, "customer"), (seen, ["customer", "item"])):
-        shown = lookup(shown, table, on, "left")
+    asked = with_previous_event(with_both_keys(requests), arrivals, ["customer"], "last_active_at", VISIT_GAP_MINUTES)
+    shown = materialize(lookup(asked, top_partners(model), "product"))
+    described = lookup(with_follow_through(shown, views), _past_views(shown, interactions), ["customer", "item"])
     features = ", ".join(f"double({feature})" for feature in FEATURES)
-    return shown.selectExpr(
+    return described.selectExpr(
         "request_id", "requested_at", "item", "viewed_at IS NOT NULL AS followed", f"array({features}) AS features"
     )
 
 
+def _past_views(shown: DataFrame, interactions: DataFrame) -> DataFrame:
+    """Per shown customer and item: the item's audience, the customer's basket, and whether they had met."""
+    cells = materialize(distinct_interactions(interactions).withColumnRenamed("product", "item"))
+    audiences = cells.groupBy("item").agg(F.count("*").alias("item_customers"))
+    pairs = measure(shown.select("customer", "item").distinct())
+    theirs = narrowed(cells, pairs.distinct("customer"))
+    baskets = theirs.groupBy("customer").agg(F.count("*").alias("basket_size"))
+    sized = lookup(lookup(pairs.df, audiences, "item", "left"), baskets, "customer", "left")
+    return sized.join(theirs.withColumn("seen_before", F.lit(True)), ["customer", "item"], "left")
+
+
 def rerank(showings: DataFrame, scored_from: date) -> Reranking:
     """Fit a logistic regression on the showings before a day, and score those from that day on."""
     split = measure(

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FractionalType, MapType
 
+from viewkin.functions.hashing import lot
 from viewkin.session import BLOCK_SIZE, BROADCAST_BYTES, HOT_KEY_ROWS, task_count
 from viewkin.sources.scratch import Measured, materialize, measure
 
@@ -54,7 +55,7 @@ def large_groups(rows: DataFrame, keys: list[str], limit: int) -> DataFrame:
     The estimate comes from a sample and serves only to decide how finely a key's work is split.
     """
     fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
-    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys)
+    sampled = rows.where(lot(*_stable_columns(rows)) < fraction).groupBy(*keys)
     return sampled.agg(F.expr(f"bigint(count(*) / {fraction}D) AS size")).where(f"size > {limit}")
 
 
@@ -97,16 +98,18 @@ def grid_join(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFra
     return left_tiles.join(right_tiles.hint("merge"), tile).drop("_down", "_across")
 
 
-def without_known(candidates: DataFrame, known: DataFrame, on: list[str]) -> DataFrame:
-    """The candidates whose key is not in `known`, which may be far larger and full of repeats.
+def narrowed(rows: DataFrame, keys: Measured) -> DataFrame:
+    """Drop the rows that match none of the `keys`, if that takes no shuffle; otherwise keep all.
 
-    Candidates that fit a broadcast filter the scan of `known`, so that it is never shuffled.
+    Ahead of a join this lets a small side filter the scan of a huge one.
     """
+    return rows.join(F.broadcast(keys.df), keys.df.columns, "left_semi") if fits_broadcast(keys) else rows
+
+
+def without_known(candidates: DataFrame, known: DataFrame, on: list[str]) -> DataFrame:
+    """The candidates whose key is not in `known`, which may be far larger and full of repeats."""
     measured = measure(candidates)
-    known_keys = known.select(*on)
-    if fits_broadcast(measured):
-        known_keys = known_keys.join(F.broadcast(measured.df.select(*on)), on, "left_semi")
-    return measured.df.join(known_keys.distinct(), on, "left_anti")
+    return measured.df.join(narrowed(known.select(on), measured.select(*on)).distinct(), on, "left_anti")
 
 
 def _as_list(on: str | list[str]) -> list[str]:
@@ -117,13 +120,13 @@ def _pieces(rows: Column, piece_size: int) -> Column:
     return F.greatest(F.lit(1), F.least(F.ceil(rows / piece_size), F.lit(MAX_PIECES))).cast("int")
 
 
-def _own_piece(rows: DataFrame, pieces: str) -> Column:
-    """A piece chosen by hashing the row, so that a retried task sends it to the same place.
+def _stable_columns(rows: DataFrame) -> list[str]:
+    """The columns that a retried task computes identically. Sums and lists may come in another order."""
+    return [f.name for f in rows.schema if not isinstance(f.dataType, (FractionalType, ArrayType, MapType))]
 
-    Floats and arrays are left out, because a recomputed sum or list may come out in another order.
-    """
-    stable = [f.name for f in rows.schema if not isinstance(f.dataType, (FractionalType, ArrayType, MapType))]
-    return F.when(F.col(pieces) > 1, F.pmod(F.xxhash64(*stable), pieces).cast("int")).otherwise(0)
+
+def _own_piece(rows: DataFrame, pieces: str) -> Column:
+    return F.when(F.col(pieces) > 1, F.pmod(F.xxhash64(*_stable_columns(rows)), pieces).cast("int")).otherwise(0)
 
 
 def _every_piece(pieces: str) -> Column:

@@ -54,10 +54,14 @@ class ViewMatrix:
         """The cells with their product's `j` and `n`."""
         return lookup(self.cells, self.products.select("product", "j", "n"), "product")
 
+    def cells_by_basket(self) -> DataFrame:
+        """The `numbered_cells` with each basket, or each block of a large one, in one partition."""
+        return self._cells_in_blocks().repartition(task_count(self.cells.sparkSession), "customer", "block")
+
     def blocks(self) -> DataFrame:
         """`(customer, members, whole)`: sorted product ids per block, and whether it is the whole basket."""
         members = F.expr("sort_array(collect_list(j)) AS members")
-        grouped = self._cells_in_blocks().groupBy("customer", "block", "blocks").agg(members)
+        grouped = self.cells_by_basket().groupBy("customer", "block", "blocks").agg(members)
         return grouped.selectExpr("customer", "members", "blocks = 1 AS whole")
 
     def pairs(self, value: str | None = None) -> DataFrame:
@@ -93,7 +97,7 @@ class ViewMatrix:
         giants = _Giants(self)
         votes = giants.rest.pairs(weight).selectExpr("j1", "j2", "x AS co" if weight else "1L AS co", "rarer")
         counts = (
-            giants.with_contenders(votes.where("co > 0"), k)
+            giants.with_contenders(votes, k)
             .groupBy("j1", "j2")
             .agg(F.expr("sum(co) AS co"), F.expr("min(rarer) AS rarer"))
         )

@@ -32,9 +32,8 @@ def frequent_sets(
     """`(products, set_size, customers)` for the frequent sets of 2 to `max_size` products.
 
     A set is frequent if at least `min_customers`, and one customer in `one_in`, have all of it.
-    Sets grow level by level: two frequent sets of one customer that differ only in their last
-    product give a candidate for the next size. No basket is gathered and no subset is tried
-    whose parts have already proved rare.
+    Sets grow level by level, and only from frequent ones. As the bar rises with the number of
+    customers, even a crawler holds a bounded number of those, and no basket is ever gathered.
     """
     if max_size < 2:
         raise ValueError(f"Sets have at least 2 products, got max_size={max_size}")
@@ -43,12 +42,16 @@ def frequent_sets(
 
     levels = []
     for size in range(1, max_size + 1):
-        *prefix, last = items = [f"item{place}" for place in range(1, size + 1)]
-        frequent = measure(held.groupBy(items).agg(F.count("*").alias("customers")).where(f"customers >= {support}"))
-        if size > 1:
-            levels.append(frequent.df.select(F.array(items).alias("products"), F.lit(size).alias("set_size"), "customers"))
+        items = [f"item{place}" for place in range(1, size + 1)]
+        frequent = measure(held.groupBy(items).count().where(f"count >= {support}"))
+        levels.append(frequent.df.select(F.array(items), F.lit(size), "count"))
         if size < max_size:
-            kept = materialize(lookup(held, frequent, items, "left_semi"))
-            added = f"item{size + 1}"
-            held = grid_join(kept, kept.withColumnRenamed(last, added), ["customer", *prefix]).where(f"{last} < {added}")
-    return reduce(DataFrame.union, levels)
+            held = _extended(materialize(lookup(held, frequent, items, "left_semi")), items)
+    return reduce(DataFrame.union, levels[1:]).toDF("products", "set_size", "customers")
+
+
+def _extended(held: DataFrame, items: list[str]) -> DataFrame:
+    """Each customer's sets of the next size, from two of their sets that differ only in the last item."""
+    *prefix, last = items
+    added = f"item{len(items) + 1}"
+    return grid_join(held, held.withColumnRenamed(last, added), ["customer", *prefix]).where(f"{last} < {added}")

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewkin.operators.interactions import most_popular, product_audiences, with_both_keys
-from viewkin.operators.joins import lookup
+from viewkin.operators.joins import lookup, narrowed
 from viewkin.operators.matrix import ViewMatrix
 from viewkin.operators.ranking import require_list_length, top_k
-from viewkin.operators.similarity import both_ways, top_neighbours
+from viewkin.operators.similarity import top_neighbours
 from viewkin.schemas import require_columns
 from viewkin.sources.scratch import Measured, measure
 
@@ -24,7 +24,7 @@ DEFAULT_K = 3
 def partners(model: DataFrame) -> DataFrame:
     """`(product, item, score)` for both directions of every pair, whichever way it is stored."""
     require_columns(model, "p1", "p2", "value")
-    return both_ways(model, "value AS score")
+    return model.selectExpr("stack(2, p1, p2, p2, p1) AS (product, item)", "value AS score")
 
 
 def neighbours(model: DataFrame, product: str) -> DataFrame:
@@ -92,12 +92,8 @@ class ServingLists:
     def from_interactions(cls, interactions: DataFrame, k: int = DEFAULT_K) -> "ServingLists":
         """The lists that a freshly trained model would give, without building that model."""
         matrix = ViewMatrix.of(interactions)
-        # A product would stand in `p1` if some basket holds a greater key.
-        smallest = top_k(matrix.cells, "customer", ["product"], k + 1)
-        greater = F.lead("product").over(Window.partitionBy("customer").orderBy("product"))
-        firsts = smallest.select(F.col("product").alias("p1"), greater.alias("p2")).where("p2 IS NOT NULL")
         lists = measure(pack_lists(top_neighbours(matrix, k), "product"))
-        return cls(lists, [row.item for row in fallback_items(firsts, k).collect()])
+        return cls(lists, _fresh_fallback(matrix.cells, lists.df, k))
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the `entries` of each row's product, and whether they are the `fallback`."""
@@ -112,6 +108,19 @@ class ServingLists:
         return self.attach(with_both_keys(requests)).select(*requests.columns, F.inline("entries"))
 
 
+def _fresh_fallback(cells: DataFrame, lists: DataFrame, k: int) -> list[str]:
+    """The `k` smallest products that share a basket with a greater key, and so would stand in `p1`."""
+    # The lists prove this for most products, so only baskets with a key up to the k-th of those matter.
+    proven = lists.where("product < array_max(entries.item)").orderBy("product").limit(k)
+    bound = proven.selectExpr(f"if(count(*) = {k}, max(product), NULL)").first()[0]
+    if bound is not None:
+        cells = narrowed(cells, measure(cells.where(F.col("product") <= bound).select("customer").distinct()))
+    smallest = top_k(cells, "customer", ["product"], k + 1)
+    greater = F.lead("product").over(Window.partitionBy("customer").orderBy("product"))
+    pairs = smallest.select(F.col("product").alias("p1"), greater.alias("p2")).where("p2 IS NOT NULL")
+    return [row.item for row in fallback_items(pairs, k).collect()]
+
+
 def recommend_for(requests: DataFrame, model: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Add `rank`, `item` and `score` to a table of requests. Those that lack a key get no rows."""
     return ServingLists.from_model(model, k).score(requests)

@@ -10,7 +10,7 @@ from viewkin.operators.interactions import (
     product_audiences,
     with_both_keys,
 )
-from viewkin.operators.joins import lookup
+from viewkin.operators.joins import lookup, narrowed
 from viewkin.operators.ranking import top_k
 from viewkin.operators.recommend import DEFAULT_K, ServingLists, partners, top_partners
 from viewkin.operators.similarity import in_key_order
@@ -81,20 +81,24 @@ def cold_start_demand(
 
 def new_product_warmup(interactions: DataFrame, views: DataFrame) -> DataFrame:
     """For products that only the stream brought: when first viewed, and when first given a neighbour."""
-    stored = with_both_keys(as_interactions(interactions)).selectExpr(*PAIR, "NULL AS arrived_at")
+    stored = with_both_keys(as_interactions(interactions))
+    streamed = materialize(views.groupBy(PAIR).agg(F.min("arrived_at").alias("known_at")))
+    new = measure(lookup(streamed, stored.select("product").distinct(), "product", "left_anti"))
+
     # A null `known_at` stands for "from the start" and sorts before any time.
-    known_at = F.expr("if(count(arrived_at) = count(*), min(arrived_at), NULL) AS known_at")
-    cells = materialize(stored.union(views.select(*PAIR, "arrived_at")).groupBy(PAIR).agg(known_at))
+    theirs = narrowed(streamed.unionByName(stored, allowMissingColumns=True), new.distinct("customer"))
+    cells = theirs.groupBy(PAIR).agg(F.expr("if(count(known_at) = count(*), min(known_at), NULL) AS second_at"))
     # From the moment of a customer's second product on, each of their products has a neighbour.
-    seconds = top_k(cells, "customer", ["known_at"], 2).where("rank = 2")
-    timed = lookup(cells, seconds.selectExpr("customer", "rank", "known_at AS second_at"), "customer", "left")
-    products = timed.groupBy("product").agg(
-        F.expr("min(known_at) AS first_view_at"),
-        F.expr("min(greatest(known_at, second_at)) FILTER (WHERE rank = 2) AS first_neighbour_at"),
-        F.expr("count(*) AS customers"),
-        F.expr("count(known_at) AS streamed"),
+    seconds = top_k(cells, "customer", ["second_at"], 2).where("rank = 2").drop("product")
+    return (
+        lookup(new.df, seconds, "customer", "left")
+        .groupBy("product")
+        .agg(
+            F.expr("min(known_at) AS first_view_at"),
+            F.expr("min(greatest(known_at, second_at)) FILTER (WHERE rank = 2) AS first_neighbour_at"),
+            F.expr("count(*) AS customers"),
+        )
     )
-    return products.where("streamed = customers").drop("streamed")
 
 
 def _request_counts(requests: DataFrame) -> DataFrame:

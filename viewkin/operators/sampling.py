@@ -10,19 +10,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewkin.functions.hashing import lot
 from viewkin.functions.scores import cosine
 from viewkin.operators.interactions import PAIR
 from viewkin.operators.joins import lookup
 from viewkin.operators.matrix import ViewMatrix
-from viewkin.operators.ranking import top_k
-from viewkin.operators.similarity import in_key_order, item_similarity, with_cosine
+from viewkin.operators.similarity import in_key_order, item_similarity, ranked_pairs
 from viewkin.sources.scratch import Measured, measure
 
 log = logging.getLogger(__name__)
 
-# A number in [0, 1) that is fixed for each cell.
-_LOT = f"shiftrightunsigned(xxhash64(customer, product), 11) / {2**53}"
-
 # Sampled customers expected for a pair right at the threshold; 100 give a standard error of 10%.
 MIN_EXPECTED_SAMPLES = 100
 
@@ -43,7 +40,7 @@ def sampled_similarity(interactions: DataFrame, threshold: float = 0.0) -> DataF
         return item_similarity(interactions)
     matrix = ViewMatrix.of(interactions)
     gamma = max(10 * math.log1p(matrix.products.rows), MIN_EXPECTED_SAMPLES) / threshold
-    sample = matrix.numbered_cells().where(f"{_LOT} < sqrt({gamma}D / n)").select(PAIR)
+    sample = matrix.numbered_cells().where(lot(*PAIR) < F.sqrt(gamma / F.col("n"))).select(PAIR)
     counts = matrix.describe(replace(matrix, cells=sample).shared_counts())
     return in_key_order(counts, cosine("co", f"least(n1, {gamma}D)", f"least(n2, {gamma}D)").alias("value"))
 
@@ -67,11 +64,8 @@ def approximate_neighbours(
     while True:
         estimates = _sampled(matrix, sample_size).contending_counts(k, weight="stands_for")
         hoped = _ranked(matrix, estimates, length=2 * k, summed=k)
-        # A product with no more customers than the sample holds was counted in full.
-        counted = hoped.where(f"n1 <= {sample_size}").distinct("j1", "j2", "co")
-        popular = replace(matrix, products=matrix.products.where(f"n > {sample_size}"))
-        recounted = _exact_counts(popular, hoped.where(f"n1 > {sample_size}").distinct("j1", "j2"))
-        found = _ranked(matrix, counted.df.union(recounted), length=k, summed=k)
+        shortlist = hoped.select("least(j, other) AS j1", "greatest(j, other) AS j2", "co").distinct("j1", "j2", "co")
+        found = _ranked(matrix, _verified(matrix, shortlist, sample_size), length=k, summed=k)
         if all(found.totals[name] >= quality * hoped.totals[name] for name in found.totals):
             return found.df.select("product", "rank", "item", "score")
         sample_size *= 4
@@ -79,13 +73,20 @@ def approximate_neighbours(
 
 
 def _sampled(matrix: ViewMatrix, sample_size: int) -> ViewMatrix:
-    """The baskets in any product's sample. A drawn cell `stands_for` one or more customers, others for 0."""
-    stands_for = f"if({_LOT} < {sample_size} / n, greatest(n / {sample_size}, 1), 0) AS stands_for"
-    cells = matrix.numbered_cells().selectExpr(*PAIR, stands_for)
-    drawn = cells.where("stands_for > 0").select("customer").distinct()
+    """The baskets in any product's sample. Each drawn cell `stands_for` one or more customers."""
+    chance = F.expr(f"least({sample_size} / n, 1)")
+    cells = matrix.numbered_cells().select(*PAIR, F.when(lot(*PAIR) < chance, 1 / chance).alias("stands_for"))
+    drawn = cells.where("stands_for IS NOT NULL").select("customer").distinct()
     return replace(matrix, cells=lookup(cells, drawn, "customer", "left_semi"))
 
 
+def _verified(matrix: ViewMatrix, estimates: Measured, sample_size: int) -> DataFrame:
+    """The estimated pairs with exact counts. Those of a product that fits into the sample are exact already."""
+    popular = matrix.products.where(f"n > {sample_size}")
+    exact = lookup(estimates.df, popular.select("j AS j1"), "j1", "left_anti")
+    return exact.union(_exact_counts(replace(matrix, products=popular), estimates.select("j1", "j2")))
+
+
 def _exact_counts(matrix: ViewMatrix, pairs: Measured) -> DataFrame:
     """`(j1, j2, co)` for the given pairs, by looking `j2` up in each basket that holds `j1`."""
     members = matrix.blocks().where("whole").selectExpr("members", "explode(members) AS j1")
@@ -100,11 +101,8 @@ def _exact_counts(matrix: ViewMatrix, pairs: Measured) -> DataFrame:
 
 def _ranked(matrix: ViewMatrix, counts: DataFrame, length: int, summed: int) -> Measured:
     """Lists of the given `length`, measured with the score sums over their first `summed` ranks."""
-    directed = with_cosine(matrix, counts).selectExpr(
-        "stack(2, p1, p2, n1, p2, p1, n2) AS (product, item, n)", "j1", "j2", "n1", "co", "value AS score"
-    )
     return measure(
-        top_k(directed, "product", [F.desc("score"), "item"], length),
+        ranked_pairs(matrix, counts, length),
         overall=f"coalesce(sum(if(rank <= {summed}, score, 0)), 0)",
         established=f"coalesce(sum(if(rank <= {summed} AND n >= {ESTABLISHED_CUSTOMERS}, score, 0)), 0)",
     )

@@ -78,23 +78,23 @@ def with_previous_event(
 def _with_closest_event(
     requests: DataFrame, events: DataFrame, on: list[str], name: str, minutes: int, later: bool
 ) -> DataFrame:
-    """An as-of join, as one sorted pass over requests and events together.
+    """An as-of join, as one sorted pass over the distinct moments of requests and events.
 
     A range join would pair every request of a busy customer with every event near it. Here each
     event is only copied into the one adjacent slot from which a request could still reach it.
     """
-    asked = requests.withColumns({"_time": F.col("requested_at"), "_slot": time_slot("requested_at", minutes)})
-    slot = time_slot(name, minutes)
-    slots = F.explode(F.array(slot, slot - 1 if later else slot + 1)).alias("_slot")
-    offered = events.select(*on, name).dropna().distinct().select("*", F.col(name).alias("_time"), slots)
-    # At equal times a request, whose `name` is null, sorts first and so does not see the event.
-    towards_request = [F.desc("_time") if later else F.asc("_time"), F.asc_nulls_first(name)]
-    passed = Window.partitionBy(*on, "_slot").orderBy(towards_request).rowsBetween(Window.unboundedPreceding, 0)
-    merged = asked.unionByName(offered, allowMissingColumns=True)
-    closest = merged.withColumn("_closest", F.last(name, ignorenulls=True).over(passed))
-    in_reach = within_minutes(*(("_time", "_closest") if later else ("_closest", "_time")), minutes)
-    found = F.when(in_reach, F.col("_closest")).alias(name)
-    return closest.where(F.col(name).isNull()).select(*requests.columns, found)
+    asked = requests.selectExpr(*on, "requested_at AS time", "false AS is_event")
+    moments = asked.union(events.selectExpr(*on, name, "true")).dropna().distinct()
+    slot = time_slot("time", minutes)
+    slots = F.when(F.col("is_event"), F.array(slot, slot - 1 if later else slot + 1)).otherwise(F.array(slot))
+    # At equal times the request sorts first, and so does not see the event.
+    towards_request = [F.desc("time") if later else F.asc("time"), "is_event"]
+    passed = Window.partitionBy(*on, "slot").orderBy(towards_request).rowsBetween(Window.unboundedPreceding, 0)
+    last_event = F.last(F.expr("if(is_event, time, NULL)"), ignorenulls=True).over(passed)
+    closest = moments.withColumn("slot", F.explode(slots)).withColumn(name, last_event).where("NOT is_event")
+    in_reach = within_minutes("time", name, minutes) if later else within_minutes(name, "time", minutes)
+    found = closest.where(in_reach).selectExpr(*on, "time AS requested_at", name)
+    return lookup(requests, found, [*on, "requested_at"], "left")
 
 
 def with_follow_through(shown: DataFrame, views: DataFrame, minutes: int = VISIT_GAP_MINUTES) -> DataFrame:

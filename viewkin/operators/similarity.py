@@ -21,11 +21,6 @@ def in_key_order(pairs: DataFrame, *values: str | Column) -> DataFrame:
     return pairs.select(F.expr("least(p1, p2) AS p1"), F.expr("greatest(p1, p2) AS p2"), *values)
 
 
-def both_ways(pairs: DataFrame, *values: str) -> DataFrame:
-    """Turn each `(p1, p2)` row into two `(product, item)` rows, in one scan."""
-    return pairs.selectExpr("stack(2, p1, p2, p2, p1) AS (product, item)", *values)
-
-
 def with_cosine(matrix: ViewMatrix, counts: DataFrame) -> DataFrame:
     """Add to `(j1, j2, co)` rows the products' names and counts, and their cosine as `value`."""
     return matrix.describe(counts).withColumn("value", cosine("co", "n1", "n2"))
@@ -46,6 +41,18 @@ def item_similarity(interactions: DataFrame) -> DataFrame:
     return in_key_order(scored_pairs(ViewMatrix.of(interactions)), "value")
 
 
+def ranked_pairs(matrix: ViewMatrix, counts: DataFrame, k: int) -> DataFrame:
+    """Each product's `k` best of the given `(j1, j2, co)` pairs, by cosine and then by smaller key.
+
+    The rows hold the `product` with its id `j` and count `n`, the `item` with its id `other`, and
+    the pair's `co`, `score` and `rank`.
+    """
+    directed = with_cosine(matrix, counts).selectExpr(
+        "stack(2, p1, j1, n1, p2, j2, p2, j2, n2, p1, j1) AS (product, j, n, item, other)", "co", "value AS score"
+    )
+    return top_k(directed, "j", [F.desc("score"), "item"], k)
+
+
 def top_neighbours(matrix: ViewMatrix, k: int = 3, min_shared: int = 1) -> DataFrame:
     """`(product, rank, item, co, score)`: each product's `k` best neighbours, ties by smaller key.
 
@@ -54,9 +61,7 @@ def top_neighbours(matrix: ViewMatrix, k: int = 3, min_shared: int = 1) -> DataF
     """
     require_list_length(k)
     contenders = matrix.contending_counts(k).where(F.col("co") >= min_shared)
-    candidates = both_ways(with_cosine(matrix, contenders), "co", "value AS score")
-    ranked = top_k(candidates, "product", [F.desc("score"), "item"], k)
-    return ranked.select("product", "rank", "item", "co", "score")
+    return ranked_pairs(matrix, contenders, k).select("product", "rank", "item", "co", "score")
 
 
 def similarity_without_crawlers(interactions: DataFrame, max_basket: int = 200) -> tuple[DataFrame, DataFrame]:

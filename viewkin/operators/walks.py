@@ -29,8 +29,9 @@ def pagerank(model: DataFrame, k: int = DEFAULT_K, damping: float = 0.85, tolera
     """
     weight = (damping / F.count("*").over(Window.partitionBy("product"))).alias("weight")
     lists = materialize(top_partners(model, k).select("product", "item", weight).toDF("p1", "p2", "weight"))
-    mentions = lists.selectExpr("stack(2, p1, 0, p2, 1) AS (p, listed)").groupBy("p")
-    products = measure(mentions.agg(F.expr("sum(listed) AS listed_by")).withColumn("v", F.monotonically_increasing_id()))
+    mentions = lists.selectExpr("stack(2, p1, 0, p2, 1) AS (p, listed)")
+    counted = mentions.groupBy("p").agg(F.sum("listed").alias("listed_by"))
+    products = measure(counted.withColumn("v", F.monotonically_increasing_id()))
 
     # A link hands on `weight` times its source's share, plus `fixed`. Shares are scaled to a mean
     # of 1, and what jumps bring a product is the fixed part of a link to itself.

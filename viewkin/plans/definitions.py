@@ -39,7 +39,7 @@ REQUESTS = f"""
 logged AS (
     SELECT DISTINCT request_id, requested_at, method,
            if(regexp_full_match(query, '(?:[^%]|%[0-9A-Fa-f]{{2}})+'),
-              array_to_string([if(t LIKE '!%%' ESCAPE '!', coalesce(try(decode(unhex(replace(t, '%', '')))), '�'), t)
+              array_to_string([if(t[1] = '%', coalesce(try(decode(unhex(replace(t, '%', '')))), '\ufffd'), t)
                                FOR t IN regexp_extract_all(query, '{_TOKEN}')], ''),
               '') AS decoded
     FROM request_log),

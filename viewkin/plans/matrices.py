@@ -1,7 +1,6 @@
 """Jobs on the interaction matrix: its dictionaries, entries, rows and columns."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from viewkin.operators import indexing, interactions
 from viewkin.operators.interactions import PAIR, distinct_interactions, with_both_keys

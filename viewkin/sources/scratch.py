@@ -94,6 +94,9 @@ class Measured:
         """The distinct values of some columns, with the same upper bounds."""
         return replace(self, df=self.df.select(*columns).distinct())
 
+    def union(self, other: "Measured") -> "Measured":
+        return Measured(self.df.unionByName(other.df), self.rows + other.rows, self.bytes + other.bytes, {})
+
 
 def measure(rows: DataFrame, **totals: str) -> Measured:
     """Materialize `rows` and, in the same pass, take their size and the SQL aggregates in `totals`."""

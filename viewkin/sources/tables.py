@@ -69,6 +69,8 @@ class Table:
         format: str = "parquet",
         options: Mapping[str, str] | None = None,
     ):
+        if origin and not folders.exists(spark, origin):
+            raise FileNotFoundError(f"There is no table at {origin} to start from")
         self.spark = spark
         self.path = path.rstrip("/")
         self._schema = StructType.fromDDL(schema)
@@ -84,7 +86,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether there is anything to read. An empty table exists; a half-written one does not."""
-        return bool(self.parts()) or bool(self._origin and folders.exists(self.spark, self._origin))
+        return bool(self._origin or self.parts())
 
     def version(self) -> int:
         """A number that grows with every complete append or replacement."""

@@ -10,6 +10,7 @@ from viewkin.operators.interactions import PAIR, distinct_interactions
 from viewkin.operators.joins import without_known
 from viewkin.operators.similarity import item_similarity
 from viewkin.sources.history import read_history
+from viewkin.sources.scratch import scratch_scope
 from viewkin.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -50,12 +51,14 @@ class Store:
         if self.interactions.exists():
             log.info("Found interactions for %s; not loading history", self.path)
             return False
-        self.interactions.append(self._history_records(history_path), "history")
+        with scratch_scope(self.spark):
+            self.interactions.append(self._history_records(history_path), "history")
         return True
 
     def load_missing(self, history_path: str) -> DataFrame:
         """Add, once each, the history pairs that are not stored yet, and return them."""
-        return add_new_interactions(self.interactions, self._history_records(history_path))
+        with scratch_scope(self.spark):
+            return add_new_interactions(self.interactions, self._history_records(history_path))
 
     def load_or_train(self, force: bool = False) -> DataFrame:
         """The current model, trained first if none is complete or if `force` is set.
@@ -63,8 +66,10 @@ class Store:
         A stored model is reused however stale it is. A new one becomes current only once it is
         written in full, so a failed training leaves the last model in place.
         """
-        if force or not self.model.exists():
-            self.model.replace(item_similarity(self.interactions.read()))
+        if not self.model.exists():
+            return self.refresh()
+        if force:
+            self._train(self.interactions.version())
         return self._reported_model()
 
     def refresh(self) -> DataFrame:
@@ -72,7 +77,7 @@ class Store:
         version = self.interactions.version()
         label = f"interactions-{version}"
         if label not in self.model.labels():
-            self.model.replace(item_similarity(self.interactions.read(version)), label)
+            self._train(version, label)
         return self._reported_model()
 
     def compact(self) -> None:
@@ -80,7 +85,8 @@ class Store:
 
         This is safe while a stream is appending, and a stop part-way leaves the table as it was.
         """
-        self.interactions.rewrite(distinct_interactions)
+        if self.interactions.exists():
+            self.interactions.rewrite(distinct_interactions)
 
     def archive(self, path: str) -> DataFrame:
         """Copy the rows added since the last run to the Parquet archive at `path`; return the archive.
@@ -96,6 +102,12 @@ class Store:
             archive.append(rows.withColumn("archive_run", F.lit(len(runs) + 1)), str(version))
         return archive.read()
 
+    def _train(self, version: int, label: str | None = None) -> None:
+        if not self.interactions.exists():
+            raise LookupError(f"{self.path} has no interactions to train on")
+        with scratch_scope(self.spark):
+            self.model.replace(item_similarity(self.interactions.read(version)), label)
+
     def _history_records(self, path: str) -> DataFrame:
         history = read_history(self.spark, path)
         examples = [row.path for row in self.rejected_files.replace(history.rejected_files).take(LOGGED_REJECTIONS)]

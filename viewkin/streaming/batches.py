@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewkin.session import task_count
@@ -35,18 +36,25 @@ def for_each_batch(
     return _start(stream, "append", checkpoint, handle, trigger)
 
 
-def for_each_update(
-    aggregates: DataFrame, checkpoint: str, handle: BatchHandler, trigger: Trigger = None
+def for_each_new_row(
+    stream: DataFrame, checkpoint: str, handle: BatchHandler, trigger: Trigger = None
 ) -> StreamingQuery:
-    """Start a streaming aggregation that calls `handle(rows, label)` with the groups each batch changed."""
+    """Start a query that calls `handle(rows, label)` with the distinct rows that no earlier batch had.
+
+    The rows seen so far are Spark's streaming state, so a batch costs only its own look-ups. They
+    are kept by an aggregation, which merges copies before the shuffle, where `dropDuplicates` would
+    send all copies of a row to one task. A row is new if its first and last batch are the same.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    sightings = stamped.groupBy(stream.columns).agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
 
-    def handle_once_computed(updates: DataFrame, label: str) -> None:
+    def handle_new(updates: DataFrame, label: str) -> None:
         # Computing the batch is what commits its state, even if the tables then skip the label.
-        handle(materialize(updates), label)
+        handle(materialize(updates.where("_is_new").drop("_is_new")), label)
 
-    spark = aggregates.sparkSession
+    spark = stream.sparkSession
     with _defaults(spark, {**ON_DISK_STATE, "spark.sql.shuffle.partitions": str(task_count(spark))}):
-        return _start(aggregates, "update", checkpoint, handle_once_computed, trigger)
+        return _start(sightings, "update", checkpoint, handle_new, trigger)
 
 
 def _start(stream: DataFrame, mode: str, checkpoint: str, handle: BatchHandler, trigger: Trigger) -> StreamingQuery:

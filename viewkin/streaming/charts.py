@@ -6,12 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewkin import schemas
 from viewkin.operators.interactions import PAIR, most_popular, parse_views, product_audiences
+from viewkin.operators.joins import narrowed
 from viewkin.operators.ranking import top_k
+from viewkin.sources.scratch import measure
 from viewkin.sources.tables import FoldingTable, KeyedTable, Table, TotalsTable
 from viewkin.store import add_new_interactions
-from viewkin.streaming.batches import Trigger, for_each_batch, for_each_update
+from viewkin.streaming.batches import Trigger, for_each_batch, for_each_new_row
 
 AUDIENCES = "product string, customers bigint, gained bigint"
+WINDOW_AUDIENCES = "window_start timestamp_ntz, product string, customers bigint"
 TRENDS = "window_start timestamp_ntz, rank int, product string, customers bigint"
 
 
@@ -47,6 +50,7 @@ class TrendingProducts:
 
     def __init__(self, spark: SparkSession, path: str, hours: int = 6, size: int = 3):
         self.chart = KeyedTable(spark, f"{path}/chart", TRENDS, key=["window_start", "rank"])
+        self._audiences = TotalsTable(spark, f"{path}/audiences", WINDOW_AUDIENCES, {"customers": "sum"})
         self._checkpoint = f"{path}/checkpoint"
         self._hours = hours
         self._size = size
@@ -54,14 +58,14 @@ class TrendingProducts:
     def start(self, messages: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         window = F.window("sent_at", f"{self._hours} hours", "1 hour")
         timed = parse_views(messages).where("sent_at IS NOT NULL")
-        viewers = timed.select(window["start"].alias("window_start"), *PAIR).dropDuplicates()
-        counts = viewers.groupBy("window_start", "product").agg(F.count("*").alias("customers"))
-        return for_each_update(counts, self._checkpoint, self._update, trigger)
+        viewers = timed.select(window["start"].alias("window_start"), *PAIR)
+        return for_each_new_row(viewers, self._checkpoint, self._update, trigger)
 
-    def _update(self, counts: DataFrame, label: str) -> None:
-        # Counts only grow, so a window's new leaders are among its old ones and the changed counts.
-        touched = counts.select("window_start").distinct()
-        leaders = self.chart.read().join(touched, "window_start", "left_semi").drop("rank")
-        contenders = leaders.unionByName(counts).groupBy("window_start", "product")
-        latest = contenders.agg(F.max("customers").alias("customers"))
-        self.chart.upsert(top_k(latest, "window_start", [F.desc("customers"), "product"], self._size), label)
+    def _update(self, new_viewers: DataFrame, label: str) -> None:
+        counts = new_viewers.groupBy("window_start", "product").agg(F.count("*").alias("customers"))
+        windows = self._audiences.append(counts, label).select("window_start").distinct()
+        touched = measure(windows, first="string(min(window_start))")
+        # The bound reaches the scan, which then skips the files of older windows.
+        since = F.lit(touched.totals["first"]).cast("timestamp_ntz")
+        audiences = narrowed(self._audiences.read().where(F.col("window_start") >= since), touched)
+        self.chart.upsert(top_k(audiences, "window_start", [F.desc("customers"), "product"], self._size), label)

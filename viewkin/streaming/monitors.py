@@ -8,8 +8,8 @@ from viewkin.functions.times import hour_start
 from viewkin.operators.interactions import PAIR, as_interactions, parse_lines, with_both_keys
 from viewkin.operators.joins import lookup, without_known
 from viewkin.operators.requests import check_requests
-from viewkin.sources.tables import FoldingTable, KeyedTable, TotalsTable
-from viewkin.streaming.batches import Trigger, for_each_batch, for_each_update
+from viewkin.sources.tables import FoldingTable, TotalsTable
+from viewkin.streaming.batches import Trigger, for_each_batch, for_each_new_row
 
 HEALTH_COUNTS = ("deliveries", "messages", "unusable", "late", "new_pairs")
 HEALTH = "hour_start timestamp_ntz, " + ", ".join(f"{name} bigint" for name in HEALTH_COUNTS)
@@ -70,11 +70,12 @@ class RequestOutcomes:
     """Per hour, the requests that are served and those refused for each reason. Repeats count once."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.hours = KeyedTable(spark, f"{path}/hours", OUTCOMES, key=["hour_start", "outcome"])
+        self.hours = TotalsTable(spark, f"{path}/hours", OUTCOMES, {"requests": "sum"})
         self._checkpoint = f"{path}/checkpoint"
 
     def start(self, log: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         judged = check_requests(log).select("request_id", hour_start("requested_at").alias("hour_start"), "outcome")
-        once = judged.dropDuplicates(["request_id"])
-        counts = once.groupBy("hour_start", "outcome").agg(F.count("*").alias("requests"))
-        return for_each_update(counts, self._checkpoint, self.hours.upsert, trigger)
+        return for_each_new_row(judged, self._checkpoint, self._update, trigger)
+
+    def _update(self, requests: DataFrame, label: str) -> None:
+        self.hours.append(requests.groupBy("hour_start", "outcome").agg(F.count("*").alias("requests")), label)
