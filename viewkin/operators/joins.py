@@ -26,8 +26,8 @@ def lookup(rows: DataFrame, table: DataFrame | Measured, on: str | list[str], ho
     """Join `rows`, whose keys may be skewed, to a `table` with few rows per key.
 
     The table is broadcast if its measured size allows. Otherwise both sides are shuffled, with
-    the hot keys salted. `how` is `inner`, `left`, `left_semi` or `left_anti`. The hot keys of a
-    stream are not known ahead, so salting one takes a look-up per micro-batch.
+    the hot keys salted by a hash of the row, so aggregate identical rows first. A stream cannot
+    be salted, but its micro-batches can. `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
     table = table if isinstance(table, Measured) else measure(table)
     keys = _as_list(on)
@@ -64,7 +64,9 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
     limit = HOT_KEY_ROWS.of(rows.sparkSession)
     heaviest = large_groups(rows, keys, limit).orderBy(F.desc("size")).limit(MAX_SALTED_KEYS)
     hot = F.broadcast(materialize(heaviest.select(*keys, _pieces(F.col("size"), limit).alias("_salts"))))
-    dealt = rows.join(hot, keys, "left").withColumn("_salt", _own_piece(rows, "_salts"))
+    # Null keys match nothing but would still hash to one task, so their rows may go anywhere.
+    salts = F.expr(f"if({' OR '.join(f'{key} IS NULL' for key in keys)}, {MAX_PIECES}, _salts)")
+    dealt = rows.join(hot, keys, "left").withColumn("_salts", salts).withColumn("_salt", _own_piece(rows, "_salts"))
     copied = table.join(hot, keys, "left").withColumn("_salt", _every_piece("_salts"))
     return dealt.drop("_salts").join(copied.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

@@ -69,9 +69,9 @@ def cold_start_demand(
     )
     cold = measure(demand.join(partners(model).select("product").distinct(), "product", "left_anti"))
 
-    rows = with_both_keys(as_interactions(interactions))
-    viewers = lookup(rows, cold, "product", "left_semi").select("customer").distinct()
-    cells = materialize(lookup(distinct_interactions(interactions), viewers, "customer", "left_semi"))
+    pairs = distinct_interactions(interactions)
+    viewers = lookup(pairs, cold, "product", "left_semi").select("customer").distinct()
+    cells = materialize(lookup(pairs, viewers, "customer", "left_semi"))
     browsers = cells.groupBy("customer").count().where("count > 1")
     helped = lookup(cells, browsers, "customer", "left_semi").selectExpr("product", "true AS retrain_helps")
 
