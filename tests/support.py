@@ -165,7 +165,10 @@ class Inbox:
 
     def send(self, *records):
         self._files += 1
-        write_parquet(self._folder / f"{self._files}.parquet", records, self._schema)
+        # A running query must not see the file before it is complete, and Spark skips hidden names.
+        hidden = self._folder / f".{self._files}.parquet"
+        write_parquet(hidden, records, self._schema)
+        hidden.rename(self._folder / f"{self._files}.parquet")
 
     def stream(self):
         return self._spark.readStream.schema(self._schema).parquet(str(self._folder))

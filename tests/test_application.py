@@ -39,6 +39,8 @@ def test_a_streamed_product_gets_the_fallback_until_the_refresh(spark, shop):
 def test_bad_options_are_refused_before_anything_is_written(spark, shop):
     with pytest.raises(ValueError, match="interval"):
         Recommender(Store(spark, str(shop / "store")), str(shop / "history.csv"), refresh_seconds=0)
+    with pytest.raises(SystemExit):
+        main(["run", "--store", str(shop / "store"), "--stream-format", "text", "--refresh-seconds", "0"])
     with pytest.raises(ValueError, match="store"):
         Store(spark, "")
     with pytest.raises(ValueError, match="value"):

@@ -1,6 +1,7 @@
 """Iterative and approximate operators on the shapes that ordinary views lack: long, flat, tiny or huge."""
 
 from datetime import date
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from viewkin.learning.factors import FactorSettings, FactorTrainer
 from viewkin.learning.reranker import labelled_showings, rerank
 from viewkin.learning.vectors import low_rank_vectors, sequence_vectors, with_nearest
 from viewkin.operators.groups import connected_components, product_communities, product_families
+from viewkin.operators.lookalikes import similar_customers
 from viewkin.operators.patterns import dense_core
 from viewkin.operators.sampling import approximate_neighbours, sampled_similarity
 from viewkin.operators.similarity import item_similarity
@@ -86,6 +88,16 @@ def test_a_sample_that_is_too_small_is_enlarged(crowd, caplog):
     assert "too rough" in caplog.text
 
 
+def test_the_look_alike_search_widens_when_small_baskets_mislead_it(spark, caplog):
+    caplog.set_level("INFO", "viewkin")
+    # Each key of the twins also has several holders with smaller baskets, who match less well.
+    decoys = {f"decoy{n}": basket for n, basket in enumerate(combinations("abcdefgh", 5))}
+    baskets = decoys | {"twin1": "abcdefgh", "twin2": "abcdefgh"}
+    found = similar_customers(table(spark, pairs_of(baskets)), k=1, quality=0.999)
+    assert_same_rows(found.where("customer LIKE 'twin%'"), [("twin1", 1, "twin2", 1.0), ("twin2", 1, "twin1", 1.0)])
+    assert "search 2" in caplog.text
+
+
 def test_large_audiences_are_estimated_from_small_sketches_whatever_the_repeats(spark):
     views = spark.range(120_000).selectExpr(
         "'P' AS product",

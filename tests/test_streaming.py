@@ -22,6 +22,12 @@ def message(number, value, minute=0, arrival=None):
     return number, at(minute), at(minute if arrival is None else arrival), value
 
 
+def wait_until(query, condition, seconds=180):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert not query.awaitTermination(0.2) and time.monotonic() < deadline
+
+
 @pytest.fixture
 def views(spark, tmp_path):
     return Inbox(spark, tmp_path / "views", VIEW_MESSAGES)
@@ -94,9 +100,7 @@ def test_a_running_query_publishes_a_model_per_interval_with_views(spark, views,
         for version, customer in enumerate(["C4", "C1"], 1):
             views.send(message(version, f"{customer},P234"))
             known.append((customer, "P234"))
-            deadline = time.monotonic() + 120
-            while store.model.version() < version and time.monotonic() < deadline:
-                query.awaitTermination(0.2)
+            wait_until(query, lambda: store.model.version() == version)
             assert_same_rows(store.model.read(), brute_force_model(known))
     finally:
         drain(query)
@@ -130,9 +134,14 @@ def test_requests_are_answered_once_from_the_model_of_their_time(spark, requests
     model.replace(table(spark, [("A", "B", 0.5)], SIMILARITY))
     requests.send((1, at(0), "C1", "A"), (2, at(0), None, "A"))
     crash_and_resume(start, "responses")
-    model.replace(table(spark, [("C", "A", 0.9)], SIMILARITY))
-    requests.send((3, at(1), "C1", "A"))
-    drain(start())
+    query = start()
+    try:
+        query.processAllAvailable()
+        model.replace(table(spark, [("C", "A", 0.9)], SIMILARITY))
+        requests.send((3, at(1), "C1", "A"))
+        wait_until(query, lambda: responses.version() == 2)
+    finally:
+        drain(query)
     assert_same_rows(responses.read(), [(1, 200, ["B"], [0.5], 1), (2, 400, None, None, 1), (3, 200, ["C"], [0.9], 2)])
 
 

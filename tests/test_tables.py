@@ -12,7 +12,7 @@ from viewkin.schemas import INTERACTIONS
 from viewkin.sources import tables
 from viewkin.sources.folders import OwnFolder
 from viewkin.sources.scratch import materialize, scratch_scope, shared_folder
-from viewkin.sources.tables import KeyedTable, Table, TotalsTable
+from viewkin.sources.tables import FoldingTable, KeyedTable, Table, TotalsTable
 
 A, B, C = ("C1", "A"), ("C1", "B"), ("C2", None)
 
@@ -94,8 +94,21 @@ def test_a_writer_removes_only_its_own_outdated_versions(spark, tmp_path, monkey
         restarted.read(2)
 
 
+def test_folding_keeps_parts_few_and_never_copies_the_origin(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "PARTS_PER_FOLD", 2)
+    origin = write_parquet(tmp_path / "origin.parquet", [A])
+    folding = FoldingTable(spark, str(tmp_path / "table"), INTERACTIONS, origin=origin)
+    batches = [("C", str(number)) for number in range(7)]
+    for batch in batches:
+        folding.append(table(spark, [batch]))
+    assert_same_rows(folding.read(), [A, *batches])
+    assert_same_rows(folding.read(3), [A, *batches[:3]])
+    opened = {Path(file).parent.name[:13] for file in folding.read().inputFiles() if origin not in file}
+    assert opened == {"00000004-fold", "00000006-fold", "00000007-appe"}
+
+
 def test_totals_survive_folding_and_repeats(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "PARTS_BEFORE_FOLDING", 2)
+    monkeypatch.setattr(tables, "PARTS_PER_FOLD", 2)
     schema = "key string, total bigint, latest int"
     totals = TotalsTable(spark, str(tmp_path), schema, {"total": "sum", "latest": "max"})
     for batch in (1, 2, 2, 3, 4, 1):
@@ -106,9 +119,10 @@ def test_totals_survive_folding_and_repeats(spark, tmp_path, monkeypatch):
 
 
 def test_keys_keep_their_latest_row_through_folding(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "PARTS_BEFORE_FOLDING", 2)
+    monkeypatch.setattr(tables, "PARTS_PER_FOLD", 2)
     keyed = KeyedTable(spark, str(tmp_path), INTERACTIONS, key=["customer"])
-    for batch in ([A, C, ("C3", "A")], [("C1", "gone"), ("C3", "gone")], [B]):
+    # The deletion of C3 is folded apart from the row that it deletes, and must outlast that.
+    for batch in ([A, C, ("C3", "A")], [("C1", "gone")], [A], [], [("C3", "gone")], [B], []):
         keyed.upsert(table(spark, batch), delete_where="product = 'gone'")
     assert_same_rows(keyed.read(), [B, C])
 

@@ -16,7 +16,7 @@ from viewkin.session import build_session
 from viewkin.sources.scratch import scratch_scope
 from viewkin.sources.streams import read_messages
 from viewkin.store import Store
-from viewkin.streaming.ingest import DEFAULT_REFRESH_SECONDS
+from viewkin.streaming.ingest import DEFAULT_REFRESH_SECONDS, require_refresh_interval
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -71,8 +71,15 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _list_jobs() -> None:
-    for name, job in JOBS.items():
-        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+    print("".join(f"{name}: {inspect.getdoc(job).splitlines()[0]}\n" for name, job in JOBS.items()), end="")
+
+
+def _interval(text: str) -> int:
+    try:
+        require_refresh_interval(int(text))
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+    return int(text)
 
 
 def _key_and_value(text: str) -> tuple[str, str]:
@@ -98,7 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--history", default="", help=history_help)
     run.add_argument("--stream-format", required=True, help="a Spark streaming source, such as kafka or text")
     run.add_argument("--stream-option", action="append", default=[], type=_key_and_value, metavar="KEY=VALUE")
-    run.add_argument("--refresh-seconds", type=int, default=DEFAULT_REFRESH_SECONDS)
+    run.add_argument("--refresh-seconds", type=_interval, default=DEFAULT_REFRESH_SECONDS)
     run.add_argument("--drain", action="store_true", help="take in what is waiting, refresh and exit")
 
     train = add("train", _train, "load history and train, where that has not been done")

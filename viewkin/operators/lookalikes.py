@@ -1,9 +1,9 @@
 """Customers with similar baskets, found without comparing all customers.
 
 One popular product links a large share of all customers, so pairing customers by product is out of
-the question. But among those who hold the same product, or the same two, the ones with the smallest
-baskets score highest against any of the others. Each customer is therefore compared only with the
-few smallest holders of each of their products and product pairs.
+the question. But among those who hold the same one, two or three products, the ones with the smallest
+baskets score highest against any of the others. Such a small set is a key, and each customer is
+compared only with the few smallest holders of each of their keys.
 """
 
 import logging
@@ -22,8 +22,10 @@ from viewkin.sources.scratch import Measured, materialize, measure
 
 log = logging.getLogger(__name__)
 
-# Product pairs are formed among this many of a basket's most widely held products.
-SIGNATURE_SIZE = 16
+# Rare products find their holders alone. Keys of two, and of three, are formed among this many of
+# a basket's most widely held products.
+PAIRED_PRODUCTS = 16
+TRIPLED_PRODUCTS = 6
 
 # Customers whose true best matches are computed, to check the search against them.
 PROBES = 100
@@ -41,13 +43,14 @@ def similar_customers(
         raise ValueError(f"The quality must lie strictly between 0 and 1, got {quality}")
     customers, baskets = _participants(ViewMatrix.of(interactions), min_products)
     ideal = materialize(_score_sums(_exact_matches(_probes(customers), baskets, k), "ideal"))
-    for effort in count():
-        widening = 2**effort
-        guesses = _guesses(baskets, holders=(k + 1) * widening)
-        shortlist = top_k(guesses, "id1", [F.desc("guess"), "id2"], (3 * k + 1) * widening)
-        found = materialize(_best(_shared_products(shortlist.select("id1", "id2"), baskets), k))
+    for attempt in count(1):
+        # Once no holder and no guess is cut off, the search is exact, so this ends on any data.
+        widening = 2 ** (attempt - 1)
+        keys = _keys(baskets, tripled=min(TRIPLED_PRODUCTS * attempt, PAIRED_PRODUCTS))
+        shortlist = _shortlist(keys, holders=(k + 1) * widening, length=3 * k * widening)
+        found = materialize(_best(_shared_products(shortlist, baskets), k))
         reached = _assured_share(found, ideal)
-        log.info("Look-alike search %d reached at least %.3f of the best scores", effort + 1, reached)
+        log.info("Look-alike search %d reached at least %.3f of the best scores", attempt, reached)
         if reached >= quality:
             break
     named = lookup_both(found, customers.select("id", "customer"), "id")
@@ -61,20 +64,35 @@ def _participants(matrix: ViewMatrix, min_products: int) -> tuple[Measured, Meas
     return customers, measure(lookup(matrix.blocks(), customers, "customer").select("id", "size", "members"))
 
 
-def _guesses(baskets: Measured, holders: int) -> DataFrame:
-    """`(id1, id2, guess)`: a customer, a small holder of one of their keys, and a score that ranks them."""
+def _keys(baskets: Measured, tripled: int) -> DataFrame:
+    """`(id1, block, size, key, products)`: the hashed sets of 1 to 3 `products` in each block of a basket."""
     spread = baskets.df.repartition(task_count(baskets.df.sparkSession), "id", "members")
-    firsts = spread.selectExpr("*", "posexplode(members) AS (i, a)")
-    reach = f"if(i >= size(members) - {SIGNATURE_SIZE}, {SIGNATURE_SIZE}, 1)"
-    both = firsts.selectExpr("id", "size", "a", f"explode(slice(members, i + 1, {reach})) AS b")
-    keys = both.selectExpr("id AS id1", "size", "xxhash64(a, b) AS key", "a != b AS is_pair")
-
+    # Members are sorted rarest first. A set of fewer than three repeats its last product.
+    firsts = spread.selectExpr("*", "posexplode(members) AS (i, a)").selectExpr("*", "size(members) - i AS rest")
+    seconds = firsts.selectExpr(
+        "*", f"posexplode(slice(members, i + 1, if(rest <= {PAIRED_PRODUCTS}, rest, 1))) AS (step, b)"
+    )
+    thirds = seconds.selectExpr(
+        "*", f"explode(slice(members, i + step + 1, if(step > 0 AND rest <= {tripled}, rest, 1))) AS c"
+    )
+    products = "1 + int(a != b) + int(b != c) AS products"
+    return thirds.selectExpr("id AS id1", "members[0] AS block", "size", "xxhash64(a, b, c) AS key", products)
+
+
+def _shortlist(keys: DataFrame, holders: int, length: int) -> DataFrame:
+    """`(id1, id2)`: for each block of a customer, the most promising of the small holders of its keys."""
     listed = F.expr("collect_list(struct(id1 AS id2, size)) AS holders")
     smallest = top_k(keys, "key", ["id1"], holders).groupBy("key").agg(listed).where("size(holders) > 1")
-    met = lookup(keys, smallest, "key").selectExpr("id1", "is_pair", "inline(holders)").where("id1 != id2")
-    # Sharing m product pairs takes at least (1 + sqrt(1 + 8m)) / 2 shared products.
-    at_least = "greatest(count_if(NOT is_pair), ceil((1 + sqrt(1 + 8 * count_if(is_pair))) / 2))"
-    return met.groupBy("id1", "id2").agg(F.expr(f"{at_least} / sqrt(max(size)) AS guess"))
+    # A block has a bounded number of keys, so its candidates can be counted and ranked in one place.
+    block = ["id1", "block"]
+    gathered = lookup(keys.drop("size"), smallest, "key").repartition(task_count(keys.sparkSession), *block)
+    met = gathered.select(*block, "products", F.inline("holders")).where("id1 != id2")
+    # The fewest shared products that could give as many keys of each size.
+    at_least = """greatest(count_if(products = 1),
+                           ceil((1 + sqrt(1 + 8 * count_if(products = 2))) / 2),
+                           ceil(1 + cbrt(6 * count_if(products = 3))))"""
+    guesses = met.groupBy(*block, "id2").agg(F.expr(f"{at_least} / sqrt(max(size)) AS guess"))
+    return top_k(guesses, block, [F.desc("guess"), "id2"], length).select("id1", "id2").distinct()
 
 
 def _shared_products(pairs: DataFrame, baskets: Measured) -> DataFrame:

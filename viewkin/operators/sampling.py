@@ -52,7 +52,8 @@ def approximate_neighbours(
 
     Each pair is estimated from about `sample_size` customers of its rarer product, at a cost that
     does not grow with the number of customers. Only each product's shortlist is then counted
-    exactly, in time linear in the interactions.
+    exactly, in time linear in the interactions. This pays where baskets hold dozens of products;
+    for a handful, the exact `top_neighbours` has too few pairs to save and is the faster one.
 
     The best of unbiased estimates overrates the true best. So if the exact scores add up to
     `quality` times the best estimates, they reach at least that share of the best possible. Until

@@ -19,13 +19,13 @@ from pyspark.sql.types import StructType
 from viewkin.schemas import require_columns
 from viewkin.sources import folders
 
-_PART_NAME = re.compile(r"(\d+)-(append|replace|rewrite)-([\w.-]+)", re.ASCII)
+_PART_NAME = re.compile(r"(\d+)-(append|fold|replace|rewrite)-([\w.-]+)", re.ASCII)
 
 # A writer removes a full copy of its own once this many newer ones exist, so that reads can finish.
 KEPT_VERSIONS = 5
 
-# A `FoldingTable` merges its parts into one when a read would have to open more than this many.
-PARTS_BEFORE_FOLDING = 30
+# A `FoldingTable` merges this many appends into one part, this many of those into one, and so on.
+PARTS_PER_FOLD = 8
 
 
 def read_table(
@@ -41,7 +41,11 @@ def read_table(
 
 @dataclass(frozen=True, order=True)
 class Part:
-    """One write to a table. A `rewrite` shares the version that it restates, and sorts after it."""
+    """One write to a table.
+
+    An `append` or a `replace` makes a version. A `rewrite` restates the whole table, and a `fold`
+    its latest appends; these share the version that they restate, and sort after it.
+    """
 
     version: int
     mode: str
@@ -51,6 +55,13 @@ class Part:
     def name(self) -> str:
         return f"{self.version:08d}-{self.mode}-{self.label}"
 
+    @property
+    def first_version(self) -> int:
+        """The part stands in for all versions from this one to its own. A fold's label begins with it."""
+        if self.mode == "fold":
+            return int(self.label.partition("-")[0])
+        return self.version if self.mode == "append" else 0
+
 
 class Table:
     """A table in a folder, with repeatable appends and atomic replacement.
@@ -94,7 +105,7 @@ class Table:
 
     def labels(self) -> list[str]:
         """The labels of the complete appends and replacements, oldest first."""
-        return [part.label for part in self.parts() if part.mode != "rewrite"]
+        return [part.label for part in self.parts() if part.mode in ("append", "replace")]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table now, or as of `version`. Later writes do not change the returned DataFrame."""
@@ -147,21 +158,15 @@ class Table:
         writer = rows.selectExpr(*casts).write.format(self._format).options(**self._options)
         folder = folders.OwnFolder(self.spark, self._folder(part))
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder.path)
-        if part.mode != "append":
+        if part.first_version == 0:
             self._own_copies.append(folder)
         if len(self._own_copies) > KEPT_VERSIONS:
             self._own_copies.pop(0).remove()
 
     def _contents(self, parts: list[Part]) -> DataFrame:
-        return self._scan(self._live_paths(parts))
-
-    def _live_paths(self, parts: list[Part]) -> list[str]:
-        paths = [self._origin] if self._origin else []
-        for part in parts:
-            if part.mode != "append":
-                paths.clear()
-            paths.append(self._folder(part))
-        return paths
+        live = _live(parts)
+        has_origin = self._origin and not any(part.first_version == 0 for part in live)
+        return self._scan(([self._origin] if has_origin else []) + [self._folder(part) for part in live])
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
@@ -185,14 +190,44 @@ class Table:
         return f"{self.path}/{part.name}"
 
 
+def _live(parts: list[Part]) -> list[Part]:
+    """The parts that no later one stands in for."""
+    live: list[Part] = []
+    for part in parts:
+        while live and live[-1].version >= part.first_version:
+            live.pop()
+        live.append(part)
+    return live
+
+
 class FoldingTable(Table):
-    """A table that a stream both appends to and reads, batch after batch, without reads slowing down."""
+    """A table that a stream both appends to and reads, batch after batch, without reads slowing down.
+
+    Small parts are folded into ever larger ones, so a read opens few parts and a row is rewritten
+    only a few times. Rows of one period stay together, which lets filters on time skip files.
+    """
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        if len(self._live_paths(self.parts())) >= PARTS_BEFORE_FOLDING:
-            self.rewrite(lambda contents: contents.hint("rebalance"))
+        self._fold_if_due()
         return super().append(rows, label)
 
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        """Stored rows as the fewest stored rows that mean the same."""
+        return rows
+
+    def _contents(self, parts: list[Part]) -> DataFrame:
+        return self._merged(super()._contents(parts))
+
+    def _fold_if_due(self) -> None:
+        live = _live(self.parts())
+        version, span = live[-1].version if live else 0, 1
+        while version and version % (span * PARTS_PER_FOLD) == 0:
+            span *= PARTS_PER_FOLD
+        due = [part for part in live if part.first_version > version - span]
+        if len(due) > 1:
+            rows = self._merged(self._scan([self._folder(part) for part in due]))
+            self._write(rows, Part(version, "fold", f"{due[0].first_version}-{uuid.uuid4().hex}"))
+
 
 class TotalsTable(FoldingTable):
     """Running aggregates per key. An append writes only its own rows; reading combines them.
@@ -204,15 +239,14 @@ class TotalsTable(FoldingTable):
         super().__init__(spark, path, schema)
         self._combine = combine
 
-    def _contents(self, parts: list[Part]) -> DataFrame:
-        rows = super()._contents(parts)
+    def _merged(self, rows: DataFrame) -> DataFrame:
         key = [column for column in rows.columns if column not in self._combine]
         totals = [F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in self._combine.items()]
         return rows.groupBy(*key).agg(*totals).select(*rows.columns)
 
 
 class KeyedTable(FoldingTable):
-    """One row per key. An upsert writes only the changed rows; reading takes each key's latest."""
+    """One row per key, changed through `upsert`. That writes only its rows; reading takes each key's latest."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
         super().__init__(spark, path, f"{schema}, _version bigint, _deleted boolean")
@@ -220,15 +254,13 @@ class KeyedTable(FoldingTable):
 
     def upsert(self, rows: DataFrame, label: str | None = None, delete_where: str = "false") -> None:
         """Insert or update one row per key, or delete the key where `delete_where` holds."""
-        self.append(rows.withColumn("_deleted", F.expr(f"({delete_where}) IS TRUE")), label)
+        marks = f"{self.version() + 1} AS _version", f"({delete_where}) IS TRUE AS _deleted"
+        self.append(rows.selectExpr("*", *marks), label)
 
-    def _write(self, rows: DataFrame, part: Part) -> None:
-        marked = rows if "_deleted" in rows.columns else rows.withColumn("_deleted", F.lit(False))
-        super()._write(marked.withColumn("_version", F.lit(part.version)), part)
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        values = [column for column in rows.columns if column not in self._key]
+        latest = rows.groupBy(*self._key).agg(F.max_by(F.struct(*values), "_version").alias("row"))
+        return latest.select(*self._key, "row.*").select(*rows.columns)
 
     def _contents(self, parts: list[Part]) -> DataFrame:
-        changes = super()._contents(parts)
-        values = [column for column in changes.columns if column not in self._key]
-        latest = changes.groupBy(*self._key).agg(F.max_by(F.struct(*values), "_version").alias("row"))
-        live = latest.select(*self._key, "row.*").where("NOT _deleted")
-        return live.select(*changes.columns).drop("_version", "_deleted")
+        return super()._contents(parts).where("NOT _deleted").drop("_version", "_deleted")
