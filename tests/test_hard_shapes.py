@@ -83,9 +83,9 @@ def test_a_sample_that_is_too_small_is_enlarged(crowd, caplog):
     caplog.set_level("INFO", "viewkin")
     model = rows(item_similarity(crowd))
     best = sum(max(value for *pair, value in model if str(product) in pair) for product in range(2, 14))
-    found = approximate_neighbours(crowd, k=1, quality=0.95, sample_size=4)
+    found = approximate_neighbours(crowd, k=1, quality=0.95, sample_size=1)
     assert sum(row.score for row in found.collect()) >= 0.95 * best
-    assert "too rough" in caplog.text
+    assert "Samples of 4 customers" in caplog.text
 
 
 def test_the_look_alike_search_widens_when_small_baskets_mislead_it(spark, caplog):

@@ -7,7 +7,6 @@ compared only with the few smallest holders of each of their keys.
 """
 
 import logging
-import math
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from viewkin.functions.scores import cosine
 from viewkin.operators.joins import lookup, lookup_both
 from viewkin.operators.matrix import ViewMatrix
+from viewkin.operators.probing import assured_share, pick_probes, require_quality, score_sums
 from viewkin.operators.ranking import top_k
 from viewkin.session import task_count
 from viewkin.sources.scratch import Measured, materialize, measure
@@ -27,9 +27,6 @@ log = logging.getLogger(__name__)
 PAIRED_PRODUCTS = 16
 TRIPLED_PRODUCTS = 6
 
-# Customers whose true best matches are computed, to check the search against them.
-PROBES = 100
-
 
 def similar_customers(
     interactions: DataFrame, k: int = 3, min_products: int = 5, quality: float = 0.9
@@ -39,17 +36,16 @@ def similar_customers(
     Only customers with `min_products` or more take part. The search is widened until, on a
     sample and with two standard errors to spare, its scores add up to `quality` times the best.
     """
-    if not 0 < quality < 1:
-        raise ValueError(f"The quality must lie strictly between 0 and 1, got {quality}")
+    require_quality(quality)
     customers, baskets = _participants(ViewMatrix.of(interactions), min_products)
-    ideal = materialize(_score_sums(_exact_matches(_probes(customers), baskets, k), "ideal"))
+    ideal = score_sums(_exact_matches(pick_probes(customers.df, "customer"), baskets, k), "id1")
     for attempt in count(1):
         # Once no holder and no guess is cut off, the search is exact, so this ends on any data.
         widening = 2 ** (attempt - 1)
         keys = _keys(baskets, tripled=min(TRIPLED_PRODUCTS * attempt, PAIRED_PRODUCTS))
         shortlist = _shortlist(keys, holders=(k + 1) * widening, length=3 * k * widening)
         found = materialize(_best(_shared_products(shortlist, baskets), k))
-        reached = _assured_share(found, ideal)
+        reached = assured_share(score_sums(found.where(F.col("id1").isin(list(ideal))), "id1"), ideal)
         log.info("Look-alike search %d reached at least %.3f of the best scores", attempt, reached)
         if reached >= quality:
             break
@@ -105,26 +101,8 @@ def _best(counts: DataFrame, k: int) -> DataFrame:
     return top_k(scored, "id1", [F.desc("score"), "id2"], k)
 
 
-def _probes(customers: Measured) -> DataFrame:
-    return customers.df.orderBy(F.xxhash64("customer")).limit(PROBES).select("id")
-
-
 def _exact_matches(probes: DataFrame, baskets: Measured, k: int) -> DataFrame:
     cells = baskets.df.selectExpr("id", "size", "explode(members) AS j")
     own = lookup(cells, probes, "id", "left_semi").selectExpr("id AS id1", "size AS size1", "j")
     met = lookup(cells.selectExpr("id AS id2", "size AS size2", "j"), own, "j").where("id1 != id2")
     return _best(met.groupBy("id1", "id2", "size1", "size2").agg(F.count("*").alias("co")), k)
-
-
-def _score_sums(matches: DataFrame, name: str) -> DataFrame:
-    return matches.groupBy("id1").agg(F.sum("score").alias(name))
-
-
-def _assured_share(found: DataFrame, ideal: DataFrame) -> float:
-    """The probes' found scores as a share of their best, less two standard errors."""
-    probes = ideal.join(_score_sums(found, "found"), "id1", "left").fillna(0.0).collect()
-    total = sum(probe.ideal for probe in probes)
-    if not total:
-        return 1.0
-    share = sum(probe.found for probe in probes) / total
-    return share - 2 * math.hypot(*(probe.found - share * probe.ideal for probe in probes)) / total

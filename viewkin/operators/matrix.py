@@ -69,19 +69,15 @@ class ViewMatrix:
 
         `rarer` is a number of products in the basket that would, on this basket's evidence alone,
         be a better neighbour for either product than the other one. With `value`, the rows also
-        hold that column of the two cells, as `x` for `j1` and `y` for `j2`; a cell whose value is
-        null is then paired only with rarer products.
+        hold that column of the two cells, as `x` for `j1` and `y` for `j2`.
         """
         firsts = self._tiles(value).selectExpr("*", "posexplode(own) AS (i, a)")
-        if value:
-            firsts = firsts.selectExpr("*", "own_values[i] AS at_a").where("at_a IS NOT NULL OR NOT diagonal")
         both = firsts.selectExpr("*", "posexplode(if(diagonal, slice(own, i + 2, size(own)), others)) AS (k, b)")
         columns = ["least(a, b) AS j1", "greatest(a, b) AS j2", "if(diagonal, i, least(i, k)) AS rarer"]
         if not value:
             return both.selectExpr(*columns)
-        valued = both.selectExpr("*", "if(diagonal, own_values[i + 1 + k], others_values[k]) AS at_b")
-        ordered = valued.selectExpr(*columns, "if(a < b, at_a, at_b) AS x", "if(a < b, at_b, at_a) AS y")
-        return ordered.where("x IS NOT NULL")
+        at_a, at_b = "own_values[i]", "if(diagonal, own_values[i + 1 + k], others_values[k])"
+        return both.selectExpr(*columns, f"if(a < b, {at_a}, {at_b}) AS x", f"if(a < b, {at_b}, {at_a}) AS y")
 
     def shared_counts(self, min_shared: int = 1) -> DataFrame:
         """`(j1, j2, co)`: the number of shared customers, for all pairs with at least `min_shared`."""
@@ -89,13 +85,10 @@ class ViewMatrix:
         counts = giants.rest.pairs().groupBy("j1", "j2").agg(F.expr("count(*) AS co"))
         return giants.add_to(counts).where(f"co >= {min_shared}")
 
-    def contending_counts(self, k: int, weight: str | None = None) -> DataFrame:
-        """`(j1, j2, co)` without the many pairs that cannot be among either product's best `k`.
-
-        With `weight`, a customer counts as much as that column of their cell for the rarer product.
-        """
+    def contending_counts(self, k: int) -> DataFrame:
+        """`(j1, j2, co)` without the many pairs that cannot be among either product's best `k`."""
         giants = _Giants(self)
-        votes = giants.rest.pairs(weight).selectExpr("j1", "j2", "x AS co" if weight else "1L AS co", "rarer")
+        votes = giants.rest.pairs().selectExpr("j1", "j2", "1L AS co", "rarer")
         counts = (
             giants.with_contenders(votes, k)
             .groupBy("j1", "j2")

@@ -1,6 +1,6 @@
 """Product similarity from a sample of the interactions, for when exact counting costs too much.
 
-Samples are drawn by hashing, so a rerun or a retried task draws the same ones.
+Samples are drawn by hashing keys, so a rerun or a retried task draws the same ones.
 """
 
 import logging
@@ -15,8 +15,11 @@ from viewkin.functions.scores import cosine
 from viewkin.operators.interactions import PAIR
 from viewkin.operators.joins import lookup
 from viewkin.operators.matrix import ViewMatrix
-from viewkin.operators.similarity import in_key_order, item_similarity, ranked_pairs
-from viewkin.sources.scratch import Measured, measure
+from viewkin.operators.probing import assured_share, pick_probes, require_quality, score_sums
+from viewkin.operators.ranking import top_k
+from viewkin.operators.similarity import in_key_order, item_similarity, ranked_pairs, top_neighbours, with_cosine
+from viewkin.session import task_count
+from viewkin.sources.scratch import Measured, materialize, measure
 
 log = logging.getLogger(__name__)
 
@@ -50,60 +53,69 @@ def approximate_neighbours(
 ) -> DataFrame:
     """`(product, rank, item, score)`: nearly the best `k` neighbours, with their exact cosines.
 
-    Each pair is estimated from about `sample_size` customers of its rarer product, at a cost that
-    does not grow with the number of customers. Only each product's shortlist is then counted
-    exactly, in time linear in the interactions. This pays where baskets hold dozens of products;
-    for a handful, the exact `top_neighbours` has too few pairs to save and is the faster one.
+    Each product looks at the baskets of about `sample_size` of its customers and shortlists the
+    products it meets most. Only the shortlisted pairs are then counted, in time linear in the
+    interactions; no other pair is ever aggregated or shuffled. The saving grows with basket size.
 
-    The best of unbiased estimates overrates the true best. So if the exact scores add up to
-    `quality` times the best estimates, they reach at least that share of the best possible. Until
-    they do, the sample is enlarged.
+    On some probe products the scores must add up to `quality` times the best possible. If they do
+    not, the search is repeated with more effort, and in the end gives way to the exact lists.
     """
-    if not 0 < quality < 1:
-        raise ValueError(f"The quality must lie strictly between 0 and 1, got {quality}")
+    require_quality(quality)
     matrix = ViewMatrix.of(interactions)
-    while True:
-        estimates = _sampled(matrix, sample_size).contending_counts(k, weight="stands_for")
-        hoped = _ranked(matrix, estimates, length=2 * k, summed=k)
-        shortlist = hoped.select("least(j, other) AS j1", "greatest(j, other) AS j2", "co").distinct("j1", "j2", "co")
-        found = _ranked(matrix, _verified(matrix, shortlist, sample_size), length=k, summed=k)
-        if all(found.totals[name] >= quality * hoped.totals[name] for name in found.totals):
-            return found.df.select("product", "rank", "item", "score")
-        sample_size *= 4
-        log.info("The estimates were too rough; sampling %d customers per product", sample_size)
-
-
-def _sampled(matrix: ViewMatrix, sample_size: int) -> ViewMatrix:
-    """The baskets in any product's sample. Each drawn cell `stands_for` one or more customers."""
-    chance = F.expr(f"least({sample_size} / n, 1)")
-    cells = matrix.numbered_cells().select(*PAIR, F.when(lot(*PAIR) < chance, 1 / chance).alias("stands_for"))
-    drawn = cells.where("stands_for IS NOT NULL").select("customer").distinct()
-    return replace(matrix, cells=lookup(cells, drawn, "customer", "left_semi"))
-
-
-def _verified(matrix: ViewMatrix, estimates: Measured, sample_size: int) -> DataFrame:
-    """The estimated pairs with exact counts. Those of a product that fits into the sample are exact already."""
-    popular = matrix.products.where(f"n > {sample_size}")
-    exact = lookup(estimates.df, popular.select("j AS j1"), "j1", "left_anti")
-    return exact.union(_exact_counts(replace(matrix, products=popular), estimates.select("j1", "j2")))
+    blocks = materialize(matrix.blocks())
+    strata = _ideal_sums(matrix, blocks, k)
+    probes = F.col("j").isin(sorted(set().union(*strata)))
+    for effort in (1, 4):
+        shortlist = measure(_shortlist(matrix, blocks, effort * sample_size, length=effort * 2 * k))
+        found = materialize(ranked_pairs(matrix, _exact_counts(blocks, shortlist), k))
+        sums = score_sums(found.where(probes), "j")
+        reached = min(assured_share(sums, ideal) for ideal in strata)
+        log.info("Samples of %d customers reached at least %.3f of the best scores", effort * sample_size, reached)
+        if reached >= quality:
+            return found.select("product", "rank", "item", "score")
+    return top_neighbours(matrix, k).drop("co")
+
+
+def _shortlist(matrix: ViewMatrix, blocks: DataFrame, sample_size: int, length: int) -> DataFrame:
+    """`(j1 < j2)`: for every product, the `length` partners that look best in its sampled baskets."""
+    cells = lookup(blocks.selectExpr("*", "explode(members) AS j"), matrix.products, "j")
+    drawn = cells.where(lot(*PAIR) < sample_size / F.col("n")).select("j", "n", "members")
+    # A product has a bounded number of blocks here, so one sorted array can hold all that it meets.
+    samples = (
+        drawn.repartition(task_count(blocks.sparkSession), "j")
+        .groupBy("j", "n")
+        .agg(F.expr("count(*) AS drawn"), F.expr("sort_array(flatten(collect_list(members))) AS met"))
+    )
+    meetings = samples.selectExpr("*", "posexplode(met) AS (place, other)").where("other != j")
+    marked = meetings.withColumn("again", F.expr("other <=> get(met, place - 1)"))
+    # Most partners are met once, and of those only the rarest, which sort first, can score well.
+    notable = marked.where(f"again OR place < {length} + if(j < other, drawn, 0)")
+    counts = notable.groupBy("j", "other").agg(F.expr("1 + sum(if(again, n / drawn, 0)) AS co"))
+    sized = lookup(counts, matrix.products.select("j AS other", "n"), "other")
+    best = top_k(sized.withColumn("guess", F.expr("least(co, n) / sqrt(n)")), "j", [F.desc("guess"), "other"], length)
+    return best.selectExpr("least(j, other) AS j1", "greatest(j, other) AS j2").distinct()
 
 
-def _exact_counts(matrix: ViewMatrix, pairs: Measured) -> DataFrame:
+def _exact_counts(blocks: DataFrame, pairs: Measured) -> DataFrame:
     """`(j1, j2, co)` for the given pairs, by looking `j2` up in each basket that holds `j1`."""
-    members = matrix.blocks().where("whole").selectExpr("members", "explode(members) AS j1")
-    hits = lookup(members, pairs, "j1").where("array_contains(members, j2)").select("j1", "j2")
-    if matrix.large_baskets.rows:
-        large = lookup(matrix.numbered_cells(), matrix.large_baskets, "customer", "left_semi")
-        sought = lookup(large.selectExpr("customer", "j AS j1"), pairs, "j1")
-        found = sought.join(large.selectExpr("customer", "j AS j2"), ["customer", "j2"], "left_semi")
-        hits = hits.union(found.select("j1", "j2"))
+    sought = lookup(blocks.selectExpr("*", "explode(members) AS j1"), pairs, "j1")
+    in_whole = sought.where("whole AND array_contains(members, j2)")
+    cut_cells = blocks.where("NOT whole").selectExpr("customer", "explode(members) AS j2")
+    in_cut = sought.where("NOT whole").join(cut_cells.hint("merge"), ["customer", "j2"], "left_semi")
+    hits = in_whole.select("j1", "j2").union(in_cut.select("j1", "j2"))
     return hits.groupBy("j1", "j2").agg(F.count("*").alias("co"))
 
 
-def _ranked(matrix: ViewMatrix, counts: DataFrame, length: int, summed: int) -> Measured:
-    """Lists of the given `length`, measured with the score sums over their first `summed` ranks."""
-    return measure(
-        ranked_pairs(matrix, counts, length),
-        overall=f"coalesce(sum(if(rank <= {summed}, score, 0)), 0)",
-        established=f"coalesce(sum(if(rank <= {summed} AND n >= {ESTABLISHED_CUSTOMERS}, score, 0)), 0)",
-    )
+def _ideal_sums(matrix: ViewMatrix, blocks: DataFrame, k: int) -> list[dict[int, float]]:
+    """The exact lists' score sums for probes among all products, and among the established ones."""
+    products = matrix.products.df
+    strata = [
+        {row.j for row in pick_probes(among, "product").collect()}
+        for among in (products, products.where(f"n >= {ESTABLISHED_CUSTOMERS}"))
+    ]
+    cells = blocks.selectExpr("customer", "explode(members) AS j1")
+    met = lookup(blocks, cells.where(F.col("j1").isin(sorted(set().union(*strata)))), "customer")
+    pairs = met.selectExpr("j1", "explode(members) AS j2").where("j1 != j2")
+    scored = with_cosine(matrix, pairs.groupBy("j1", "j2").agg(F.count("*").alias("co")))
+    sums = score_sums(top_k(scored.withColumnRenamed("value", "score"), "j1", [F.desc("score")], k), "j1")
+    return [{j: sums[j] for j in stratum & sums.keys()} for stratum in strata]
