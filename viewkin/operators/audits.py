@@ -1,10 +1,12 @@
-"""Checks on the input data, to run before it reaches the model."""
+"""Checks and repairs for the input data, before it reaches the model."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewkin.functions.text import base_spelling
-from viewkin.operators.interactions import as_interactions, distinct_interactions, keys_by_kind, parse_lines
+from viewkin.operators.interactions import PAIR, as_interactions, distinct_interactions, keys_by_kind, parse_lines
+from viewkin.operators.joins import lookup
+from viewkin.sources.scratch import measure
 
 # Verdicts of messages that give no view.
 UNUSABLE = ("null_value", "no_product")
@@ -37,6 +39,17 @@ def key_variants(interactions: DataFrame) -> DataFrame:
     return bases.where("spellings > 1")
 
 
+def merge_key_variants(interactions: DataFrame) -> DataFrame:
+    """The complete pairs, with every key that `key_variants` finds replaced by its main spelling."""
+    variants = measure(key_variants(interactions))
+    pairs = distinct_interactions(interactions)
+    for kind in PAIR:
+        main_keys = variants.where(f"kind = '{kind}'").select("base", "main_key")
+        found = lookup(pairs.withColumn("base", base_spelling(F.col(kind))), main_keys, "base", "left")
+        pairs = found.withColumn(kind, F.coalesce("main_key", kind)).select(PAIR)
+    return pairs
+
+
 def basket_costs(interactions: DataFrame) -> DataFrame:
     """Basket sizes in bands from each power of two, with the share of all product pairs they cause."""
     sizes = distinct_interactions(interactions).groupBy("customer").agg(F.count("*").alias("size"))

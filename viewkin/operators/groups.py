@@ -65,19 +65,20 @@ class Communities:
 def product_communities(
     interactions: DataFrame, min_shared: int = 2, min_cosine: float = 0.1, min_gain: float = 0.01
 ) -> Communities:
-    """Group linked products by greedy modularity merging, until a pass gains less than `min_gain`.
+    """Group linked products by greedy modularity merging, until a pass's gain has fallen to `min_gain`.
 
     A community is named after its smallest key. `strength` is the sum of a product's link weights.
     """
     matrix = ViewMatrix.of(interactions)
     graph = _WeightedGraph.of(strong_links(matrix, min_shared, min_cosine))
     members = graph.strengths.df.join(matrix.products.df.selectExpr("product", "j AS v"), "v")
+    gain = 0.0
     while (moves := graph.best_merges()).rows:
         merged = graph.contracted(moves)
-        gain = merged.modularity - graph.modularity
+        earlier_gain, gain = gain, merged.modularity - graph.modularity
         if gain > 0:
             graph, members = merged, _moved(members, moves, otherwise="v")
-        if gain < min_gain:
+        if gain <= min(earlier_gain, min_gain):
             break
     log.info("Found %d communities with modularity %.4f", graph.strengths.rows, graph.modularity)
     named = _named_groups(members).selectExpr("product", "smallest AS community", "strength")

@@ -143,6 +143,22 @@ def recommend_or_popular(
     )
 
 
+def recommend_listed(requests: DataFrame, model: DataFrame, catalog: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Answer each request with the best partners that the catalogue offers on its day; no fallback.
+
+    A catalogue product without a `listed_on` date counts as always on offer.
+    """
+    asked = with_both_keys(requests).withColumn("_day", F.expr("date(requested_at)"))
+    question, best_first = ["product", "_day"], [F.desc("score"), "item"]
+    questions = measure(asked.select(question).distinct(), first="min(_day)")
+    # Items listed before the first request are alike in this, and of alike items only `k` can matter.
+    since = F.greatest("listed_on", F.lit(questions.totals["first"])).alias("since")
+    offers = lookup(partners(model), catalog.select(F.col("product").alias("item"), since), "item")
+    contenders = lookup(top_k(offers, ["product", "since"], best_first, k), questions, "product")
+    lists = pack_lists(top_k(contenders.where("since <= _day"), question, best_first, k), *question)
+    return lookup(asked, lists, question).select(*requests.columns, F.inline("entries"))
+
+
 def list_changes(old: DataFrame, new: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """The inserts, updates and deletes by `(product, rank)` that turn `old` ranked lists into `new`."""
     before = old.selectExpr("product", "rank", "item AS old_item", "score AS old_score")

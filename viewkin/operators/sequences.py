@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from viewkin.functions.times import time_slot, within_minutes
 from viewkin.operators.joins import lookup
 from viewkin.operators.matrix import ViewMatrix
-from viewkin.operators.ranking import number_rows
+from viewkin.operators.ranking import number_rows, top_k
 from viewkin.operators.similarity import in_key_order, scored_pairs
 from viewkin.sources.scratch import materialize
 
@@ -63,6 +63,23 @@ def following_views(views: DataFrame, reach: int = 1) -> DataFrame:
     return aimed.join(later, ["customer", "position"]).drop("position")
 
 
+def moves(views: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> DataFrame:
+    """The views from which the customer went straight on to another `next_product` in the same visit."""
+    steps = following_views(timed_views(views))
+    return steps.where(within_minutes("sent_at", "next_at", gap_minutes)).where("product != next_product")
+
+
+def viewed_next(views: DataFrame, k: int = 3) -> DataFrame:
+    """`(product, rank, item, customers)`: the `k` items that most customers moved on to, ties by key.
+
+    Unlike the cosine this has a direction. Counting customers keeps one busy visitor from deciding it.
+    """
+    counts = moves(views).groupBy("product", F.col("next_product").alias("item"))
+    customers = F.count_distinct("customer").alias("customers")
+    ranked = top_k(counts.agg(customers), "product", [F.desc("customers"), "item"], k)
+    return ranked.select("product", "rank", "item", "customers")
+
+
 def with_next_event(requests: DataFrame, events: DataFrame, on: list[str], name: str, minutes: int) -> DataFrame:
     """Add the earliest event time `name` that is after `requested_at` by at most `minutes`, or null."""
     return _with_closest_event(requests, events, on, name, minutes, later=True)

@@ -93,8 +93,9 @@ def clicks_from(entries: DataFrame, model: DataFrame, k: int = DEFAULT_K) -> Dat
     searched = 0
     while reached.totals["depth"] == searched:
         found, frontier = reached.df, reached.df.where(f"hops = {searched}").select("product")
-        for searched in range(searched + 1, searched + CLICKS_PER_WRITE + 1):
+        for _ in range(CLICKS_PER_WRITE):
+            searched += 1
             frontier = frontier.join(lists, "product").selectExpr("explode(items) AS product").distinct()
-            found = found.union(frontier.selectExpr("product", str(searched)))
+            found = found.union(frontier.withColumn("hops", F.lit(searched)))
         reached = measure(found.groupBy("product").agg(F.min("hops").alias("hops")), depth="max(hops)")
     return lists.select("product").join(reached.df, "product", "full")

@@ -60,6 +60,24 @@ checked AS (
     LEFT JOIN parameters c ON c.request_id = l.request_id AND c.name = 'customer'
     LEFT JOIN parameters p ON p.request_id = l.request_id AND p.name = 'product')"""
 
+# Each spelling of a key with its number of rows and its base form.
+SPELLINGS = """
+spellings AS (
+    SELECT kind, name, count(*) AS n,
+           translate(trim(name, ' ' || chr(9)), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS base
+    FROM (SELECT 'customer' AS kind, customer AS name FROM interactions
+          UNION ALL SELECT 'product', product FROM interactions)
+    WHERE name IS NOT NULL GROUP BY kind, name)"""
+
+# After `VIEWS`: a customer's moves from one product straight to another within a visit.
+MOVES = """
+moves AS (
+    SELECT *, lead(product) OVER visit AS next_product, lead(sent_at) OVER visit AS next_at
+    FROM (SELECT DISTINCT message_id, customer, product, sent_at FROM views WHERE sent_at IS NOT NULL)
+    WINDOW visit AS (PARTITION BY customer ORDER BY sent_at, message_id)
+    QUALIFY product != next_product AND next_at <= sent_at + INTERVAL 30 MINUTES)"""
+
+# The queued requests that have both keys.
 ASKED = """
 asked AS (SELECT * FROM scoring_requests WHERE customer IS NOT NULL AND product IS NOT NULL)"""
 

@@ -43,15 +43,11 @@ def next_view_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NEXT_VIEW_HIT_RATE_SQL = f"""
-WITH {sql.VIEWS}, {sql.STORED_LISTS},
-steps AS (
-    SELECT *, lead(product) OVER visit AS next_product, lead(sent_at) OVER visit AS next_at
-    FROM (SELECT DISTINCT message_id, customer, product, sent_at FROM views WHERE sent_at IS NOT NULL)
-    WINDOW visit AS (PARTITION BY customer ORDER BY sent_at, message_id))
+WITH {sql.VIEWS}, {sql.MOVES}, {sql.STORED_LISTS}
 SELECT sent_at::DATE AS day, count(*) AS transitions, count(items) AS covered,
        count(*) FILTER (list_contains(items, next_product)) AS hits, hits / transitions AS hit_rate
-FROM steps LEFT JOIN (SELECT product, list(item) AS items FROM stored_lists GROUP BY product) USING (product)
-WHERE product != next_product AND next_at <= sent_at + INTERVAL 30 MINUTES GROUP BY day"""
+FROM moves LEFT JOIN (SELECT product, list(item) AS items FROM stored_lists GROUP BY product) USING (product)
+GROUP BY day"""
 
 
 def replay_requests_by_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from viewkin.operators import groups, walks
 from viewkin.operators.interactions import most_popular, product_audiences
 from viewkin.plans import definitions as sql
-from viewkin.plans.inputs import Inputs
+from viewkin.plans.inputs import Inputs, report
 
 
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +26,10 @@ SELECT *, count(*) OVER (PARTITION BY family) AS family_size FROM families"""
 
 
 def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the similarity graph into tightly knit groups that can serve as shelves; log their modularity."""
-    return groups.product_communities(Inputs(spark, data_dir)["interactions"]).members
+    """Split the similarity graph into tightly knit groups that can serve as shelves; report their modularity."""
+    communities = groups.product_communities(Inputs(spark, data_dir)["interactions"])
+    report(spark, "communities", modularity=communities.modularity)
+    return communities.members
 
 
 def recommendation_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

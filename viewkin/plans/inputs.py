@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewkin import schemas
 from viewkin.operators.interactions import parse_views
@@ -40,6 +41,13 @@ def output_folder(spark: SparkSession, name: str) -> str:
     return folder
 
 
+def report(spark: SparkSession, name: str, **figures: float | None) -> None:
+    """Log a job's figures and store them as one line of JSON."""
+    log.info("Report on %s: %s", name, figures)
+    columns = [F.lit(value).alias(figure) for figure, value in figures.items()]
+    spark.range(0, 1, numPartitions=1).select(columns).write.json(output_folder(spark, f"{name}_report"))
+
+
 class Inputs:
     """The tables `<folder>/<name>.parquet`, each read with its schema and never changed."""
 

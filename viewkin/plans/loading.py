@@ -155,13 +155,8 @@ def key_variant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_variants(Inputs(spark, data_dir)["interactions"])
 
 
-KEY_VARIANT_AUDIT_SQL = """
-WITH spellings AS (
-    SELECT kind, name, count(*) AS n,
-           translate(trim(name, ' ' || chr(9)), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS base
-    FROM (SELECT 'customer' AS kind, customer AS name FROM interactions
-          UNION ALL SELECT 'product', product FROM interactions)
-    WHERE name IS NOT NULL GROUP BY kind, name)
+KEY_VARIANT_AUDIT_SQL = f"""
+WITH {sql.SPELLINGS}
 SELECT kind, base, count(*) AS spellings, sum(n)::BIGINT AS views, first(name ORDER BY n DESC, name) AS main_key,
        (sum(n) - max(n))::BIGINT AS stray_views
 FROM spellings GROUP BY kind, base HAVING count(*) > 1"""

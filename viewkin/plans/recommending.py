@@ -16,9 +16,11 @@ from viewkin.operators.recommend import (
     list_changes,
     neighbours,
     recommend,
+    recommend_listed,
     recommend_or_popular,
     top_partners,
 )
+from viewkin.operators.sequences import viewed_next
 from viewkin.operators.similarity import top_neighbours
 from viewkin.plans import definitions as sql
 from viewkin.plans.inputs import Inputs, output_folder
@@ -116,6 +118,34 @@ FROM (FROM scoring_requests ANTI JOIN stored_lists USING (product)) r, popular p
 WHERE p.product IS DISTINCT FROM r.product QUALIFY rank <= 3"""
 
 
+def listed_product_recommendations(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Score the requests with only the items that the shop has on offer on the day of the request."""
+    inputs = Inputs(spark, data_dir)
+    scored = recommend_listed(inputs["scoring_requests"], inputs["stored_similarity"], inputs["product_catalog"], k)
+    return scored.select("request_id", "rank", "item", "score")
+
+
+LISTED_PRODUCT_RECOMMENDATIONS_SQL = f"""
+WITH {sql.ASKED}, {sql.STORED_LISTS}
+SELECT * FROM (
+    SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY p.rank)::INT AS rank, item, score
+    FROM asked JOIN partners p USING (product) JOIN product_catalog c ON c.product = item
+    WHERE listed_on IS NULL OR listed_on <= requested_at)
+WHERE rank <= 3"""
+
+
+def next_view_recommendations(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Find for every product the items that most customers viewed right after it."""
+    return viewed_next(Inputs(spark, data_dir).views(), k)
+
+
+NEXT_VIEW_RECOMMENDATIONS_SQL = f"""
+WITH {sql.VIEWS}, {sql.MOVES},
+counts AS (SELECT product, next_product AS item, count(DISTINCT customer) AS customers FROM moves GROUP BY ALL)
+SELECT product, row_number() OVER (PARTITION BY product ORDER BY customers DESC, item)::INT AS rank, item, customers
+FROM counts QUALIFY rank <= 3"""
+
+
 def customer_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Recommend unseen products to every customer, naming the viewed product behind each."""
     return recommend_from_history(ViewMatrix.of(Inputs(spark, data_dir)["interactions"]), k)

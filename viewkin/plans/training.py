@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from viewkin.application import Recommender
 from viewkin.online import OnlineModel
 from viewkin.operators import sequences, similarity
+from viewkin.operators.audits import merge_key_variants
 from viewkin.operators.interactions import from_events
 from viewkin.operators.matrix import ViewMatrix
 from viewkin.operators.recommend import top_partners
@@ -62,7 +63,10 @@ SELECT 'before' AS phase, * FROM stored_lists UNION ALL SELECT 'after', * FROM l
 def stream_model_refresh(
     spark: SparkSession, data_dir: str, refresh_seconds: int = DEFAULT_REFRESH_SECONDS
 ) -> DataFrame:
-    """Store the streamed views and publish a retrained model at each refresh; return the last one."""
+    """Store the streamed views and publish a retrained model at each refresh; return the last one.
+
+    A replay has nothing to wait for, so each of its spans is refreshed as soon as it is stored.
+    """
     inputs = Inputs(spark, data_dir)
     store = Store(spark, output_folder(spark, "store"), interactions=inputs.path("interactions"))
     views = inputs.replay("view_stream")
@@ -144,6 +148,22 @@ WITH people AS (FROM interactions QUALIFY count(DISTINCT product) OVER (PARTITIO
 {sql.trained("people")}
 SELECT p1, p2, value FROM model"""
 
+
+def merged_key_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train after uniting the keys that differ only in case or padding, so that their views count together."""
+    return similarity.item_similarity(merge_key_variants(Inputs(spark, data_dir)["interactions"]))
+
+
+MERGED_KEY_SIMILARITY_SQL = f"""
+WITH {sql.SPELLINGS},
+mains AS (SELECT kind, name, first(name) OVER (PARTITION BY kind, base ORDER BY n DESC, name) AS main FROM spellings),
+merged AS (
+    SELECT c.main AS customer, p.main AS product FROM interactions i
+    JOIN mains c ON c.kind = 'customer' AND c.name = i.customer
+    JOIN mains p ON p.kind = 'product' AND p.name = i.product),
+{sql.trained("merged")}
+SELECT p1, p2, value FROM model"""
+
 _WEIGHTED_MODEL = """
 lengths AS (SELECT *, sum(w * w) OVER (PARTITION BY product) AS s FROM weights),
 model AS (

@@ -220,7 +220,8 @@ class FoldingTable(Table):
 
     def _fold_if_due(self) -> None:
         live = _live(self.parts())
-        version, span = live[-1].version if live else 0, 1
+        version = live[-1].version if live else 0
+        span = 1
         while version and version % (span * PARTS_PER_FOLD) == 0:
             span *= PARTS_PER_FOLD
         due = [part for part in live if part.first_version > version - span]

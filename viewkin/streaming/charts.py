@@ -33,6 +33,7 @@ class PopularProducts:
         self._size = size
 
     def start(self, messages: DataFrame, trigger: Trigger = None) -> StreamingQuery:
+        """Start or resume following the messages. The earlier views are counted on the first start."""
         self._audiences.append(product_audiences(self._seen.read(0)).withColumn("gained", F.lit(0)), "earlier")
         return for_each_batch(parse_views(messages).select(PAIR), self._checkpoint, self._update, trigger)
 
@@ -56,6 +57,7 @@ class TrendingProducts:
         self._size = size
 
     def start(self, messages: DataFrame, trigger: Trigger = None) -> StreamingQuery:
+        """Start or resume following messages with a `value` and a `sent_at`."""
         window = F.window("sent_at", f"{self._hours} hours", "1 hour")
         timed = parse_views(messages).where("sent_at IS NOT NULL")
         viewers = timed.select(window["start"].alias("window_start"), *PAIR)

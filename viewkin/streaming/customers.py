@@ -43,6 +43,7 @@ class RecentViews:
         return self._profiles.read().selectExpr("customer", "latest.product AS recent", "items")
 
     def start(self, messages: DataFrame, trigger: Trigger = None) -> StreamingQuery:
+        """Start or resume following a stream of `VIEW_MESSAGES`."""
         views = parse_views(messages).selectExpr("customer", f"{VIEW_TIME} AS time", "message_id", "product")
         return for_each_batch(views, self._checkpoint, self._update, trigger)
 
@@ -72,6 +73,7 @@ class FollowThrough:
         self._lists = measure(top_partners(model, k))
 
     def start(self, requests: DataFrame, messages: DataFrame, trigger: Trigger = None) -> StreamingQuery:
+        """Start or resume one query over a stream of `SCORING_REQUESTS` and one of `VIEW_MESSAGES`."""
         asked = with_both_keys(requests).selectExpr(*PAIR, "requested_at AS time", "request_id")
         viewed = parse_views(messages).where("sent_at IS NOT NULL").selectExpr(*PAIR, "sent_at", "NULL")
         return for_each_batch(asked.union(viewed), self._checkpoint, self._update, trigger)

@@ -34,6 +34,7 @@ class IngestHealth:
         self._late_seconds = late_seconds
 
     def start(self, messages: DataFrame, trigger: Trigger = None) -> StreamingQuery:
+        """Start or resume following a stream of `VIEW_MESSAGES`."""
         return for_each_batch(parse_lines(messages).drop("value"), self._checkpoint, self._update, trigger)
 
     def _update(self, rows: DataFrame, label: str) -> None:
@@ -74,6 +75,7 @@ class RequestOutcomes:
         self._checkpoint = f"{path}/checkpoint"
 
     def start(self, log: DataFrame, trigger: Trigger = None) -> StreamingQuery:
+        """Start or resume following a stream of `REQUEST_LOG` rows."""
         judged = check_requests(log).select("request_id", hour_start("requested_at").alias("hour_start"), "outcome")
         return for_each_new_row(judged, self._checkpoint, self._update, trigger)
 
