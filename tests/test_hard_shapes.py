@@ -53,10 +53,10 @@ def test_two_shelves_with_one_bridge_are_two_communities(either):
     assert 0.45 < found.modularity < 0.5
 
 
-def test_removing_one_pair_unravels_a_whole_chain(spark):
+def test_removing_one_pair_unravels_a_whole_chain(either):
     core = [(f"C{c}", f"P{p}") for c in range(2) for p in range(2)]
     chain = [(f"T{n}", f"P{n + step}") for n in range(1, 6) for step in (0, 1)]
-    assert_same_rows(dense_core(table(spark, core + chain), min_degree=2), core)
+    assert_same_rows(dense_core(table(either, core + chain), min_degree=2), core)
 
 
 def test_clicks_have_no_limit_and_lead_one_way(spark):

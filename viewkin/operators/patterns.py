@@ -7,23 +7,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewkin.operators.interactions import PAIR, distinct_interactions, keys_by_kind
-from viewkin.operators.joins import grid_join, lookup
-from viewkin.sources.scratch import materialize, measure
+from viewkin.operators.joins import fits_broadcast, grid_join, lookup
+from viewkin.sources.scratch import Measured, materialize, measure
 
 
 def dense_core(interactions: DataFrame, min_degree: int = 3) -> DataFrame:
     """The largest set of pairs in which every customer and every product has `min_degree` pairs.
 
-    Removing a weak key can weaken others, so passes repeat until none is left.
+    Removing a weak key can weaken others, so passes repeat until none is left. Late passes find
+    few keys, so these only pile up as a filter; the pairs are rewritten when that grows too large.
     """
     cells = materialize(distinct_interactions(interactions))
+    remaining, dropped = cells, None
     while True:
-        weak = measure(keys_by_kind(cells).groupBy("kind", "name").count().where(f"count < {min_degree}"))
-        if not weak.rows:
-            return cells.select(PAIR)
-        for kind in PAIR:
-            cells = lookup(cells, weak.where(f"kind = '{kind}'").select(f"name AS {kind}"), kind, "left_anti")
-        cells = materialize(cells)
+        weak = keys_by_kind(remaining).groupBy("kind", "name").count().where(f"count < {min_degree}")
+        known = dropped.rows if dropped else 0
+        dropped = measure(weak.union(dropped.df) if dropped else weak)
+        if dropped.rows == known:
+            return remaining
+        remaining = _without_keys(cells, dropped)
+        if not fits_broadcast(dropped):
+            cells = remaining = materialize(remaining)
+            dropped = None
+
+
+def _without_keys(cells: DataFrame, keys: Measured) -> DataFrame:
+    for kind in PAIR:
+        cells = lookup(cells, keys.where(f"kind = '{kind}'").select(f"name AS {kind}"), kind, "left_anti")
+    return cells.select(PAIR)
 
 
 def frequent_sets(

@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewkin.functions.text import is_blank
+from viewkin.operators.interactions import PAIR
 from viewkin.operators.joins import lookup
 from viewkin.operators.ranking import ROW_MASK
 from viewkin.session import task_count
 from viewkin.sources.scratch import Measured, measure
 
-# `restore_files` continues a longer file in a new one, so that no task writes an unbounded file.
-LINES_PER_FILE = 200_000
+# `restore_files` never splits a file into pieces shorter than this.
+MIN_LINES_PER_FILE = 20_000
 
 
 @dataclass(frozen=True)
@@ -77,8 +78,14 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
-    """Write history that was kept as `(path, line_no, line)` to a new partitioned folder of CSV files."""
+def restore_files(lines: DataFrame, folder: str, lines_per_file: int | None = None) -> None:
+    """Write history that was kept as `(path, line_no, line)` to a new partitioned folder of CSV files.
+
+    A file is written by one task, so a long one is continued in further files under the same header.
+    By default that happens beyond half of a task's fair share of the lines.
+    """
+    tasks = task_count(lines.sparkSession)
+    lines_per_file = lines_per_file or max(MIN_LINES_PER_FILE, lines.count() // (2 * tasks))
     pieces = lines.selectExpr("path", f"line_no div {lines_per_file} AS piece", "line_no", "line")
     first = F.min(F.when(~is_blank(F.col("line")), F.struct("line_no", "line"))).alias("first")
     name = F.concat_ws("-", _safe_name(F.substring_index("path", "/", -1)), F.md5("path"), "piece")
@@ -90,7 +97,7 @@ def restore_files(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER
     files = measure(pieces.groupBy("path", "piece").agg(first).withColumns(described))
     own_lines = lookup(pieces, files, ["path", "piece"]).select("file", "folder", "line_no", "line")
     repeated_headers = files.df.where("first != header").select("file", "folder", "header.*")
-    by_file = own_lines.union(repeated_headers).repartition(task_count(lines.sparkSession), "file")
+    by_file = own_lines.union(repeated_headers).repartition(tasks, "file")
     in_order = by_file.sortWithinPartitions("folder", "file", "line_no").drop("line_no")
     in_order.write.partitionBy("folder", "file").text(folder)
 
@@ -101,8 +108,9 @@ def _safe_name(name: Column) -> Column:
 
 def _headers(lines: DataFrame) -> tuple[Measured, int]:
     """Each file's `header_no`, key positions and verdict, and the most columns in a usable header."""
-    # Only a line with both names needs its text kept, which leaves a few groups per file.
-    could_fit = F.expr("if(contains(lower(line), 'customer') AND contains(lower(line), 'product'), line, '')")
+    # Only a line with both names as fields needs its text kept, which leaves a few groups per file.
+    names_customer, names_product = (F.col("line").rlike(f'(?i)(^|,)"?{name}"?(,|$)') for name in PAIR)
+    could_fit = F.when(names_customer & names_product, F.col("line")).otherwise("")
     written = lines.where(~is_blank(F.col("line")))
     kinds = written.groupBy("path", could_fit.alias("text")).agg(F.min("line_no").alias("line_no"))
     firsts = measure(
@@ -131,4 +139,4 @@ def _with_fields(rows: DataFrame, line: str, width: int) -> DataFrame:
 
 
 def _keys(fields: Column) -> list[Column]:
-    return [F.get(fields, F.col(f"{key}_at")).alias(key) for key in ("customer", "product")]
+    return [F.get(fields, F.col(f"{key}_at")).alias(key) for key in PAIR]
