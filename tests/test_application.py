@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.support import SMALL_SHOP, pairs_of, rows, table
+from tests.support import SMALL_SHOP, assert_same_rows, pairs_of, rows, table, write_parquet
 from viewkin.application import Recommender
 from viewkin.cli import main
 from viewkin.plans.inputs import OUTPUT_DIR
@@ -63,6 +63,20 @@ def test_the_command_line_runs_maintains_and_recommends(spark, shop, capsys):
     assert spark.read.parquet(str(shop / "archive"), recursiveFileLookup=True).count() == 10
 
 
+def test_the_command_line_answers_requests_and_exports_lists(spark, shop):
+    store = ["--store", str(shop / "store")]
+    main(["train", *store, "--history", str(shop / "history.csv")])
+    (shop / "requests.json").write_text(json.dumps({"request_id": 1, "method": "GET", "query": "customer=C1"}))
+    main(["answer", *store, str(shop / "requests.json"), "--format", "json", "--output", str(shop / "responses")])
+    assert rows(spark.read.json(str(shop / "responses"))) == [("Error: Product is not provided", 1, 400)]
+
+    for products in (["P101", "withdrawn"], ["P201", "new"]):
+        catalog = write_parquet(shop / f"{products[0]}.parquet", [(name,) for name in products], "product string")
+        main(["export", *store, catalog, "--to", str(shop / "export")])
+    newest = spark.read.json(str(max((shop / "export").iterdir()))).select("product", "items", "fallback")
+    assert_same_rows(newest, [("P201", ["P101", "P121", "P131"], False), ("new", ["P101", "P121", "P131"], True)])
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, data_root, tmp_path, capsys, request):
     request.addfinalizer(lambda: spark.conf.unset(OUTPUT_DIR))
     main(["jobs"])

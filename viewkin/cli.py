@@ -39,14 +39,30 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     Recommender(Store(spark, options.store), options.history).prepare(retrain=options.force)
 
 
-def _recommend(spark: SparkSession, options: argparse.Namespace) -> None:
+def _trained(spark: SparkSession, options: argparse.Namespace) -> Recommender:
     store = Store(spark, options.store)
     if not store.model.exists():
         raise SystemExit(f"{options.store} holds no model; run `train` first")
-    for entry in recommend(store.model.read(), options.product, options.k).collect():
+    return Recommender(store)
+
+
+def _recommend(spark: SparkSession, options: argparse.Namespace) -> None:
+    # One look-up does not repay caching the model, so this goes to the stored table directly.
+    for entry in recommend(_trained(spark, options).store.model.read(), options.product, options.k).collect():
         print(json.dumps(entry.asDict()))
 
 
+def _answer(spark: SparkSession, options: argparse.Namespace) -> None:
+    with scratch_scope(spark):
+        requests = spark.read.load(options.requests, options.format)
+        _trained(spark, options).respond(requests).write.save(options.output, options.format)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    with scratch_scope(spark):
+        _trained(spark, options).export(spark.read.parquet(options.catalog), options.to)
+
+
 def _load_missing(spark: SparkSession, options: argparse.Namespace) -> None:
     Store(spark, options.store).load_missing(options.history)
 
@@ -116,6 +132,15 @@ def _parser() -> argparse.ArgumentParser:
     lookup.add_argument("product")
     lookup.add_argument("-k", type=int, default=DEFAULT_K)
 
+    answer = add("answer", _answer, "give each raw request its status and response text")
+    answer.add_argument("requests", help="table with the columns request_id, method and query")
+    answer.add_argument("--output", required=True, help="new folder for the responses")
+    answer.add_argument("--format", choices=["parquet", "json", "orc"], default="parquet")
+
+    export = add("export", _export, "publish every catalogue product's list as JSON lines")
+    export.add_argument("catalog", help="Parquet table with a product column")
+    export.add_argument("--to", required=True, help="folder whose newest complete subfolder is the export")
+
     add("load-missing", _load_missing, "add the history records that the store lacks").add_argument("history")
     add("compact", _compact, "rewrite the interactions without repeats and null keys")
     add("archive", _archive, "copy the new interactions to a Parquet archive").add_argument("--to", required=True)

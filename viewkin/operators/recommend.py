@@ -20,6 +20,9 @@ from viewkin.sources.scratch import Measured, measure
 
 DEFAULT_K = 3
 
+# A product's ready list, in the form that a web tier loads.
+SERVING_DOCUMENTS = "product string, items array<string>, scores array<double>, fallback boolean"
+
 
 def partners(model: DataFrame) -> DataFrame:
     """`(product, item, score)` for both directions of every pair, whichever way it is stored."""
@@ -107,6 +110,11 @@ class ServingLists:
         require_columns(requests, "customer", "product")
         return self.attach(with_both_keys(requests)).select(*requests.columns, F.inline("entries"))
 
+    def documents(self, catalog: DataFrame) -> DataFrame:
+        """One of the `SERVING_DOCUMENTS` per catalogue product."""
+        listed = self.attach(catalog.select("product"))
+        return listed.selectExpr("product", "entries.item AS items", "entries.score AS scores", "fallback")
+
 
 def _fresh_fallback(cells: DataFrame, lists: DataFrame, k: int) -> list[str]:
     """The `k` smallest products that share a basket with a greater key, and so would stand in `p1`."""

@@ -12,6 +12,7 @@ from viewkin.operators.matrix import ViewMatrix
 from viewkin.operators.personal import recommend_from_history, recommend_without_seen
 from viewkin.operators.recommend import (
     DEFAULT_K,
+    SERVING_DOCUMENTS,
     ServingLists,
     list_changes,
     neighbours,
@@ -27,8 +28,6 @@ from viewkin.plans.inputs import Inputs, output_folder
 from viewkin.sources.scratch import materialize
 from viewkin.sources.tables import KeyedTable, Table
 
-SERVING_DOCUMENTS = "product string, items array<string>, scores array<double>, fallback boolean"
-
 # The shop's best-known product and an unknown one, at several list lengths.
 DEFAULT_LOOKUPS = (("P7001", DEFAULT_K), ("P7001", 10), ("P7001", 0), ("no-such-product", 3), ("no-such-product", 0))
 
@@ -159,9 +158,9 @@ SELECT customer, rank, item, score, because FROM from_history WHERE rank <= 10""
 def serving_table_export(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Export one JSON document of recommendations per catalogue product, and read the export back."""
     inputs = Inputs(spark, data_dir)
-    listed = ServingLists.from_interactions(inputs["interactions"], k).attach(inputs["product_catalog"])
+    lists = ServingLists.from_interactions(inputs["interactions"], k)
     export = Table(spark, output_folder(spark, "serving_export"), SERVING_DOCUMENTS, format="json")
-    export.replace(listed.selectExpr("product", "entries.item AS items", "entries.score AS scores", "fallback"))
+    export.replace(lists.documents(inputs["product_catalog"]))
     return export.read()
 
 
