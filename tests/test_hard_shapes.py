@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, at, pairs_of, rows, table
-from viewkin.learning import linalg
+from viewkin.learning import search
 from viewkin.learning.factors import FactorSettings, FactorTrainer
 from viewkin.learning.reranker import labelled_showings, rerank
 from viewkin.learning.vectors import low_rank_vectors, sequence_vectors, with_nearest
@@ -17,7 +17,7 @@ from viewkin.operators.patterns import dense_core
 from viewkin.operators.sampling import approximate_neighbours, sampled_similarity
 from viewkin.operators.similarity import item_similarity
 from viewkin.operators.sketches import audience_estimates, audience_sketches
-from viewkin.operators.walks import clicks_from
+from viewkin.operators.walks import clicks_from, pagerank
 from viewkin.schemas import SCORING_REQUESTS, SIMILARITY
 from viewkin.sources.scratch import measure
 
@@ -66,6 +66,15 @@ def test_clicks_have_no_limit_and_lead_one_way(spark):
     assert_same_rows(clicks_from(entries, model, k=1), expected)
 
 
+def test_pagerank_solves_its_equations_where_clicks_go_back_and_forth(spark):
+    model = table(spark, [("A", "B", 0.9), ("C", "B", 0.5), ("D", "C", 0.1), ("X", "Y", 0.3)], SIMILARITY)
+    products, clicked = "ABCDXY", "BABCYX"
+    clicks = np.array([[target == product for target in clicked] for product in products])
+    shares = np.linalg.solve(np.eye(6) - 0.5 * clicks, np.full(6, 0.5 / 6))
+    expected = list(zip(products, clicks.sum(axis=1).tolist(), shares.tolist()))
+    assert_same_rows(pagerank(model, k=1, damping=0.5), expected)
+
+
 @pytest.mark.parametrize("threshold", [-0.1, 1.1, float("nan")])
 def test_a_sampling_threshold_outside_zero_to_one_is_refused(spark, threshold):
     with pytest.raises(ValueError, match="threshold"):
@@ -127,8 +136,8 @@ def test_a_lone_product_has_a_vector_but_no_nearest(spark):
 
 
 def test_top_dot_products_are_exact_across_tiles(spark, monkeypatch):
-    monkeypatch.setattr(linalg, "TILE_VECTORS", 40)
-    monkeypatch.setattr(linalg, "FIRST_ITEMS", 4)
+    monkeypatch.setattr(search, "TILE_VECTORS", 40)
+    monkeypatch.setattr(search, "FIRST_ITEMS", 4)
     dice = np.random.default_rng(0)
     queries, items = dice.normal(size=(50, 3)), dice.normal(size=(100, 3)) * dice.exponential(size=(100, 1))
     skipped = dice.random((50, 100)) < np.linspace(0, 1, 50)[:, None]
@@ -144,7 +153,7 @@ def test_top_dot_products_are_exact_across_tiles(spark, monkeypatch):
         return measure(table(spark, numbered, f"{name} string, vector array<double>"))
 
     excluded = table(spark, [(str(q), str(i)) for q, i in np.argwhere(skipped)], "query string, item string")
-    assert_same_rows(linalg.top_dot_products(vectors("query", queries), vectors("item", items), excluded, 3), expected)
+    assert_same_rows(search.top_dot_products(vectors("query", queries), vectors("item", items), excluded, 3), expected)
 
 
 def test_factor_lists_are_short_only_when_nothing_is_left(spark):

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewkin.functions.hashing import random_vector
-from viewkin.learning.linalg import Subspace, multiply, top_dot_products, transform
+from viewkin.learning.linalg import Subspace, multiply, transform
+from viewkin.learning.search import top_dot_products
 from viewkin.operators.interactions import distinct_interactions
 from viewkin.operators.joins import lookup, lookup_both
 from viewkin.operators.sequences import following_views, timed_views
