@@ -71,14 +71,14 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
     return dealt.drop("_salts").join(copied.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def grid_join(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFrame:
+def grid_join(left: DataFrame, right: DataFrame, on: str | list[str], block: int | None = None) -> DataFrame:
     """Inner join in which a key may have many rows on both sides.
 
-    The matches of such a key form a rectangle. It is cut into a grid of tiles, and each tile is
-    joined on its own. Both sides are read twice, so they should be cheap to scan.
+    The matches of such a key form a rectangle. It is cut into tiles of about `block` rows a side, and
+    each tile is joined on its own. Both sides are read twice, so they should be cheap to scan.
     """
     spark = left.sparkSession
-    block = BLOCK_SIZE.of(spark)
+    block = block or BLOCK_SIZE.of(spark)
     keys = _as_list(on)
     sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
     shapes = sides.groupBy(keys).agg(

@@ -20,6 +20,8 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, Strin
 from viewkin.session import is_local
 from viewkin.sources.folders import OwnFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -65,6 +67,38 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark drops a query's shuffle files when it ends, not at some later garbage collection.
+
+    A job of several written steps then needs the disk of its largest step instead of their sum.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+class Passes:
+    """Scratch space for an iteration in which each pass reads only the pass before it."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._latest: OwnFolder | None = None
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """Hold the tables written inside the block, and afterwards remove those of the pass before."""
+        folder = OwnFolder(self._spark, new_folder(self._spark, "pass"))
+        with scratch_in(folder):
+            yield
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and return the written copy."""
     spark = rows.sparkSession
@@ -100,8 +134,7 @@ class Measured:
 
 def measure(rows: DataFrame, **totals: str) -> Measured:
     """Materialize `rows` and, in the same pass, take their size and the SQL aggregates in `totals`."""
-    row_bytes = " + ".join(["16L", *(_field_bytes(field) for field in rows.schema)])
-    metrics = {"_rows": "count(*)", "_bytes": f"coalesce(sum({row_bytes}), 0)", **totals}
+    metrics = {"_rows": "count(*)", "_bytes": f"coalesce(sum({_struct_bytes(rows.schema)}), 0)", **totals}
     observation = Observation()
     columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in metrics.items()]
     written = materialize(rows.observe(observation, *columns))
@@ -109,11 +142,17 @@ def measure(rows: DataFrame, **totals: str) -> Measured:
     return Measured(written, seen["_rows"], seen["_bytes"], {name: seen[name] for name in totals})
 
 
-def _field_bytes(field: StructField) -> str:
-    name, kind = f"`{field.name}`", field.dataType
+def _struct_bytes(fields: StructType, prefix: str = "") -> str:
+    return " + ".join(["16L", *(_field_bytes(field, prefix) for field in fields)])
+
+
+def _field_bytes(field: StructField, prefix: str) -> str:
+    name, kind = f"{prefix}`{field.name.replace('`', '``')}`", field.dataType
+    if isinstance(kind, StructType):
+        return _struct_bytes(kind, f"{name}.")
     if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
         return f"24 + 8L * coalesce(array_size({name}), 0)"
-    if isinstance(kind, (ArrayType, MapType, StructType)):
+    if isinstance(kind, (ArrayType, MapType)):
         return f"24 + 2L * coalesce(octet_length(to_json({name})), 0)"
     if isinstance(kind, (StringType, BinaryType)):
         return f"16 + coalesce(octet_length({name}), 0)"
