@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import TIGHT_LIMITS, session_with
+from tests.support import TIGHT_LIMITS, record_writes, session_with
 from viewkin.session import build_session
 from viewkin.sources.scratch import scratch_scope
 
@@ -22,7 +22,9 @@ def session():
         }
     )
     spark.sparkContext.setLogLevel("OFF")
-    return spark
+    with pytest.MonkeyPatch.context() as patch:
+        record_writes(patch)
+        yield spark
 
 
 @pytest.fixture
@@ -45,4 +47,6 @@ def either(request):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])

@@ -2,7 +2,9 @@
 
 import math
 import random
+import threading
 from collections import Counter, defaultdict
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from fractions import Fraction
 from itertools import combinations
@@ -10,6 +12,7 @@ from itertools import combinations
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -149,6 +152,31 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+_recording = threading.local()
+
+
+@contextmanager
+def written_plans():
+    """Collects the physical plan of every DataFrame that this thread writes inside the block."""
+    _recording.plans = []
+    try:
+        yield _recording.plans
+    finally:
+        del _recording.plans
+
+
+def record_writes(patch):
+    """Make `written_plans` work, for as long as the `MonkeyPatch` lasts."""
+    create = DataFrameWriter.__init__
+
+    def create_and_record(writer, df):
+        if hasattr(_recording, "plans"):
+            _recording.plans.append(physical_plan(df))
+        create(writer, df)
+
+    patch.setattr(DataFrameWriter, "__init__", create_and_record)
+
+
 def largest_share(df):
     """The share of the rows that the fullest partition holds."""
     sizes = [count for _, count in df.groupBy(F.spark_partition_id()).count().collect()]
