@@ -76,7 +76,8 @@ def annotate(
     def analyse_batch(*columns: pa.Array) -> pa.Array:
         parts = [pa.array([], arrow_type)]
         for rows in slices(columns[0], slice_bytes):
-            found = analyse(*(column[rows] for column in columns))
+            # Some Arrow functions, such as if_else, misread a view into a larger array of strings.
+            found = analyse(*(pa.concat_arrays([column[rows]]) for column in columns))
             arrays = [pa.array(found[field.name], field.type) for field in arrow_type]
             parts.append(pa.StructArray.from_arrays(arrays, fields=list(arrow_type)))
         return pa.concat_arrays(parts)

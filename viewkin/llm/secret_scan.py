@@ -142,7 +142,8 @@ def find_secrets(text: str, budget: int) -> list[Finding]:
             identity = (hashlib.blake2b(inner.text.encode(errors="surrogatepass")).digest(), inner.starts[0], inner.ends[-1])
             if len(inner.text) > budget:
                 findings.append(inner.finding(OPAQUE, 0, len(inner.text)))
-                budget = 0
+                # Halving leaves room for the other layers, and bounds the work on any number of bombs.
+                budget //= 2
             elif identity not in seen:
                 seen.add(identity)
                 waiting.append(inner)

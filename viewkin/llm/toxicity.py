@@ -36,7 +36,8 @@ BATCH_BYTES = 6 * 1024 * 1024
 STEM_LENGTHS = (4, 8)
 
 # Before any evidence, a term has this weight, its misspellings this share of it, and a text these log-odds.
-PRIOR_WEIGHT, MISSPELT_SHARE, PRIOR_LOG_ODDS = 3.0, 0.8, -3.0
+# One hit then makes a text toxic only if it is aimed at somebody.
+PRIOR_WEIGHT, MISSPELT_SHARE, PRIOR_LOG_ODDS = 3.0, 0.8, -2.5
 PRIOR_PRECISION = 0.1
 
 _QUOTE = '"'
@@ -238,7 +239,10 @@ def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
 
 
 def _fit_weights(evidence: _Evidence, toxic: np.ndarray, terms: int, steps: int = 400) -> np.ndarray:
-    """Logistic regression with Gaussian priors and no negative term, by projected gradient steps of adaptive size."""
+    """Logistic regression with Gaussian priors, by projected gradient steps of adaptive size.
+
+    A hit never lowers a score, and length alone never raises one.
+    """
     weights = np.append(np.tile([PRIOR_WEIGHT, MISSPELT_SHARE * PRIOR_WEIGHT], terms), [PRIOR_LOG_ODDS, 0.0])
     prior, exact, misspelt = weights.copy(), slice(0, -2, 2), slice(1, -2, 2)
     step, direction = np.full(len(weights), 0.1), np.zeros(len(weights))
@@ -249,5 +253,5 @@ def _fit_weights(evidence: _Evidence, toxic: np.ndarray, terms: int, steps: int
         step = np.clip(step * np.where(direction * gradient > 0, 1.2, 0.5), 1e-6, 0.5)
         direction = np.sign(gradient)
         weights -= step * direction
-        np.maximum(weights[:-2], 0, out=weights[:-2])
+        weights[:-2], weights[-1] = np.maximum(weights[:-2], 0), min(weights[-1], 0)
     return weights
