@@ -35,18 +35,17 @@ def lookup(rows: DataFrame, table: DataFrame | Measured, on: str | list[str], ho
         return rows.join(F.broadcast(table.df), keys, how)
     if rows.isStreaming:
         return rows.join(table.df, keys, how)
-    return _salted_join(rows, table.df, keys, how)
+    return salted_join(rows, table.df, keys, how)
 
 
 def lookup_both(pairs: DataFrame, table: Measured, on: str, how: str = "inner") -> DataFrame:
     """Look up both ends of each pair. The key and the table's columns carry the suffixes 1 and 2."""
-    if not fits_broadcast(table):
-        # Salting takes a look at the pairs first, and they are costly to compute again.
-        pairs = materialize(pairs)
-    for end in (1, 2):
-        renamed = table.select(*(f"{column} AS {column}{end}" for column in table.df.columns))
-        pairs = lookup(pairs, renamed, f"{on}{end}", how)
-    return pairs
+    ends = {f"{on}{end}": table.select(*(f"{name} AS {name}{end}" for name in table.df.columns)) for end in (1, 2)}
+    # Salting takes a look at the pairs first, and they are costly to compute again.
+    found = pairs = pairs if fits_broadcast(table) else materialize(pairs)
+    for key, end in ends.items():
+        found = lookup(found, end, key, how) if fits_broadcast(table) else salted_join(found, end.df, key, how, pairs)
+    return found
 
 
 def large_groups(rows: DataFrame, keys: list[str], limit: int) -> DataFrame:
@@ -59,11 +58,20 @@ def large_groups(rows: DataFrame, keys: list[str], limit: int) -> DataFrame:
     return sampled.agg(F.expr(f"bigint(count(*) / {fraction}D) AS size")).where(f"size > {limit}")
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Deal the rows of each hot key over several tasks and copy its table rows to all of them."""
-    limit = HOT_KEY_ROWS.of(rows.sparkSession)
-    heaviest = large_groups(rows, keys, limit).orderBy(F.desc("size")).limit(MAX_SALTED_KEYS)
-    hot = F.broadcast(materialize(heaviest.select(*keys, _pieces(F.col("size"), limit).alias("_salts"))))
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """A `lookup` that always shuffles, for a table that grows with the data.
+
+    The rows of each hot key are dealt over several tasks, and its table rows copied to all of them. Hot keys are
+    found by a further pass over `rows`, or over `like`, which has the same keys and is cheaper to read.
+    """
+    keys, limit = _as_list(on), HOT_KEY_ROWS.of(rows.sparkSession)
+    heaviest = large_groups(like or rows, keys, limit).orderBy(F.desc("size")).limit(MAX_SALTED_KEYS)
+    salted = measure(heaviest.select(*keys, _pieces(F.col("size"), limit).alias("_salts")))
+    if not salted.rows and how in ("inner", "left_semi"):
+        return rows.join(table.hint("merge"), keys, how)
+    hot = F.broadcast(salted.df)
     # Null keys match nothing but would still hash to one task, so their rows may go anywhere.
     salts = F.expr(f"if({' OR '.join(f'{key} IS NULL' for key in keys)}, {MAX_PIECES}, _salts)")
     dealt = rows.join(hot, keys, "left").withColumn("_salts", salts).withColumn("_salt", _own_piece(rows, "_salts"))
