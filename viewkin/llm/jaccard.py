@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from viewkin.llm.arrays import BETWEEN_WHITE_SPACE, bounds_of, changes, lists, ranges, split_words, window_hashes
 from viewkin.llm.documents import KEY, NULL_ID, annotate, attach, packed, with_key
 from viewkin.operators.groups import connected_components
-from viewkin.operators.joins import grid_join, lookup, lookup_both
+from viewkin.operators.joins import grid_join, lookup, lookup_both, narrowed, salted_join
 from viewkin.sources.scratch import Measured, materialize, measure, shuffles_freed
 
 log = logging.getLogger(__name__)
@@ -153,7 +153,11 @@ class JaccardJoin:
         return possible.where(self._reached_by(f"(size1 + size2 - ({differing})) DIV 2")).select("set1", "set2")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        both = lookup_both(pairs.distinct(), self.sets.select("set", "doc_id", "size", "shingles"), "set")
+        distinct = measure(pairs.distinct())
+        both = distinct.df
+        for end in (1, 2):
+            sets = self.sets.df.selectExpr(*(f"{name} AS {name}{end}" for name in ("set", "doc_id", "size", "shingles")))
+            both = salted_join(both, narrowed(sets, distinct.select(f"set{end}")), f"set{end}", like=distinct.df)
         # Exploding one value keeps Spark from copying the intersection into the filter.
         counted = both.withColumn("shared", F.expr("explode(array(size(array_intersect(shingles1, shingles2))))"))
         linked = counted.where(self._reached_by("shared"))
@@ -201,7 +205,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """Each set's rarest shared shingles: enough for any partner to hold two of them, if it shares two at all."""
     members = sets.select("set", "size", F.explode("shingles").alias("shingle"))
     holders = members.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
-    by_set = lookup(members, holders, "shingle").groupBy("set", "size")
+    by_set = salted_join(members, holders, "shingle").groupBy("set", "size")
     ordered = by_set.agg(F.expr("sort_array(collect_list(struct(sets, shingle))) AS ordered"))
     sized = ordered.selectExpr("*", "size(ordered) AS shared", f"int(({percent} * size + 99) DIV 100) AS needed")
     return sized.where("shared >= needed").selectExpr(
