@@ -35,6 +35,9 @@ BATCH_BYTES = 6 * 1024 * 1024
 
 STEM_LENGTHS = (4, 8)
 
+# In a longer text, hits count per this many words. Otherwise chance alone would condemn any book.
+PAGE_WORDS = 1000
+
 # Before any evidence, a term has this weight, its misspellings this share of it, and a text these log-odds.
 # One hit then makes a text toxic only if it is aimed at somebody.
 PRIOR_WEIGHT, MISSPELT_SHARE, PRIOR_LOG_ODDS = 3.0, 0.8, -2.5
@@ -118,6 +121,7 @@ class _Scanner:
         width = 2 * len(self.terms) + 1
         cells, cell_of = np.unique(owners * width + 2 * terms + (edits > 0), return_inverse=True)
         per_text = np.bincount(cells // width, minlength=len(texts))
+        pages = np.maximum(1, tokens.words.counts() / PAGE_WORDS)
         matches = pa.StructArray.from_arrays(
             [tokens.vocabulary.take(words), pa.array(self.terms, pa.string()).take(terms), edits, context],
             ["word", "term", "edits", "context"],
@@ -125,7 +129,7 @@ class _Scanner:
         return {
             "length": np.log1p(tokens.words.counts() / 100),
             "features": lists(per_text, cells % width),
-            "evidence": lists(per_text, np.log1p(np.bincount(cell_of, context))),
+            "evidence": lists(per_text, np.log1p(np.bincount(cell_of, context) / pages[cells // width])),
             "matches": lists(np.bincount(owners, minlength=len(texts)), matches),
         }
 
