@@ -134,9 +134,8 @@ def fit_mixture(
     rates, expected = written(classifier.posteriors(docs), F.lit(1.0))
     supply = [tokens / min(1.0, max_rate) for tokens in expected]
     targets = _targets([weights.get(domain, 0.0) for domain in domains], supply, total_tokens, max_rate)
-    slack = tolerance * sum(targets)
     for _ in range(max_steps):
-        if _gap(expected, targets) <= slack:
+        if _gap(expected, targets) <= tolerance * sum(targets):
             break
         # Each domain's error is divided by its supply, and each rate's gradient by the document's tokens.
         # The curvature is then at most 1, so a whole step never overshoots.
@@ -144,7 +143,7 @@ def fit_mixture(
         gradient = sum(F.col("posterior")[place] * error for place, error in enumerate(errors))
         before = expected
         rates, expected = written(rates.df, F.col("rate") - gradient)
-        if _gap(expected, before) <= slack / 10:
+        if _gap(expected, before) <= _gap(expected, targets) / 100:
             break
     log.info("Tokens of %s: aimed at %s, expecting %s", domains, targets, expected)
     return Mixture(docs, rates, dict(zip(domains, targets)), dict(zip(domains, expected)))
