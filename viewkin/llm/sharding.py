@@ -63,9 +63,9 @@ def assign_shards(
 
     both_ways = links.selectExpr("stack(2, bigint(a), bigint(b), bigint(b), bigint(a)) AS (node, neighbour)")
     edges = materialize(both_ways.where("node != neighbour").distinct())
-    linked = edges.select("node").distinct().join(rows.select("node").distinct(), "node")
-    labels = number_rows(linked, [F.xxhash64("node")], "place").select("node", f"int(place % {shards}) AS label")
-    labels = _propagate(edges, labels, capacity, rounds)
+    linked = edges.groupBy("node").agg(F.count("*").alias("degree")).join(rows.select("node").distinct(), "node")
+    dealt = number_rows(linked, [F.xxhash64("node")], "place").select("node", "degree", f"int(place % {shards}) label")
+    labels = _propagate(edges, dealt, capacity, rounds).select("node", "label")
     return unpacked(_fill(lookup(rows, labels, "node", "left"), capacity), "shard", "slot")
 
 
@@ -75,11 +75,12 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 def quotas(wanted: Mapping[Route, int], room: Sequence[int]) -> dict[Route, int]:
-    """How many documents may take each route: as many as come back on it, and more while the target has room."""
-    room, granted = list(room), {}
+    """How many documents may take each route: as many as come back on it, and its share of the target's room."""
+    room, granted, waiting = list(room), {}, Counter(target for _, target in wanted)
     for (source, target), count in sorted(wanted.items(), key=lambda wish: (wish[1], wish[0])):
         swapped = min(count, wanted.get((target, source), 0))
-        extra = min(count - swapped, room[target])
+        extra = min(count - swapped, room[target] // waiting[target])
+        waiting[target] -= 1
         room[target] -= extra
         room[source] += extra
         granted[source, target] = swapped + extra
@@ -94,7 +95,7 @@ def _propagate(edges: DataFrame, labels: Measured, capacity: list[int], rounds:
         moves, granted = _granted_moves(wishes, room)
         if not granted:
             break
-        moved = measure(labels.df.join(moves, "node", "left").selectExpr("node", "coalesce(target, label) AS label"))
+        moved = measure(labels.df.join(moves, "node", "left").selectExpr("node", "degree", "nvl(target, label) label"))
         next_wishes = _wishes(edges, moved)
         if next_wishes.totals["cut"] >= wishes.totals["cut"]:
             break
@@ -108,17 +109,17 @@ def _propagate(edges: DataFrame, labels: Measured, capacity: list[int], rounds:
 
 def _wishes(edges: DataFrame, labels: Measured) -> Measured:
     """For each node, the other shard with most of its neighbours and the links that moving there would gain."""
-    around = lookup(edges, labels.select("node AS neighbour", "label AS target"), "neighbour")
-    votes = around.groupBy("node", "target").agg(F.count("*").alias("links"), F.min("neighbour").alias("leader"))
+    around = lookup(edges, labels.select("node AS neighbour", "label AS target", "degree"), "neighbour")
+    votes = around.groupBy("node", "target").agg(
+        F.count("*").alias("links"), F.min("neighbour").alias("leader"), F.min("degree").alias("crowd")
+    )
     tallied = lookup(votes, labels, "node").groupBy("node", "label")
     best = tallied.agg(
         F.expr("sum(if(target = label, links, 0)) AS at_home"),
         F.expr("sum(if(target = label, 0, links)) AS away"),
-        F.expr("min(if(target = label, NULL, struct(-links AS loss, leader, target))) AS best"),
-    )
-    wishes = best.selectExpr(
-        "node", "label", "away", "best.target", "best.leader", "-best.loss - at_home AS gain", "best.leader < node AS down"
+        F.expr("min(if(target = label, NULL, struct(-links AS loss, leader, target, crowd))) AS best"),
     )
+    wishes = best.selectExpr("node", "label", "away", "best.*", "-best.loss - at_home gain", "best.leader < node down")
     return measure(wishes, cut="sum(away)", wishes="count_if(gain > 0)")
 
 
@@ -126,11 +127,12 @@ def _granted_moves(wishes: Measured, room: list[int]) -> tuple[DataFrame | None,
     """`(node, target)` for the best wishes within each route's quota, and those quotas.
 
     Two neighbours that each moved to the other would only trade places. So a round moves nodes
-    towards smaller ids, and only if none of those can move, towards larger ones.
+    towards smaller ids, and only if none of those can move, towards larger ones. At equal gain,
+    small groups go first, because they can still be completed.
     """
     if not wishes.totals["wishes"]:
         return None, {}
-    order = ["down", "label", "target", F.desc("gain"), "leader", "node"]
+    order = ["down", "label", "target", F.desc("gain"), "crowd", "leader", "node"]
     ranked = number_rows(wishes.df.where("gain > 0"), order, "rank").df
     queues = ranked.groupBy("down", "label", "target").agg(F.min("rank"), F.count("*")).collect()
     for down in (True, False):
