@@ -6,7 +6,7 @@ are found in a first pass, and each file's fields are then picked by that file's
 whose header lacks `customer` or `product` is rejected whole.
 
 Fields may be double-quoted and are not trimmed. Empty or missing fields are null, surplus fields
-are ignored and blank lines are skipped.
+are ignored and blank lines are skipped. Loading and auditing share one parser.
 """
 
 from dataclasses import dataclass, replace
@@ -24,6 +24,9 @@ from viewkin.sources.scratch import Measured, measure
 # `restore_files` never splits a file into pieces shorter than this.
 MIN_LINES_PER_FILE = 20_000
 
+_LAYOUT = ("header", "accepted", "customer_at", "product_at")
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 @dataclass(frozen=True)
 class History:
@@ -37,10 +40,20 @@ def read_history(spark: SparkSession, path: str) -> History:
     """Read one CSV file or a folder of them, at any depth. Repeats and nulls are kept."""
     if not path:
         raise ValueError("A path to the history files is needed, but it is empty")
-    headers, width = _headers(read_lines(spark, path))
-    table = spark.read.csv(path, schema=_positional_schema(width), header=True, recursiveFileLookup=True)
-    rows = table.select(F.col("_metadata.file_path").alias("path"), F.array(*table.columns).alias("fields"))
-    records = lookup(rows, headers.where("accepted"), "path").select(*_keys(F.col("fields")))
+    lines = read_lines(spark, path)
+    headers, width = _headers(lines)
+    layouts = headers.df.select("path", F.struct(*_LAYOUT).alias("layout"))
+    # Most files are alike, so only the others are joined. If those are many, the join is salted by line.
+    commonest = layouts.groupBy("layout").count().agg(F.max(F.struct("count", "layout"))["layout"]).first()[0]
+    usual = F.struct(*map(F.lit, commonest or [None] * len(_LAYOUT))).cast(layouts.schema["layout"].dataType)
+    unusual = measure(layouts.where(F.col("layout") != usual))
+    written = lookup(lines.select("path", "line").where(~is_blank(F.col("line"))), unusual, "path", "left")
+    described = written.select("line", F.coalesce("layout", usual).alias("layout")).select("line", "layout.*")
+
+    # Line numbers may differ in a second read. So all lines equal to the header go, and its repeats come back.
+    repeats = headers.df.selectExpr("explode(array_repeat(header, int(header_lines - 1))) AS line", *_LAYOUT)
+    data = described.where("line != header").union(repeats).where("accepted")
+    records = _with_fields(data, "line", width).select(*_keys(F.col("fields")))
     return History(records, headers.df.where("NOT accepted").select("path"))
 
 
@@ -107,21 +120,18 @@ def _safe_name(name: Column) -> Column:
 
 
 def _headers(lines: DataFrame) -> tuple[Measured, int]:
-    """Each file's `header_no`, key positions and verdict, and the most columns in a usable header."""
+    """Each file's `header_no`, `_LAYOUT` and number of `header_lines`, and the most columns in a usable header."""
     # Only a line with both names as fields needs its text kept, which leaves a few groups per file.
-    names_customer, names_product = (F.col("line").rlike(f'(?i)(^|,)"?{name}"?(,|$)') for name in PAIR)
-    could_fit = F.when(names_customer & names_product, F.col("line")).otherwise("")
-    written = lines.where(~is_blank(F.col("line")))
-    kinds = written.groupBy("path", could_fit.alias("text")).agg(F.min("line_no").alias("line_no"))
-    firsts = measure(
-        kinds.groupBy("path").agg(F.expr("min(line_no) AS header_no"), F.expr("min_by(text, line_no) AS header")),
-        width="coalesce(max(size(split(header, ','))), 1)",
-    )
+    has_customer, has_product = (F.col("line").rlike(f'(?i)(^{_BYTE_ORDER_MARK}?|,)"?{name}"?(,|$)') for name in PAIR)
+    could_fit = F.when(has_customer & has_product, F.col("line")).otherwise("")
+    written = lines.where(~is_blank(F.col("line"))).groupBy("path", could_fit.alias("header"))
+    kinds = written.agg(F.min("line_no").alias("header_no"), F.count("*").alias("header_lines"))
+    first = kinds.groupBy("path").agg(F.expr("min(struct(header_no, header, header_lines)) AS first"))
+    firsts = measure(first.select("path", "first.*"), width="coalesce(max(size(split(header, ','))), 1)")
     width = firsts.totals["width"]
-    names = _with_fields(firsts.df.withColumn("header", F.lower("header")), "header", width)
-    positions = names.selectExpr(
-        "path",
-        "header_no",
+    names = firsts.df.withColumn("names", F.lower(F.ltrim("header", F.lit(_BYTE_ORDER_MARK))))
+    positions = _with_fields(names, "names", width).selectExpr(
+        *firsts.df.columns,
         "int(array_position(fields, 'customer')) - 1 AS customer_at",
         "int(array_position(fields, 'product')) - 1 AS product_at",
     )
