@@ -4,14 +4,17 @@ One popular product links a large share of all customers, so pairing customers b
 the question. But among those who hold the same one, two or three products, the ones with the smallest
 baskets score highest against any of the others. Such a small set is a key, and each customer is
 compared only with the few smallest holders of each of their keys.
+
+Every product of a basket is a key. Rare ones find their holders alone, so the larger keys come from the
+basket's signature: a sample of all its products, weighted by popularity and drawn alike for everybody.
 """
 
 import logging
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewkin.functions.hashing import lot
 from viewkin.functions.scores import cosine
 from viewkin.operators.joins import lookup, lookup_both
 from viewkin.operators.matrix import ViewMatrix
@@ -22,33 +25,35 @@ from viewkin.sources.scratch import Measured, materialize, measure
 
 log = logging.getLogger(__name__)
 
-# Rare products find their holders alone. Keys of two, and of three, are formed among this many of
-# a basket's most widely held products.
-PAIRED_PRODUCTS = 16
-TRIPLED_PRODUCTS = 6
-
 
 def similar_customers(
-    interactions: DataFrame, k: int = 3, min_products: int = 5, quality: float = 0.9
+    interactions: DataFrame,
+    k: int = 3,
+    min_products: int = 5,
+    quality: float = 0.9,
+    signature: int = 7,
+    max_attempts: int = 4,
 ) -> DataFrame:
     """`(customer, rank, other, score)`: nearly the best `k` matches, with their exact cosines.
 
-    Only customers with `min_products` or more take part. The search is widened until, on a
-    sample and with two standard errors to spare, its scores add up to `quality` times the best.
+    Only customers with `min_products` or more take part. On a sample of them, and with two standard errors to
+    spare, the scores must add up to `quality` times the best. If they do not, the search is repeated with a
+    longer `signature` and twice the candidates. After `max_attempts` it warns and returns what it has.
     """
     require_quality(quality)
-    customers, baskets = _participants(ViewMatrix.of(interactions), min_products)
+    matrix = ViewMatrix.of(interactions)
+    customers, baskets = _participants(matrix, min_products)
     ideal = score_sums(_exact_matches(pick_probes(customers.df, "customer"), baskets, k), "id1")
-    for attempt in count(1):
-        # Once no holder and no guess is cut off, the search is exact, so this ends on any data.
-        widening = 2 ** (attempt - 1)
-        keys = _keys(baskets, tripled=min(TRIPLED_PRODUCTS * attempt, PAIRED_PRODUCTS))
-        shortlist = _shortlist(keys, holders=(k + 1) * widening, length=3 * k * widening)
+    for attempt in range(max_attempts):
+        keys = materialize(_keys(baskets.df, matrix.products, signature + 2 * attempt))
+        shortlist = _shortlist(keys, holders=(k + 1) << attempt, length=3 * k << attempt)
         found = materialize(_best(_shared_products(shortlist, baskets), k))
         reached = assured_share(score_sums(found.where(F.col("id1").isin(list(ideal))), "id1"), ideal)
-        log.info("Look-alike search %d reached at least %.3f of the best scores", attempt, reached)
+        log.info("Look-alike search %d reached at least %.3f of the best scores", attempt + 1, reached)
         if reached >= quality:
             break
+    else:
+        log.warning("The look-alike search ends below the quality of %s that was asked for", quality)
     named = lookup_both(found, customers.select("id", "customer"), "id")
     return named.selectExpr("customer1 AS customer", "rank", "customer2 AS other", "score")
 
@@ -60,35 +65,35 @@ def _participants(matrix: ViewMatrix, min_products: int) -> tuple[Measured, Meas
     return customers, measure(lookup(matrix.blocks(), customers, "customer").select("id", "size", "members"))
 
 
-def _keys(baskets: Measured, tripled: int) -> DataFrame:
-    """`(id1, block, size, key, products)`: the hashed sets of 1 to 3 `products` in each block of a basket."""
-    spread = baskets.df.repartition(task_count(baskets.df.sparkSession), "id", "members")
-    # Members are sorted rarest first. A set of fewer than three repeats its last product.
-    firsts = spread.selectExpr("*", "posexplode(members) AS (i, a)").selectExpr("*", "size(members) - i AS rest")
-    seconds = firsts.selectExpr(
-        "*", f"posexplode(slice(members, i + 1, if(rest <= {PAIRED_PRODUCTS}, rest, 1))) AS (step, b)"
-    )
-    thirds = seconds.selectExpr(
-        "*", f"explode(slice(members, i + step + 1, if(step > 0 AND rest <= {tripled}, rest, 1))) AS c"
+def _keys(baskets: DataFrame, products: Measured, signature: int) -> DataFrame:
+    """`(id1, size, key, products)`: each single product, and the hashed sets of 2 or 3 `products` of the signature."""
+    cells = baskets.selectExpr("id AS id1", "size", "explode(members) AS j")
+    weighted = lookup(cells, products, "j").withColumn("draw", -F.log1p(-lot("product")) / F.col("n"))
+    drawn = top_k(weighted.drop("product", "n"), "id1", ["draw", "j"], signature).repartition(task_count(cells.sparkSession), "id1")
+    signatures = drawn.groupBy("id1", "size").agg(F.expr("sort_array(collect_list(j)) AS members"))
+    # A set of two repeats its last product.
+    sets = (
+        signatures.selectExpr("*", "posexplode(members) AS (i, a)")
+        .selectExpr("*", f"posexplode(slice(members, i + 2, {signature})) AS (step, b)")
+        .selectExpr("*", f"explode(slice(members, i + step + 2, {signature})) AS c")
     )
-    products = "1 + int(a != b) + int(b != c) AS products"
-    return thirds.selectExpr("id AS id1", "members[0] AS block", "size", "xxhash64(a, b, c) AS key", products)
+    larger = sets.selectExpr("id1", "size", "xxhash64(a, b, c) AS key", "2 + int(b != c) AS products")
+    return larger.union(cells.selectExpr("id1", "size", "xxhash64(j)", "1"))
 
 
 def _shortlist(keys: DataFrame, holders: int, length: int) -> DataFrame:
-    """`(id1, id2)`: for each block of a customer, the most promising of the small holders of its keys."""
+    """`(id1, id2)`: for each customer, the most promising of the small holders of their keys."""
     listed = F.expr("collect_list(struct(id1 AS id2, size)) AS holders")
     smallest = top_k(keys, "key", ["id1"], holders).groupBy("key").agg(listed).where("size(holders) > 1")
-    # A block has a bounded number of keys, so its candidates can be counted and ranked in one place.
-    block = ["id1", "block"]
-    gathered = lookup(keys.drop("size"), smallest, "key").repartition(task_count(keys.sparkSession), *block)
-    met = gathered.select(*block, "products", F.inline("holders")).where("id1 != id2")
+    # A customer has hardly more keys than there are products, so their candidates can be ranked in one place.
+    gathered = lookup(keys.drop("size"), smallest, "key").repartition(task_count(keys.sparkSession), "id1")
+    met = gathered.select("id1", "products", F.inline("holders")).where("id1 != id2")
     # The fewest shared products that could give as many keys of each size.
     at_least = """greatest(count_if(products = 1),
                            ceil((1 + sqrt(1 + 8 * count_if(products = 2))) / 2),
                            ceil(1 + cbrt(6 * count_if(products = 3))))"""
-    guesses = met.groupBy(*block, "id2").agg(F.expr(f"{at_least} / sqrt(max(size)) AS guess"))
-    return top_k(guesses, block, [F.desc("guess"), "id2"], length).select("id1", "id2").distinct()
+    guesses = met.groupBy("id1", "id2").agg(F.expr(f"{at_least} / sqrt(max(size)) AS guess"))
+    return top_k(guesses, "id1", [F.desc("guess"), "id2"], length).select("id1", "id2")
 
 
 def _shared_products(pairs: DataFrame, baskets: Measured) -> DataFrame:

@@ -15,19 +15,24 @@ from viewkin.functions.scores import cosine
 from viewkin.operators.interactions import PAIR
 from viewkin.operators.joins import lookup
 from viewkin.operators.matrix import ViewMatrix
-from viewkin.operators.probing import assured_share, pick_probes, require_quality, score_sums
+from viewkin.operators.probing import pick_probes, require_quality
 from viewkin.operators.ranking import top_k
-from viewkin.operators.similarity import in_key_order, item_similarity, ranked_pairs, top_neighbours, with_cosine
+from viewkin.operators.similarity import in_key_order, item_similarity, ranked_pairs, with_cosine
 from viewkin.session import task_count
-from viewkin.sources.scratch import Measured, materialize, measure
+from viewkin.sources.scratch import Measured, measure
 
 log = logging.getLogger(__name__)
 
 # Sampled customers expected for a pair right at the threshold; 100 give a standard error of 10%.
 MIN_EXPECTED_SAMPLES = 100
 
-# Quality is checked apart for products with this many customers, lest the many rare ones hide them.
-ESTABLISHED_CUSTOMERS = 20
+# A partner is nearly always shortlisted if a sample is expected to hold this many of its shared customers.
+TELLING_MEETINGS = 8
+
+
+def require_threshold(threshold: float) -> None:
+    if not 0 <= threshold <= 1:
+        raise ValueError(f"The threshold must lie between 0 and 1, got {threshold}")
 
 
 def sampled_similarity(interactions: DataFrame, threshold: float = 0.0) -> DataFrame:
@@ -37,8 +42,7 @@ def sampled_similarity(interactions: DataFrame, threshold: float = 0.0) -> DataF
     are kept, so the pair work stops growing with the number of customers. The threshold is not a
     cut-off. Weaker pairs may be missing, estimates may exceed 1, and 0 gives the exact model.
     """
-    if not 0 <= threshold <= 1:
-        raise ValueError(f"The threshold must lie between 0 and 1, got {threshold}")
+    require_threshold(threshold)
     if threshold == 0:
         return item_similarity(interactions)
     matrix = ViewMatrix.of(interactions)
@@ -49,51 +53,52 @@ def sampled_similarity(interactions: DataFrame, threshold: float = 0.0) -> DataF
 
 
 def approximate_neighbours(
-    interactions: DataFrame, k: int = 3, quality: float = 0.9, sample_size: int = 32
+    interactions: DataFrame, k: int = 3, sample_size: int = 32, quality: float | None = None
 ) -> DataFrame:
     """`(product, rank, item, score)`: nearly the best `k` neighbours, with their exact cosines.
 
-    Each product looks at the baskets of about `sample_size` of its customers and shortlists the
-    products it meets most. Only the shortlisted pairs are then counted, in time linear in the
-    interactions; no other pair is ever aggregated or shuffled. The saving grows with basket size.
+    Each product looks at the whole baskets of about `sample_size` of its customers. A rare product sees all of
+    its customers, and so gets its exact list. A popular one shortlists the products that it meets most, and only
+    those pairs are then counted. No other pair is aggregated or shuffled, and the work stops growing with the
+    number of customers.
 
-    On some probe products the scores must add up to `quality` times the best possible. If they do
-    not, the search is repeated with more effort, and in the end gives way to the exact lists.
+    With a `quality`, the exact lists of a few popular products are computed first, and the sample is
+    enlarged until it would find the neighbours that make up that share of their scores.
     """
-    require_quality(quality)
     matrix = ViewMatrix.of(interactions)
-    blocks = materialize(matrix.blocks())
-    strata = _ideal_sums(matrix, blocks, k)
-    probes = F.col("j").isin(sorted(set().union(*strata)))
-    for effort in (1, 4):
-        shortlist = measure(_shortlist(matrix, blocks, effort * sample_size, length=effort * 2 * k))
-        found = materialize(ranked_pairs(matrix, _exact_counts(blocks, shortlist), k))
-        sums = score_sums(found.where(probes), "j")
-        reached = min(assured_share(sums, ideal) for ideal in strata)
-        log.info("Samples of %d customers reached at least %.3f of the best scores", effort * sample_size, reached)
-        if reached >= quality:
-            return found.select("product", "rank", "item", "score")
-    return top_neighbours(matrix, k).drop("co")
-
-
-def _shortlist(matrix: ViewMatrix, blocks: DataFrame, sample_size: int, length: int) -> DataFrame:
-    """`(j1 < j2)`: for every product, the `length` partners that look best in its sampled baskets."""
-    cells = lookup(blocks.selectExpr("*", "explode(members) AS j"), matrix.products, "j")
-    drawn = cells.where(lot(*PAIR) < sample_size / F.col("n")).select("j", "n", "members")
-    # A product has a bounded number of blocks here, so one sorted array can hold all that it meets.
+    blocks = measure(matrix.blocks())
+    if quality is not None:
+        sample_size = _sufficient_sample(matrix, blocks.df, k, sample_size, quality)
+        log.info("Samples of %d customers are needed for a quality of %s", sample_size, quality)
+    shortlist = measure(_shortlist(matrix, blocks, sample_size, k))
+    counted = _exact_counts(blocks.df, shortlist.where("co IS NULL").select("j1", "j2"))
+    found = ranked_pairs(matrix, shortlist.df.where("co IS NOT NULL").unionByName(counted), k)
+    return found.select("product", "rank", "item", "score")
+
+
+def _shortlist(matrix: ViewMatrix, blocks: Measured, sample_size: int, k: int) -> DataFrame:
+    """`(j1 < j2, co)`: the partners that look best in each product's sampled baskets. `co` is null unless exact."""
+    cells = lookup(blocks.df.selectExpr("*", "explode(members) AS j"), matrix.products, "j")
+    drawn = cells.where(lot(*PAIR) < sample_size / F.col("n"))
+    with_rest = lookup(drawn, blocks.where("NOT whole").select("customer", "members AS part"), "customer", "left")
+    parts = with_rest.selectExpr("j", "n", "nvl(part, members) AS part", "whole OR part[0] = members[0] AS is_own")
+    # A product draws a bounded number of baskets, so one sorted array can hold all that it meets.
     samples = (
-        drawn.repartition(task_count(blocks.sparkSession), "j")
+        parts.repartition(task_count(parts.sparkSession), "j")
         .groupBy("j", "n")
-        .agg(F.expr("count(*) AS drawn"), F.expr("sort_array(flatten(collect_list(members))) AS met"))
+        .agg(F.count_if("is_own").alias("drawn"), F.expr("sort_array(flatten(collect_list(part))) AS met"))
     )
-    meetings = samples.selectExpr("*", "posexplode(met) AS (place, other)").where("other != j")
-    marked = meetings.withColumn("again", F.expr("other <=> get(met, place - 1)"))
     # Most partners are met once, and of those only the rarest, which sort first, can score well.
-    notable = marked.where(f"again OR place < {length} + if(j < other, drawn, 0)")
-    counts = notable.groupBy("j", "other").agg(F.expr("1 + sum(if(again, n / drawn, 0)) AS co"))
+    rarest = f"array_max(slice(array_distinct(slice(met, 1, int({k + 1} * drawn))), 1, {k + 1})) AS rare_enough"
+    meetings = samples.selectExpr("*", rarest).selectExpr("*", "posexplode(met) AS (place, other)").where("other != j")
+    notable = meetings.withColumn("again", F.expr("other <=> get(met, place - 1)")).where("again OR other <= rare_enough")
+    counts = notable.groupBy("j", "other", F.expr("drawn = n AS is_exact")).agg(
+        F.expr("1 + count_if(again) * max(n / drawn) AS co")
+    )
     sized = lookup(counts, matrix.products.select("j AS other", "n"), "other")
-    best = top_k(sized.withColumn("guess", F.expr("least(co, n) / sqrt(n)")), "j", [F.desc("guess"), "other"], length)
-    return best.selectExpr("least(j, other) AS j1", "greatest(j, other) AS j2").distinct()
+    best = top_k(sized.withColumn("guess", F.expr("least(co, n) / sqrt(n)")), "j", [F.desc("guess"), "other"], 2 * k)
+    pairs = best.where(f"rank <= {k} OR NOT is_exact").groupBy(F.expr("least(j, other) j1"), F.expr("greatest(j, other) j2"))
+    return pairs.agg(F.expr("max(if(is_exact, bigint(co), NULL)) AS co"))
 
 
 def _exact_counts(blocks: DataFrame, pairs: Measured) -> DataFrame:
@@ -106,16 +111,16 @@ def _exact_counts(blocks: DataFrame, pairs: Measured) -> DataFrame:
     return hits.groupBy("j1", "j2").agg(F.count("*").alias("co"))
 
 
-def _ideal_sums(matrix: ViewMatrix, blocks: DataFrame, k: int) -> list[dict[int, float]]:
-    """The exact lists' score sums for probes among all products, and among the established ones."""
-    products = matrix.products.df
-    strata = [
-        {row.j for row in pick_probes(among, "product").collect()}
-        for among in (products, products.where(f"n >= {ESTABLISHED_CUSTOMERS}"))
-    ]
-    cells = blocks.selectExpr("customer", "explode(members) AS j1")
-    met = lookup(blocks, cells.where(F.col("j1").isin(sorted(set().union(*strata)))), "customer")
+def _sufficient_sample(matrix: ViewMatrix, blocks: DataFrame, k: int, at_least: int, quality: float) -> int:
+    require_quality(quality)
+    probes = pick_probes(matrix.products.df.where(f"n > {at_least}"), "product").selectExpr("j AS j1")
+    met = lookup(blocks, lookup(blocks.selectExpr("customer", "explode(members) AS j1"), probes, "j1"), "customer")
     pairs = met.selectExpr("j1", "explode(members) AS j2").where("j1 != j2")
     scored = with_cosine(matrix, pairs.groupBy("j1", "j2").agg(F.count("*").alias("co")))
-    sums = score_sums(top_k(scored.withColumnRenamed("value", "score"), "j1", [F.desc("score")], k), "j1")
-    return [{j: sums[j] for j in stratum & sums.keys()} for stratum in strata]
+    best = top_k(scored, "j1", [F.desc("value"), "j2"], k)
+    needs = sorted(best.selectExpr(f"least(n1, ceil({TELLING_MEETINGS} * n1 / co))", "value").collect())
+    missing = quality * sum(score for _, score in needs)
+    for size, score in needs:
+        if (missing := missing - score) <= 0:
+            return max(size, at_least)
+    return at_least
