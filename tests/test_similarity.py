@@ -100,6 +100,17 @@ def test_lists_need_none_of_the_five_billion_pairs_of_a_giant_basket(spark):
     assert_same_rows(lists.groupBy("item", "score").count(), [("100000", 1.0, 99_999), ("100001", 1.0, 1)])
 
 
+def test_seventy_crawlers_of_whole_sections_list_none_of_their_pairs(spark, monkeypatch):
+    crawls = {f"crawler{n}": [f"P{p}" for p in range(n % 2 * 20, 60 + n % 3 * 10)] for n in range(70)}
+    views = pairs_of(crawls | {"C1": ["P1", "P70", "own"], "C2": ["P1", "P70"]})
+    listed, pairs = [], ViewMatrix.pairs
+    monkeypatch.setattr(ViewMatrix, "pairs", lambda matrix: listed.append(pairs(matrix)) or listed[-1])
+    limits = {"spark.viewkin.giantBasket": "20", "spark.viewkin.blockSize": "16"}
+    lists = top_neighbours(ViewMatrix.of(table(session_with(spark, limits), views)))
+    assert_same_rows(lists.drop("co"), brute_force_lists(views, 3))
+    assert [rest.count() for rest in listed] == [4]
+
+
 @pytest.mark.parametrize("keys", ["abcd", "abcdabc"])
 def test_keys_are_indexed_from_zero(spark, keys):
     indexed = index_keys(table(spark, [(key,) for key in [*keys, None]], "value string"), "value")

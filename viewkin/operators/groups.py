@@ -5,7 +5,7 @@ between the merged vertices. Every pass is written out, so lineage stays short.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,18 +42,26 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every vertex moves to the
     smallest hash among itself and its neighbours, which shrinks any graph by a constant factor,
     so even a long chain takes a logarithmic number of passes. The hash of a 64-bit id is
-    one-to-one and cannot merge separate components.
+    one-to-one and cannot merge separate components. A vertex with a single neighbour goes wherever
+    that one goes, so a star takes one pass.
     """
     remaining = measure(edges.select("v1", "v2"))
     while remaining.rows:
-        ends = remaining.df.selectExpr("stack(2, v1, v2) AS v", "least(xxhash64(v1), xxhash64(v2)) AS next")
-        moves = measure(ends.groupBy("v").agg(F.min("next").alias("next")))
+        moves = _contraction(remaining.df)
         vertices = _moved(vertices, moves, otherwise="xxhash64(v)")
         between = lookup_both(remaining.df, moves, "v").where("next1 != next2")
         remaining = measure(between.selectExpr("least(next1, next2) v1", "greatest(next1, next2) v2").distinct())
     return vertices
 
 
+def _contraction(edges: DataFrame) -> Measured:
+    ends = edges.selectExpr("stack(2, v1, v2, v2, v1) AS (own, other)", "least(xxhash64(v1), xxhash64(v2)) AS next")
+    followed = F.expr("if(min(other) = max(other), min(other), own) AS v")
+    choices = measure(ends.groupBy("own").agg(F.min("next").alias("next"), followed))
+    moves = lookup(choices.df.drop("next"), choices.select("own AS v", "next"), "v").selectExpr("own AS v", "next")
+    return replace(choices, df=moves) if fits_broadcast(choices) else measure(moves)
+
+
 @dataclass(frozen=True)
 class Communities:
     """`(product, community, strength)` for every linked product, and the grouping's modularity."""

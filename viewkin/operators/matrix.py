@@ -17,8 +17,8 @@ from viewkin.operators.ranking import top_k
 from viewkin.session import BLOCK_SIZE, GIANT_BASKET, task_count
 from viewkin.sources.scratch import Measured, materialize, measure
 
-# With more giant baskets than this, too few products lie in exactly the same ones to save work.
-MAX_GIANTS = 8
+# A product's mask has a bit for each giant basket, so this many of the largest are considered.
+MAX_GIANTS = 1024
 
 
 @dataclass(frozen=True)
@@ -81,16 +81,16 @@ class ViewMatrix:
 
     def shared_counts(self, min_shared: int = 1) -> DataFrame:
         """`(j1, j2, co)`: the number of shared customers, for all pairs with at least `min_shared`."""
-        giants = _Giants(self, at_most=min_shared - 1)
+        giants = _Giants(self, best=0, at_most=min_shared - 1)
         counts = giants.rest.pairs().groupBy("j1", "j2").agg(F.expr("count(*) AS co"))
         return giants.add_to(counts).where(f"co >= {min_shared}")
 
     def contending_counts(self, k: int) -> DataFrame:
         """`(j1, j2, co)` without the many pairs that cannot be among either product's best `k`."""
-        giants = _Giants(self)
+        giants = _Giants(self, best=k)
         votes = giants.rest.pairs().selectExpr("j1", "j2", "1L AS co", "rarer")
         counts = (
-            giants.with_contenders(votes, k)
+            giants.with_contenders(votes)
             .groupBy("j1", "j2")
             .agg(F.expr("sum(co) AS co"), F.expr("min(rarer) AS rarer"))
         )
@@ -138,43 +138,72 @@ class ViewMatrix:
 
 
 class _Giants:
-    """The few largest baskets of a matrix, counted exactly without listing their pairs.
+    """The largest baskets of a matrix, counted exactly without listing their pairs.
 
     Each product gets a bit mask of the giant baskets that hold it, and the giants that two
     products share are the common bits. A pair that needs more shared customers than there are
     giants must also turn up in the `rest` of the matrix, where it is found as usual.
+
+    For lists of the `best` partners, each product is instead paired with that many products of every mask.
+    Crawlers of whole catalogues or sections give few masks; unrelated baskets double them one by one. So
+    as many of the largest baskets are taken as save the most pairs.
     """
 
-    def __init__(self, matrix: ViewMatrix, at_most: int = MAX_GIANTS):
-        self.rest = matrix
-        self._masks: Measured | None = None
+    def __init__(self, matrix: ViewMatrix, best: int, at_most: int = MAX_GIANTS):
+        self.rest, self._best, self._count = matrix, best, 0
         threshold = GIANT_BASKET.of(matrix.cells.sparkSession)
         if at_most < 1 or matrix.large_baskets.totals["largest"] <= threshold:
             return
         largest = matrix.large_baskets.df.where(f"size > {threshold}").orderBy(F.desc("size"), "customer")
-        customers = largest.limit(min(at_most, MAX_GIANTS)).agg(F.collect_list("customer").alias("customers"))
-        bits = measure(customers.selectExpr("posexplode(customers) AS (bit, customer)"))
+        in_order = largest.limit(min(at_most, MAX_GIANTS)).selectExpr("sort_array(collect_list(struct(-size, customer))) all")
+        bits = measure(in_order.selectExpr("posexplode(all.customer) AS (bit, customer)"))
         members = lookup(matrix.numbered_cells(), bits, "customer")
-        self._masks = measure(members.groupBy("j").agg(F.expr("bit_or(shiftleft(1, bit)) AS mask")))
-        self.rest = replace(matrix, cells=lookup(matrix.cells, bits, "customer", "left_anti"))
+        self._members = materialize(members.groupBy("j").agg(F.expr("sort_array(collect_list(bit)) AS bits")))
+        self._count = self._most_saving_count(bits.rows) if best else bits.rows
+        if self._count:
+            words = (f"aggregate(bits, 0L, (w, b) -> w | if(b DIV 64 = {at}, 1L << b, 0))" for at in self._words())
+            self._masks = measure(self._members_of(self._count).selectExpr("j", f"array({', '.join(words)}) AS mask"))
+            self.rest = replace(matrix, cells=lookup(matrix.cells, bits.where(f"bit < {self._count}"), "customer", "left_anti"))
 
-    def with_contenders(self, pairs: DataFrame, best: int) -> DataFrame:
-        """Add the pairs that could be among a product's `best` though they share only giant baskets.
+    def with_contenders(self, pairs: DataFrame) -> DataFrame:
+        """Add the pairs that could be among a product's best though they share only giant baskets.
 
         Of the products with the same mask, the rarest score highest against any other product.
         The added rows hold 0 in all columns but `j1` and `j2`.
         """
-        if self._masks is None:
+        if not self._count:
             return pairs
-        bits = f"explode(filter(sequence(0, {MAX_GIANTS - 1}), b -> bit_get(mask, b) = 1)) AS bit"
-        rarest = materialize(top_k(self._masks.df, "mask", ["j"], best))
-        met = grid_join(self._masks.df.selectExpr("j AS a", bits), rarest.selectExpr("j AS b", bits), "bit")
+        members = self._members_of(self._count)
+        masks = materialize(top_k(members, "bits", ["j"], self._best).groupBy("bits").agg(F.collect_list("j").alias("rarest")))
+        by_bit = masks.selectExpr("explode(bits) AS bit", "array_min(rarest) AS mask")
+        meeting = grid_join(by_bit, by_bit.withColumnRenamed("mask", "other"), "bit").select("mask", "other").distinct()
+        partners = lookup(meeting, masks.selectExpr("array_min(rarest) AS other", "explode(rarest) AS b"), "other")
+        own = lookup(members, masks.selectExpr("bits", "array_min(rarest) AS mask"), "bits").select("mask", "j")
+        met = grid_join(own, materialize(partners.select("mask", "b")), "mask").where("j != b")
         zeros = [f"0 AS {column}" for column in pairs.columns if column not in ("j1", "j2")]
-        return pairs.unionByName(met.where("a != b").selectExpr("least(a, b) AS j1", "greatest(a, b) AS j2", *zeros))
+        return pairs.unionByName(met.selectExpr("least(j, b) AS j1", "greatest(j, b) AS j2", *zeros))
 
     def add_to(self, counts: DataFrame) -> DataFrame:
         """Raise `co` by the giant baskets that each pair shares."""
-        if self._masks is None:
+        if not self._count:
             return counts
-        total = F.expr("co + coalesce(bit_count(mask1 & mask2), 0)")
+        shared = " + ".join(f"bit_count(mask1[{at}] & mask2[{at}])" for at in self._words())
+        total = F.expr(f"co + coalesce({shared}, 0)")
         return lookup_both(counts, self._masks, "j", "left").withColumn("co", total).drop("mask1", "mask2")
+
+    def _words(self) -> range:
+        return range((self._count + 63) // 64)
+
+    def _members_of(self, count: int) -> DataFrame:
+        return self._members.where(f"bits[0] < {count}").selectExpr("j", f"filter(bits, b -> b < {count}) AS bits")
+
+    def _most_saving_count(self, candidates: int) -> int:
+        counts = sorted({candidates, *(2**power for power in range(candidates.bit_length()))})
+        tried = self._members.withColumn("giants", F.explode(F.lit(counts))).where("bits[0] < giants")
+        masks = dict(tried.groupBy("giants").agg(F.expr("count(DISTINCT xxhash64(filter(bits, b -> b < giants)))")).collect())
+        sizes = [size for _, size in sorted(self._members.select(F.explode("bits")).groupBy("col").count().collect())]
+
+        def saved_pairs(count: int) -> float:
+            return sum(size * (size / 2 - min(size, self._best * masks[count])) for size in sizes[:count])
+
+        return max([0, *counts], key=saved_pairs)

@@ -7,34 +7,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewkin.operators.interactions import PAIR, distinct_interactions, keys_by_kind
-from viewkin.operators.joins import fits_broadcast, grid_join, lookup
-from viewkin.sources.scratch import Measured, materialize, measure
+from viewkin.operators.joins import grid_join, lookup
+from viewkin.sources.scratch import Measured, Passes, materialize, measure
 
 
 def dense_core(interactions: DataFrame, min_degree: int = 3) -> DataFrame:
     """The largest set of pairs in which every customer and every product has `min_degree` pairs.
 
-    Removing a weak key can weaken others, so passes repeat until none is left. Late passes find
-    few keys, so these only pile up as a filter; the pairs are rewritten when that grows too large.
+    Removing a weak key can weaken others, so passes repeat until none is left. The pairs are counted
+    once. After that a pass only lowers the degrees of the neighbours of the keys that it removes.
     """
     cells = materialize(distinct_interactions(interactions))
-    remaining, dropped = cells, None
+    passes, is_weak = Passes(cells.sparkSession), f"degree < {min_degree}"
+    lowered = keys_by_kind(cells).groupBy("kind", "name").agg(F.count("*").alias("degree"))
     while True:
-        weak = keys_by_kind(remaining).groupBy("kind", "name").count().where(f"count < {min_degree}")
-        known = dropped.rows if dropped else 0
-        dropped = measure(weak.union(dropped.df) if dropped else weak)
-        if dropped.rows == known:
-            return remaining
-        remaining = _without_keys(cells, dropped)
-        if not fits_broadcast(dropped):
-            cells = remaining = materialize(remaining)
-            dropped = None
+        with passes.next():
+            degrees = measure(lowered, weak=f"count_if({is_weak})")
+            if not degrees.totals["weak"]:
+                return _touching(_touching(cells, degrees, "customer"), degrees, "product").select(PAIR)
+            weak = measure(degrees.df.where(is_weak))
+            of_customers, of_products = (
+                _touching(cells, weak, kind).selectExpr(f"'{other}' AS kind", f"{other} AS name")
+                for kind, other in (PAIR, reversed(PAIR))
+            )
+            losses = of_customers.union(of_products).groupBy("kind", "name").count()
+            survivors = degrees.df.where(f"NOT {is_weak}").join(losses, ["kind", "name"], "left")
+            lowered = survivors.selectExpr("kind", "name", "degree - coalesce(count, 0) AS degree")
 
 
-def _without_keys(cells: DataFrame, keys: Measured) -> DataFrame:
-    for kind in PAIR:
-        cells = lookup(cells, keys.where(f"kind = '{kind}'").select(f"name AS {kind}"), kind, "left_anti")
-    return cells.select(PAIR)
+def _touching(cells: DataFrame, keys: Measured, kind: str) -> DataFrame:
+    return lookup(cells, keys.where(f"kind = '{kind}'").select(f"name AS {kind}"), kind, "left_semi")
 
 
 def frequent_sets(
