@@ -1,12 +1,14 @@
 """Iterative and approximate operators on the shapes that ordinary views lack: long, flat, tiny or huge."""
 
 from datetime import date
+from functools import partial
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from tests.support import assert_same_rows, at, pairs_of, rows, table
+from tests.support import assert_same_rows, at, pairs_of, rows, session_with, skewed_interactions, table
 from viewkin.learning import search
 from viewkin.learning.factors import FactorSettings, FactorTrainer
 from viewkin.learning.reranker import labelled_showings, rerank
@@ -94,7 +96,14 @@ def test_a_sample_that_is_too_small_is_enlarged(crowd, caplog):
     best = sum(max(value for *pair, value in model if str(product) in pair) for product in range(2, 14))
     found = approximate_neighbours(crowd, k=1, quality=0.95, sample_size=1)
     assert sum(row.score for row in found.collect()) >= 0.95 * best
-    assert "Samples of 4 customers" in caplog.text
+    assert "Samples of 16 customers" in caplog.text or "Samples of 17 customers" in caplog.text
+
+
+@pytest.mark.parametrize("find", [partial(approximate_neighbours, sample_size=5), similar_customers])
+def test_estimates_do_not_depend_on_how_baskets_are_cut(spark, find):
+    sessions = (session_with(spark, {"spark.viewkin.blockSize": size}) for size in ("4", "256", "1000000"))
+    first, *others = (sorted(rows(find(table(each, skewed_interactions(products=450))))) for each in sessions)
+    assert first and others == [first, first]
 
 
 def test_the_look_alike_search_widens_when_small_baskets_mislead_it(spark, caplog):
@@ -137,7 +146,7 @@ def test_a_lone_product_has_a_vector_but_no_nearest(spark):
 
 def test_top_dot_products_are_exact_across_tiles(spark, monkeypatch):
     monkeypatch.setattr(search, "TILE_VECTORS", 40)
-    monkeypatch.setattr(search, "FIRST_ITEMS", 4)
+    monkeypatch.setattr(search, "CLUSTER_ITEMS", 4)
     dice = np.random.default_rng(0)
     queries, items = dice.normal(size=(50, 3)), dice.normal(size=(100, 3)) * dice.exponential(size=(100, 1))
     skipped = dice.random((50, 100)) < np.linspace(0, 1, 50)[:, None]
@@ -156,6 +165,27 @@ def test_top_dot_products_are_exact_across_tiles(spark, monkeypatch):
     assert_same_rows(search.top_dot_products(vectors("query", queries), vectors("item", items), excluded, 3), expected)
 
 
+def test_clustered_unit_vectors_are_searched_exactly_by_scoring_few_pairs():
+    dice = np.random.default_rng(0)
+    vectors = dice.normal(size=(40, 32))[dice.integers(40, size=4000)] + 0.1 * dice.normal(size=(4000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    asked = pd.DataFrame({"query": range(4000), "vector": list(vectors), "skipped": [[n] for n in range(4000)]})
+    found = search.tile_search(1)(asked, pd.DataFrame({"item": range(4000), "item_vector": list(vectors)}))
+    assert found["item"].tolist() == (vectors @ vectors.T - 3 * np.eye(4000)).argmax(axis=1).tolist()
+    assert found.attrs["scored"] < 0.05 * 4000**2
+
+
+def test_a_hot_product_is_trained_in_parts_and_still_solves_its_equations(spark):
+    views = [(f"C{n}", product) for n in range(90) for product in [f"P{n % 9}", "hot"][: 1 + (n < 80)]]
+    trainer, settings = FactorTrainer(table(spark, views), max_audience=20), FactorSettings(factors=3)
+    assert max(count for _, count in trainer.entries.df.groupBy("part").count().collect()) <= 30
+    vectors = {name: np.array(vector) for _, name, vector in trainer.train(settings, iterations=2).collect()}
+    tastes = np.array([vectors[f"C{n}"] for n in range(90)])
+    left = tastes.T @ tastes + 40 * tastes[:80].T @ tastes[:80] + 80 * np.eye(3)
+    assert len(vectors) == 100
+    np.testing.assert_allclose(left @ vectors["hot"], 41 * tastes[:80].sum(axis=0), rtol=1e-3)
+
+
 def test_factor_lists_are_short_only_when_nothing_is_left(spark):
     trainer = FactorTrainer(table(spark, pairs_of({"all": "ABC", "some": "A"})))
     lists = trainer.recommend(trainer.train(FactorSettings(factors=2), iterations=2))
