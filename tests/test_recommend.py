@@ -50,6 +50,8 @@ def test_a_negative_list_length_is_refused(spark):
 def test_a_look_up_filters_at_the_scan(spark, tmp_path):
     model = spark.read.parquet(write_parquet(tmp_path / "model.parquet", FULL, SIMILARITY))
     assert "PushedFilters: [Or(EqualTo(p1,P121),EqualTo(p2,P121))]" in physical_plan(neighbours(model, "P121"))
+    plan = physical_plan(recommend(model, "P121"))
+    assert plan.count("FileScan") == plan.count("PushedFilters: [Or(") == 1 and "hashpartitioning" not in plan
 
 
 def test_deep_candidates_move_up_however_many_were_seen(either):

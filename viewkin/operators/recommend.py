@@ -49,16 +49,19 @@ def fallback_items(model: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     return fallback_candidates(model).orderBy("item").limit(k)
 
 
-def recommend(model: DataFrame, product: str, k: int = DEFAULT_K) -> DataFrame:
-    """`(rank, item, score)`: the list of one product, or the fallback if it has no partner."""
-    spare = fallback_items(model, k).withColumn("own", F.lit(False))
-    own = neighbours(model, product).orderBy(F.desc("score"), "item").limit(k).withColumn("own", F.lit(True))
-    lists = own.union(spare).selectExpr(
-        "sort_array(collect_list(struct(-score, item, score)) FILTER (WHERE own)) AS own",
-        "sort_array(collect_list(struct(-score, item, score)) FILTER (WHERE NOT own)) AS spare",
-    )
-    chosen = lists.selectExpr("posexplode(if(size(own) > 0, own, spare))")
-    return chosen.selectExpr("pos + 1 AS rank", "col.item", "col.score")
+def recommend(model: DataFrame, product: str, k: int = DEFAULT_K, fallback: DataFrame | None = None) -> DataFrame:
+    """`(rank, item, score)`: the list of one product, or the fallback if it has no partner.
+
+    The fallback takes a scan of the whole model, so it is read only on a miss. Callers with many look-ups
+    pass its cached `fallback_items`.
+    """
+    require_list_length(k)
+    entries = neighbours(model, product)
+    if k and entries.isEmpty():
+        entries = fallback or fallback_items(model, k)
+    best = entries.orderBy(F.desc("score"), "item").limit(k)
+    in_order = best.selectExpr("sort_array(collect_list(struct(-score, item, score))) AS entries")
+    return in_order.selectExpr("posexplode(entries)").selectExpr("pos + 1 AS rank", "col.item", "col.score")
 
 
 def top_partners(model: DataFrame, k: int = DEFAULT_K) -> DataFrame:
@@ -141,16 +144,23 @@ def recommend_or_popular(
 
     `source` tells which it was: `similar` or `popular`.
     """
+    return with_source(attach_or_popular(requests, model, interactions, k), requests.columns)
+
+
+def attach_or_popular(rows: DataFrame, model: DataFrame, interactions: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Like `ServingLists.attach`, with the most popular other products as the fallback."""
     popular = [row.product for row in most_popular(product_audiences(interactions), k + 1).collect()]
     others = F.filter(F.lit(popular).cast("array<string>"), lambda item: ~item.eqNullSafe(F.col("product")))
-    listed = lookup(requests, pack_lists(top_partners(model, k), "product"), "product", "left")
-    return listed.select(
-        *requests.columns,
-        F.inline(F.coalesce("entries", unscored_entries(F.slice(others, 1, k)))),
-        F.expr("if(entries IS NULL, 'popular', 'similar') AS source"),
+    return lookup(rows, pack_lists(top_partners(model, k), "product"), "product", "left").withColumns(
+        {"fallback": F.col("entries").isNull(), "entries": F.coalesce("entries", unscored_entries(F.slice(others, 1, k)))}
     )
 
 
+def with_source(listed: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per entry of lists whose fallback is the popular products, with its `source`."""
+    return listed.select(*columns, F.inline("entries"), F.expr("if(fallback, 'popular', 'similar') AS source"))
+
+
 def recommend_listed(requests: DataFrame, model: DataFrame, catalog: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Answer each request with the best partners that the catalogue offers on its day; no fallback.
 
