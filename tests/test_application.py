@@ -1,6 +1,7 @@
 """The application and its command line, from CSV files and a text stream to answers."""
 
 import json
+import re
 
 import pytest
 
@@ -36,6 +37,21 @@ def test_a_streamed_product_gets_the_fallback_until_the_refresh(spark, shop):
     assert [entry.item for entry in application.score(table(spark, [("C9", "P234")])).collect()] == refreshed
 
 
+def test_the_options_reach_the_store_and_the_answers(spark, shop):
+    store = ["--store", str(shop / "store")]
+    (shop / "bus" / "repeats.txt").write_text("C1,P101\nC4,P234\nbroken\n")
+    stream = ["--stream-format", "text", "--stream-option", f"path={shop / 'bus'}", "--drain"]
+    main(["run", *store, "--history", str(shop / "history.csv"), *stream, "--unique", "--threshold", "0.2", "--keep-models", "1"])
+    stored = Store(spark, str(shop / "store"))
+    assert stored.interactions.read().count() == 10 and len(stored.model.parts()) == 1
+
+    log = [(1, "GET", "customer=C2&product=P101"), (2, "GET", "customer=C3&product=new"), (3, "GET", "product=new")]
+    requests = write_parquet(shop / "requests.parquet", log, "request_id int, method string, query string")
+    main(["answer", *store, requests, "--output", str(shop / "responses"), "--unseen-only", "--popular-fallback"])
+    messages = [row.message for row in spark.read.parquet(str(shop / "responses")).orderBy("request_id").collect()]
+    assert [re.findall(r"(P\d+) \(", text) for text in messages] == [["P131", "P121", "P234"], ["P101", "P234", "P131"], []]
+
+
 def test_bad_options_are_refused_before_anything_is_written(spark, shop):
     with pytest.raises(ValueError, match="interval"):
         Recommender(Store(spark, str(shop / "store")), str(shop / "history.csv"), refresh_seconds=0)
@@ -43,6 +59,8 @@ def test_bad_options_are_refused_before_anything_is_written(spark, shop):
         main(["run", "--store", str(shop / "store"), "--stream-format", "text", "--refresh-seconds", "0"])
     with pytest.raises(ValueError, match="store"):
         Store(spark, "")
+    with pytest.raises(ValueError, match="threshold"):
+        Store(spark, str(shop / "store"), threshold=1.5)
     with pytest.raises(ValueError, match="value"):
         read_messages(spark, "csv", {"path": str(shop / "bus")}, schema="line string")
     assert not (shop / "store").exists()

@@ -7,9 +7,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import (
+    AS_PARTITIONED,
     SMALL_SHOP,
     assert_same_rows,
     brute_force_model,
+    largest_share,
     pairs_of,
     rows,
     session_with,
@@ -65,6 +67,21 @@ def test_a_file_read_in_many_splits_loses_only_its_first_header(spark, tmp_path)
     assert rows(audit_files(materialize(read_lines(spark, str(file)))).drop("path")) == [(True, 0, 200, 0, 172)]
 
 
+def test_loader_and_audit_agree_on_control_characters_and_byte_order_marks(spark, tmp_path):
+    text = ["\ufeffcustomer,product", "\x01", "C1,A", "\x0c\x0b", " \t"]
+    lines = table(spark, [("x/odd.csv", n, line) for n, line in enumerate(text, 1)], HISTORY_LINES)
+    restore_files(lines, str(tmp_path / "restored"))
+    records = read_history(spark, str(tmp_path / "restored")).records
+    assert_same_rows(records, [("\x01", None), ("C1", "A"), ("\x0c\x0b", None)])
+    assert rows(audit_files(lines).drop("path")) == [(True, 1, 3, 2, 1)]
+
+
+def test_one_large_file_is_spread_over_tasks_when_nothing_may_be_broadcast(spark, history, tmp_path):
+    (tmp_path / "history" / "large.csv").write_text("PRODUCT,CUSTOMER\n" + "".join(f"P{n},C\n" for n in range(20_000)))
+    spark = session_with(spark, AS_PARTITIONED | {"spark.viewkin.broadcastBytes": "0", "spark.viewkin.hotKeyRows": "200"})
+    assert largest_share(read_history(spark, history).records) < 0.25
+
+
 def test_a_long_file_is_restored_in_pieces_that_each_have_the_header(spark, tmp_path):
     text = ["", "", "", "product,customer", "A,C1", "", "B,C2", "product,customer", "C,C3"]
     lines = table(spark, [("x/long.csv", n, line) for n, line in enumerate(text, 1)], HISTORY_LINES)
@@ -107,7 +124,7 @@ def test_a_failed_retrain_leaves_the_last_model_current(spark, start, monkeypatc
     start().interactions.append(table(spark, VIEWS))
     start().model.replace(table(spark, [("A", "B", 0.5)], SIMILARITY))
     broken = spark.range(2).selectExpr("'X' AS p1", "'Y' AS p2", "if(id = 1, raise_error('lost'), 1.0) AS value")
-    monkeypatch.setattr(store_module, "item_similarity", lambda _: broken)
+    monkeypatch.setattr(store_module, "sampled_similarity", lambda *_: broken)
     with pytest.raises(PySparkException, match="lost"):
         start().load_or_train(force=True)
     assert rows(start().load_or_train()) == [("A", "B", 0.5)]

@@ -1,19 +1,19 @@
 """Streaming results do not depend on batches, their order, redeliveries or crashes."""
 
+import threading
 import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import SMALL_SHOP, Inbox, assert_same_rows, at, brute_force_model, drain, pairs_of, rows, table
-from viewkin.online import OnlineModel
 from viewkin.operators.recommend import recommend_for
 from viewkin.schemas import INTERACTIONS, REQUEST_LOG, SCORING_REQUESTS, SIMILARITY, VIEW_MESSAGES
-from viewkin.sources.tables import Table
+from viewkin.sources.tables import Table, TotalsTable
 from viewkin.store import Store
 from viewkin.streaming.charts import PopularProducts, TrendingProducts
 from viewkin.streaming.customers import FollowThrough, RecentViews
-from viewkin.streaming.ingest import append_new_views, append_views, count_online, keep_model_current
+from viewkin.streaming.ingest import PAIR_COUNTS, append_new_views, append_views, count_online, keep_model_current
 from viewkin.streaming.monitors import IngestHealth, RequestOutcomes
 from viewkin.streaming.serving import RESPONSES, CurrentLists, answer_requests
 
@@ -95,16 +95,84 @@ def test_the_refresh_interval_is_whole_seconds_from_one(spark, views, path, seco
 def test_a_running_query_publishes_a_model_per_interval_with_views(spark, views, path):
     store, known = Store(spark, path), pairs_of(SMALL_SHOP)
     store.interactions.append(table(spark, known))
+    store.refresh()
     query = keep_model_current(views.stream(), store, refresh_seconds=1)
     try:
-        for version, customer in enumerate(["C4", "C1"], 1):
+        for version, customer in enumerate(["C4", "C1"], 2):
             views.send(message(version, f"{customer},P234"))
             known.append((customer, "P234"))
             wait_until(query, lambda: store.model.version() == version)
             assert_same_rows(store.model.read(), brute_force_model(known))
     finally:
         drain(query)
-    assert store.model.version() == 2
+    assert store.model.version() == 3
+
+
+def test_views_are_stored_while_a_training_is_blocked_and_it_does_not_see_them(spark, views, path, monkeypatch):
+    store, began, may_end = Store(spark, path), threading.Event(), threading.Event()
+    store.interactions.append(table(spark, [("C1", "A"), ("C1", "B")]))
+
+    def blocked_training(version):
+        began.set()
+        may_end.wait(180)
+        return Store.train(store, version)
+
+    monkeypatch.setattr(store, "train", blocked_training)
+    updates = keep_model_current(views.stream(), store, refresh_seconds=1)
+    try:
+        wait_until(updates, began.is_set)
+        views.send(message(1, "C2,A"))
+        wait_until(updates, lambda: store.interactions.version() == 2)
+        assert store.interactions.read().count() == 3 and not store.model.exists()
+    finally:
+        may_end.set()
+        drain(updates)
+    assert_same_rows(store.model.read(1).union(store.model.read(2)), [("A", "B", 1.0), ("A", "B", 0.5**0.5)])
+
+
+def test_a_failed_training_is_raised_and_stops_ingestion(spark, views, path, monkeypatch):
+    store = Store(spark, path)
+    monkeypatch.setattr(store, "train", lambda _: 1 / 0)
+    views.send(message(1, "C1,A"))
+    updates = keep_model_current(views.stream(), store, refresh_seconds=1)
+    with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        updates.awaitTermination(180)
+    assert not updates.ingestion.isActive and store.interactions.exists()
+
+
+@pytest.mark.parametrize("name", ["unique", "popular", "counts", "health", "recent"])
+def test_a_small_batch_reads_none_of_the_earlier_pairs(spark, views, path, monkeypatch, name):
+    earlier = Table(spark, f"{path}/interactions", INTERACTIONS)
+    earlier.append(table(spark, pairs_of(SMALL_SHOP)))
+    counts, checkpoint = TotalsTable(spark, f"{path}/counts", PAIR_COUNTS, {"co": "sum"}), f"{path}/checkpoint"
+    views.send(*(message(n, f"C{n},P{n % 7}") for n in range(500)))
+    query = {
+        "unique": lambda: append_new_views(views.stream(), earlier, checkpoint),
+        "popular": lambda: PopularProducts(spark, path, earlier.read()).start(views.stream()),
+        "counts": lambda: count_online(views.stream(), counts, checkpoint),
+        "health": lambda: IngestHealth(spark, path, earlier.read()).start(views.stream()),
+        "recent": lambda: RecentViews(spark, path, table(spark, [], SIMILARITY)).start(views.stream()),
+    }[name]()
+    scanned, scan = set(), Table._scan
+    try:
+        query.processAllAvailable()
+        monkeypatch.setattr(Table, "_scan", lambda self, paths: scanned.update(paths) or scan(self, paths))
+        views.send(message(500, "C1,new"))
+        wait_until(query, lambda: query.lastProgress.batchId == 1 and query.lastProgress.numInputRows)
+    finally:
+        query.stop()
+    (state,) = query.lastProgress.stateOperators
+    assert query.lastProgress.numInputRows == 1 and state.numRowsUpdated <= 3 and state.numRowsTotal >= 500
+    assert not [folder for folder in scanned if not folder.endswith("-1") and "audiences" not in folder]
+
+
+def test_the_unique_store_learns_of_pairs_added_while_it_was_stopped(spark, views, path):
+    stored = Table(spark, f"{path}/interactions", INTERACTIONS)
+    for pair in (("C1", "A"), ("C2", "B")):
+        stored.append(table(spark, [pair]))
+        views.send(message(1, ",".join(pair)))
+        drain(append_new_views(views.stream(), stored, f"{path}/checkpoint"))
+    assert stored.version() == 2
 
 
 def test_a_crash_between_storing_and_training_loses_no_view(spark, views, path, crash_and_resume):
@@ -114,12 +182,12 @@ def test_a_crash_between_storing_and_training_loses_no_view(spark, views, path,
     assert rows(Store(spark, path).model.read()) == [("A", "B", 1.0)]
 
 
-@pytest.mark.parametrize("table_name", ["seen", "counts"])
-def test_online_counts_survive_a_crash_after_either_write(spark, views, path, crash_and_resume, table_name):
-    OnlineModel(spark, path).merge(table(spark, [("C1", "A"), ("C1", "B"), ("C2", "A")]))
-    views.send(*(message(n, value) for n, value in enumerate(["C1,A", "C1,C", "C2,B", "C2,C"])))
-    crash_and_resume(lambda: count_online(views.stream(), OnlineModel(spark, path), f"{path}/checkpoint"), table_name)
-    assert_same_rows(OnlineModel(spark, path).cooccurrence(), [("A", "B", 2), ("A", "C", 2), ("B", "C", 2)])
+def test_online_counts_survive_a_crash(spark, views, path, crash_and_resume):
+    counts = TotalsTable(spark, f"{path}/counts", PAIR_COUNTS, {"co": "sum"})
+    for values in (["C1,A", "C1,B", "C2,A"], ["C1,A", "C1,C", "C2,B", "C2,C"]):
+        views.send(*(message(n, value) for n, value in enumerate(values)))
+        crash_and_resume(lambda: count_online(views.stream(), counts, f"{path}/checkpoint"), "counts")
+    assert_same_rows(counts.read(), [("A", "B", 2), ("A", "C", 2), ("B", "C", 2)])
 
 
 def test_requests_are_answered_once_from_the_model_of_their_time(spark, requests, path, crash_and_resume):
@@ -161,7 +229,7 @@ def test_the_popular_chart_counts_each_customer_once(spark, views, path, crash_a
     drain(start())
     assert rows(PopularProducts(spark, path).chart.read()) == [(1, "A", 1, 1)]
     views.send(message(3, "C1,A"), message(4, "C2,B"))
-    crash_and_resume(start, "seen")
+    crash_and_resume(start, "audiences")
     assert rows(PopularProducts(spark, path).chart.read()) == [(1, "B", 2, 2)]
 
 
@@ -207,7 +275,7 @@ def test_a_new_pair_moves_to_the_hour_of_its_earliest_arrival(spark, views, path
     drain(health.start(views.stream()))
     assert rows(health.hours.read()) == [(at(60), 3, 3, 1, 1, 1)]
     views.send(late, message(4, "C1,new", 5))
-    crash_and_resume(lambda: health.start(views.stream()), "first_arrivals")
+    crash_and_resume(lambda: health.start(views.stream()), "hours")
     assert_same_rows(health.hours.read(), [(at(0), 1, 1, 0, 0, 1), (at(60), 4, 3, 1, 1, 0)])
 
 

@@ -10,8 +10,10 @@ from pyspark.sql import SparkSession
 
 from viewkin.application import Recommender
 from viewkin.operators.recommend import DEFAULT_K, recommend
+from viewkin.operators.sampling import require_threshold
 from viewkin.plans import JOBS
 from viewkin.plans.inputs import OUTPUT_DIR
+from viewkin.releases import Releases
 from viewkin.session import build_session
 from viewkin.sources.scratch import scratch_scope
 from viewkin.sources.streams import read_messages
@@ -30,20 +32,23 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    application = Recommender(Store(spark, options.store), options.history, options.refresh_seconds)
+    store = Store(spark, options.store, threshold=options.threshold)
+    application = Recommender(
+        store, options.history, options.refresh_seconds, unique=options.unique, keep_models=options.keep_models
+    )
     messages = read_messages(spark, options.stream_format, dict(options.stream_option))
     application.start(messages, options.drain).awaitTermination()
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
-    Recommender(Store(spark, options.store), options.history).prepare(retrain=options.force)
+    Recommender(Store(spark, options.store, threshold=options.threshold), options.history).prepare(options.force)
 
 
-def _trained(spark: SparkSession, options: argparse.Namespace) -> Recommender:
+def _trained(spark: SparkSession, options: argparse.Namespace, **answer_options: bool) -> Recommender:
     store = Store(spark, options.store)
     if not store.model.exists():
         raise SystemExit(f"{options.store} holds no model; run `train` first")
-    return Recommender(store)
+    return Recommender(store, **answer_options)
 
 
 def _recommend(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -55,7 +60,8 @@ def _recommend(spark: SparkSession, options: argparse.Namespace) -> None:
 def _answer(spark: SparkSession, options: argparse.Namespace) -> None:
     with scratch_scope(spark):
         requests = spark.read.load(options.requests, options.format)
-        _trained(spark, options).respond(requests).write.save(options.output, options.format)
+        application = _trained(spark, options, unseen_only=options.unseen_only, popular_fallback=options.popular_fallback)
+        application.respond(requests).write.save(options.output, options.format)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -75,6 +81,16 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
     Store(spark, options.store).archive(options.to)
 
 
+def _retain(spark: SparkSession, options: argparse.Namespace) -> None:
+    for folder in Store(spark, options.store).retain(options.keep_models, options.archive):
+        print(folder)
+
+
+def _release(spark: SparkSession, options: argparse.Namespace) -> None:
+    if not Releases(Store(spark, options.store)).release(options.name, spark.read.parquet(options.model)):
+        raise SystemExit(f"{options.name} failed its check and was rolled back")
+
+
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = JOBS[options.name]
     defaults = {name: parameter.default for name, parameter in list(inspect.signature(job).parameters.items())[2:]}
@@ -98,6 +114,14 @@ def _interval(text: str) -> int:
     return int(text)
 
 
+def _threshold(text: str) -> float:
+    try:
+        require_threshold(float(text))
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+    return float(text)
+
+
 def _key_and_value(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not separator:
@@ -123,10 +147,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--stream-option", action="append", default=[], type=_key_and_value, metavar="KEY=VALUE")
     run.add_argument("--refresh-seconds", type=_interval, default=DEFAULT_REFRESH_SECONDS)
     run.add_argument("--drain", action="store_true", help="take in what is waiting, refresh and exit")
+    run.add_argument("--unique", action="store_true", help="store each customer and product pair only once")
+    run.add_argument("--keep-models", type=int, metavar="N", help="free older models and merged batches of this run")
 
     train = add("train", _train, "load history and train, where that has not been done")
     train.add_argument("--history", default="", help=history_help)
     train.add_argument("--force", action="store_true", help="retrain although a model exists")
+    for training in (run, train):
+        training.add_argument("--threshold", type=_threshold, default=0.0, help="sample; weaker cosines get inexact")
 
     lookup = add("recommend", _recommend, "print the products most like one product, as JSON lines")
     lookup.add_argument("product")
@@ -136,6 +164,8 @@ def _parser() -> argparse.ArgumentParser:
     answer.add_argument("requests", help="table with the columns request_id, method and query")
     answer.add_argument("--output", required=True, help="new folder for the responses")
     answer.add_argument("--format", choices=["parquet", "json", "orc"], default="parquet")
+    answer.add_argument("--unseen-only", action="store_true", help="leave out what the customer has viewed")
+    answer.add_argument("--popular-fallback", action="store_true", help="offer popular products for new ones")
 
     export = add("export", _export, "publish every catalogue product's list as JSON lines")
     export.add_argument("catalog", help="Parquet table with a product column")
@@ -145,6 +175,14 @@ def _parser() -> argparse.ArgumentParser:
     add("compact", _compact, "rewrite the interactions without repeats and null keys")
     add("archive", _archive, "copy the new interactions to a Parquet archive").add_argument("--to", required=True)
 
+    retain = add("retain", _retain, "merge the store's parts and print the superseded folders, which may be deleted")
+    retain.add_argument("--keep-models", type=int, default=1, metavar="N")
+    retain.add_argument("--archive", help="keep the batches that this archive lacks")
+
+    release = add("release", _release, "make a model current, check it, and roll it back if it fails")
+    release.add_argument("model", help="Parquet table with the columns p1, p2 and value")
+    release.add_argument("--name", required=True)
+
     job = add("job", _job, "run a job over a folder of input tables", store=False)
     job.add_argument("name", choices=JOBS, metavar="NAME")
     job.add_argument("--tables", required=True, help="folder with one <table>.parquet per input")

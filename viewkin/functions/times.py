@@ -14,6 +14,11 @@ def time_slot(time: str, minutes: int) -> Column:
     return F.expr(f"({time} - TIMESTAMP_NTZ '0001-01-01 00:00:00') div INTERVAL {minutes} MINUTES")
 
 
+def microseconds(time: str) -> Column:
+    """The microseconds since 1970-01-01 00:00."""
+    return F.expr(f"({time} - TIMESTAMP_NTZ '1970-01-01 00:00:00') div INTERVAL '0.000001' SECOND")
+
+
 def within_minutes(earlier: str, later: str, minutes: int) -> Column:
     """Whether `later` comes no more than `minutes` after `earlier`."""
     return F.expr(f"{later} - {earlier} <= INTERVAL {minutes} MINUTES")

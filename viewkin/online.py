@@ -1,4 +1,4 @@
-"""A similarity model that takes in new views without retraining."""
+"""A stored similarity model that takes in new views without retraining."""
 
 from datetime import date
 
@@ -6,76 +6,96 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewkin.functions.scores import cosine
-from viewkin.operators.interactions import PAIR, distinct_interactions
+from viewkin.operators.interactions import PAIR, distinct_interactions, with_both_keys
 from viewkin.operators.joins import grid_join, lookup, lookup_both
+from viewkin.operators.matrix import ViewMatrix
+from viewkin.operators.similarity import in_key_order, scored_pairs
 from viewkin.sources.scratch import Measured, materialize, measure, scratch_scope
-from viewkin.sources.tables import FoldingTable, TotalsTable
+from viewkin.sources.tables import FoldingTable, KeyedTable, TotalsTable
 
 SEEN = "customer string, product string, day date"
-COUNTS = "p1 string, p2 string, co bigint, changed_on date"
+MODEL = "p1 string, p2 string, co bigint, value double, changed_on date"
 
 
 class OnlineModel:
-    """Stored shared-customer counts, updated only where new views touch them.
+    """The `model` table, in which each day's views insert or update only the pairs that they affect.
 
-    One new customer of a popular product changes the cosine of all that product's pairs. Storing
-    cosines would mean rewriting most of the model at every merge. So the table holds counts, with
-    each product's own customers as the pair `(p, p)`, and the cosine is taken on reading. A merge
-    then writes one row per count that is new or has grown, in one atomic step.
+    Those are the pairs of the products that gained a customer. `changed_on` is the last such day, and null
+    for a pair that is as in the first model. A merge first writes its new views to `seen` and ends by adding
+    them to `audiences`, so one that was interrupted is found and finished by the next.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.seen = FoldingTable(spark, f"{path}/seen", SEEN)
-        self.counts = TotalsTable(spark, f"{path}/counts", COUNTS, {"co": "sum", "changed_on": "max"})
+        self.audiences = TotalsTable(spark, f"{path}/audiences", "product string, n bigint", {"n": "sum"})
+        self.model = KeyedTable(spark, f"{path}/model", MODEL, key=["p1", "p2"])
 
-    def merge(self, interactions: DataFrame, day: date | None = None) -> None:
-        """Count the `(customer, product)` pairs that are new. Merging the same rows again changes nothing."""
+    def start(self, interactions: DataFrame) -> None:
+        """Train and store the first model, unless there is one."""
+        if self.audiences.exists():
+            return
         with scratch_scope(self.seen.spark):
-            self._finish_interrupted_merge()
-            offered = measure(distinct_interactions(interactions))
+            cells = self.seen.append(distinct_interactions(interactions).withColumn("day", F.lit(None)), "first")
+            matrix = ViewMatrix.from_cells(cells.select(PAIR))
+            first = in_key_order(scored_pairs(matrix), "co", "value", F.lit(None).alias("changed_on"))
+            self.model.upsert(first, "first")
+            self.audiences.append(matrix.products.df, str(self.seen.version()))
+
+    def merge(self, views: DataFrame) -> None:
+        """Upsert, for each day of `arrived_at` in turn, what its new pairs change. Known pairs change nothing.
+
+        However many days there are, the stored views and the model are each read once.
+        """
+        with scratch_scope(self.seen.spark):
+            merged, stored = max(map(int, self.audiences.labels()), default=0), self.seen.version()
+            if merged < stored:
+                pending = measure(self.seen.appended(after=merged, through=stored))
+                self._apply(pending.df, _baskets_of(pending, self.seen.read(merged)))
+            offered = measure(with_both_keys(views).groupBy(PAIR).agg(F.expr("date(min(arrived_at)) AS day")))
             earlier = _baskets_of(offered, self.seen.read())
-            new = offered.df.join(earlier, PAIR, "left_anti").withColumn("day", F.lit(day))
-            self._count(self.seen.append(new), earlier)
-
-    def merge_by_day(self, views: DataFrame) -> None:
-        """Merge the views of each day of `arrived_at` in turn."""
-        for day in sorted(row.day for row in views.selectExpr("date(arrived_at) day").distinct().collect()):
-            midnight = f"TIMESTAMP_NTZ '{day}'"
-            self.merge(views.where(f"arrived_at >= {midnight} AND arrived_at < {midnight} + INTERVAL 1 DAY"), day)
-
-    def cooccurrence(self) -> DataFrame:
-        """`(p1 < p2, co)`."""
-        return self.counts.read().where("p1 != p2").drop("changed_on")
-
-    def similarity(self) -> DataFrame:
-        """`(p1 < p2, co, value, changed_on)`, with the last day on which any of the three counts grew."""
-        counts = self.counts.read()
-        products = measure(counts.where("p1 = p2").selectExpr("p1 AS p", "co AS n", "changed_on"))
-        return lookup_both(counts.where("p1 != p2"), products, "p").select(
-            "p1",
-            "p2",
-            "co",
-            cosine("co", "n1", "n2").alias("value"),
-            F.greatest("changed_on", "changed_on1", "changed_on2").alias("changed_on"),
-        )
-
-    def _count(self, new: DataFrame, earlier: DataFrame) -> None:
-        """Pair each new view with the customer's earlier and other new views, and store the sums."""
-        old = earlier.selectExpr("customer", "product AS other", "true AS is_earlier")
-        baskets = old.union(new.selectExpr("customer", "product", "false"))
-        pairs = grid_join(new, baskets, "customer").where("is_earlier OR product <= other")
-        gains = pairs.groupBy(F.expr("least(product, other) AS p1"), F.expr("greatest(product, other) AS p2"))
-        # The label records which version of `seen` the counts have caught up with.
-        label = str(self.seen.version())
-        self.counts.append(gains.agg(F.expr("count(*) AS co"), F.expr("max(day) AS changed_on")), label)
-
-    def _finish_interrupted_merge(self) -> None:
-        counted, stored = max(map(int, self.counts.labels()), default=0), self.seen.version()
-        if counted < stored:
-            pending = measure(self.seen.appended(after=counted, through=stored))
-            self._count(pending.df, _baskets_of(pending, self.seen.read(counted)))
+            self._apply(self.seen.append(offered.df.join(earlier, PAIR, "left_anti")), earlier)
+
+    def _apply(self, new: DataFrame, earlier: DataFrame) -> None:
+        version = self.seen.version()
+        gains = measure(new.groupBy("product", "day").agg(F.count("*").alias("n")), days="collect_set(day)")
+        days = sorted(gains.totals["days"])
+        if days:
+            products = measure(_with_gains(self.audiences.read(), gains.df, ["product"], "n").toDF("p", "n", "gains"))
+            before = self.model.read_before(f"{version}-{days[0]}").select("p1", "p2", "co")
+            shared = added_pairs(new.withColumnRenamed("day", "step"), earlier).withColumnRenamed("step", "day")
+            pairs = materialize(_with_gains(before, shared, ["p1", "p2"], "co"))
+            for day in days:
+                self.model.upsert(_changed_on(day, pairs, products), f"{version}-{day}")
+        self.audiences.append(gains.df, str(version))
+
+
+def added_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """`(p1 < p2, step, co)`: the shared customers that `new (customer, product, step)` cells add at each step.
+
+    `earlier` holds the other cells of their customers.
+    """
+    old = earlier.selectExpr("customer", "product AS other", "NULL AS other_step")
+    baskets = materialize(old.union(new.select(*PAIR, "step")))
+    pairs = grid_join(new, baskets, "customer").where("other_step IS NULL OR (other_step, other) < (step, product)")
+    by_pair = pairs.groupBy(F.expr("least(product, other) AS p1"), F.expr("greatest(product, other) AS p2"), "step")
+    return by_pair.agg(F.count("*").alias("co"))
 
 
 def _baskets_of(views: Measured, seen: DataFrame) -> DataFrame:
-    """The seen pairs of the customers in `views`. This is a merge's only scan of the whole history."""
     return materialize(lookup(seen.select(PAIR), views.distinct("customer"), "customer", "left_semi"))
+
+
+def _with_gains(counts: DataFrame, gains: DataFrame, key: list[str], name: str) -> DataFrame:
+    """Each key's count before the merge, and its `gains` by day."""
+    by_key = gains.groupBy(key).agg(F.expr(f"collect_list(struct(day, {name} AS gain)) AS gains"))
+    return counts.join(by_key, key, "full").selectExpr(*key, f"nvl({name}, 0) AS {name}", "nvl(gains, array()) AS gains")
+
+
+def _changed_on(day: date, pairs: DataFrame, products: Measured) -> DataFrame:
+    def by_then(name: str) -> str:
+        return f"aggregate(gains, {name}, (total, g) -> total + if(g.day <= DATE '{day}', g.gain, 0)) AS {name}"
+
+    existing = pairs.selectExpr("p1", "p2", by_then("co")).where("co > 0")
+    ends = products.select("p", by_then("n"), f"array_contains(gains.day, DATE '{day}') AS grew")
+    affected = lookup_both(existing, ends, "p").where("grew1 OR grew2")
+    return affected.select("p1", "p2", "co", cosine("co", "n1", "n2").alias("value"), F.lit(day).alias("changed_on"))

@@ -1,9 +1,12 @@
-"""What past requests would have been told by a model that is retrained every midnight."""
+"""What past requests would have been told by a model that is retrained on a schedule."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewkin.functions.scores import cosine
+from viewkin.functions.times import microseconds
 from viewkin.operators.interactions import PAIR, as_interactions, with_both_keys
 from viewkin.operators.joins import lookup
 from viewkin.operators.matrix import ViewMatrix
@@ -13,6 +16,9 @@ from viewkin.sources.scratch import Measured, materialize, measure
 
 _IN_FORCE = "since <= model_day AND (until IS NULL OR model_day < until)"
 
+# The time, in microseconds, of pairs that are known from the start.
+_ALWAYS = -(2**62)
+
 
 def recommend_as_of_midnight(
     requests: DataFrame, interactions: DataFrame, views: DataFrame, k: int = DEFAULT_K
@@ -20,21 +26,24 @@ def recommend_as_of_midnight(
     """Add `model_day`, `rank`, `item` and `score` to each request, using no later knowledge.
 
     A day's model covers `interactions` and the views that arrived before that day. The models are
-    not trained one by one: pairs are counted once, by the day from which they are known, and
-    running totals then give every day's counts.
+    not trained one by one: the pairs of requested products are counted once, by the day from which they
+    are known, and running totals then give every day's counts.
     """
     asked = with_both_keys(requests).withColumn("model_day", F.expr("date(requested_at)"))
     wanted = measure(asked.select("product", "model_day").distinct(), days="collect_set(model_day)")
     # The calendar bounds this list, however many requests there are.
     days = "CAST(array({}) AS array<date>)".format(", ".join(f"DATE '{day}'" for day in wanted.totals["days"]))
 
-    cells = materialize(_dated_cells(interactions, views, days))
+    requested = wanted.distinct("product").select("product", "true AS wanted")
+    marked = lookup(_dated_cells(interactions, views, days), requested, "product", "left")
+    cells = materialize(marked.selectExpr(*PAIR, "since", "struct(since, wanted) AS known"))
     matrix = ViewMatrix.from_cells(cells, fewest=f"greatest(1, count_if(since = array_min({days})))")
-    gains = matrix.pairs("since").groupBy("j1", "j2", F.expr("greatest(x, y) AS since")).count()
+    pairs = matrix.pairs("known").where("x.wanted OR y.wanted")
+    gains = pairs.groupBy("j1", "j2", F.expr("greatest(x.since, y.since) AS since")).count()
     shared = materialize(_running_totals(gains, ["j1", "j2"], "co"))
 
     listed = lookup(asked, _daily_lists(matrix, shared, wanted, days, k), ["product", "model_day"], "left")
-    answered = lookup(listed, _daily_fallbacks(matrix, shared, days, k), "model_day")
+    answered = lookup(listed, _daily_fallbacks(cells, days, k), "model_day")
     return answered.select(*asked.columns, F.inline(F.coalesce("entries", "fallback")))
 
 
@@ -82,8 +91,44 @@ def _contenders(matrix: ViewMatrix, shared: DataFrame, questions: Measured, days
     return hopeful.select(*directed.columns)
 
 
-def _daily_fallbacks(matrix: ViewMatrix, shared: DataFrame, days: str, k: int) -> DataFrame:
-    firsts = matrix.describe(shared).groupBy(F.expr("least(p1, p2) AS item")).agg(F.min("since").alias("since"))
+def _daily_fallbacks(cells: DataFrame, days: str, k: int) -> DataFrame:
+    """A product stands in `p1` once a basket holds it and a greater one. Only a basket's smallest can be listed."""
+    smallest = top_k(cells.select(*PAIR, "since"), ["customer", "since"], ["product"], k + 1)
+    greater = Window.partitionBy("customer").orderBy(F.desc("product")).rowsBetween(Window.unboundedPreceding, -1)
+    paired = smallest.withColumn("partnered", F.min("since").over(greater)).where("partnered IS NOT NULL")
+    firsts = paired.groupBy(F.col("product").alias("item")).agg(F.expr("min(greatest(since, partnered)) AS since"))
     contenders = top_k(firsts, "since", ["item"], k).selectExpr("item", "since", f"explode({days}) AS model_day")
     ranked = top_k(contenders.where("since <= model_day"), "model_day", ["item"], k)
     return pack_lists(ranked.withColumn("score", F.lit(0.0)), "model_day").withColumnRenamed("entries", "fallback")
+
+
+def compare_refresh_intervals(
+    requests: DataFrame, interactions: DataFrame, views: DataFrame, intervals: Sequence[int]
+) -> DataFrame:
+    """For each interval in seconds, what refreshing at its multiples would have cost and gained.
+
+    A refresh covers the views that arrived strictly before it. `trainings` counts those that cover a new pair,
+    and `mean_wait` is the seconds that new pairs wait for theirs. `fallbacks` counts the `requests` whose product
+    had no neighbour at the last refresh. No pairs are formed: a product has a neighbour as soon as one of its
+    customers is known to have two products.
+    """
+    stored = with_both_keys(as_interactions(interactions)).withColumn("time", F.lit(_ALWAYS))
+    timed = stored.union(views.select(*PAIR, microseconds("arrived_at")))
+    cells = materialize(timed.groupBy(PAIR).agg(F.min("time").alias("time")))
+    seconds = top_k(cells, "customer", ["time"], 2).where("rank = 2").selectExpr("customer", "time AS second")
+    ready = lookup(cells, seconds, "customer").groupBy("product").agg(F.expr("min(greatest(time, second)) AS ready"))
+
+    def by_interval(rows: DataFrame) -> DataFrame:
+        each = rows.withColumn("interval_seconds", F.explode(F.lit(list(intervals))))
+        return each.selectExpr("*", "interval_seconds * 1000000L AS span", "time - pmod(time, span) AS last_refresh")
+
+    costs = by_interval(cells.where(F.col("time") > _ALWAYS)).groupBy("interval_seconds").agg(
+        F.count_distinct("last_refresh").alias("trainings"), F.expr("avg(last_refresh + span - time) / 1e6 AS mean_wait")
+    )
+    asked = with_both_keys(requests).select("request_id", "product", microseconds("requested_at").alias("time"))
+    answers = by_interval(lookup(asked, ready, "product", "left")).groupBy("interval_seconds").agg(
+        F.count("*").alias("requests"), F.expr("count_if(ready IS NULL OR ready >= last_refresh) AS fallbacks")
+    )
+    listed = requests.sparkSession.range(1).select(F.explode(F.lit(list(intervals))).alias("interval_seconds"))
+    both = listed.join(costs, "interval_seconds", "left").join(answers, "interval_seconds", "left")
+    return both.fillna(0, ["trainings", "requests", "fallbacks"])

@@ -15,6 +15,7 @@ from viewkin.plans import (
     evaluating,
     graphs,
     loading,
+    maintaining,
     matrices,
     recommending,
     serving,
@@ -22,10 +23,12 @@ from viewkin.plans import (
     training,
 )
 
+_MODULES = (loading, matrices, training, maintaining, recommending, serving, tracking, evaluating, graphs, estimating)
+
 # The jobs are the public functions that these modules define.
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: member
-    for module in (loading, matrices, training, recommending, serving, tracking, evaluating, graphs, estimating)
+    for module in _MODULES
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
 }

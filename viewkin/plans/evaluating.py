@@ -1,9 +1,11 @@
 """Jobs that tell how good, how stale and how even-handed a model is."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewkin.operators import evaluation, reports
-from viewkin.operators.backtest import recommend_as_of_midnight
+from viewkin.operators.backtest import compare_refresh_intervals, recommend_as_of_midnight
 from viewkin.operators.similarity import item_similarity
 from viewkin.plans import definitions as sql
 from viewkin.plans.inputs import Inputs
@@ -155,3 +157,30 @@ SELECT v.product, min(v.arrived_at) AS first_view_at,
        count(DISTINCT v.customer) AS customers
 FROM (FROM views ANTI JOIN audiences USING (product)) v
 LEFT JOIN known o ON o.customer = v.customer AND o.product != v.product GROUP BY v.product"""
+
+
+def refresh_interval_tradeoff(
+    spark: SparkSession, data_dir: str, intervals: Sequence[int] = (120, 600, 3600, 21600, 86400)
+) -> DataFrame:
+    """Weigh the trainings that each refresh interval costs against waiting views and fallback answers."""
+    inputs = Inputs(spark, data_dir)
+    return compare_refresh_intervals(inputs["scoring_requests"], inputs["interactions"], inputs.views(), intervals)
+
+
+REFRESH_INTERVAL_TRADEOFF_SQL = f"""
+WITH {sql.VIEWS}, {sql.ASKED}, {sql.cells()},
+added AS (
+    SELECT customer, product, epoch_us(min(arrived_at)) AS t FROM views ANTI JOIN cells USING (customer, product)
+    GROUP BY ALL),
+known AS (FROM added UNION ALL SELECT *, -1e18::BIGINT FROM cells),
+ready AS (
+    SELECT a.product, min(greatest(a.t, b.t)) AS t FROM known a JOIN known b USING (customer)
+    WHERE a.product != b.product GROUP BY a.product),
+intervals AS (SELECT seconds, seconds * 1000000::BIGINT AS span FROM unnest([120, 600, 3600, 21600, 86400]) u(seconds))
+SELECT seconds AS interval_seconds,
+       (SELECT count(DISTINCT t // span) FROM added) AS trainings,
+       (SELECT avg(span - t % span) / 1e6 FROM added) AS mean_wait,
+       (SELECT count(*) FROM asked) AS requests,
+       (SELECT count(*) FROM asked LEFT JOIN ready USING (product)
+        WHERE t IS NULL OR t >= epoch_us(requested_at) // span * span) AS fallbacks
+FROM intervals"""

@@ -25,6 +25,8 @@ TABLE_SCHEMAS = {
     "request_log": schemas.REQUEST_LOG,
     "scoring_requests": schemas.SCORING_REQUESTS,
     "product_catalog": schemas.CATALOG,
+    "erasure_requests": schemas.ERASURE_REQUESTS,
+    "model_versions": schemas.MODEL_VERSIONS,
     "orders": "o_orderkey bigint, o_custkey bigint",
     "lineitem": "l_orderkey bigint, l_partkey bigint",
     "events": "user_id bigint, event_type string, props string",

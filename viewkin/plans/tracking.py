@@ -13,7 +13,7 @@ from viewkin.streaming.monitors import IngestHealth, RequestOutcomes
 def stream_popular_products(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
     """Keep the list of the most popular products current from the view stream."""
     inputs = Inputs(spark, data_dir)
-    popular = PopularProducts(spark, output_folder(spark, "popular"), inputs.path("interactions"), size)
+    popular = PopularProducts(spark, output_folder(spark, "popular"), inputs["interactions"], size)
     views = inputs.replay("view_stream")
     backfill([views], lambda: popular.start(views.stream()))
     return popular.chart.read()

@@ -14,9 +14,9 @@ from viewkin.plans import definitions as sql
 from viewkin.plans.inputs import Inputs, output_folder
 from viewkin.sources.scratch import materialize
 from viewkin.sources.streams import backfill
-from viewkin.sources.tables import Table
+from viewkin.sources.tables import Table, TotalsTable
 from viewkin.store import Store
-from viewkin.streaming.ingest import DEFAULT_REFRESH_SECONDS, count_online, keep_model_current
+from viewkin.streaming.ingest import DEFAULT_REFRESH_SECONDS, PAIR_COUNTS, append_views, count_online, keep_model_current
 
 PRUNED_MODEL = "product string, rank int, item string, co bigint, score double"
 CRAWLERS = "customer string, products bigint"
@@ -78,13 +78,45 @@ STREAM_MODEL_REFRESH_SQL = f"""
 WITH {sql.VIEWS}, {sql.trained(sql.STORED_AND_STREAMED)} SELECT p1, p2, value FROM model"""
 
 
+def ingest_during_retrain(spark: SparkSession, data_dir: str, first_training_at: str = "2025-03-07") -> DataFrame:
+    """Go on storing views while a training runs, and compare its model with the next one.
+
+    The first training begins with the views that arrived before `first_training_at`, and is published only
+    after the stream has stored the rest. It must not have seen any of those.
+    """
+    inputs = Inputs(spark, data_dir)
+    store = Store(spark, output_folder(spark, "store"), interactions=inputs.path("interactions"))
+    views, is_early = inputs.replay("view_stream"), F.col("arrived_at") < F.lit(first_training_at).cast("timestamp_ntz")
+    views.release_where(is_early)
+    ingestion = append_views(views.stream(), store.interactions, store.checkpoint("views"))
+    try:
+        ingestion.processAllAvailable()
+        version = store.interactions.version()
+        training = store.train(version)
+        views.release_where(~is_early)
+        trained = materialize(training)
+        ingestion.processAllAvailable()
+    finally:
+        ingestion.stop()
+    first = store.publish(trained, version).withColumnRenamed("value", "first_value")
+    return first.join(store.refresh(), ["p1", "p2"], "right")
+
+
+INGEST_DURING_RETRAIN_SQL = f"""
+WITH {sql.VIEWS},
+early AS (FROM interactions UNION ALL SELECT customer, product FROM views WHERE arrived_at < '2025-03-07'),
+first_model AS (WITH {sql.trained("early")} SELECT p1, p2, value AS first_value FROM model),
+second_model AS (WITH {sql.trained(sql.STORED_AND_STREAMED)} SELECT p1, p2, value FROM model)
+SELECT p1, p2, first_value, value FROM second_model LEFT JOIN first_model USING (p1, p2)"""
+
+
 def incremental_model_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each day's views into a stored model instead of retraining, and tell when each pair changed."""
     inputs = Inputs(spark, data_dir)
-    model = OnlineModel(spark, output_folder(spark, "online_model"))
-    model.merge(inputs["interactions"])
-    model.merge_by_day(inputs.views())
-    return model.similarity()
+    online = OnlineModel(spark, output_folder(spark, "online_model"))
+    online.start(inputs["interactions"])
+    online.merge(inputs.views())
+    return online.model.read()
 
 
 INCREMENTAL_MODEL_MERGE_SQL = f"""
@@ -99,10 +131,10 @@ FROM model LEFT JOIN grown a ON a.product = p1 LEFT JOIN grown b ON b.product =
 
 def stream_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the shared-customer counts current batch by batch, starting from nothing."""
-    views, path = Inputs(spark, data_dir).replay("view_stream"), output_folder(spark, "online_model")
-    model = OnlineModel(spark, path)
-    backfill([views], lambda: count_online(views.stream(), model, f"{path}/checkpoint"))
-    return model.cooccurrence()
+    views, path = Inputs(spark, data_dir).replay("view_stream"), output_folder(spark, "pair_counts")
+    counts = TotalsTable(spark, f"{path}/counts", PAIR_COUNTS, {"co": "sum"})
+    backfill([views], lambda: count_online(views.stream(), counts, f"{path}/checkpoint"))
+    return counts.read()
 
 
 STREAM_COOCCURRENCE_SQL = f"WITH {sql.VIEWS}, {sql.trained('views')} SELECT p1, p2, co FROM model"

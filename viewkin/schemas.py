@@ -25,6 +25,12 @@ SCORING_REQUESTS = "request_id bigint, requested_at timestamp_ntz, customer stri
 
 CATALOG = "product string, listed_on date"
 
+# Requests to forget a customer.
+ERASURE_REQUESTS = "request_id bigint, requested_at timestamp_ntz, customer string"
+
+# Whole models as a trainer delivered them, one per date.
+MODEL_VERSIONS = f"trained_on date, {SIMILARITY}"
+
 
 def require_columns(table: DataFrame, *names: str) -> None:
     """Raise ValueError, naming what is missing, unless `table` has all the columns."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,7 +38,10 @@ class Replay:
 
     def release(self, span: int, spans: int) -> None:
         """Let span number `span` of `spans` into the stream. Rows without a time go with the first."""
-        condition = f"{self._reaches(span, spans)} AND NOT {self._reaches(span + 1, spans)}"
+        self.release_where(f"{self._reaches(span, spans)} AND NOT {self._reaches(span + 1, spans)}")
+
+    def release_where(self, condition: Column | str) -> None:
+        """Let the rows that meet a condition into the stream."""
         self._table.where(condition).write.mode("append").parquet(self._inbox)
 
     def _reaches(self, span: int, spans: int) -> str:

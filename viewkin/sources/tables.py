@@ -27,6 +27,9 @@ KEPT_VERSIONS = 5
 # A `FoldingTable` merges this many appends into one part, this many of those into one, and so on.
 PARTS_PER_FOLD = 8
 
+# The parts that this process has written, by path. No others are ever removed.
+_written_here: dict[str, folders.OwnFolder] = {}
+
 
 def read_table(
     spark: SparkSession,
@@ -89,7 +92,7 @@ class Table:
         self._format = format
         self._options = dict(options or {})
         self._complete: set[Part] = set()
-        self._own_copies: list[folders.OwnFolder] = []
+        self._own_copies: list[Part] = []
 
     def parts(self) -> list[Part]:
         """The complete writes, oldest first."""
@@ -97,11 +100,11 @@ class Table:
 
     def exists(self) -> bool:
         """Whether there is anything to read. An empty table exists; a half-written one does not."""
-        return bool(self._origin or self.parts())
+        return bool(self._origin or self.version())
 
     def version(self) -> int:
         """A number that grows with every complete append or replacement."""
-        return max((part.version for part in self.parts()), default=0)
+        return next((part.version for part in reversed(self._started_parts()) if self._is_complete(part)), 0)
 
     def labels(self) -> list[str]:
         """The labels of the complete appends and replacements, oldest first."""
@@ -142,6 +145,31 @@ class Table:
         version = self.version()
         self._write(restate(self.read(version)), Part(version, "rewrite", uuid.uuid4().hex))
 
+    def live_parts(self) -> list[Part]:
+        """The parts that a read opens."""
+        return _live(self.parts())
+
+    def free(self, versions: int = 1, appends_after: int | None = None) -> list[str]:
+        """Remove the parts that reading the newest `versions` does not need, if this process wrote them.
+
+        Returns the folders of the other such parts, which the table's owner may delete. The newest append stays,
+        because a stream may repeat it, and so do those after version `appends_after`. Failed writes go.
+        """
+        if versions < 1:
+            raise ValueError(f"At least one version must stay, got {versions}")
+        started, parts = self._started_parts(), self.parts()
+        newest = sorted({0, *(part.version for part in parts)})[-versions:]
+        needed = {part for version in newest for part in _live([part for part in parts if part.version <= version])}
+        since = newest[-1] - 1 if appends_after is None else min(appends_after, newest[-1] - 1)
+        needed |= {part for part in parts if part.mode == "append" and part.version > since}
+        needed |= {part for part in started if part.version >= newest[-1] and part not in self._complete}
+        return [self._folder(part) for part in started if part not in needed and not self._remove(part)]
+
+    def _remove(self, part: Part) -> bool:
+        if own := _written_here.pop(self._folder(part), None):
+            own.remove()
+        return own is not None
+
     def _write_once(self, rows: DataFrame, mode: str, label: str | None) -> DataFrame:
         part = self._find(label) if label else None
         if part is None:
@@ -156,12 +184,12 @@ class Table:
         require_columns(rows, *self._schema.names)
         casts = (f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self._schema)
         writer = rows.selectExpr(*casts).write.format(self._format).options(**self._options)
-        folder = folders.OwnFolder(self.spark, self._folder(part))
+        folder = _written_here[self._folder(part)] = folders.OwnFolder(self.spark, self._folder(part))
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder.path)
         if part.first_version == 0:
-            self._own_copies.append(folder)
+            self._own_copies.append(part)
         if len(self._own_copies) > KEPT_VERSIONS:
-            self._own_copies.pop(0).remove()
+            self._remove(self._own_copies.pop(0))
 
     def _contents(self, parts: list[Part]) -> DataFrame:
         live = _live(parts)
@@ -175,7 +203,7 @@ class Table:
         return read_table(self.spark, paths, self._schema, self._format, self._options)
 
     def _find(self, label: str) -> Part | None:
-        return next((part for part in self.parts() if part.label == label), None)
+        return next((part for part in self._started_parts() if part.label == label and self._is_complete(part)), None)
 
     def _started_parts(self) -> list[Part]:
         matches = map(_PART_NAME.fullmatch, folders.child_names(self.spark, self.path))
@@ -259,9 +287,8 @@ class KeyedTable(FoldingTable):
         self.append(rows.selectExpr("*", *marks), label)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        values = [column for column in rows.columns if column not in self._key]
-        latest = rows.groupBy(*self._key).agg(F.max_by(F.struct(*values), "_version").alias("row"))
-        return latest.select(*self._key, "row.*").select(*rows.columns)
+        latest = [F.max_by(column, "_version").alias(column) for column in rows.columns if column not in self._key]
+        return rows.groupBy(*self._key).agg(*latest).select(*rows.columns)
 
     def _contents(self, parts: list[Part]) -> DataFrame:
         return super()._contents(parts).where("NOT _deleted").drop("_version", "_deleted")

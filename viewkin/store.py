@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewkin import schemas
 from viewkin.operators.interactions import PAIR, distinct_interactions
 from viewkin.operators.joins import without_known
-from viewkin.operators.similarity import item_similarity
+from viewkin.operators.sampling import require_threshold, sampled_similarity
 from viewkin.sources.history import read_history
 from viewkin.sources.scratch import scratch_scope
 from viewkin.sources.tables import Table
@@ -20,21 +20,32 @@ ARCHIVE = f"archive_run int, {schemas.INTERACTIONS}"
 # A warning names this many rejected files; the `rejected_files` table holds them all.
 LOGGED_REJECTIONS = 10
 
+# `retain` rewrites the interactions as one part when they are spread over more than this.
+MAX_LIVE_PARTS = 4
+
 
 class Store:
     """The interaction table and the similarity model, under one folder.
 
     `interactions` and `model` may name existing Parquet tables to start from. They are read in
-    place and never changed.
+    place and never changed. Every training uses the sampling `threshold` of `sampled_similarity`.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, *, interactions: str | None = None, model: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        *,
+        interactions: str | None = None,
+        model: str | None = None,
+        threshold: float = 0.0,
     ):
+        require_threshold(threshold)
         if not path:
             raise ValueError("A path for the store is needed, but it is empty")
         self.spark = spark
         self.path = path.rstrip("/")
+        self.threshold = threshold
         self.interactions = Table(spark, f"{self.path}/interactions", schemas.INTERACTIONS, origin=interactions)
         self.model = Table(spark, f"{self.path}/model", schemas.SIMILARITY, origin=model)
         self.rejected_files = Table(spark, f"{self.path}/rejected_files", "path string")
@@ -75,11 +86,24 @@ class Store:
     def refresh(self) -> DataFrame:
         """The model of the interactions as they are now. Refreshing again without news trains nothing."""
         version = self.interactions.version()
-        label = f"interactions-{version}"
-        if label not in self.model.labels():
-            self._train(version, label)
+        if not self.has_model_of(version):
+            self._train(version, _model_label(version))
         return self._reported_model()
 
+    def has_model_of(self, version: int) -> bool:
+        """Whether a model of that version of the interactions has been published."""
+        return _model_label(version) in self.model.labels()
+
+    def train(self, version: int) -> DataFrame:
+        """The model of one version of the interactions, whatever is stored meanwhile. It is not published."""
+        if not self.interactions.exists():
+            raise LookupError(f"{self.path} has no interactions to train on")
+        return sampled_similarity(self.interactions.read(version), self.threshold)
+
+    def publish(self, model: DataFrame, version: int) -> DataFrame:
+        """Make the result of `train(version)` the current model, and return it as stored."""
+        return self.model.replace(model, _model_label(version))
+
     def compact(self) -> None:
         """Replace the interactions by their distinct complete pairs, which train the same model.
 
@@ -102,11 +126,21 @@ class Store:
             archive.append(rows.withColumn("archive_run", F.lit(len(runs) + 1)), str(version))
         return archive.read()
 
+    def retain(self, models: int = 1, archive: str | None = None) -> list[str]:
+        """Keep the newest `models` and the interactions, in few parts and with every row, and free the rest.
+
+        With an `archive`, the appends that it lacks stay. Only folders that this process wrote are removed. The
+        superseded ones of earlier processes are returned; nothing reads them, so their owner may delete them.
+        Reads of a freed version fail, so keep as many models as can be published while one is being read.
+        """
+        if len(self.interactions.live_parts()) > MAX_LIVE_PARTS:
+            self.interactions.rewrite(lambda rows: rows)
+        archived = max(map(int, Table(self.spark, archive, ARCHIVE).labels()), default=-1) if archive else None
+        return self.model.free(models) + self.interactions.free(appends_after=archived)
+
     def _train(self, version: int, label: str | None = None) -> None:
-        if not self.interactions.exists():
-            raise LookupError(f"{self.path} has no interactions to train on")
         with scratch_scope(self.spark):
-            self.model.replace(item_similarity(self.interactions.read(version)), label)
+            self.model.replace(self.train(version), label)
 
     def _history_records(self, path: str) -> DataFrame:
         history = read_history(self.spark, path)
@@ -126,7 +160,11 @@ class Store:
         return model
 
 
-def add_new_interactions(table: Table, interactions: DataFrame, label: str | None = None) -> DataFrame:
+def _model_label(version: int) -> str:
+    return f"interactions-{version}"
+
+
+def add_new_interactions(table: Table, interactions: DataFrame) -> DataFrame:
     """Append the distinct complete pairs that `table` lacks, and return them as stored."""
     pairs = distinct_interactions(interactions)
-    return table.append(without_known(pairs, table.read(), PAIR) if table.exists() else pairs, label)
+    return table.append(without_known(pairs, table.read(), PAIR) if table.exists() else pairs)

@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from viewkin import schemas
+from viewkin.operators.interactions import distinct_interactions
 from viewkin.session import task_count
 from viewkin.sources.scratch import materialize, scratch_scope
+from viewkin.sources.tables import Table
 
 BatchHandler = Callable[[DataFrame, str], Any]
 
@@ -36,25 +39,61 @@ def for_each_batch(
     return _start(stream, "append", checkpoint, handle, trigger)
 
 
+def for_each_update(
+    stateful: DataFrame, checkpoint: str, handle: BatchHandler, trigger: Trigger = None
+) -> StreamingQuery:
+    """Start a stateful query that calls `handle(rows, label)` with the groups that each micro-batch touched.
+
+    The state is keyed and on disk, so a batch costs only its own look-ups, however much came before.
+    """
+
+    def handle_updates(updates: DataFrame, label: str) -> None:
+        # Computing the batch is what commits its state, even if the tables then skip the label.
+        handle(materialize(updates), label)
+
+    spark = stateful.sparkSession
+    with _defaults(spark, {**ON_DISK_STATE, "spark.sql.shuffle.partitions": str(task_count(spark))}):
+        return _start(stateful, "update", checkpoint, handle_updates, trigger)
+
+
 def for_each_new_row(
-    stream: DataFrame, checkpoint: str, handle: BatchHandler, trigger: Trigger = None
+    stream: DataFrame, checkpoint: str, handle: BatchHandler, trigger: Trigger = None, known: DataFrame | None = None
 ) -> StreamingQuery:
     """Start a query that calls `handle(rows, label)` with the distinct rows that no earlier batch had.
 
-    The rows seen so far are Spark's streaming state, so a batch costs only its own look-ups. They
-    are kept by an aggregation, which merges copies before the shuffle, where `dropDuplicates` would
-    send all copies of a row to one task. A row is new if its first and last batch are the same.
+    The rows of a second stream, `known`, are never new. All rows are kept by an aggregation, which
+    merges copies before the shuffle, where `dropDuplicates` would send all copies of a row to one
+    task. A row is new if its first and last batch are the same.
     """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    sightings = stamped.groupBy(stream.columns).agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    if known is not None:
+        stamped = stamped.unionByName(known.withColumn("_batch", F.timestamp_seconds(F.lit(0))))
+    is_new = F.expr("min(_batch) = max(_batch) AND unix_seconds(min(_batch)) > 0 AS _is_new")
 
     def handle_new(updates: DataFrame, label: str) -> None:
-        # Computing the batch is what commits its state, even if the tables then skip the label.
-        handle(materialize(updates.where("_is_new").drop("_is_new")), label)
+        handle(updates.where("_is_new").drop("_is_new"), label)
 
-    spark = stream.sparkSession
-    with _defaults(spark, {**ON_DISK_STATE, "spark.sql.shuffle.partitions": str(task_count(spark))}):
-        return _start(sightings, "update", checkpoint, handle_new, trigger)
+    return for_each_update(stamped.groupBy(stream.columns).agg(is_new), checkpoint, handle_new, trigger)
+
+
+class KnownPairs:
+    """Stored `(customer, product)` pairs as a stream, by which a query takes them into its state once."""
+
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        self._table = Table(spark, f"{checkpoint}/known", schemas.INTERACTIONS)
+
+    def add(self, interactions: DataFrame, label: str) -> DataFrame:
+        """Offer the distinct pairs, unless that was done under this label, and return them."""
+        return self._table.append(distinct_interactions(interactions), label)
+
+    def catch_up(self, table: Table) -> None:
+        """Offer all of a table at first, and later what has been appended to it since."""
+        offered, version = max(map(int, self._table.labels()), default=None), table.version()
+        self.add(table.read(version) if offered is None else table.appended(offered, version), str(version))
+
+    def stream(self) -> DataFrame:
+        reader = self._table.spark.readStream.schema(schemas.INTERACTIONS)
+        return reader.parquet(self._table.path, recursiveFileLookup=True)
 
 
 def _start(stream: DataFrame, mode: str, checkpoint: str, handle: BatchHandler, trigger: Trigger) -> StreamingQuery:

@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewkin import schemas
-from viewkin.operators.interactions import PAIR, most_popular, parse_views, product_audiences
+from viewkin.operators.interactions import PAIR, most_popular, parse_views
 from viewkin.operators.joins import narrowed
 from viewkin.operators.ranking import top_k
 from viewkin.sources.scratch import measure
-from viewkin.sources.tables import FoldingTable, KeyedTable, Table, TotalsTable
-from viewkin.store import add_new_interactions
-from viewkin.streaming.batches import Trigger, for_each_batch, for_each_new_row
+from viewkin.sources.tables import KeyedTable, Table, TotalsTable
+from viewkin.streaming.batches import KnownPairs, Trigger, for_each_new_row
 
 AUDIENCES = "product string, customers bigint, gained bigint"
 WINDOW_AUDIENCES = "window_start timestamp_ntz, product string, customers bigint"
@@ -21,24 +19,29 @@ TRENDS = "window_start timestamp_ntz, rank int, product string, customers bigint
 class PopularProducts:
     """The `chart` of the products with most distinct customers, published anew after every batch.
 
-    `interactions` may name a Parquet table of earlier views. `gained` counts the customers that
-    came only through the stream.
+    `interactions` are the earlier views, and `gained` counts the customers that came only through the stream.
+    A batch reads its own pairs from the query's state, and the table of one count per product.
     """
 
-    def __init__(self, spark: SparkSession, path: str, interactions: str | None = None, size: int = 100):
+    def __init__(self, spark: SparkSession, path: str, interactions: DataFrame | None = None, size: int = 100):
         self.chart = Table(spark, f"{path}/chart", f"rank int, {AUDIENCES}")
-        self._seen = FoldingTable(spark, f"{path}/seen", schemas.INTERACTIONS, origin=interactions)
         self._audiences = TotalsTable(spark, f"{path}/audiences", AUDIENCES, {"customers": "sum", "gained": "sum"})
         self._checkpoint = f"{path}/checkpoint"
+        self._interactions = interactions
         self._size = size
 
     def start(self, messages: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         """Start or resume following the messages. The earlier views are counted on the first start."""
-        self._audiences.append(product_audiences(self._seen.read(0)).withColumn("gained", F.lit(0)), "earlier")
-        return for_each_batch(parse_views(messages).select(PAIR), self._checkpoint, self._update, trigger)
+        earlier = None
+        if self._interactions is not None:
+            known = KnownPairs(messages.sparkSession, self._checkpoint)
+            counts = known.add(self._interactions, "earlier").groupBy("product").count()
+            self._audiences.append(counts.selectExpr("product", "count AS customers", "0 AS gained"), "earlier")
+            earlier = known.stream()
+        return for_each_new_row(parse_views(messages).select(PAIR), self._checkpoint, self._update, trigger, earlier)
 
-    def _update(self, views: DataFrame, label: str) -> None:
-        gains = add_new_interactions(self._seen, views, label).groupBy("product").count()
+    def _update(self, new_pairs: DataFrame, label: str) -> None:
+        gains = new_pairs.groupBy("product").count()
         self._audiences.append(gains.selectExpr("product", "count AS customers", "count AS gained"), label)
         self.chart.replace(most_popular(self._audiences.read(), self._size), label)
 

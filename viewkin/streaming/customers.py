@@ -1,24 +1,24 @@
 """Per-customer results that follow the streams: recent products, and followed recommendations."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
-from viewkin.functions.times import time_slot
+from viewkin.functions.times import microseconds, time_slot
 from viewkin.operators.interactions import PAIR, parse_views, with_both_keys
 from viewkin.operators.joins import lookup
 from viewkin.operators.personal import recommend_from_recent
-from viewkin.operators.ranking import top_k
 from viewkin.operators.recommend import DEFAULT_K, top_partners
 from viewkin.operators.sequences import VIEW_TIME, VISIT_GAP_MINUTES, with_follow_through
 from viewkin.sources.scratch import materialize, measure
 from viewkin.sources.tables import FoldingTable, KeyedTable, TotalsTable
-from viewkin.streaming.batches import Trigger, for_each_batch
+from viewkin.streaming.batches import Trigger, for_each_batch, for_each_update
 
-PROFILES = (
-    "customer string, latest array<struct<time: timestamp_ntz, message_id: bigint, product: string>>, "
-    "items array<string>"
-)
+PROFILES = "customer string, recent array<string>, items array<string>"
 # An item that was shown for a request or, without `request_id` and `rank`, viewed.
 MOMENTS = "customer string, item string, time timestamp_ntz, slot bigint, request_id bigint, rank int"
 MATCHES = "request_id bigint, rank int, item string, viewed_at timestamp_ntz"
@@ -27,8 +27,8 @@ MATCHES = "request_id bigint, rank int, item string, viewed_at timestamp_ntz"
 class RecentViews:
     """Each customer's latest distinct products, and recommendations drawn from them.
 
-    The stored row keeps when each product was viewed, so a late view finds its right place. A
-    batch rewrites only the customers that it mentions.
+    The query's state keeps those few products with the time of their latest view, so a late view finds
+    its right place. A batch reads and rewrites only the customers that it mentions.
     """
 
     def __init__(self, spark: SparkSession, path: str, model: DataFrame, remembered: int = 5, k: int = DEFAULT_K):
@@ -40,20 +40,29 @@ class RecentViews:
 
     def read(self) -> DataFrame:
         """`(customer, recent, items)`, newest and best first."""
-        return self._profiles.read().selectExpr("customer", "latest.product AS recent", "items")
+        return self._profiles.read()
 
     def start(self, messages: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         """Start or resume following a stream of `VIEW_MESSAGES`."""
-        views = parse_views(messages).selectExpr("customer", f"{VIEW_TIME} AS time", "message_id", "product")
-        return for_each_batch(views, self._checkpoint, self._update, trigger)
-
-    def _update(self, views: DataFrame, label: str) -> None:
-        stored = lookup(self._profiles.read(), views.select("customer").distinct(), "customer", "left_semi")
-        known = stored.selectExpr("customer", "inline(latest)").unionByName(views)
-        products = known.groupBy(PAIR).agg(F.expr("max(struct(time, message_id, product)) AS view"))
-        newest = top_k(products, "customer", [F.desc("view")], self._remembered)
-        latest = newest.groupBy("customer").agg(F.expr("sort_array(collect_list(view), false) AS latest"))
-        profiles = materialize(latest).withColumn("recent", F.col("latest.product"))
+        remembered = self._remembered
+
+        # No built-in aggregate keeps a bounded list of distinct values. A busy customer's views come in chunks.
+        def remember(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            latest = list(zip(*state.get)) if state.exists else []
+            for chunk in chunks:
+                in_order = sorted([*latest, *zip(*(chunk[name].tolist() for name in ("time", "message_id", "product")))])
+                latest = sorted({view[-1]: view for view in in_order}.values(), reverse=True)[:remembered]
+            state.update(tuple(map(list, zip(*latest))))
+            yield pd.DataFrame({"customer": key, "recent": [[product for *_, product in latest]]})
+
+        views = parse_views(messages).select(*PAIR, microseconds(VIEW_TIME).alias("time"), "message_id")
+        memory = "times array<bigint>, message_ids array<bigint>, products array<string>"
+        recent = views.groupBy("customer").applyInPandasWithState(
+            remember, "customer string, recent array<string>", memory, "update", "NoTimeout"
+        )
+        return for_each_update(recent, self._checkpoint, self._update, trigger)
+
+    def _update(self, profiles: DataFrame, label: str) -> None:
         self._profiles.upsert(recommend_from_recent(profiles, self._lists, self._k), label)
 
 

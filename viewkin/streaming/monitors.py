@@ -5,66 +5,67 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewkin.functions.times import hour_start
-from viewkin.operators.interactions import PAIR, as_interactions, parse_lines, with_both_keys
-from viewkin.operators.joins import lookup, without_known
+from viewkin.operators.interactions import PAIR, parse_lines
 from viewkin.operators.requests import check_requests
-from viewkin.sources.tables import FoldingTable, TotalsTable
-from viewkin.streaming.batches import Trigger, for_each_batch, for_each_new_row
+from viewkin.sources.tables import TotalsTable
+from viewkin.streaming.batches import KnownPairs, Trigger, for_each_new_row, for_each_update
 
-HEALTH_COUNTS = ("deliveries", "messages", "unusable", "late", "new_pairs")
+# How the rows that batches append add up. Deliveries are appended as running totals.
+HEALTH_COUNTS = {"deliveries": "max", "messages": "sum", "unusable": "sum", "late": "sum", "new_pairs": "sum"}
 HEALTH = "hour_start timestamp_ntz, " + ", ".join(f"{name} bigint" for name in HEALTH_COUNTS)
-MESSAGES = "message_id bigint, arrived_at timestamp_ntz, unusable boolean, late boolean"
-FIRST_ARRIVALS = "customer string, product string, arrived_at timestamp_ntz"
 OUTCOMES = "hour_start timestamp_ntz, outcome string, requests bigint"
 
 
 class IngestHealth:
     """Per hour of arrival: deliveries, distinct messages, the unusable and late ones, and new pairs.
 
-    A pair is new if `interactions` lacks it, and counts in the hour of its earliest arrival. Each
-    batch adds only differences to the `hours` table.
+    A pair is new if `interactions` lacks it, and counts in the hour of its earliest arrival. The query's state
+    has an entry for each hour, message and pair, with the batches and hours in which it was seen. A batch reads
+    only its own entries, and adds differences to the `hours` table.
     """
 
     def __init__(self, spark: SparkSession, path: str, interactions: DataFrame, late_seconds: int = 120):
-        self.hours = TotalsTable(spark, f"{path}/hours", HEALTH, dict.fromkeys(HEALTH_COUNTS, "sum"))
-        self._messages = FoldingTable(spark, f"{path}/messages", MESSAGES)
-        self._first_arrivals = TotalsTable(spark, f"{path}/first_arrivals", FIRST_ARRIVALS, {"arrived_at": "min"})
+        self.hours = TotalsTable(spark, f"{path}/hours", HEALTH, HEALTH_COUNTS)
         self._checkpoint = f"{path}/checkpoint"
-        self._interactions = as_interactions(interactions)
+        self._interactions = interactions
         self._late_seconds = late_seconds
 
     def start(self, messages: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         """Start or resume following a stream of `VIEW_MESSAGES`."""
-        return for_each_batch(parse_lines(messages).drop("value"), self._checkpoint, self._update, trigger)
+        known = KnownPairs(messages.sparkSession, self._checkpoint)
+        known.add(self._interactions, "earlier")
+        late = f"arrived_at - sent_at > INTERVAL {self._late_seconds} SECONDS AS late"
+        described = parse_lines(messages).select(
+            F.expr(f"struct(message_id, product IS NULL AS unusable, {late}) AS message"),
+            F.when(F.col("product").isNotNull(), F.struct(*PAIR)).alias("pair"),
+            F.struct(F.current_timestamp().alias("batch"), hour_start("arrived_at").alias("hour")).alias("sighting"),
+        )
+        keys = "stack(3, sighting.hour, NULL, NULL, NULL, message, NULL, NULL, NULL, pair) AS (hour, message, pair)"
+        entries = described.selectExpr(keys, "sighting").dropna(how="all", subset=["hour", "message", "pair"])
+        stored = known.stream().select(F.struct(*PAIR).alias("pair"))
+        state = entries.unionByName(stored, allowMissingColumns=True).groupBy("hour", "message", "pair")
+        seen = state.agg(
+            F.count("*").alias("rows"),
+            F.collect_set("sighting").alias("sightings"),
+            F.expr("bool_or(sighting IS NULL) AS was_stored"),
+        )
+        return for_each_update(seen, self._checkpoint, self._update, trigger)
 
-    def _update(self, rows: DataFrame, label: str) -> None:
-        changes = rows.selectExpr("arrived_at", "1 AS deliveries")
-        for more in (self._new_messages(rows, label), self._new_pairs(rows, label)):
+    def _update(self, entries: DataFrame, label: str) -> None:
+        changes = entries.where("hour IS NOT NULL").selectExpr("hour AS hour_start", "rows AS deliveries")
+        messages = entries.where("message IS NOT NULL AND size(sightings) = 1").selectExpr(
+            "sightings[0].hour AS hour_start", "1 AS messages", "int(message.unusable) unusable", "int(message.late) late"
+        )
+        # A pair counts in its earliest hour, and no longer in the one that earlier batches took for that.
+        counted_in = "array_min(filter(sightings, s -> s.batch < this_batch).hour)"
+        unknown = entries.where("pair IS NOT NULL AND NOT was_stored")
+        pairs = unknown.withColumn("this_batch", F.expr("explode(array(array_max(sightings.batch)))")).selectExpr(
+            f"stack(2, array_min(sightings.hour), 1, {counted_in}, -1) AS (hour_start, new_pairs)"
+        )
+        for more in (messages, pairs.where("hour_start IS NOT NULL")):
             changes = changes.unionByName(more, allowMissingColumns=True)
         sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in HEALTH_COUNTS]
-        self.hours.append(changes.groupBy(hour_start("arrived_at").alias("hour_start")).agg(*sums), label)
-
-    def _new_messages(self, rows: DataFrame, label: str) -> DataFrame:
-        judged = rows.selectExpr(
-            "message_id",
-            "arrived_at",
-            "product IS NULL AS unusable",
-            f"arrived_at - sent_at > INTERVAL {self._late_seconds} SECONDS AS late",
-        )
-        # A redelivery keeps its `arrived_at`, so the scan can skip all that arrived before this batch.
-        recent = self._messages.read().where(F.col("arrived_at") >= rows.agg(F.min("arrived_at")).scalar())
-        added = self._messages.append(without_known(judged.distinct(), recent, ["message_id"]), label)
-        return added.selectExpr("arrived_at", "1 AS messages", "int(unusable) AS unusable", "int(late) AS late")
-
-    def _new_pairs(self, rows: DataFrame, label: str) -> DataFrame:
-        """+1 at each pair's earliest arrival, and -1 where a later one had been taken for it."""
-        earlier = self._first_arrivals.read_before(label).withColumnRenamed("arrived_at", "counted_at")
-        firsts = with_both_keys(rows).groupBy(PAIR).agg(F.min("arrived_at").alias("arrived_at"))
-        added = self._first_arrivals.append(without_known(firsts, self._interactions, PAIR), label)
-        counted = lookup(earlier, added.select(PAIR), PAIR, "left_semi")
-        moved = added.join(counted, PAIR, "left").where("counted_at IS NULL OR arrived_at < counted_at")
-        changes = moved.selectExpr("stack(2, arrived_at, 1, counted_at, -1) AS (arrived_at, new_pairs)")
-        return changes.where("arrived_at IS NOT NULL")
+        self.hours.append(changes.groupBy("hour_start").agg(*sums), label)
 
 
 class RequestOutcomes:
