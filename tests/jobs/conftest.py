@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 
 from tests import awkward
-from tests.support import TIGHT_LIMITS, duck, physical_plan, rows, session_with, write_parquet
+from tests.support import TIGHT_LIMITS, duck, physical_plan, rows, session_with, write_parquet, written_plans
 from viewkin.plans import JOBS
-from viewkin.plans.inputs import TABLE_SCHEMAS
+from viewkin.plans.inputs import OUTPUT_DIR, TABLE_SCHEMAS
 from viewkin.sources.scratch import scratch_scope
 
 # On small tables a job mostly waits for Spark to plan and schedule, so running several at once pays.
@@ -20,13 +20,22 @@ CONCURRENT_JOBS = 6
 class Run:
     job: str
     folder: Path
-    columns: list[str]
+    output: Path
+    types: dict[str, str]
     rows: list[tuple]
-    plan: str
+    plans: list[str]
+
+    @property
+    def columns(self):
+        return list(self.types)
 
     def sql(self, query):
         return duck(self.folder).sql(query).fetchall()
 
+    def stored(self, files):
+        """The rows of the files under the job's output folder that match a pattern."""
+        return self.sql(f"FROM '{self.output}/{files}'")
+
 
 @pytest.fixture(scope="session")
 def folders(session, data_root, tmp_path_factory):
@@ -39,12 +48,15 @@ def folders(session, data_root, tmp_path_factory):
 
 
 @pytest.fixture(scope="package")
-def started_runs(request, session, folders):
+def started_runs(request, session, folders, tmp_path_factory):
+    outputs = tmp_path_factory.mktemp("outputs")
+
     def run_job(tables, job):
-        spark = session_with(session, TIGHT_LIMITS if tables == "awkward" else {})
-        with scratch_scope(spark):
+        output = outputs / tables / job
+        spark = session_with(session, {OUTPUT_DIR: str(output)} | (TIGHT_LIMITS if tables == "awkward" else {}))
+        with scratch_scope(spark), written_plans() as plans:
             result = JOBS[job](spark, str(folders[tables]))
-            return Run(job, folders[tables], result.columns, rows(result), physical_plan(result))
+            return Run(job, folders[tables], output, dict(result.dtypes), rows(result), [*plans, physical_plan(result)])
 
     parameters = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
     needed = dict.fromkeys(given["run"] for given in parameters if "run" in given)

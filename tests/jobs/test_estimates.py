@@ -1,6 +1,7 @@
 """Jobs that estimate or learn are held to their accuracy, against brute force or held-out views."""
 
 import math
+import zlib
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.jobs.test_exact_results import STATED
-from tests.support import assert_same_rows, baskets_of, brute_force_counts
+from tests.support import assert_same_rows, baskets_of, brute_force_counts, stored_lists
 from viewkin.plans import JOBS, definitions
 from viewkin.plans.tracking import STREAM_FOLLOW_THROUGH_SQL
 
@@ -137,13 +138,14 @@ def test_factor_lists_hold_ten_unseen_products(run):
         assert all(item in products and item not in baskets[customer] for item, _ in entries)
 
 
-def popularity_hits(run):
+def popularity_hits(run, tested=lambda customer: True):
     baskets, later = baskets_of(cells(run)), baskets_of(views(run, "SELECT customer, product FROM views"))
     audiences = Counter(product for basket in baskets.values() for product in basket)
     popular = sorted(audiences, key=lambda product: (-audiences[product], product))
     return sum(
         not later[customer].isdisjoint([p for p in popular[: len(basket) + 10] if p not in basket][:10])
         for customer, basket in baskets.items()
+        if tested(customer)
     )
 
 
@@ -152,14 +154,16 @@ def test_factors_foresee_more_views_than_popularity(run):
     later = baskets_of(views(run, "SELECT customer, product FROM views"))
     hits = {customer for customer, _, item, _ in run.rows if item in later[customer]}
     assert len(hits) >= 1.3 * popularity_hits(run)
+    assert run.stored("factors_report-*/*.json") == [(len(hits), popularity_hits(run))]
 
 
 @on("factor_model_tuning", "sf0.001")
 def test_tuning_keeps_the_best_candidate(run):
     trials = [dict(zip(run.columns, row)) for row in run.rows]
     (stored,) = [trial for trial in trials if trial["stored"]]
-    assert len(trials) == 4 and stored["reciprocal_rank"] == max(trial["reciprocal_rank"] for trial in trials) > 0
-    assert stored["popularity_hits"] == popularity_hits(run)
+    assert len({row[:3] for row in run.rows}) == 8
+    assert stored["validation_reciprocal_rank"] == max(trial["validation_reciprocal_rank"] for trial in trials) > 0
+    assert stored["popularity_hits"] == popularity_hits(run, lambda customer: zlib.crc32(customer.encode()) % 2)
 
 
 @on("low_rank_product_vectors", "sf0.001", "awkward")
@@ -236,6 +240,7 @@ def test_reranker_tells_followed_from_ignored(run):
     followed, ignored = (np.array([row[3] for row in run.rows if row[2] == label]) for label in (True, False))
     area_under_roc = (np.sign(followed[:, None] - ignored).mean() + 1) / 2
     assert area_under_roc >= 0.65
+    assert run.stored("reranker_report-*/*.json") == [(pytest.approx(area_under_roc, abs=0.01),)]
 
 
 @on("serve_during_refresh", "awkward")
@@ -244,9 +249,14 @@ def test_every_request_gets_one_answer_while_models_change(run):
     assert_same_rows([row[:2] for row in run.rows], run.sql(statuses))
     assert all((items is None) == (status == 400) for _, status, items, _, _ in run.rows)
     assert len({version for *_, version in run.rows}) > 1
+    asked = dict(run.sql("SELECT request_id, product FROM scoring_requests"))
+    for version in {version for *_, version in run.rows}:
+        lists, fallback = stored_lists(run.stored(f"store-*/model/{version:08d}-*/*.parquet"))
+        for request, _, items, scores, _ in (row for row in run.rows if row[1] == 200 and row[-1] == version):
+            assert list(zip(items, scores)) == lists.get(asked[request], fallback)
 
 
 @pytest.mark.parametrize("run", [("empty", job) for job in JOBS if job not in STATED], indirect=True, ids="-".join)
 def test_empty_tables_give_an_empty_result(run):
     assert run.columns
-    assert len(run.rows) == (4 if run.job == "factor_model_tuning" else 0)
+    assert len(run.rows) == (8 if run.job == "factor_model_tuning" else 0)

@@ -12,16 +12,22 @@ STATED = {
 }
 CASES = [(tables, job) for tables in ("awkward", "sf0.001", "empty") for job in STATED]
 
+SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "HUGEINT": "bigint", "TIMESTAMP": "timestamp_ntz"}
+
+
+def spark_type(name):
+    return f"array<{spark_type(name[:-2])}>" if name.endswith("[]") else SPARK_TYPES.get(name, name.lower())
+
 
 @pytest.mark.parametrize("run", CASES, indirect=True, ids="-".join)
 def test_job_matches_its_sql(run):
     expected = duck(run.folder).sql(STATED[run.job])
-    assert run.columns == expected.columns
+    assert list(run.types.items()) == [(name, spark_type(str(kind))) for name, kind in zip(expected.columns, expected.types)]
     assert_same_rows(run.rows, expected.fetchall())
 
 
 @pytest.mark.parametrize("run", [("sf0.001", job) for job in STATED], indirect=True, ids="-".join)
-def test_job_has_rows_and_needs_neither_python_nor_a_cross_join(run):
+def test_job_has_rows_and_no_written_step_needs_python_or_a_cross_join(run):
     assert run.rows
     for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas"):
-        assert operator not in run.plan
+        assert not any(operator in plan for plan in run.plans)

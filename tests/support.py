@@ -114,6 +114,24 @@ def brute_force_lists(interactions, k, min_shared=1):
     ]
 
 
+def best(scores, k):
+    """The `k` highest of `{key: score}` as a list of both, ties by smaller key."""
+    return sorted(scores.items(), key=lambda entry: (-entry[1], entry[0]))[:k]
+
+
+def partners_in(model):
+    partners = defaultdict(dict)
+    for a, b, value in model:
+        partners[a][b] = partners[b][a] = value
+    return partners
+
+
+def stored_lists(model, k=3):
+    """Each product's list of `(item, score)` in `(p1, p2, value)` rows, and the fallback list."""
+    fallback = [(item, 0.0) for item in sorted({a for a, _, _ in model})[:k]]
+    return {product: best(scores, k) for product, scores in partners_in(model).items()}, fallback
+
+
 def rows(df):
     return [tuple(row) for row in df.collect()]
 

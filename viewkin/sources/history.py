@@ -45,7 +45,7 @@ def read_history(spark: SparkSession, path: str) -> History:
     layouts = headers.df.select("path", F.struct(*_LAYOUT).alias("layout"))
     # Most files are alike, so only the others are joined. If those are many, the join is salted by line.
     commonest = layouts.groupBy("layout").count().agg(F.max(F.struct("count", "layout"))["layout"]).first()[0]
-    usual = F.struct(*map(F.lit, commonest or [None] * len(_LAYOUT))).cast(layouts.schema["layout"].dataType)
+    usual = F.struct(*(F.lit(value).alias(name) for name, value in zip(_LAYOUT, commonest or ("", False, -1, -1))))
     unusual = measure(layouts.where(F.col("layout") != usual))
     written = lookup(lines.select("path", "line").where(~is_blank(F.col("line"))), unusual, "path", "left")
     described = written.select("line", F.coalesce("layout", usual).alias("layout")).select("line", "layout.*")
