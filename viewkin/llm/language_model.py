@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewkin.llm.arrays import BETWEEN_WHITE_SPACE, bounds_of, pair_hashes, run_starts, slices, split_words
+from viewkin.llm.arrays import BETWEEN_WHITE_SPACE, bounds_of, changes, pair_hashes, run_starts, slices, split_words
 from viewkin.llm.documents import SLICE_BYTES, total_bytes, whole_text
 from viewkin.llm.parcels import PARCELS, Blocks, delivered, keep, of_kind, pack, per_block, records, send, unpack
 from viewkin.llm.seating import draw_tables
@@ -124,7 +124,7 @@ class PitmanYorModel:
                 return delivered(homes, materialize(answers))
 
             found = (looked_up("dishes", _no_dish()), looked_up("words", _no_word(self.sampler.samples)))
-            own = batches.selectExpr("block", "stack(2, 'tokens', tokens, 'texts', texts) AS (kind, data)")
+            own = batches.unpivot("block", None, "kind", "data")
             scores = per_block(homes, predictor.score_batch, own, *found, schema=_SCORES)
         return scores.withColumn("perplexity", F.expr("pow(10, -log10_probability / n_tokens)"))
 
@@ -267,7 +267,7 @@ class _Sweep:
             # The chain starts where a lone restaurant settles, with tables growing as a power of the customers.
             tables = np.rint(shared["count"] ** sampler.discount).astype(np.int64)
         else:
-            weights = weights.take(np.argsort(weights["place"]))
+            weights = _by_place(weights)
             parent = weights["parent"][shared["word"]].astype(float) / (sampler.strength + self.root.customers)
             dice = np.random.default_rng([sampler.seed, self.number, 0, block])
             tables = draw_tables(shared["count"], weights["opening"][shared["context"]] * parent, sampler.discount, dice)
@@ -321,7 +321,7 @@ def _no_word(samples: int) -> np.ndarray:
 
 
 def _encoded(docs: DataFrame) -> tuple[DataFrame, Blocks]:
-    """Batches of texts, each a `block` of its own with its distinct `words` and its `tokens` as places among them."""
+    """Batches of texts, each a `block` of its own with its `vocabulary` and its `tokens` as places in that."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _batches(batches):
@@ -329,46 +329,52 @@ def _encoded(docs: DataFrame) -> tuple[DataFrame, Blocks]:
             tokens, words = pd.factorize(hashes)
             ids = batch["doc_id"]
             texts = records(doc_id=ids.fill_null(0), has_no_id=ids.is_null(), length=lengths)
-            yield pa.record_batch({"words": [pack(words)], "tokens": [pack(np.int32(tokens))], "texts": [pack(texts)]})
+            parts = {"vocabulary": words, "tokens": tokens.astype(np.int32), "texts": texts}
+            yield pa.record_batch({name: [pack(part)] for name, part in parts.items()})
 
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     written = measure(
-        rows.mapInArrow(encode, "words binary, tokens binary, texts binary")
+        rows.mapInArrow(encode, "vocabulary binary, tokens binary, texts binary")
         .withColumn("id", F.monotonically_increasing_id())
         .selectExpr("*", f"shiftright(id, {PARTITION_SHIFT}) AS part", f"id & {ROW_MASK} AS number"),
         parts="coalesce(max(part) + 1, 1)",
         numbers="coalesce(max(number) + 1, 1)",
     )
     parts, numbers = written.totals["parts"], written.totals["numbers"]
-    numbered = written.df.selectExpr(f"int(number * {parts} + part) AS block", "words", "tokens", "texts")
+    numbered = written.df.selectExpr(f"int(number * {parts} + part) AS block", "vocabulary", "tokens", "texts")
     return numbered, Blocks.holding(parts * numbers - 1, 1)
 
 
 def _ask(kind: str, blocks: Blocks, batches: Iterator[pa.RecordBatch]) -> Parcels:
     for row in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch))):
-        keys = unpack(row["words"])
+        keys = unpack(row["vocabulary"])
         if kind == "dishes":
-            pairs = _distinct_pairs(unpack(row["tokens"]))[1]
-            keys = pair_hashes(keys[pairs >> 32], keys[pairs & 0xFFFFFFFF])
+            # In sorted order both the keys and their places compress well.
+            keys = np.sort(_bigram_keys(keys, unpack(row["tokens"])))
+            keys = keys[changes(keys)]
         places = np.arange(len(keys), dtype=np.int32)
         yield send("asked", records(to=blocks.of(keys), key=keys, home=np.int32(row["block"]), place=places), blocks.fan_out)
 
 
-def _distinct_pairs(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's bigram as a place among the distinct ones, and those, with the context in the upper half."""
-    return pd.factorize(_contexts(tokens).astype(np.int64) << 32 | tokens)
+def _bigram_keys(vocabulary: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    hashes = vocabulary.take(tokens)
+    return pair_hashes(_contexts(hashes), hashes)
+
+
+def _by_place(answers: np.ndarray) -> np.ndarray:
+    order = np.empty(len(answers), np.int64)
+    order[answers["place"]] = np.arange(len(answers))
+    return answers.take(order)
 
 
 def _answer(kind: str, blank: np.ndarray, homes: Blocks, _: int, **tables: np.ndarray) -> Parcels:
     if "asked" not in tables:
         return
-    asked, known = tables["asked"], tables.get(kind)
-    answers = records(to=asked["home"], place=asked["place"], **{name: blank[name] for name in blank.dtype.names})
-    if known is not None:
-        rows = pd.Index(known["key"]).get_indexer(asked["key"])
-        for name in blank.dtype.names:
-            answers[name][rows >= 0] = known[name][rows[rows >= 0]]
-    yield send(kind, answers, homes.fan_out)
+    asked, known = tables["asked"], tables.get(kind, blank[:0])
+    # An unknown key gets row -1, where the blank is appended.
+    rows = pd.Index(known["key"] if len(known) else asked["key"][:0]).get_indexer(asked["key"])
+    values = {name: np.concatenate([known[name], blank[name]]).take(rows, axis=0) for name in blank.dtype.names}
+    yield send(kind, records(to=asked["home"], place=asked["place"], **values), homes.fan_out)
 
 
 @dataclass(frozen=True)
@@ -377,20 +383,19 @@ class _Predictor:
     roots: tuple[_Root, ...]
 
     def score_batch(
-        self, _: int, tokens: np.ndarray, texts: np.ndarray, dishes: np.ndarray, words: np.ndarray
+        self, _: int, vocabulary: np.ndarray, tokens: np.ndarray, texts: np.ndarray, dishes: np.ndarray, words: np.ndarray
     ) -> Iterator[pa.RecordBatch]:
-        discount, strength = self.sampler.discount, self.sampler.strength
-        dishes, words = dishes.take(np.argsort(dishes["place"])), words.take(np.argsort(words["place"]))
-        bigrams, pairs = _distinct_pairs(tokens)
-        context, word = pairs >> 32, pairs & 0xFFFFFFFF
+        discount, strength, samples = self.sampler.discount, self.sampler.strength, len(self.roots)
+        dishes, words, contexts = _by_place(dishes), _by_place(words), _contexts(tokens)
 
         # Only the numerators differ between sweeps, and their first part is linear in the tables.
-        numerators = dishes["count"] - discount * ((dishes["count"] > 0) + dishes["extra_tables"] / len(self.roots))
+        seated = dishes["count"] - discount * ((dishes["count"] > 0) + dishes["extra_tables"] / samples)
+        numerators = seated[np.unique(_bigram_keys(vocabulary, tokens), return_inverse=True)[1]]
         for sample, root in enumerate(self.roots):
             tables, servings, root_tables = (words[name][:, sample] for name in _SAMPLED)
             parent = (servings - discount * root_tables + root.new_table_weight(self.sampler)) / (strength + root.customers)
-            numerators += (strength + discount * tables)[context] * parent[word] / len(self.roots)
-        predicted = np.log10(numerators / (strength + words["count"])[context])
+            numerators += ((strength + discount * tables) / samples).take(contexts) * parent.take(tokens)
+        predicted = np.log10(numerators / (strength + words["count"]).take(contexts))
         unigram = np.log10(words["count"] + 1) - math.log10(self.roots[0].tokens + self.roots[0].words + 1)
 
         firsts = bounds_of(texts["length"])[:-1]
@@ -400,6 +405,6 @@ class _Predictor:
                 "n_tokens": texts["length"].copy(),
                 "n_known": np.add.reduceat((words["count"] > 0)[tokens], firsts, dtype=np.int64),
                 "unigram_log10": np.add.reduceat(unigram[tokens], firsts),
-                "log10_probability": np.add.reduceat(predicted[bigrams], firsts),
+                "log10_probability": np.add.reduceat(predicted, firsts),
             }
         )

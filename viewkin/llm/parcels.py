@@ -39,7 +39,7 @@ def records(**columns: np.ndarray | int) -> np.ndarray:
 
 def pack(table: np.ndarray) -> bytes:
     """Serialise an array. Bytes of the same significance are put together, where most of them compress away."""
-    planes = np.ascontiguousarray(table).view(np.uint8).reshape(len(table), table.itemsize).T.tobytes()
+    planes = np.ascontiguousarray(table).view(np.uint8).reshape(len(table), table.itemsize).T.ravel()
     return pickle.dumps((table.dtype, len(table), pa.compress(planes, "zstd", asbytes=True)))
 
 
@@ -57,7 +57,8 @@ def keep(kind: str, block: int, table: np.ndarray, sums: Sequence[int] | None =
 def send(kind: str, table: np.ndarray, fan_out: int) -> pa.RecordBatch:
     """Parcels that start each record on its way to the block in its field `to`. `Blocks.delivered` completes it."""
     addresses = table["to"] % fan_out
-    order = np.argsort(addresses, kind="stable")
+    # NumPy sorts short integers by radix, which is many times faster.
+    order = np.argsort(addresses.astype(np.min_scalar_type(fan_out)), kind="stable")
     firsts = run_starts(addresses[order])
     data = [pack(table.take(rows)) for rows in np.split(order, firsts)[1:]]
     return pa.record_batch([[kind] * len(data), addresses[order[firsts]], data, [None] * len(data)], _ARROW_PARCELS)
