@@ -23,7 +23,9 @@ def prose(seed, words, letters="abcdefgh"):
 
 def edited(text, *places):
     """The text with the words at the given places replaced by new ones."""
-    return " ".join(f"new{places}{at}".replace(" ", "") if at in places else word for at, word in enumerate(text.split()))
+    return " ".join(
+        f"new{places}{at}".replace(" ", "") if at in places else word for at, word in enumerate(text.split())
+    )
 
 
 def lowered_words(text, pattern=r"[^\x20\x09-\x0D]+"):
@@ -50,7 +52,9 @@ def numbered(texts, lang="en", source="web", first=0):
 
 def documents(spark, rows):
     """The rows over several partitions, with the `CLASHING` columns added."""
-    return table(spark, rows, DOCUMENTS).repartition(3, "text").select("*", *(F.lit(7).alias(name) for name in CLASHING))
+    return table(spark, rows, DOCUMENTS).repartition(3, "text").select(
+        "*", *(F.lit(7).alias(name) for name in CLASHING)
+    )
 
 
 def write_tables(folder, docs, labels=(), benchmark=()):

@@ -51,9 +51,15 @@ def test_relays_deliver_every_record_and_combine_on_the_way(spark):
         return records(to=np.flatnonzero(totals).astype(np.int32), count=totals[totals > 0])
 
     def report(block, counts):
-        yield pa.record_batch({"block": [block] * len(counts), "to": np.int64(counts["to"]), "n": counts["count"].copy()})
+        yield pa.record_batch(
+            {"block": [block] * len(counts), "to": np.int64(counts["to"]), "n": counts["count"].copy()}
+        )
 
     sent = spark.range(100).mapInArrow(scatter, PARCELS)
-    arrived = per_block(blocks, report, delivered(blocks, sent, combine), schema="block long, to long, n long").collect()
-    assert Counter(row.block for row in arrived for _ in range(row.n) if row.to == row.block) == dict.fromkeys(range(20), 100)
+    arrived = per_block(
+        blocks, report, delivered(blocks, sent, combine), schema="block long, to long, n long"
+    ).collect()
+    assert Counter(
+        row.block for row in arrived for _ in range(row.n) if row.to == row.block
+    ) == dict.fromkeys(range(20), 100)
     assert len(arrived) <= 3 * 20

@@ -11,7 +11,9 @@ from viewkin.llm.decontamination import cut_leaks, drop_contaminated, find_leaks
 ITEMS = "item_id bigint, text string"
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 QUESTION = prose("question", 14)
-BENCHMARK = [(9, QUESTION), (9, QUESTION), (10, f"so {QUESTION}"), (2, "Short, Étude"), (3, None), (4, "?!"), (None, "lost id")]
+BENCHMARK = [
+    (9, QUESTION), (9, QUESTION), (10, f"so {QUESTION}"), (2, "Short, Étude"), (3, None), (4, "?!"), (None, "lost id")
+]
 
 
 def brute_force_leaks(text):

@@ -30,7 +30,9 @@ def families():
     """Near copies around the threshold at many sizes, a chain, short texts and a line that half of them share."""
     dice, texts = random.Random(0), ["one two", "ONE\ttwo", "one two three", prose("tie", 14), prose("tie", 12)]
     for size in (8, 14, 25, 60, 150, 400):
-        texts += [edited(prose(size, size), *dice.sample(range(size), dice.randint(0, 1 + size // 40))) for _ in range(9)]
+        texts += [
+            edited(prose(size, size), *dice.sample(range(size), dice.randint(0, 1 + size // 40))) for _ in range(9)
+        ]
         texts += [prose(size, size - cut) for cut in (1, 2, 3, size // 5)]
     texts += [" ".join(prose("chain", 200).split()[at : at + 100]) for at in range(0, 100, 9)]
     dice.shuffle(texts)
@@ -55,7 +57,9 @@ def test_components_match_brute_force_and_one_row_of_each_stays(tight, monkeypat
 
 def test_small_sets_of_common_words_are_cheaper_by_subsets(spark):
     dice = random.Random(1)
-    docs = numbered(" ".join(dice.sample("abcdefghijklmnopqrstuvwx", dice.choice([1, 2, 4, 4, 4, 4]))) for _ in range(1200))
+    docs = numbered(
+        " ".join(dice.sample("abcdefghijklmnopqrstuvwx", dice.choice([1, 2, 4, 4, 4, 4]))) for _ in range(1200)
+    )
     links, components = brute_force(docs, 1, 50)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(jaccard, "KEY_COST", 2)

@@ -68,7 +68,9 @@ def test_plain_secrets_are_counted_and_stay_among_all_spans(spark, data_root, te
             for match in re.finditer(pattern, text)
             if len(match[group]) >= shortest
         )
-        spans, counts = [span for *_, span in matches], [sum(match[1] == order for match in matches) for order in range(3)]
+        spans, counts = [span for *_, span in matches], [
+            sum(match[1] == order for match in matches) for order in range(3)
+        ]
         assert found[doc_id][1:5] == (*counts, hashlib.sha256(",".join(spans).encode()).hexdigest())
         assert set(spans) <= set(found[doc_id].spans.split(","))
 

@@ -57,7 +57,9 @@ def walks(seed, count):
     dice = random.Random(seed)
     for _ in range(count):
         word = 0
-        yield " ".join(f"w{(word := (3 * word + dice.choice([1, 1, 1, 2, 5])) % 20)}" for _ in range(dice.randint(1, 40)))
+        yield " ".join(
+            f"w{(word := (3 * word + dice.choice([1, 1, 1, 2, 5])) % 20)}" for _ in range(dice.randint(1, 40))
+        )
 
 
 def test_a_model_in_many_blocks_counts_exactly_and_beats_unigrams(spark, monkeypatch):
@@ -69,8 +71,9 @@ def test_a_model_in_many_blocks_counts_exactly_and_beats_unigrams(spark, monkeyp
     scores = model.score(documents(spark, docs)).collect()
 
     counts = Counter(token for _, text, *_ in training for token in [*lowered_words(text), None])
+    outcomes = counts.total() + len(counts) + 1
     expected = [
-        (row[0], len(own), sum(map(bool, own)), sum(math.log10((c + 1) / (counts.total() + len(counts) + 1)) for c in own))
+        (row[0], len(own), sum(map(bool, own)), sum(math.log10((count + 1) / outcomes) for count in own))
         for row in docs
         for own in [[counts[token] for token in [*lowered_words(row[1]), None]]]
     ]
@@ -81,13 +84,19 @@ def test_a_model_in_many_blocks_counts_exactly_and_beats_unigrams(spark, monkeyp
 
 
 def test_each_restaurants_predictions_add_up_to_one(spark):
-    model = PitmanYorModel.fit(documents(spark, numbered(["a"] * 300 + ["a a a", "", ""])), Sampler(burn_in=1, samples=2))
+    model = PitmanYorModel.fit(
+        documents(spark, numbered(["a"] * 300 + ["a a a", "", ""])), Sampler(burn_in=1, samples=2)
+    )
     # With one known word, all texts are runs of it and of unknown words, and the long ones are negligible.
     texts = [" ".join("ax"[int(bit)] for bit in f"{number:b}"[1:]) for number in range(1, 2**13)]
-    total = sum(10**score for (score,) in rows(model.score(documents(spark, numbered(texts))).select("log10_probability")))
+    total = sum(
+        10**score for (score,) in rows(model.score(documents(spark, numbered(texts))).select("log10_probability"))
+    )
     assert 0.9999 < total <= 1 + 1e-9
 
 
 def test_a_model_of_nothing_finds_everything_unknown(spark):
-    scores = PitmanYorModel.fit(documents(spark, []), Sampler(burn_in=0, samples=1)).score(documents(spark, numbered(["a"])))
+    scores = PitmanYorModel.fit(documents(spark, []), Sampler(burn_in=0, samples=1)).score(
+        documents(spark, numbered(["a"]))
+    )
     assert rows(scores) == [(0, 2, 0, 0.0, 0.0, 1.0)]

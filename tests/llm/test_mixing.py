@@ -25,7 +25,9 @@ def test_rates_bring_the_expected_tokens_to_their_targets(either, classifier):
     docs = corpus() + [row for row in ODD_ROWS if row[0] != 9004]
     mixture = fit_mixture(documents(either, docs), classifier, {"code": 5, "news": 4, "spam": 1, "unheard of": 5})
     plan = mixture.plan().collect()
-    assert_same_rows([(row.doc_id, row.n_tokens) for row in plan], [(row[0], len(lowered_words(row[1]))) for row in docs])
+    assert_same_rows(
+        [(row.doc_id, row.n_tokens) for row in plan], [(row[0], len(lowered_words(row[1]))) for row in docs]
+    )
 
     total = sum(row.n_tokens for row in plan)
     expected = [sum(row.rate * row.n_tokens * row.posteriors[domain] for row in plan) for domain in LETTERS]
@@ -37,7 +39,9 @@ def test_rates_bring_the_expected_tokens_to_their_targets(either, classifier):
     by_id = {row.doc_id: row for row in plan}
     assert [by_id[n].domain for n in range(1, 301)] == ["code"] * 40 + ["news"] * 200 + ["spam"] * 60
     assert 0.2 < by_id[0].posteriors["code"] < 0.8
-    assert_same_rows(mixture.sample().select("doc_id", "rate"), [(row.doc_id, 7) for row in plan for _ in range(row.copies)])
+    assert_same_rows(
+        mixture.sample().select("doc_id", "rate"), [(row.doc_id, 7) for row in plan for _ in range(row.copies)]
+    )
 
 
 def test_unreachable_targets_leave_rates_at_their_bounds(either, classifier):
@@ -47,4 +51,6 @@ def test_unreachable_targets_leave_rates_at_their_bounds(either, classifier):
 
 def test_without_examples_the_corpus_stays_as_it_is(spark):
     docs = documents(spark, ODD_ROWS)
-    assert_same_rows(fit_mixture(docs, DomainClassifier.fit(table(spark, [], EXAMPLES)), {"en": 1}).sample(), rows(docs))
+    assert_same_rows(
+        fit_mixture(docs, DomainClassifier.fit(table(spark, [], EXAMPLES)), {"en": 1}).sample(), rows(docs)
+    )

@@ -46,7 +46,9 @@ def test_pseudonyms_are_valid_values_of_the_same_shape_and_can_be_undone(key, va
     hidden, spans = rewrite(text, Permutations(key))
     assert [(text[start:end], kind) for kind, start, end in spans] == [(value, VALUES[value]) for value in values]
     assert sum(value in hidden for value in values if VALUES[value] != "date") == 0
-    assert all((a.isdigit(), a.isupper(), a.islower()) == (b.isdigit(), b.isupper(), b.islower()) for a, b in zip(text, hidden))
+    assert all(
+        (a.isdigit(), a.isupper(), a.islower()) == (b.isdigit(), b.isupper(), b.islower()) for a, b in zip(text, hidden)
+    )
     assert rewrite(hidden, Permutations(key, inverse=True)) == (text, spans)
 
 
@@ -58,7 +60,8 @@ def test_equal_values_stay_linked_across_spellings():
 
 
 @pytest.mark.parametrize(
-    "text", ["4111111111111112", "DE89370400440532013001", "2001-02-29", "256.1.1.1", "1.2.3.4.5", "666-45-6789", "v2 at 3.14"]
+    "text",
+    ["4111111111111112", "DE89370400440532013001", "2001-02-29", "256.1.1.1", "1.2.3.4.5", "666-45-6789", "v2 at 3.14"],
 )
 def test_look_alikes_stay(text):
     assert rewrite(text, Permutations(KEY)) == (text, [])

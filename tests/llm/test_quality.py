@@ -20,10 +20,14 @@ def brute_force_statistics(text):
 
 def test_statistics_match_brute_force_on_odd_rows(spark):
     phrase = prose(1, 8)
-    texts = ["a " * 8, "a " * 9, f"{phrase} x {phrase}\ny {phrase.upper()}", "l\n\n \nl\nl\r\n \n<#>", prose(2, 400, "a")]
+    texts = [
+        "a " * 8, "a " * 9, f"{phrase} x {phrase}\ny {phrase.upper()}", "l\n\n \nl\nl\r\n \n<#>", prose(2, 400, "a")
+    ]
     docs = numbered(texts) + ODD_ROWS
     judged = judge_quality(documents(spark, docs))
-    assert_same_rows(judged.select("doc_id", *STATISTICS), [(row[0], *brute_force_statistics(row[1] or "")) for row in docs])
+    assert_same_rows(
+        judged.select("doc_id", *STATISTICS), [(row[0], *brute_force_statistics(row[1] or "")) for row in docs]
+    )
     assert judged.columns.count("kept") == 1 and rows(judged.select("host", "row", "`a.b`").distinct()) == [(7, 7, 7)]
 
 
@@ -47,7 +51,9 @@ def test_each_rule_fails_only_beyond_its_limit(spark):
 def test_a_bad_host_loses_its_good_pages_but_an_unlucky_small_one_does_not(either):
     shapes = {f"host{n}": (20 - n % 4, n % 4) for n in range(30)} | {"spam": (10, 90), "small": (1, 2), None: (1, 9)}
     docs = [
-        (None, text, "en", host) for host, (good, bad) in shapes.items() for text in [prose(0, 30)] * good + ["junk"] * bad
+        (None, text, "en", host)
+        for host, (good, bad) in shapes.items()
+        for text in [prose(0, 30)] * good + ["junk"] * bad
     ]
     judged = judge_quality(documents(either, docs)).where("size(failed_rules) = 0")
     verdicts = {row.source: row for row in judged.collect()}

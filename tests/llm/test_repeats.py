@@ -38,7 +38,9 @@ def corpus():
     """Copies, near copies, passages cut anywhere, periodic texts, and a line inside many different texts."""
     dice, passage = random.Random(0), prose("passage", 120)
     texts = [passage, passage, *(edited(passage, at) for at in range(0, 120, 17)), "a" * 700, "ab" * 300, "a" * 100]
-    texts += [f"{prose(n, 3)}{passage[dice.randrange(200) :][: dice.randint(95, 130)]}{prose(-n, 3)}" for n in range(60)]
+    texts += [
+        f"{prose(n, 3)}{passage[dice.randrange(200) :][: dice.randint(95, 130)]}{prose(-n, 3)}" for n in range(60)
+    ]
     texts += [f"{prose(n, 9, 'ab')}{prose('line', 14)}{prose(n + 99, 9, 'ab')}" for n in range(120)]
     texts += [prose("very long", 120_000)[at : at + 300] for at in (900, 131_000)]
     dice.shuffle(texts)

@@ -13,7 +13,9 @@ from viewkin.llm.sharding import assign_shards, quotas, write_shards
 def assert_even_and_gapless(placed, shards):
     sizes = [sum(row.shard == shard for row in placed) for shard in range(shards)]
     assert max(sizes) - min(sizes) <= 1
-    assert sorted((row.shard, row.slot) for row in placed) == [(s, slot) for s in range(shards) for slot in range(sizes[s])]
+    assert sorted((row.shard, row.slot) for row in placed) == [
+        (s, slot) for s in range(shards) for slot in range(sizes[s])
+    ]
 
 
 @given(
@@ -23,7 +25,9 @@ def assert_even_and_gapless(placed, shards):
 def test_quotas_allow_every_swap_and_overfill_no_shard(wanted, room):
     granted = Counter(quotas(wanted, room))
     assert all(min(count, wanted.get(route[::-1], 0)) <= granted[route] <= count for route, count in wanted.items())
-    assert all(sum(granted[other, shard] - granted[shard, other] for other in range(4)) <= room[shard] for shard in range(4))
+    assert all(
+        sum(granted[other, shard] - granted[shard, other] for other in range(4)) <= room[shard] for shard in range(4)
+    )
 
 
 def test_copies_come_together_and_a_group_too_large_fills_its_shard(either, tmp_path):
@@ -43,7 +47,9 @@ def test_copies_come_together_and_a_group_too_large_fills_its_shard(either, tmp_
 def test_swaps_lower_the_cut_when_no_shard_has_room(spark):
     dice = random.Random(0)
     links = [(a, a // 10 * 10 + dice.randrange(10)) for a in range(200) for _ in range(4)]
-    docs, edges = documents(spark, numbered(["text"] * 200)), table(spark, [*links, (1, None), (2, 999)], "a int, b int")
+    docs, edges = documents(spark, numbered(["text"] * 200)), table(
+        spark, [*links, (1, None), (2, 999)], "a int, b int"
+    )
 
     def cut(rounds):
         placed = assign_shards(docs, edges, shards=4, rounds=rounds).collect()

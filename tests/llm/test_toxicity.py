@@ -54,7 +54,9 @@ def labelled(seed, count):
 def test_learned_terms_tell_held_out_texts_apart_even_when_misspelt(spark):
     examples = [*labelled(0, 400), (None, 1), ("", 0), ("blorfhead", None), *[(prose("copied", 30), 1)] * 50]
     model = ToxicityModel.fit(table(spark, examples, EXAMPLES))
-    assert {"blorfhead", "grumple", "snark*"} <= set(model.terms) and not set(prose("copied", 30).split()) & set(model.terms)
+    assert {
+        "blorfhead", "grumple", "snark*"
+    } <= set(model.terms) and not set(prose("copied", 30).split()) & set(model.terms)
 
     held_out = [*labelled(1, 100), ("bl0rfhead, BLORF*EAD!", 1), ("blorfhad and blorfheead", 1), ("grumble grumble", 0)]
     docs = numbered(text for text, _ in held_out) + ODD_ROWS
@@ -65,7 +67,13 @@ def test_learned_terms_tell_held_out_texts_apart_even_when_misspelt(spark):
 
 def test_quotation_and_report_count_for_less_than_abuse(spark):
     model = ToxicityModel.fit(table(spark, [], EXAMPLES), known_terms=["blorfhead"])
-    texts = ["you blorfhead", '"Fine." What a blorfhead', "they called it a blorfhead", "the word “blorfhead” is rude", "fine"]
+    texts = [
+        "you blorfhead",
+        '"Fine." What a blorfhead',
+        "they called it a blorfhead",
+        "the word “blorfhead” is rude",
+        "fine",
+    ]
     scored = model.score(documents(spark, numbered(texts)).coalesce(1)).orderBy("doc_id").collect()
     assert [match.context for row in scored for match in row.matches] == pytest.approx([1.5, 1.0, 0.5, 0.1])
     assert all(higher.score > lower.score for higher, lower in zip(scored, scored[1:]))

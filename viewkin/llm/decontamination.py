@@ -96,7 +96,8 @@ def _confirmed_hits(index: dict[str, Any], words: Words) -> Iterator[tuple[int,
         ours, theirs = np.repeat(suspects, high - low), firsts[ranges(low, high - low)]
         for our, their, text, item in zip(ours, theirs, words.text_of(ours), items.text_of(theirs)):
             start, end = words.starts[our], words.ends[our + length - 1]
-            if words.data[start:end].split() == items.data[items.starts[their] : items.ends[their + length - 1]].split():
+            window = items.data[items.starts[their] : items.ends[their + length - 1]]
+            if words.data[start:end].split() == window.split():
                 yield text, start - words.offsets[text], end - words.offsets[text], index["ids"][item]
 
 

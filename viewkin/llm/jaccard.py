@@ -43,6 +43,7 @@ TILE_SETS = 2048
 BITMAP_WORDS = 8
 
 _SETS = "size bigint, fingerprint binary, shingles array<bigint>, bitmap array<bigint>"
+_COMPARED = ("set", "doc_id", "size", "shingles")
 
 
 @dataclass(frozen=True)
@@ -126,7 +127,8 @@ class JaccardJoin:
         Each set is first compared with the pivots of its lists, which joins a group of near copies in
         linear time. Then only the sets outside a list's largest component scan that list.
         """
-        with_pivots = self.entries.where("set != pivot").selectExpr("least(set, pivot) set1", "greatest(set, pivot) set2")
+        followers = self.entries.where("set != pivot")
+        with_pivots = followers.selectExpr("least(set, pivot) AS set1", "greatest(set, pivot) AS set2")
         stars = self._verified(with_pivots).selectExpr("set1 AS v1", "set2 AS v2")
         labels = measure(connected_components(self.sets.df.selectExpr("set", "fingerprint", "set AS v"), stars))
 
@@ -156,12 +158,13 @@ class JaccardJoin:
         distinct = measure(pairs.distinct())
         both = distinct.df
         for end in (1, 2):
-            sets = self.sets.df.selectExpr(*(f"{name} AS {name}{end}" for name in ("set", "doc_id", "size", "shingles")))
+            sets = self.sets.df.select([F.col(name).alias(f"{name}{end}") for name in _COMPARED])
             both = salted_join(both, narrowed(sets, distinct.select(f"set{end}")), f"set{end}", like=distinct.df)
         # Exploding one value keeps Spark from copying the intersection into the filter.
         counted = both.withColumn("shared", F.expr("explode(array(size(array_intersect(shingles1, shingles2))))"))
         linked = counted.where(self._reached_by("shared"))
-        return linked.selectExpr("set1", "set2", "doc_id1", "doc_id2", "shared / (size1 + size2 - shared) AS similarity")
+        similarity = "shared / (size1 + size2 - shared) AS similarity"
+        return linked.selectExpr("set1", "set2", "doc_id1", "doc_id2", similarity)
 
     def _reached_by(self, overlap: str) -> str:
         return f"{100 + self.percent}L * ({overlap}) >= {self.percent} * (size1 + size2)"
@@ -194,7 +197,9 @@ def _shingle_sets(width: int, share: float, texts: pa.Array) -> dict[str, Any]:
 def _sets_that_may_link(rows: DataFrame, percent: int) -> Measured:
     """The `KEY` and `set` id of one row of each distinct set, unless too many of its shingles are in no other."""
     equal = rows.where("size > 0").groupBy("fingerprint", "size")
-    distinct = equal.agg(F.min("set").alias("set"), F.min(F.struct(*KEY)).alias("key"), F.first("shingles").alias("own"))
+    distinct = equal.agg(
+        F.min("set").alias("set"), F.min(F.struct(*KEY)).alias("key"), F.first("shingles").alias("own")
+    )
     holders = distinct.select("set", F.explode("own").alias("shingle")).groupBy("shingle")
     lone = holders.agg(F.min("set").alias("set"), F.count("*").alias("sets")).where("sets = 1").groupBy("set").count()
     possible = distinct.join(lone, "set", "left").where(f"100 * (size - coalesce(count, 0)) >= {percent} * size")
@@ -259,4 +264,4 @@ def _shared_lists(entries: DataFrame) -> DataFrame:
     heads = entries.groupBy("key").agg(
         F.expr("min(struct(size - reach, set)).set AS pivot"), F.expr("count(*) > 1 AND bool_or(scans) AS met")
     )
-    return lookup(entries, heads.where("met").drop("met"), "key")
+    return salted_join(entries, heads.where("met").drop("met"), "key")

@@ -67,7 +67,8 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
         {"size": F.octet_length(whole_text()).cast("long") + 1, "text_crc32": F.crc32(whole_text())}
     )
     sharded = assign_shards(docs, related_documents(docs), carry=["doc_id", "size", "text_crc32"])
-    return sharded.selectExpr("doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    fixed = {"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")}
+    return sharded.withColumns(fixed).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
 def language_classifier(spark: SparkSession, data_dir: str) -> DomainClassifier:
@@ -78,7 +79,7 @@ def language_classifier(spark: SparkSession, data_dir: str) -> DomainClassifier:
 
 
 def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document the sampling rate and the copies that bring the corpus to `LANGUAGE_WEIGHTS` at its present size."""
+    """Give every document the rate and copies that bring the corpus to `LANGUAGE_WEIGHTS` at its present size."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     plan = fit_mixture(docs, language_classifier(spark, data_dir), LANGUAGE_WEIGHTS).plan()
     return plan.select("doc_id", "n_tokens", "domain", F.to_json("posteriors").alias("posteriors"), "rate", "copies")
@@ -131,7 +132,8 @@ shingles AS MATERIALIZED (
     WINDOW following AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
     QUALIFY place <= greatest(1, n - 4)),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
-shared AS (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),
+shared AS (
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),
 links AS MATERIALIZED (
     SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * shared.n >= 80 * (x.n + y.n - shared.n)),
@@ -215,7 +217,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 BENCHMARK_LEAKS_SQL = rf"""
 WITH worded AS (
     SELECT is_item, id, regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS w
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)),
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)),
 placed AS (SELECT is_item, id, len(w) AS n, unnest(w) AS word, generate_subscripts(w, 1) AS place FROM worded),
 windows AS MATERIALIZED (
     SELECT *, string_agg(word || ' ', '') OVER following AS words FROM placed

@@ -94,7 +94,8 @@ class PitmanYorModel:
         blocks, passes = Blocks.holding(total_bytes(docs), BATCH_BYTES), Passes(docs.sparkSession)
         with shuffles_freed(docs.sparkSession):
             with passes.next():
-                sent = docs.select(whole_text().alias("text")).mapInArrow(partial(_count_bigrams, blocks), PARCELS)
+                texts = docs.select(whole_text().alias("text")).sortWithinPartitions("text")
+                sent = texts.mapInArrow(partial(_count_bigrams, blocks), PARCELS)
                 bigrams = delivered(blocks, sent, _summed_bigrams)
                 counted = materialize(per_block(blocks, partial(_list_dishes, blocks), bigrams))
                 extra_tables, words, roots = _sample_seating(counted, blocks, sampler)
@@ -120,7 +121,8 @@ class PitmanYorModel:
 
             def looked_up(kind: str, blank: np.ndarray) -> DataFrame:
                 asked = delivered(self.blocks, batches.mapInArrow(partial(_ask, kind, self.blocks), PARCELS))
-                answers = per_block(self.blocks, partial(_answer, kind, blank, homes), asked, of_kind(self.seating, kind))
+                answer = partial(_answer, kind, blank, homes)
+                answers = per_block(self.blocks, answer, asked, of_kind(self.seating, kind))
                 return delivered(homes, materialize(answers))
 
             found = (looked_up("dishes", _no_dish()), looked_up("words", _no_word(self.sampler.samples)))
@@ -234,7 +236,9 @@ def _list_words(block: int, tallies: np.ndarray) -> Parcels:
     yield _word_parcel(block, words, [none_yet] * 3, words["contexts"].sum(), len(words))
 
 
-def _word_parcel(block: int, words: np.ndarray, samples: list[np.ndarray], customers: int, tables: int) -> pa.RecordBatch:
+def _word_parcel(
+    block: int, words: np.ndarray, samples: list[np.ndarray], customers: int, tables: int
+) -> pa.RecordBatch:
     fixed = {name: words[name] for name in ("key", "count", "followers", "contexts")}
     table = records(**fixed, **dict(zip(_SAMPLED, samples)))
     return keep("words", block, table, [customers, tables, len(words), words["count"].sum()])
@@ -270,7 +274,8 @@ class _Sweep:
             weights = _by_place(weights)
             parent = weights["parent"][shared["word"]].astype(float) / (sampler.strength + self.root.customers)
             dice = np.random.default_rng([sampler.seed, self.number, 0, block])
-            tables = draw_tables(shared["count"], weights["opening"][shared["context"]] * parent, sampler.discount, dice)
+            new_table = weights["opening"][shared["context"]] * parent
+            tables = draw_tables(shared["count"], new_table, sampler.discount, dice)
         yield keep("extra_tables", block, extra_tables + (tables - 1) * self.is_kept)
         opened = records(
             to=self.blocks.of(named),
@@ -353,7 +358,8 @@ def _ask(kind: str, blocks: Blocks, batches: Iterator[pa.RecordBatch]) -> Parcel
             keys = np.sort(_bigram_keys(keys, unpack(row["tokens"])))
             keys = keys[changes(keys)]
         places = np.arange(len(keys), dtype=np.int32)
-        yield send("asked", records(to=blocks.of(keys), key=keys, home=np.int32(row["block"]), place=places), blocks.fan_out)
+        asked = records(to=blocks.of(keys), key=keys, home=np.int32(row["block"]), place=places)
+        yield send("asked", asked, blocks.fan_out)
 
 
 def _bigram_keys(vocabulary: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -383,7 +389,13 @@ class _Predictor:
     roots: tuple[_Root, ...]
 
     def score_batch(
-        self, _: int, vocabulary: np.ndarray, tokens: np.ndarray, texts: np.ndarray, dishes: np.ndarray, words: np.ndarray
+        self,
+        _: int,
+        vocabulary: np.ndarray,
+        tokens: np.ndarray,
+        texts: np.ndarray,
+        dishes: np.ndarray,
+        words: np.ndarray,
     ) -> Iterator[pa.RecordBatch]:
         discount, strength, samples = self.sampler.discount, self.sampler.strength, len(self.roots)
         dishes, words, contexts = _by_place(dishes), _by_place(words), _contexts(tokens)
@@ -393,7 +405,8 @@ class _Predictor:
         numerators = seated[np.unique(_bigram_keys(vocabulary, tokens), return_inverse=True)[1]]
         for sample, root in enumerate(self.roots):
             tables, servings, root_tables = (words[name][:, sample] for name in _SAMPLED)
-            parent = (servings - discount * root_tables + root.new_table_weight(self.sampler)) / (strength + root.customers)
+            in_root = servings - discount * root_tables + root.new_table_weight(self.sampler)
+            parent = in_root / (strength + root.customers)
             numerators += ((strength + discount * tables) / samples).take(contexts) * parent.take(tokens)
         predicted = np.log10(numerators / (strength + words["count"]).take(contexts))
         unigram = np.log10(words["count"] + 1) - math.log10(self.roots[0].tokens + self.roots[0].words + 1)

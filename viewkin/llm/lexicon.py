@@ -24,6 +24,11 @@ LETTERS_PER_EDIT = 5
 _MASKS_AT_ONCE = 8_000_000
 
 
+def require_terms(terms: Sequence[str], max_edits: int) -> None:
+    if not 0 <= max_edits <= MOST_EDITS or any(not 0 < len(term.removesuffix(STEM)) <= LONGEST_TERM for term in terms):
+        raise ValueError(f"Terms must have 1 to {LONGEST_TERM} letters, and up to {MOST_EDITS} edits are possible")
+
+
 @dataclass
 class _Node:
     children: dict[int, "_Node"] = field(default_factory=dict)
@@ -34,8 +39,7 @@ class Lexicon:
     """Terms in order of preference."""
 
     def __init__(self, terms: Sequence[str], max_edits: int = 1):
-        if not 0 <= max_edits <= MOST_EDITS or any(not 0 < len(t.removesuffix(STEM)) <= LONGEST_TERM for t in terms):
-            raise ValueError(f"Terms must have 1 to {LONGEST_TERM} letters, and up to {MOST_EDITS} edits are possible")
+        require_terms(terms, max_edits)
         self._max_edits, self._size, self._root = max_edits, len(terms), _Node()
         self._alphabet = sorted({ord(letter) for term in terms for letter in term})
         rows = {chr(letter): row for row, letter in enumerate(self._alphabet, 1)}

@@ -58,7 +58,9 @@ class DomainClassifier:
         weighted = lookup(words.select(*KEY, "place", _feature(self.features)), self.weights, "feature", "left")
         sums = [F.sum(F.coalesce(F.col("log_likelihoods")[place], F.lit(0.0))) for place in range(len(self.domains))]
         summed = weighted.groupBy(KEY).agg(
-            F.expr("count_if(coalesce(place, 0) = 0) AS rows"), F.count("place").alias("words"), _vector(sums).alias("sums")
+            F.expr("count_if(coalesce(place, 0) = 0) AS rows"),
+            F.count("place").alias("words"),
+            _vector(sums).alias("sums"),
         )
         n_tokens = F.expr("words DIV rows")
         scale = F.least(n_tokens, F.lit(EVIDENCE_WORDS)) / F.greatest("words", F.lit(1))

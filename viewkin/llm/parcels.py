@@ -22,7 +22,9 @@ from viewkin.llm.arrays import run_starts
 from viewkin.session import task_count
 
 PARCELS = "kind string, block int, data binary, sums array<bigint>"
-_ARROW_PARCELS = pa.schema({"kind": pa.string(), "block": pa.int32(), "data": pa.binary(), "sums": pa.list_(pa.int64())})
+_ARROW_PARCELS = pa.schema(
+    {"kind": pa.string(), "block": pa.int32(), "data": pa.binary(), "sums": pa.list_(pa.int64())}
+)
 
 # A task addresses at most this many parcels, so they stay large however many blocks there are.
 FAN_OUT = 1024
@@ -83,7 +85,9 @@ class Blocks:
         return ((hashes >> 32) * self.count >> 32).astype(np.int32)
 
 
-def delivered(blocks: Blocks, parcels: DataFrame, combine: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
+def delivered(
+    blocks: Blocks, parcels: DataFrame, combine: Callable[[np.ndarray], np.ndarray] | None = None
+) -> DataFrame:
     """Address sent parcels to their final blocks.
 
     Beyond `fan_out` blocks that takes further shuffles. At each, `combine` may merge records, so
@@ -116,4 +120,6 @@ def per_block(
 
     together = reduce(lambda a, b: a.union(b), (parcels.select("block", "kind", "data") for parcels in inputs))
     tasks = min(blocks.count, task_count(together.sparkSession))
-    return together.repartitionById(tasks, "block").sortWithinPartitions("block").mapInArrow(run, schema)
+    # With its input in a fixed order, a task that runs again sends the very same parcels.
+    in_order = together.repartitionById(tasks, "block").sortWithinPartitions("block", "kind", "data")
+    return in_order.mapInArrow(run, schema)

@@ -39,7 +39,9 @@ def draw_tables(customers: np.ndarray, weights: np.ndarray, discount: float, dic
     return tables
 
 
-def _further_tables(customers: np.ndarray, weights: np.ndarray, discount: float, dice: np.random.Generator) -> np.ndarray:
+def _further_tables(
+    customers: np.ndarray, weights: np.ndarray, discount: float, dice: np.random.Generator
+) -> np.ndarray:
     """A binomial draw with the mean and variance that the saddle point z of the generating function gives.
 
     z solves weight × z × (1 - z)^(discount - 1) = customers, and is found by bisection on its log-odds.

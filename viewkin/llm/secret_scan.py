@@ -95,7 +95,8 @@ def scan_secrets(docs: DataFrame, max_expansion: int = 64, min_budget: int = 16
 
     def analyse(texts: pa.Array) -> dict[str, Any]:
         has = partial(pc.match_substring_regex, texts)
-        suspects = pc.if_else(pc.or_(has(anything), pc.and_(has(_UNLIKE_A_WORD), has("[A-Za-z0-9+/_-]{16}"))), texts, "")
+        may_hold_base64 = pc.and_(has(_UNLIKE_A_WORD), has("[A-Za-z0-9+/_-]{16}"))
+        suspects = pc.if_else(pc.or_(has(anything), may_hold_base64), texts, "")
         return {
             "findings": [
                 find_secrets(text, max(min_budget, max_expansion * len(text))) if text else []
@@ -139,7 +140,8 @@ def find_secrets(text: str, budget: int) -> list[Finding]:
         ]
         for inner in _inner_layers(layer, lambda: budget):
             # Two orders of decoding can give the same layer, and a compressed stream can contain itself.
-            identity = (hashlib.blake2b(inner.text.encode(errors="surrogatepass")).digest(), inner.starts[0], inner.ends[-1])
+            digest = hashlib.blake2b(inner.text.encode(errors="surrogatepass")).digest()
+            identity = (digest, inner.starts[0], inner.ends[-1])
             if len(inner.text) > budget:
                 findings.append(inner.finding(OPAQUE, 0, len(inner.text)))
                 # Halving leaves room for the other layers, and bounds the work on any number of bombs.

@@ -19,16 +19,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewkin.llm.arrays import Words, bounds_of, changes, lists, slices, split_words, word_alphabet
+from viewkin.llm.arrays import Words, changes, lists, slices, split_words, word_alphabet
 from viewkin.llm.documents import annotate, bounded_sample, whole_text
-from viewkin.llm.lexicon import LONGEST_TERM, STEM, Lexicon
+from viewkin.llm.lexicon import LONGEST_TERM, STEM, Lexicon, require_terms
 from viewkin.sources.scratch import materialize, measure
 
 log = logging.getLogger(__name__)
 
 # Words that address somebody, and words that report or discuss speech, in English, German, French and Spanish.
 ADDRESSING = ("you", "your", "yourself", "du", "dich", "dein", "tu", "toi", "vous", "tú", "eres", "usted")
-REPORTING = ("said", "says", "called", "wrote", "quoted", "word", "term", "sagte", "nannte", "wort", "dit", "mot", "dijo")
+REPORTING = (
+    "said", "says", "called", "wrote", "quoted", "word", "term", "sagte", "nannte", "wort", "dit", "mot", "dijo"
+)
 
 # The distinct words of this much text go through the trie together.
 BATCH_BYTES = 6 * 1024 * 1024
@@ -45,6 +47,7 @@ PRIOR_PRECISION = 0.1
 
 _QUOTE = '"'
 _ALPHABET = word_alphabet(rb'[^a-z0-9"*\x80-\xFF]')
+_EVIDENCE = "length double, features array<int>, evidence array<double>"
 _MATCHES = "array<struct<word: string, term: string, edits: int, context: double>>"
 
 
@@ -61,7 +64,8 @@ class ContextRules:
         """A hit is quoted if a quotation mark before it opens, one after it closes, and both are in the window."""
         texts = tokens.words.text_of(hits)
         first = tokens.words.bounds[texts]
-        low, high = np.maximum(hits - self.window, first), np.minimum(hits + self.window + 1, tokens.words.bounds[texts + 1])
+        low = np.maximum(hits - self.window, first)
+        high = np.minimum(hits + self.window + 1, tokens.words.bounds[texts + 1])
 
         def between(cues: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
             return np.searchsorted(cues, stop) - np.searchsorted(cues, start)
@@ -69,7 +73,8 @@ class ContextRules:
         marks = tokens.places_of([_QUOTE])
         quoted = (between(marks, first, hits) % 2 == 1) & (between(marks, low, hits) * between(marks, hits, high) > 0)
         addressed, reported = (between(tokens.places_of(cues), low, high) > 0 for cues in (ADDRESSING, REPORTING))
-        return np.where(quoted, self.quoted, np.where(addressed, self.addressed, 1.0)) * np.where(reported, self.reported, 1.0)
+        stance = np.select([quoted, addressed], [self.quoted, self.addressed], 1.0)
+        return stance * np.where(reported, self.reported, 1.0)
 
 
 class _Tokens(NamedTuple):
@@ -175,17 +180,19 @@ class ToxicityModel:
         `known_terms`. Their weights are fitted to at most `max_examples` texts. Rows with a null label are skipped
         and repeated rows count once. Without toxic examples no term is learned, and only known terms raise a score.
         """
+        require_terms(known_terms, max_edits)
         labelled = examples.select(whole_text().alias("text"), (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
         distinct = materialize(labelled.distinct())
-        scanner = _Scanner(tuple(dict.fromkeys([*known_terms, *_telling_terms(distinct, max_terms)])), max_edits, context)
-        Lexicon(scanner.terms, max_edits)
-        log.info("The lexicon has %d terms", len(scanner.terms))
+        terms = tuple(dict.fromkeys([*known_terms, *_telling_terms(distinct, max_terms)]))
+        scanner = _Scanner(terms, max_edits, context)
+        log.info("The lexicon has %d terms", len(terms))
 
         sample = bounded_sample(distinct, max_examples)
-        scanned = annotate(sample, scanner.scan, "length double, features array<int>, evidence array<double>", slice_bytes=BATCH_BYTES)
+        scanned = annotate(sample, scanner.scan, _EVIDENCE, slice_bytes=BATCH_BYTES)
         table = scanned.drop("text").toArrow()
-        evidence = _Evidence.of({name: table[name].combine_chunks() for name in table.column_names}, 2 * len(scanner.terms) + 2)
-        return cls(scanner, _fit_weights(evidence, table["toxic"].to_numpy(), len(scanner.terms)))
+        columns = {name: table[name].combine_chunks() for name in table.column_names}
+        evidence = _Evidence.of(columns, 2 * len(terms) + 2)
+        return cls(scanner, _fit_weights(evidence, table["toxic"].to_numpy(), len(terms)))
 
     @property
     def terms(self) -> tuple[str, ...]:
@@ -231,7 +238,8 @@ def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
     cuts = words.df.where(f"length(term) >= {shortest}").withColumn(
         "letters", F.expr(f"explode(sequence({shortest}, least({longest}, length(term))))")
     )
-    stems = cuts.groupBy(F.expr(f"concat(left(term, letters), '{STEM}') AS term")).agg(*sums, F.max("toxic").alias("most"))
+    by_stem = cuts.groupBy(F.expr(f"concat(left(term, letters), '{STEM}') AS term"))
+    stems = by_stem.agg(*sums, F.max("toxic").alias("most"))
     # A stem is worth having only if no single word accounts for most of it.
     candidates = words.df.unionByName(stems.where("2 * most <= toxic").drop("most"))
 
@@ -253,7 +261,8 @@ def _fit_weights(evidence: _Evidence, toxic: np.ndarray, terms: int, steps: int
     for _ in range(steps):
         prior[misspelt] = MISSPELT_SHARE * weights[exact]
         errors = (evidence.probabilities(weights) - toxic)[evidence.rows]
-        gradient = np.bincount(evidence.columns, errors * evidence.values, len(weights)) + PRIOR_PRECISION * (weights - prior)
+        gradient = PRIOR_PRECISION * (weights - prior)
+        gradient += np.bincount(evidence.columns, errors * evidence.values, len(weights))
         step = np.clip(step * np.where(direction * gradient > 0, 1.2, 0.5), 1e-6, 0.5)
         direction = np.sign(gradient)
         weights -= step * direction
