@@ -3,8 +3,12 @@
 Each stage takes what the one before it kept. `sf_dir` holds the tables that `viewkin.llm.jobs` describes.
 The stages treat nulls, empty and long texts, repeated rows and empty tables as their operators do. All but
 the last return their input's columns unchanged, whatever these are called.
+
+    python corpus_pipeline.py /data/tables /data/shards
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewkin.llm import jobs
@@ -13,8 +17,9 @@ from viewkin.llm.documents import packed
 from viewkin.llm.jaccard import JaccardJoin
 from viewkin.llm.mixing import fit_mixture
 from viewkin.llm.quality import judge_quality
-from viewkin.llm.sharding import assign_shards
-from viewkin.sources.scratch import Passes, materialize
+from viewkin.llm.sharding import assign_shards, write_shards
+from viewkin.session import build_session
+from viewkin.sources.scratch import Passes, materialize, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with passes.next():
             docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    options, spark = parser.parse_args(), build_session()
+    with scratch_scope(spark):
+        write_shards(run(spark, options.tables), options.output)
+
+
+if __name__ == "__main__":
+    main()
