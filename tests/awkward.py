@@ -82,7 +82,9 @@ def tables(seed=1):
         "erasure_requests": [(n, moment(), name) for n, name in enumerate(["C1", "C1", "", None, "c2", "unknown"])],
         "model_versions": [
             (date(2025, 3, day), *pair)
-            for day, pairs in enumerate([[("P1", "P1", 0.5)], model, model[:5], model[1:], [*model, ("X", "Y", 2.0)]], 3)
+            for day, pairs in enumerate(
+                [[("P1", "P1", 0.5)], model, model[:5], model[1:], [*model, ("X", "Y", 2.0)]], 3
+            )
             for pair in pairs
         ],
     }

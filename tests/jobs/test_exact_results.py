@@ -22,7 +22,9 @@ def spark_type(name):
 @pytest.mark.parametrize("run", CASES, indirect=True, ids="-".join)
 def test_job_matches_its_sql(run):
     expected = duck(run.folder).sql(STATED[run.job])
-    assert list(run.types.items()) == [(name, spark_type(str(kind))) for name, kind in zip(expected.columns, expected.types)]
+    assert list(run.types.items()) == [
+        (name, spark_type(str(kind))) for name, kind in zip(expected.columns, expected.types)
+    ]
     assert_same_rows(run.rows, expected.fetchall())
 
 

@@ -66,7 +66,9 @@ def trained_lists(pairs, k):
 
 
 def from_history(basket, lists):
-    votes = grouped((item, (product, score)) for product in basket for item, score in lists[product] if item not in basket)
+    votes = grouped(
+        (item, (product, score)) for product in basket for item, score in lists[product] if item not in basket
+    )
     totals = {item: sum(score for _, score in own) for item, own in votes.items()}
     leading = best({item: round(total, 9) for item, total in totals.items()}, 10)
     return [(item, totals[item], best(dict(votes[item]), 1)[0][0]) for item, _ in leading]
@@ -89,7 +91,9 @@ def weighted_model(weights):
 def spellings(column):
     capitals = str.maketrans(string.ascii_lowercase, string.ascii_uppercase)
     keys = [row[column] for row in TABLES["interactions"] if row[column] is not None]
-    return {base: Counter(own) for base, own in grouped((key.strip(" \t").translate(capitals), key) for key in keys).items()}
+    return {
+        base: Counter(own) for base, own in grouped((key.strip(" \t").translate(capitals), key) for key in keys).items()
+    }
 
 
 @answer
@@ -126,7 +130,9 @@ def replay_requests_by_refresh():
 
 @answer
 def refresh_interval_tradeoff():
-    arrivals = [min(times) for pair, times in grouped((v[3:], v.arrived_at) for v in VIEWS).items() if pair not in CELLS]
+    arrivals = [
+        min(times) for pair, times in grouped((v[3:], v.arrived_at) for v in VIEWS).items() if pair not in CELLS
+    ]
     for span in (timedelta(seconds=seconds) for seconds in (120, 600, 3600, 21600, 86400)):
         waits = [span - (time - datetime(1970, 1, 1)) % span for time in arrivals]
         fallbacks = 0
@@ -170,7 +176,9 @@ def recommendation_exposure():
 def cold_start_demand():
     for product, customers in grouped((product, customer) for *_, customer, product in ASKED).items():
         if product not in LISTS:
-            yield product, len(customers), len(set(customers)), product in CATALOG, any(product in pair for pair in SHARED)
+            yield product, len(customers), len(set(customers)), product in CATALOG, any(
+                product in pair for pair in SHARED
+            )
 
 
 @answer
@@ -190,7 +198,9 @@ def listed_product_recommendations():
     partners = partners_in(TABLES["stored_similarity"])
     for request, time, _, product in ASKED:
         offered = {item for item, day in CATALOG.items() if day is None or day <= time.date()}
-        yield from ranked((request,), best({item: partners[product][item] for item in offered & set(partners[product])}, 3))
+        yield from ranked(
+            (request,), best({item: partners[product][item] for item in offered & set(partners[product])}, 3)
+        )
 
 
 @answer
@@ -240,7 +250,9 @@ def association_scores():
 
 @answer
 def frequent_product_sets():
-    sets = Counter(own for basket in BASKETS.values() for size in (2, 3, 4) for own in combinations(sorted(basket), size))
+    sets = Counter(
+        own for basket in BASKETS.values() for size in (2, 3, 4) for own in combinations(sorted(basket), size)
+    )
     return [(list(products), len(products), count) for products, count in sets.items() if count >= 5]
 
 
@@ -314,7 +326,10 @@ def basket_cost_profile():
 
 
 # Keys are numbered in their own order.
-INDEX = {kind: {key: at for at, key in enumerate(sorted(keys))} for kind, keys in (("customer", BASKETS), ("product", AUDIENCES))}
+INDEX = {
+    kind: {key: at for at, key in enumerate(sorted(keys))}
+    for kind, keys in (("customer", BASKETS), ("product", AUDIENCES))
+}
 
 
 @answer
@@ -331,7 +346,9 @@ def extend_dictionaries():
 
 @answer
 def encode_interactions():
-    return [(customer, product, INDEX["customer"][customer], INDEX["product"][product], 1.0) for customer, product in CELLS]
+    return [
+        (customer, product, INDEX["customer"][customer], INDEX["product"][product], 1.0) for customer, product in CELLS
+    ]
 
 
 @answer

@@ -41,7 +41,8 @@ def test_the_options_reach_the_store_and_the_answers(spark, shop):
     store = ["--store", str(shop / "store")]
     (shop / "bus" / "repeats.txt").write_text("C1,P101\nC4,P234\nbroken\n")
     stream = ["--stream-format", "text", "--stream-option", f"path={shop / 'bus'}", "--drain"]
-    main(["run", *store, "--history", str(shop / "history.csv"), *stream, "--unique", "--threshold", "0.2", "--keep-models", "1"])
+    options = ["--unique", "--threshold", "0.2", "--keep-models", "1"]
+    main(["run", *store, "--history", str(shop / "history.csv"), *stream, *options])
     stored = Store(spark, str(shop / "store"))
     assert stored.interactions.read().count() == 10 and len(stored.model.parts()) == 1
 
@@ -49,7 +50,9 @@ def test_the_options_reach_the_store_and_the_answers(spark, shop):
     requests = write_parquet(shop / "requests.parquet", log, "request_id int, method string, query string")
     main(["answer", *store, requests, "--output", str(shop / "responses"), "--unseen-only", "--popular-fallback"])
     messages = [row.message for row in spark.read.parquet(str(shop / "responses")).orderBy("request_id").collect()]
-    assert [re.findall(r"(P\d+) \(", text) for text in messages] == [["P131", "P121", "P234"], ["P101", "P234", "P131"], []]
+    assert [re.findall(r"(P\d+) \(", text) for text in messages] == [
+        ["P131", "P121", "P234"], ["P101", "P234", "P131"], []
+    ]
 
 
 def test_bad_options_are_refused_before_anything_is_written(spark, shop):

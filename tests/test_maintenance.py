@@ -47,7 +47,9 @@ def test_the_stored_model_equals_a_full_training_after_each_day(spark, tmp_path)
         known += pairs
         assert_same_rows(online.model.read(version).select("p1", "p2", "value"), brute_force_model(known))
     assert [online.model.appended(version - 1, version).count() for version in (2, 3)] == [4, 4]
-    assert Counter(row.changed_on for row in online.model.read().collect()) == {None: 4, at(0).date(): 3, at(1440).date(): 4}
+    assert Counter(row.changed_on for row in online.model.read().collect()) == {
+        None: 4, at(0).date(): 3, at(1440).date(): 4
+    }
 
 
 def test_an_interrupted_erasure_subtracts_nothing_twice_and_leaves_no_copy(spark, tmp_path):
@@ -93,7 +95,9 @@ def test_a_failed_version_gives_way_to_the_last_good_one(spark, tmp_path):
 
 
 @pytest.mark.parametrize("new_process", [False, True])
-def test_storage_stays_bounded_over_many_starts_and_the_archive_misses_nothing(spark, tmp_path, monkeypatch, new_process):
+def test_storage_stays_bounded_over_many_starts_and_the_archive_misses_nothing(
+    spark, tmp_path, monkeypatch, new_process
+):
     archive, stored = str(tmp_path / "archive"), [("C", "P")] * 11
     for run, pair in enumerate(stored):
         if new_process:

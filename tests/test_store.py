@@ -78,7 +78,9 @@ def test_loader_and_audit_agree_on_control_characters_and_byte_order_marks(spark
 
 def test_one_large_file_is_spread_over_tasks_when_nothing_may_be_broadcast(spark, history, tmp_path):
     (tmp_path / "history" / "large.csv").write_text("PRODUCT,CUSTOMER\n" + "".join(f"P{n},C\n" for n in range(20_000)))
-    spark = session_with(spark, AS_PARTITIONED | {"spark.viewkin.broadcastBytes": "0", "spark.viewkin.hotKeyRows": "200"})
+    spark = session_with(
+        spark, AS_PARTITIONED | {"spark.viewkin.broadcastBytes": "0", "spark.viewkin.hotKeyRows": "200"}
+    )
     assert largest_share(read_history(spark, history).records) < 0.25
 
 

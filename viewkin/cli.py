@@ -60,7 +60,8 @@ def _recommend(spark: SparkSession, options: argparse.Namespace) -> None:
 def _answer(spark: SparkSession, options: argparse.Namespace) -> None:
     with scratch_scope(spark):
         requests = spark.read.load(options.requests, options.format)
-        application = _trained(spark, options, unseen_only=options.unseen_only, popular_fallback=options.popular_fallback)
+        chosen = {"unseen_only": options.unseen_only, "popular_fallback": options.popular_fallback}
+        application = _trained(spark, options, **chosen)
         application.respond(requests).write.save(options.output, options.format)
 
 

@@ -88,7 +88,8 @@ def _baskets_of(views: Measured, seen: DataFrame) -> DataFrame:
 def _with_gains(counts: DataFrame, gains: DataFrame, key: list[str], name: str) -> DataFrame:
     """Each key's count before the merge, and its `gains` by day."""
     by_key = gains.groupBy(key).agg(F.expr(f"collect_list(struct(day, {name} AS gain)) AS gains"))
-    return counts.join(by_key, key, "full").selectExpr(*key, f"nvl({name}, 0) AS {name}", "nvl(gains, array()) AS gains")
+    either = counts.join(by_key, key, "full")
+    return either.selectExpr(*key, f"nvl({name}, 0) AS {name}", "nvl(gains, array()) AS gains")
 
 
 def _changed_on(day: date, pairs: DataFrame, products: Measured) -> DataFrame:

@@ -123,7 +123,8 @@ def compare_refresh_intervals(
         return each.selectExpr("*", "interval_seconds * 1000000L AS span", "time - pmod(time, span) AS last_refresh")
 
     costs = by_interval(cells.where(F.col("time") > _ALWAYS)).groupBy("interval_seconds").agg(
-        F.count_distinct("last_refresh").alias("trainings"), F.expr("avg(last_refresh + span - time) / 1e6 AS mean_wait")
+        F.count_distinct("last_refresh").alias("trainings"),
+        F.expr("avg(last_refresh + span - time) / 1e6 AS mean_wait"),
     )
     asked = with_both_keys(requests).select("request_id", "product", microseconds("requested_at").alias("time"))
     answers = by_interval(lookup(asked, ready, "product", "left")).groupBy("interval_seconds").agg(

@@ -69,7 +69,8 @@ def _keys(baskets: DataFrame, products: Measured, signature: int) -> DataFrame:
     """`(id1, size, key, products)`: each single product, and the hashed sets of 2 or 3 `products` of the signature."""
     cells = baskets.selectExpr("id AS id1", "size", "explode(members) AS j")
     weighted = lookup(cells, products, "j").withColumn("draw", -F.log1p(-lot("product")) / F.col("n"))
-    drawn = top_k(weighted.drop("product", "n"), "id1", ["draw", "j"], signature).repartition(task_count(cells.sparkSession), "id1")
+    sample = top_k(weighted.drop("product", "n"), "id1", ["draw", "j"], signature)
+    drawn = sample.repartition(task_count(cells.sparkSession), "id1")
     signatures = drawn.groupBy("id1", "size").agg(F.expr("sort_array(collect_list(j)) AS members"))
     # A set of two repeats its last product.
     sets = (

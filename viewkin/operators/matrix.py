@@ -155,15 +155,17 @@ class _Giants:
         if at_most < 1 or matrix.large_baskets.totals["largest"] <= threshold:
             return
         largest = matrix.large_baskets.df.where(f"size > {threshold}").orderBy(F.desc("size"), "customer")
-        in_order = largest.limit(min(at_most, MAX_GIANTS)).selectExpr("sort_array(collect_list(struct(-size, customer))) all")
-        bits = measure(in_order.selectExpr("posexplode(all.customer) AS (bit, customer)"))
+        candidates = largest.limit(min(at_most, MAX_GIANTS))
+        in_order = candidates.selectExpr("sort_array(collect_list(struct(-size, customer))) AS giants")
+        bits = measure(in_order.selectExpr("posexplode(giants.customer) AS (bit, customer)"))
         members = lookup(matrix.numbered_cells(), bits, "customer")
         self._members = materialize(members.groupBy("j").agg(F.expr("sort_array(collect_list(bit)) AS bits")))
         self._count = self._most_saving_count(bits.rows) if best else bits.rows
         if self._count:
             words = (f"aggregate(bits, 0L, (w, b) -> w | if(b DIV 64 = {at}, 1L << b, 0))" for at in self._words())
             self._masks = measure(self._members_of(self._count).selectExpr("j", f"array({', '.join(words)}) AS mask"))
-            self.rest = replace(matrix, cells=lookup(matrix.cells, bits.where(f"bit < {self._count}"), "customer", "left_anti"))
+            chosen = bits.where(f"bit < {self._count}")
+            self.rest = replace(matrix, cells=lookup(matrix.cells, chosen, "customer", "left_anti"))
 
     def with_contenders(self, pairs: DataFrame) -> DataFrame:
         """Add the pairs that could be among a product's best though they share only giant baskets.
@@ -174,7 +176,8 @@ class _Giants:
         if not self._count:
             return pairs
         members = self._members_of(self._count)
-        masks = materialize(top_k(members, "bits", ["j"], self._best).groupBy("bits").agg(F.collect_list("j").alias("rarest")))
+        rarest = top_k(members, "bits", ["j"], self._best)
+        masks = materialize(rarest.groupBy("bits").agg(F.collect_list("j").alias("rarest")))
         by_bit = masks.selectExpr("explode(bits) AS bit", "array_min(rarest) AS mask")
         meeting = grid_join(by_bit, by_bit.withColumnRenamed("mask", "other"), "bit").select("mask", "other").distinct()
         partners = lookup(meeting, masks.selectExpr("array_min(rarest) AS other", "explode(rarest) AS b"), "other")
@@ -200,7 +203,8 @@ class _Giants:
     def _most_saving_count(self, candidates: int) -> int:
         counts = sorted({candidates, *(2**power for power in range(candidates.bit_length()))})
         tried = self._members.withColumn("giants", F.explode(F.lit(counts))).where("bits[0] < giants")
-        masks = dict(tried.groupBy("giants").agg(F.expr("count(DISTINCT xxhash64(filter(bits, b -> b < giants)))")).collect())
+        distinct_masks = F.expr("count(DISTINCT xxhash64(filter(bits, b -> b < giants)))")
+        masks = dict(tried.groupBy("giants").agg(distinct_masks).collect())
         sizes = [size for _, size in sorted(self._members.select(F.explode("bits")).groupBy("col").count().collect())]
 
         def saved_pairs(count: int) -> float:

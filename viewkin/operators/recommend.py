@@ -151,8 +151,9 @@ def attach_or_popular(rows: DataFrame, model: DataFrame, interactions: DataFrame
     """Like `ServingLists.attach`, with the most popular other products as the fallback."""
     popular = [row.product for row in most_popular(product_audiences(interactions), k + 1).collect()]
     others = F.filter(F.lit(popular).cast("array<string>"), lambda item: ~item.eqNullSafe(F.col("product")))
+    spare = unscored_entries(F.slice(others, 1, k))
     return lookup(rows, pack_lists(top_partners(model, k), "product"), "product", "left").withColumns(
-        {"fallback": F.col("entries").isNull(), "entries": F.coalesce("entries", unscored_entries(F.slice(others, 1, k)))}
+        {"fallback": F.col("entries").isNull(), "entries": F.coalesce("entries", spare)}
     )
 
 

@@ -91,13 +91,15 @@ def _shortlist(matrix: ViewMatrix, blocks: Measured, sample_size: int, k: int) -
     # Most partners are met once, and of those only the rarest, which sort first, can score well.
     rarest = f"array_max(slice(array_distinct(slice(met, 1, int({k + 1} * drawn))), 1, {k + 1})) AS rare_enough"
     meetings = samples.selectExpr("*", rarest).selectExpr("*", "posexplode(met) AS (place, other)").where("other != j")
-    notable = meetings.withColumn("again", F.expr("other <=> get(met, place - 1)")).where("again OR other <= rare_enough")
+    marked = meetings.withColumn("again", F.expr("other <=> get(met, place - 1)"))
+    notable = marked.where("again OR other <= rare_enough")
     counts = notable.groupBy("j", "other", F.expr("drawn = n AS is_exact")).agg(
         F.expr("1 + count_if(again) * max(n / drawn) AS co")
     )
     sized = lookup(counts, matrix.products.select("j AS other", "n"), "other")
     best = top_k(sized.withColumn("guess", F.expr("least(co, n) / sqrt(n)")), "j", [F.desc("guess"), "other"], 2 * k)
-    pairs = best.where(f"rank <= {k} OR NOT is_exact").groupBy(F.expr("least(j, other) j1"), F.expr("greatest(j, other) j2"))
+    listed = best.where(f"rank <= {k} OR NOT is_exact")
+    pairs = listed.groupBy(F.expr("least(j, other) AS j1"), F.expr("greatest(j, other) AS j2"))
     return pairs.agg(F.expr("max(if(is_exact, bigint(co), NULL)) AS co"))
 
 

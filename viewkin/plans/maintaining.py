@@ -80,13 +80,15 @@ def store_retention(spark: SparkSession, data_dir: str, models: int = 2) -> Data
     store, views, days = Store(spark, path), inputs.replay("view_stream"), {}
     store.interactions.append(inputs["interactions"])
     for day in _days(inputs["view_stream"], "arrived_at"):
-        views.release_where(f"arrived_at >= TIMESTAMP_NTZ '{day}' AND arrived_at < TIMESTAMP_NTZ '{day}' + INTERVAL 1 DAY")
+        midnight = f"TIMESTAMP_NTZ '{day}'"
+        views.release_where(f"arrived_at >= {midnight} AND arrived_at < {midnight} + INTERVAL 1 DAY")
         keep_model_current(views.stream(), Store(spark, path), drain=True, keep_models=models).awaitTermination()
         days[store.model.version()] = day
 
     held = with_both_keys(store.interactions.read()).selectExpr("'store' AS kind", "date(NULL) AS day", "product")
     for part in store.model.parts():
-        held = held.union(partners(store.model.read(part.version)).select(F.lit("model"), F.lit(days[part.version]), "product"))
+        listed = partners(store.model.read(part.version))
+        held = held.union(listed.select(F.lit("model"), F.lit(days[part.version]), "product"))
     return held.groupBy(held.columns).agg(F.count("*").alias("entries"))
 
 

@@ -16,7 +16,13 @@ from viewkin.sources.scratch import materialize
 from viewkin.sources.streams import backfill
 from viewkin.sources.tables import Table, TotalsTable
 from viewkin.store import Store
-from viewkin.streaming.ingest import DEFAULT_REFRESH_SECONDS, PAIR_COUNTS, append_views, count_online, keep_model_current
+from viewkin.streaming.ingest import (
+    DEFAULT_REFRESH_SECONDS,
+    PAIR_COUNTS,
+    append_views,
+    count_online,
+    keep_model_current,
+)
 
 PRUNED_MODEL = "product string, rank int, item string, co bigint, score double"
 CRAWLERS = "customer string, products bigint"

@@ -43,7 +43,8 @@ class Releases:
                 log.warning("Model %s is rolled back: %s", name, failure)
                 self._model.replace(before, f"{name}-undone")
             outcome = (F.lit(value) for value in (name, failure, self.serving() if failure else name))
-            self.checks.append(self.checks.spark.range(0, 1, 1, 1).select(*outcome).toDF("name", "failure", "serving"), name)
+            record = self.checks.spark.range(0, 1, numPartitions=1).select(*outcome)
+            self.checks.append(record.toDF("name", "failure", "serving"), name)
         return self.checks.read().where(F.col("name") == name).first().failure is None
 
 

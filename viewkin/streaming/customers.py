@@ -50,7 +50,8 @@ class RecentViews:
         def remember(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
             latest = list(zip(*state.get)) if state.exists else []
             for chunk in chunks:
-                in_order = sorted([*latest, *zip(*(chunk[name].tolist() for name in ("time", "message_id", "product")))])
+                arrived = zip(*(chunk[name].tolist() for name in ("time", "message_id", "product")))
+                in_order = sorted([*latest, *arrived])
                 latest = sorted({view[-1]: view for view in in_order}.values(), reverse=True)[:remembered]
             state.update(tuple(map(list, zip(*latest))))
             yield pd.DataFrame({"customer": key, "recent": [[product for *_, product in latest]]})

@@ -54,7 +54,10 @@ class IngestHealth:
     def _update(self, entries: DataFrame, label: str) -> None:
         changes = entries.where("hour IS NOT NULL").selectExpr("hour AS hour_start", "rows AS deliveries")
         messages = entries.where("message IS NOT NULL AND size(sightings) = 1").selectExpr(
-            "sightings[0].hour AS hour_start", "1 AS messages", "int(message.unusable) unusable", "int(message.late) late"
+            "sightings[0].hour AS hour_start",
+            "1 AS messages",
+            "int(message.unusable) AS unusable",
+            "int(message.late) AS late",
         )
         # A pair counts in its earliest hour, and no longer in the one that earlier batches took for that.
         counted_in = "array_min(filter(sightings, s -> s.batch < this_batch).hour)"
