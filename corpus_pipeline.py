@@ -28,8 +28,12 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of copies and near copies."""
-    return JaccardJoin.of(docs).deduplicated()
+    """Keep one row, that with the smallest id, of each group of copies and near copies. The join's index is freed."""
+    passes = Passes(spark)
+    with passes.next():
+        join = JaccardJoin.of(docs)
+    with passes.next():
+        return join.deduplicated()
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
