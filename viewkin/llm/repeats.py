@@ -13,7 +13,7 @@ anchor. Equal windows have equal anchors, hence:
 
 import logging
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 from itertools import groupby
 from typing import Any, NamedTuple
 
@@ -34,7 +34,7 @@ from viewkin.llm.arrays import (
     span_hashes,
     text_bytes,
 )
-from viewkin.llm.documents import KEY, annotate, attach, packed, total_bytes, unpacked, whole_text, with_key
+from viewkin.llm.documents import KEY, annotate, packed, total_bytes, unpacked, whole_text, with_key
 from viewkin.llm.parcels import PARCELS, Blocks, delivered, per_block, records, send
 from viewkin.llm.suffix_array import suffix_array
 from viewkin.session import task_count
@@ -77,8 +77,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     with shuffles_freed(docs.sparkSession):
         # Each span is one number, start and end, to keep the table small.
         span = F.expr(f"shiftleft(bigint(start), 32) + start + windows + {length - 1}")
-        spans = measure(_repeated_windows(docs, length).groupBy(KEY).agg(F.collect_set(span).alias("spans")))
-    marked = attach(with_key(docs, packed(docs.drop("text")), "text"), spans, "left")
+        spans = materialize(_repeated_windows(docs, length).groupBy(KEY).agg(F.collect_set(span).alias("spans")))
+    marked = with_key(docs, packed(docs.drop("text")), "text").join(spans, KEY, "left")
     schema = "n_bytes bigint, removed array<struct<start: int, end: int>>, kept_bytes binary, mended string"
     cut = annotate(marked, _cut, schema, "spans").withColumn("text", F.coalesce("mended", "text"))
     return unpacked(cut, "text", "n_bytes", "removed", "kept_bytes")
@@ -103,7 +103,7 @@ def _repeated_windows(docs: DataFrame, length: int) -> DataFrame:
         found.append(pieces.df.where(f"verdict = {_REPEATED}").select(_PLACE))
         windows = pieces.totals["crowded"]
         if windows or pieces.totals["sorted"]:
-            fetched = materialize(_with_bytes(pieces.df.where(f"verdict != {_REPEATED}"), texts, length))
+            fetched = materialize(_with_bytes(pieces.df.where(f"verdict != {_REPEATED}"), to_cut, length))
             found.append(_repeats_among_pieces(fetched.where(f"verdict = {_OPEN}"), length, anchor_length))
             to_cut = fetched.where(f"verdict = {_CROWDED}")
         if not windows:
@@ -134,7 +134,7 @@ def _judged_pieces(stretches: DataFrame, length: int, anchor_length: int, blocks
         judged = np.concatenate([still_open[_shares_anchor(still_open) & (still_open["windows"] > 0)], settled])
         yield pa.record_batch({name: judged[name] for name in [*_PLACE, "lead", "verdict"]})
 
-    sent = stretches.select(*KEY, "start", "data").mapInArrow(cut, PARCELS)
+    sent = stretches.select(*KEY, "start", "data").sortWithinPartitions(*KEY, "start").mapInArrow(cut, PARCELS)
     return per_block(blocks, judge, delivered(blocks, sent, combine), schema=f"{_PLACES}, lead int, verdict tinyint")
 
 
@@ -185,7 +185,7 @@ def _shares_anchor(pieces: np.ndarray) -> np.ndarray:
 
 
 def _settle(pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Split any subset of the pieces into those still open, at most `MAX_PIECES` per anchor, and those with a verdict."""
+    """Split any subset of the pieces into those still open, at most `MAX_PIECES` per anchor, and those settled."""
     is_open = pieces["verdict"] == _OPEN
     contested = is_open & _shares_anchor(pieces)
     rivals = pieces.compress(contested)
@@ -215,10 +215,20 @@ def _joined(settled: np.ndarray) -> np.ndarray:
     return joined
 
 
-def _with_bytes(pieces: DataFrame, texts: DataFrame, length: int) -> DataFrame:
-    wanted = measure(pieces.groupBy(KEY).agg(F.expr("collect_set(struct(start, windows, lead, verdict)) AS pieces")))
-    listed = attach(texts, wanted).selectExpr(*KEY, "inline(pieces)", "data")
-    return listed.withColumn("data", F.expr(f"substring(data, start + 1, windows + {length - 1})"))
+def _with_bytes(pieces: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
+    """Add each piece's `data`. A piece that was joined from several stretches comes in as many parts."""
+    section = F.expr(f"start DIV {STRETCH} AS section")
+    wanted = pieces.groupBy(*KEY, section).agg(F.expr("collect_set(struct(start, windows, lead, verdict)) AS pieces"))
+    found = stretches.select(*KEY, section, F.col("start").alias("first"), "data").join(wanted, [*KEY, "section"])
+    parts = found.withColumn("piece", F.explode("pieces")).selectExpr(
+        *KEY,
+        "greatest(piece.start, first) AS start",
+        f"least(piece.start + piece.windows, first + length(data) - {length - 1}) - start AS windows",
+        "piece.start + piece.lead - start AS lead",
+        "piece.verdict",
+        f"substring(data, start - first + 1, windows + {length - 1}) AS data",
+    )
+    return parts.where("windows > 0")
 
 
 class _Piece(NamedTuple):
@@ -266,20 +276,24 @@ def _later_windows(pieces: list[_Piece], width: int) -> pa.RecordBatch:
     symbols = np.frombuffer(b"".join(map(b"\0".join, zip(befores, afters))), np.uint8).astype(np.int32)
     symbols[offsets + leads] = 255 + np.cumsum(changes(np.array(anchors, object)))
 
-    is_window = np.zeros(len(symbols), bool)
-    is_window[ranges(offsets, lengths - width + 1)] = True
-    order = suffix_array(symbols)
-    order = order[is_window[order]]
-    contents = np.lib.stride_tricks.sliding_window_view(symbols, width)[order]
-    firsts = np.flatnonzero(np.append(True, (contents[1:] != contents[:-1]).any(axis=1)))
-    is_window[np.minimum.reduceat(order, firsts)] = False
-
-    later = np.flatnonzero(is_window)
-    owners = np.searchsorted(offsets, later, side="right") - 1
-    runs = run_starts(later - np.arange(len(later)), owners)
-    owners = owners[runs]
-    places = (np.array(starts)[owners] + later[runs] - offsets[owners], np.diff(runs, append=len(later)))
-    columns = [np.array(ids)[owners], np.array(text_hashes)[owners], *(column.astype(np.int32) for column in places)]
+    counts = lengths - width + 1
+    window_at = np.full(len(symbols), -1)
+    window_at[ranges(offsets, counts)] = np.arange(counts.sum())
+    suffixes = suffix_array(symbols)
+    suffixes = suffixes[window_at[suffixes] >= 0]
+    contents = np.lib.stride_tricks.sliding_window_view(symbols, width)[suffixes]
+    differs = np.append(True, (contents[1:] != contents[:-1]).any(axis=1))
+
+    # Pieces from repeated rows may overlap, so windows are compared by their place in the corpus.
+    ids, text_hashes, owners = np.array(ids), np.array(text_hashes), np.repeat(np.arange(len(pieces)), counts)
+    starts = ranges(np.array(starts), counts)
+    places = (np.cumsum(changes(ids, text_hashes))[owners] << 32 | starts)[window_at[suffixes]]
+    earliest = np.minimum.reduceat(places, np.flatnonzero(differs))[np.cumsum(differs) - 1]
+    later = np.sort(window_at[suffixes[places > earliest]])
+
+    runs = run_starts(later - np.arange(len(later)), owners[later])
+    firsts, sizes = later[runs], np.diff(runs, append=len(later))
+    columns = [ids[owners[firsts]], text_hashes[owners[firsts]], np.int32(starts[firsts]), np.int32(sizes)]
     return pa.record_batch(columns, names=_PLACE)
 
 
