@@ -230,7 +230,7 @@ def _cheapest_boundary(prefixes: DataFrame) -> int:
     rarer shingle has; the geometric mean stands in for that.
     """
     by_lists = f"aggregate(prefix, 0D, (cost, s) -> cost + {KEY_COST} + s.sets / 2)"
-    each_subset = f"(s, at) -> (size(longer_prefix) - at - 1) * ({KEY_COST} + sqrt(s.sets))"
+    each_subset = f"(s, at) -> (size(longer_prefix) - at - 1) * ({KEY_COST} + sqrt(s.sets) / 2)"
     by_subsets = f"aggregate(transform(longer_prefix, {each_subset}), 0D, (a, b) -> a + b)"
     classes = prefixes.where(f"size <= {LARGEST_BOUNDARY}").groupBy(F.expr("int(ceil(log2(size)))"))
     boundary, saved, most_saved = 0, 0.0, 0.0
