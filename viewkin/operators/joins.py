@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FractionalType, MapType
+from pyspark.sql.types import ArrayType, DataType, FractionalType, MapType, StructType
 
 from viewkin.functions.hashing import lot
 from viewkin.session import BLOCK_SIZE, BROADCAST_BYTES, HOT_KEY_ROWS, task_count
@@ -130,9 +130,15 @@ def _pieces(rows: Column, piece_size: int) -> Column:
     return F.greatest(F.lit(1), F.least(F.ceil(rows / piece_size), F.lit(MAX_PIECES))).cast("int")
 
 
-def _stable_columns(rows: DataFrame) -> list[str]:
+def _stable_columns(rows: DataFrame) -> list[Column]:
     """The columns that a retried task computes identically. Sums and lists may come in another order."""
-    return [f.name for f in rows.schema if not isinstance(f.dataType, (FractionalType, ArrayType, MapType))]
+
+    def leaves(column: Column, kind: DataType) -> list[Column]:
+        if isinstance(kind, StructType):
+            return [leaf for field in kind for leaf in leaves(column[field.name], field.dataType)]
+        return [] if isinstance(kind, (FractionalType, ArrayType, MapType)) else [column]
+
+    return [leaf for field in rows.schema for leaf in leaves(F.col(field.name), field.dataType)]
 
 
 def _own_piece(rows: DataFrame, pieces: str) -> Column:

@@ -162,7 +162,7 @@ class Table:
         needed = {part for version in newest for part in _live([part for part in parts if part.version <= version])}
         since = newest[-1] - 1 if appends_after is None else min(appends_after, newest[-1] - 1)
         needed |= {part for part in parts if part.mode == "append" and part.version > since}
-        needed |= {part for part in started if part.version >= newest[-1] and part not in self._complete}
+        needed |= {part for part in set(started) - set(parts) if part.version >= newest[-1]}
         return [self._folder(part) for part in started if part not in needed and not self._remove(part)]
 
     def _remove(self, part: Part) -> bool:
