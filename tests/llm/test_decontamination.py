@@ -47,7 +47,15 @@ def test_equal_hashes_of_different_words_are_no_hit(monkeypatch):
     monkeypatch.setattr(decontamination, "window_hashes", lambda hashes, width: np.zeros_like(hashes[width - 1 :]))
     index = decontamination._index(pa.table({"item_id": ["1"], "text": ["b c"]}), 10)
     words = split_words(pa.array(["a b", "c a b, c"]), LETTERS_AND_DIGITS)
-    assert list(decontamination._confirmed_hits(index, words)) == [(1, 4, 8, "1")]
+    assert list(decontamination._confirmed_hits(index, words)) == [(1, 4, 8, {"1"})]
+
+
+def test_a_window_that_is_common_on_both_sides_is_not_paired_up(spark):
+    # Paired up, the 100,000 occurrences on each side would make ten billion comparisons.
+    benchmark = table(spark, [(item, "0 " * 109) for item in range(1000)], ITEMS)
+    found = find_leaks(documents(spark, numbered(["clean " + "0, " * 100_009])), benchmark).first()
+    assert (found.n_words, found.n_hit, len(found.spans)) == (100_010, 100_009, 1)
+    assert found.item_ids == sorted(map(str, range(1000)))
 
 
 def test_spans_or_documents_are_removed_and_all_else_stays(spark):

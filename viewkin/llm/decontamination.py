@@ -5,6 +5,7 @@ its documents, and confirms a hit by comparing the words themselves. Nothing is
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 from typing import Any
@@ -85,27 +86,44 @@ def _index(items: pa.Table, width: int) -> dict[str, Any]:
     return {"words": tuple(words), "ids": items["item_id"].to_pylist(), "windows": windows}
 
 
-def _confirmed_hits(index: dict[str, Any], words: Words) -> Iterator[tuple[int, int, int, str | None]]:
-    """The text, the start and end in it, and the item of every occurrence of a window."""
-    items, hashes = Words(*index["words"]), words.hashes()
+def _confirmed_hits(index: dict[str, Any], words: Words) -> Iterator[tuple[int, int, int, frozenset]]:
+    """The text, the start and end in it, and the items of every occurrence of a window.
+
+    Each side's windows are spelt out once, so a window that is common on both sides costs the sum of its
+    occurrences and not their product.
+    """
+    hashes = words.hashes()
     for length, (occupied, keys, firsts) in index["windows"].items():
         windows = window_hashes(hashes, length)
         suspects = np.flatnonzero(occupied[windows & (len(occupied) - 1)])
         suspects = suspects[words.text_of(suspects) == words.text_of(suspects + length - 1)]
-        low, high = (np.searchsorted(keys, windows[suspects], side) for side in ("left", "right"))
-        ours, theirs = np.repeat(suspects, high - low), firsts[ranges(low, high - low)]
-        for our, their, text, item in zip(ours, theirs, words.text_of(ours), items.text_of(theirs)):
-            start, end = words.starts[our], words.ends[our + length - 1]
-            window = items.data[items.starts[their] : items.ends[their + length - 1]]
-            if words.data[start:end].split() == window.split():
-                yield text, start - words.offsets[text], end - words.offsets[text], index["ids"][item]
+        sought, places = np.unique(windows[suspects], return_inverse=True)
+        low, high = (np.searchsorted(keys, sought, side) for side in ("left", "right"))
+        holders = _holders(index, firsts[ranges(low, high - low)], length)
+        matched = suspects[(low < high)[places]]
+        for first, text in zip(matched, words.text_of(matched)):
+            if ids := holders.get(_spelt(words, first, length)):
+                offset = words.offsets[text]
+                yield text, words.starts[first] - offset, words.ends[first + length - 1] - offset, ids
+
+
+def _holders(index: dict[str, Any], firsts: np.ndarray, length: int) -> dict[bytes, frozenset]:
+    """The distinct benchmark windows that start at the words `firsts`, each with the ids of its items."""
+    items, holders = Words(*index["words"]), defaultdict(set)
+    for first, item in zip(firsts, items.text_of(firsts)):
+        holders[_spelt(items, first, length)].add(index["ids"][item])
+    return {window: frozenset(ids) for window, ids in holders.items()}
+
+
+def _spelt(words: Words, first: int, length: int) -> bytes:
+    return b" ".join(words.data[words.starts[first] : words.ends[first + length - 1]].split())
 
 
 def _scan(index: Broadcast, texts: pa.Array, earlier_ids: pa.Array, earlier_spans: pa.Array) -> dict[str, Any]:
     words = split_words(texts, LETTERS_AND_DIGITS)
-    ids, spans = earlier_ids.to_pylist(), earlier_spans.to_pylist()
-    for text, start, end, item in _confirmed_hits(index.value, words):
-        ids[text].append(item)
+    ids, spans, holders = earlier_ids.to_pylist(), earlier_spans.to_pylist(), defaultdict(set)
+    for text, start, end, items in _confirmed_hits(index.value, words):
+        holders[text].add(items)
         spans[text].append({"start": start, "end": end})
 
     n_hit = np.zeros(len(texts), np.int64)
@@ -115,5 +133,5 @@ def _scan(index: Broadcast, texts: pa.Array, earlier_ids: pa.Array, earlier_span
         firsts, stops = merged_spans(*edges.T)
         n_hit[text] = (stops - firsts).sum()
         spans[text] = list(zip(words.starts[firsts] - offset, words.ends[stops - 1] - offset))
-        ids[text] = sorted(set(ids[text]) - {None})
+        ids[text] = sorted(set(ids[text]).union(*holders[text]) - {None})
     return {"n_words": words.counts(), "n_hit": n_hit, "item_ids": ids, "spans": spans}
