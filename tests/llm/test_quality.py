@@ -2,9 +2,11 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, numbered, prose
 from tests.support import assert_same_rows, rows
+from viewkin.llm import quality
 from viewkin.llm.quality import STATISTICS, judge_quality
 
 
@@ -31,6 +33,13 @@ def test_statistics_match_brute_force_on_odd_rows(spark):
     assert judged.columns.count("kept") == 1 and rows(judged.select("host", "row", "`a.b`").distinct()) == [(7, 7, 7)]
 
 
+def test_equal_hashes_of_different_windows_are_no_repeat(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_window_hashes", lambda words: F.array_repeat(F.lit(0), F.size(words) - 7))
+    texts = [prose(0, 50), f"{prose(1, 9)} x {prose(1, 9)} y {prose(2, 7)} z {prose(2, 7)}"]
+    judged = judge_quality(documents(spark, numbered(texts)))
+    assert_same_rows(judged.select("doc_id", "n_repeat_words"), [(0, 0), (1, 18)])
+
+
 def test_each_rule_fails_only_beyond_its_limit(spark):
     twice = f"{prose(1, 15)} between {prose(1, 15)} "
     cases = {

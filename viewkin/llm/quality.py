@@ -7,6 +7,7 @@ fitted to all hosts, so two bad pages do not condemn a small host. Everything ru
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -129,22 +130,45 @@ def text_statistics(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    def covered(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, start: F.struct(window.alias("words"), start.alias("start")))
-        repeats = let(let(F.sort_array(placed), _starts_of_repeats), _words_covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeats).otherwise(0)
+    """Spelling out a window is costly, so only those whose hash occurs twice are compared word for word."""
 
-    starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, covered)).otherwise(0)
+    def spelt(start: Column) -> Column:
+        return _window(F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW))), start)
 
+    def covered(hashes: Column) -> Column:
+        suspects = _starts_of_repeats(F.transform(hashes, _window))
+        repeats = let(_starts_of_repeats(F.transform(suspects, spelt)), _words_covered)
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), repeats).otherwise(0)
 
-def _starts_of_repeats(ordered: Column) -> Column:
-    def has_twin(window: Column, place: Column) -> Column:
-        before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-        return (window["words"] == before["words"]) | (window["words"] == after["words"])
+    return F.when(F.size(words) > REPEAT_WINDOW, let(_window_hashes(words), covered)).otherwise(0)
 
-    return F.sort_array(F.filter(ordered, has_twin)["start"])
+
+def _window_hashes(words: Column) -> Column:
+    """A hash of each window, built from those of shorter runs, so that every word is hashed only once."""
+
+    def widened(step: int, runs: Column) -> Column:
+        later = F.slice(runs, step + 1, F.size(runs))
+        return F.zip_with(runs, later, lambda first, second: F.shiftleft(first, step).bitwiseXOR(second))
+
+    hashes, width = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while step := min(width, REPEAT_WINDOW - width):
+        hashes, width = let(hashes, partial(widened, step)), width + step
+    return F.slice(hashes, 1, F.size(words) - (REPEAT_WINDOW - 1))
+
+
+def _window(key: Column, start: Column) -> Column:
+    return F.struct(key.alias("key"), start.alias("start"))
+
+
+def _starts_of_repeats(windows: Column) -> Column:
+    def twins(ordered: Column) -> Column:
+        def has_twin(window: Column, place: Column) -> Column:
+            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
+            return (window["key"] == before["key"]) | (window["key"] == after["key"])
+
+        return F.filter(ordered, has_twin)
+
+    return F.sort_array(let(F.sort_array(windows), twins)["start"])
 
 
 def _words_covered(starts: Column) -> Column:
