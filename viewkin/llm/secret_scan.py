@@ -15,6 +15,7 @@ import zlib
 from collections import deque
 from collections.abc import Callable, Iterator
 from functools import partial
+from html.entities import html5
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -37,10 +38,12 @@ OPAQUE = "opaque"
 KINDS = (*PATTERNS, OPAQUE)
 
 _PERCENT = r"%[0-9A-Fa-f]{2}"
-# Backslash escapes, numeric character references, invisible characters and full-width forms of ASCII.
+# Backslash escapes, character references, invisible characters and full-width forms of ASCII. NUL counts as
+# invisible, since UTF-16 and UTF-32 pad ASCII with it.
 _ESCAPE = (
     r"\\u[0-9A-Fa-f]{4}|\\U00[0-9A-Fa-f]{6}|\\x[0-9A-Fa-f]{2}|\\[\\/\x22]|&#[xX][0-9A-Fa-f]{1,6};|&#[0-9]{1,7};"
-    "|[\u00ad\u200b-\u200d\u2060\ufeff\uff01-\uff5e]"
+    "|&(?:amp|quot|apos|colon|equals|plus|sol|lowbar|period);"
+    "|[\x00\u00ad\u200b-\u200d\u2060\ufeff\uff01-\uff5e]"
 )
 # Sixteen characters hold the shortest secret. Full lines of mail or PEM width continue on the next.
 _BASE64 = r"(?:(?:[A-Za-z0-9+/]{76}|[A-Za-z0-9+/]{64})\r?\n)+[A-Za-z0-9+/]*={0,2}|[A-Za-z0-9+/_-]{16,}={0,2}"
@@ -171,6 +174,8 @@ def _escaped_character(escape: str) -> str:
         return chr(ord(escape) - 0xFEE0) if "\uff01" <= escape <= "\uff5e" else ""
     if len(escape) == 2:
         return escape[1]
+    if escape[1:] in html5:
+        return html5[escape[1:]]
     digits = escape.strip("\\uUxX&#;")
     return chr(min(int(digits, 10 if escape == f"&#{digits};" else 16), 0x10FFFF))
 
