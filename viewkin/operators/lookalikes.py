@@ -10,18 +10,20 @@ basket's signature: a sample of all its products, weighted by popularity and dra
 """
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewkin.functions.hashing import lot
 from viewkin.functions.scores import cosine
+from viewkin.operators.holders import shortlist
 from viewkin.operators.joins import lookup, lookup_both
 from viewkin.operators.matrix import ViewMatrix
-from viewkin.operators.probing import assured_share, pick_probes, require_quality, score_sums
-from viewkin.operators.ranking import top_k
-from viewkin.session import task_count
-from viewkin.sources.scratch import Measured, materialize, measure
+from viewkin.operators.probing import PROBES, assured_share, pick_probes, require_quality, score_sums
+from viewkin.operators.ranking import number_rows, top_k
+from viewkin.session import tasks_for
+from viewkin.sources.scratch import Measured, materialize, measure, shuffles_freed
 
 log = logging.getLogger(__name__)
 
@@ -41,13 +43,12 @@ def similar_customers(
     longer `signature` and twice the candidates. After `max_attempts` it warns and returns what it has.
     """
     require_quality(quality)
-    matrix = ViewMatrix.of(interactions)
-    customers, baskets = _participants(matrix, min_products)
+    customers, baskets = _participants(_in_drawing_order(ViewMatrix.of(interactions)), min_products)
     ideal = score_sums(_exact_matches(pick_probes(customers.df, "customer"), baskets, k), "id1")
     for attempt in range(max_attempts):
-        keys = materialize(_keys(baskets.df, matrix.products, signature + 2 * attempt))
-        shortlist = _shortlist(keys, holders=(k + 1) << attempt, length=3 * k << attempt)
-        found = materialize(_best(_shared_products(shortlist, baskets), k))
+        with shuffles_freed(interactions.sparkSession):
+            pairs = shortlist(baskets.df, signature + 2 * attempt, holders=(k + 1) << attempt, length=3 * k << attempt)
+            found = materialize(_best(_shared_products(measure(pairs), baskets), k))
         reached = assured_share(score_sums(found.where(F.col("id1").isin(list(ideal))), "id1"), ideal)
         log.info("Look-alike search %d reached at least %.3f of the best scores", attempt + 1, reached)
         if reached >= quality:
@@ -58,47 +59,27 @@ def similar_customers(
     return named.selectExpr("customer1 AS customer", "rank", "customer2 AS other", "score")
 
 
+def _in_drawing_order(matrix: ViewMatrix) -> ViewMatrix:
+    """Number the products so that a basket's smallest ids are its signature."""
+    drawn = matrix.products.df.select("product", "n", (-F.log1p(-lot("product")) / F.col("n")).alias("draw"))
+    return replace(matrix, products=number_rows(drawn, ["draw", "n", "product"], "j").select("product", "n", "j"))
+
+
 def _participants(matrix: ViewMatrix, min_products: int) -> tuple[Measured, Measured]:
     """`(customer, size, id)` with ids that rise with size, and the blocks `(id, size, members)`."""
     sizes = matrix.cells.groupBy("customer").agg(F.count("*").alias("size")).where(f"size >= {min_products}")
-    customers = measure(sizes.orderBy("size", "customer").withColumn("id", F.monotonically_increasing_id()))
+    customers = number_rows(sizes, ["size", "customer"], "id")
     return customers, measure(lookup(matrix.blocks(), customers, "customer").select("id", "size", "members"))
 
 
-def _keys(baskets: DataFrame, products: Measured, signature: int) -> DataFrame:
-    """`(id1, size, key, products)`: each single product, and the hashed sets of 2 or 3 `products` of the signature."""
-    cells = baskets.selectExpr("id AS id1", "size", "explode(members) AS j")
-    weighted = lookup(cells, products, "j").withColumn("draw", -F.log1p(-lot("product")) / F.col("n"))
-    sample = top_k(weighted.drop("product", "n"), "id1", ["draw", "j"], signature)
-    drawn = sample.repartition(task_count(cells.sparkSession), "id1")
-    signatures = drawn.groupBy("id1", "size").agg(F.expr("sort_array(collect_list(j)) AS members"))
-    # A set of two repeats its last product.
-    sets = (
-        signatures.selectExpr("*", "posexplode(members) AS (i, a)")
-        .selectExpr("*", f"posexplode(slice(members, i + 2, {signature})) AS (step, b)")
-        .selectExpr("*", f"explode(slice(members, i + step + 2, {signature})) AS c")
+def _shared_products(pairs: Measured, baskets: Measured) -> DataFrame:
+    first, second = (
+        baskets.select(f"id AS id{end}", f"size AS size{end}", f"CAST(members AS array<int>) AS members{end}")
+        for end in (1, 2)
     )
-    larger = sets.selectExpr("id1", "size", "xxhash64(a, b, c) AS key", "2 + int(b != c) AS products")
-    return larger.union(cells.selectExpr("id1", "size", "xxhash64(j)", "1"))
-
-
-def _shortlist(keys: DataFrame, holders: int, length: int) -> DataFrame:
-    """`(id1, id2)`: for each customer, the most promising of the small holders of their keys."""
-    listed = F.expr("collect_list(struct(id1 AS id2, size)) AS holders")
-    smallest = top_k(keys, "key", ["id1"], holders).groupBy("key").agg(listed).where("size(holders) > 1")
-    # A customer has hardly more keys than there are products, so their candidates can be ranked in one place.
-    gathered = lookup(keys.drop("size"), smallest, "key").repartition(task_count(keys.sparkSession), "id1")
-    met = gathered.select("id1", "products", F.inline("holders")).where("id1 != id2")
-    # The fewest shared products that could give as many keys of each size.
-    at_least = """greatest(count_if(products = 1),
-                           ceil((1 + sqrt(1 + 8 * count_if(products = 2))) / 2),
-                           ceil(1 + cbrt(6 * count_if(products = 3))))"""
-    guesses = met.groupBy("id1", "id2").agg(F.expr(f"{at_least} / sqrt(max(size)) AS guess"))
-    return top_k(guesses, "id1", [F.desc("guess"), "id2"], length).select("id1", "id2")
-
-
-def _shared_products(pairs: DataFrame, baskets: Measured) -> DataFrame:
-    blocks = lookup_both(pairs, baskets, "id").groupBy("id1", "id2", "size1", "size2")
+    # Only the second side can be hot. A shortlist is short, so it is counted and ranked in one place.
+    by_customer = lookup(pairs.df, second, "id2").repartition(tasks_for(pairs.df.sparkSession, pairs.rows), "id1")
+    blocks = by_customer.join(first.df.hint("merge"), "id1").groupBy("id1", "id2", "size1", "size2")
     return blocks.agg(F.expr("sum(size(array_intersect(members1, members2))) AS co"))
 
 
@@ -108,7 +89,9 @@ def _best(counts: DataFrame, k: int) -> DataFrame:
 
 
 def _exact_matches(probes: DataFrame, baskets: Measured, k: int) -> DataFrame:
-    cells = baskets.df.selectExpr("id", "size", "explode(members) AS j")
-    own = lookup(cells, probes, "id", "left_semi").selectExpr("id AS id1", "size AS size1", "j")
-    met = lookup(cells.selectExpr("id AS id2", "size AS size2", "j"), own, "j").where("id1 != id2")
+    probed = lookup(baskets.df, probes, "id", "left_semi")
+    own = probed.selectExpr("id AS id1", "size AS size1", "explode(members) AS j")
+    # With each basket in one task, its meetings with the probes are counted without a shuffle.
+    others = baskets.df.repartition(tasks_for(probes.sparkSession, baskets.rows * PROBES), "id")
+    met = lookup(others.selectExpr("id AS id2", "size AS size2", "explode(members) AS j"), own, "j").where("id1 != id2")
     return _best(met.groupBy("id1", "id2", "size1", "size2").agg(F.count("*").alias("co")), k)
