@@ -1,5 +1,6 @@
 """Short vectors per product, as a compact substitute for the table of all pairs."""
 
+from collections.abc import Callable
 from itertools import count
 
 import numpy as np
@@ -7,11 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewkin.functions.hashing import random_vector
+from viewkin.learning.baskets import Baskets
 from viewkin.learning.linalg import Subspace, multiply, transform
 from viewkin.learning.search import top_dot_products
+from viewkin.operators.indexing import index_keys
 from viewkin.operators.interactions import distinct_interactions
 from viewkin.operators.joins import lookup, lookup_both
 from viewkin.operators.sequences import following_views, timed_views
+from viewkin.session import BROADCAST_BYTES
 from viewkin.sources.scratch import Measured, materialize, measure
 
 # Columns carried beyond those asked for; they make the iteration converge in a few passes.
@@ -38,11 +42,10 @@ def low_rank_vectors(interactions: DataFrame, rank: int = 10, tolerance: float =
     if not width:
         return audiences.df.withColumn("vector", F.lit(None).cast("array<double>"))
     ridge = RIDGE * audiences.totals["most"]
+    pull = _through_customers(cells, audiences, width)
 
     def times_gram(vectors: Measured) -> DataFrame:
-        tastes = measure(multiply(cells, vectors, "product", "customer", width))
-        pulled = multiply(cells, tastes, "customer", "product", width)
-        both = pulled.join(vectors.df.withColumnRenamed("vector", "own"), "product")
+        both = pull(vectors).join(vectors.df.withColumnRenamed("vector", "own"), "product")
         return both.selectExpr("product", f"zip_with(vector, own, (a, b) -> a + {ridge}D * b) AS vector")
 
     # Popular products dominate the leading vectors, so the start leans towards them.
@@ -60,6 +63,23 @@ def low_rank_vectors(interactions: DataFrame, rank: int = 10, tolerance: float =
     return audiences.df.join(transform(subspace.vectors.df, leading), "product")
 
 
+def _through_customers(cells: DataFrame, products: Measured, width: int) -> Callable[[Measured], DataFrame]:
+    """Sums product vectors per customer, and those sums per product.
+
+    The customers' sums are shuffled only if the catalogue is too large for its vectors to be broadcast.
+    """
+
+    def by_joins(vectors: Measured) -> DataFrame:
+        tastes = measure(multiply(cells, vectors, "product", "customer", width))
+        return multiply(cells, tastes, "customer", "product", width)
+
+    if 8 * width * products.rows > BROADCAST_BYTES.of(cells.sparkSession):
+        return by_joins
+    dictionary = index_keys(products.df, "product")
+    baskets, names = Baskets(cells, dictionary), dictionary.select("name AS product", "idx")
+    return lambda vectors: lookup(baskets.times_gram(lookup(vectors.df, names, "product")), names, "idx").drop("idx")
+
+
 def sequence_vectors(
     views: DataFrame, width: int = 32, reach: int = 3, min_views: int = 5, passes: int = 3
 ) -> DataFrame:
