@@ -1,13 +1,14 @@
 """A stored similarity model that takes in new views without retraining."""
 
 from datetime import date
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewkin.functions.scores import cosine
 from viewkin.operators.interactions import PAIR, distinct_interactions, with_both_keys
-from viewkin.operators.joins import grid_join, lookup, lookup_both
+from viewkin.operators.joins import fits_broadcast, grid_join, lookup, lookup_both
 from viewkin.operators.matrix import ViewMatrix
 from viewkin.operators.similarity import in_key_order, scored_pairs
 from viewkin.sources.scratch import Measured, materialize, measure, scratch_scope
@@ -29,6 +30,25 @@ class OnlineModel:
         self.seen = FoldingTable(spark, f"{path}/seen", SEEN)
         self.audiences = TotalsTable(spark, f"{path}/audiences", "product string, n bigint", {"n": "sum"})
         self.model = KeyedTable(spark, f"{path}/model", MODEL, key=["p1", "p2"])
+        # All pairs of a product that were written up to this version of the model have been written again.
+        self._outdated = TotalsTable(spark, f"{path}/outdated", "p string, through bigint", {"through": "max"})
+
+    def read(self) -> DataFrame:
+        """The rows of `model.read()`, found without shuffling every version of every pair.
+
+        A day rewrites all pairs of the products that grew. So a stored row is current unless one of its
+        products has grown since, which a small table tells, provided that it covers every stored day.
+        """
+        parts = self.model.parts()
+        days = {part.label for part in parts if part.mode == "append"} - {"first"}
+        noted = [part for part in self._outdated.parts() if part.mode == "append"]
+        if not days or days != {part.label for part in noted}:
+            return self.model.read()
+        outdated = measure(self._outdated.read(noted[-1].version))
+        if not fits_broadcast(outdated):
+            return self.model.read()
+        rows = lookup_both(self.model.upserted(parts), outdated, "p", "left")
+        return rows.where("_version > greatest(through1, through2, 0)").select("p1", "p2", "co", "value", "changed_on")
 
     def start(self, interactions: DataFrame) -> None:
         """Train and store the first model, unless there is one."""
@@ -65,7 +85,12 @@ class OnlineModel:
             shared = added_pairs(new.withColumnRenamed("day", "step"), earlier).withColumnRenamed("step", "day")
             pairs = materialize(_with_gains(before, shared, ["p1", "p2"], "co"))
             for day in days:
-                self.model.upsert(_changed_on(day, pairs, products), f"{version}-{day}")
+                label = f"{version}-{day}"
+                self.model.upsert(_changed_on(day, pairs, products), label)
+                earlier_parts = takewhile(lambda part, label=label: part.label != label, self.model.parts())
+                through = max((part.version for part in earlier_parts), default=0)
+                grown = gains.df.where(F.col("day") == day)
+                self._outdated.append(grown.selectExpr("product AS p", f"{through} AS through"), label)
         self.audiences.append(gains.df, str(version))
 
 

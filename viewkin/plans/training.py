@@ -122,7 +122,7 @@ def incremental_model_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     online = OnlineModel(spark, output_folder(spark, "online_model"))
     online.start(inputs["interactions"])
     online.merge(inputs.views())
-    return online.model.read()
+    return online.read()
 
 
 INCREMENTAL_MODEL_MERGE_SQL = f"""

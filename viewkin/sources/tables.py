@@ -286,6 +286,10 @@ class KeyedTable(FoldingTable):
         marks = f"{self.version() + 1} AS _version", f"({delete_where}) IS TRUE AS _deleted"
         self.append(rows.selectExpr("*", *marks), label)
 
+    def upserted(self, parts: list[Part]) -> DataFrame:
+        """The rows in some `parts()`, outdated ones included. Their `_version` exceeds that of every earlier part."""
+        return self._scan([self._folder(part) for part in _live(parts)])
+
     def _merged(self, rows: DataFrame) -> DataFrame:
         latest = [F.max_by(column, "_version").alias(column) for column in rows.columns if column not in self._key]
         return rows.groupBy(*self._key).agg(*latest).select(*rows.columns)
