@@ -2,8 +2,9 @@
 
 A basket of `d` products contributes to `d(d-1)/2` pairs, and an exact model holds all of them. So
 that a crawler's basket never lands in one task, a large basket is hashed into blocks of bounded
-size. Every two blocks form a tile, tiles are shuffled independently, and each task sums the pairs
-of its tiles before anything is shuffled by pair.
+size. Every two blocks form a tile, and tiles are shuffled independently. Pairs of the most popular
+products recur, and are summed where they arise. The others seldom do. They travel as fans, each a
+product with an array of its partners in one tile, to the task that counts all pairs of that product.
 """
 
 from dataclasses import dataclass, replace
@@ -11,15 +12,22 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewkin.functions.hashing import lot
 from viewkin.operators.interactions import distinct_interactions
 from viewkin.operators.joins import grid_join, large_groups, lookup, lookup_both
-from viewkin.operators.ranking import top_k
-from viewkin.session import BLOCK_SIZE, GIANT_BASKET, task_count
+from viewkin.operators.ranking import number_rows, top_k
+from viewkin.session import BLOCK_SIZE, GIANT_BASKET, task_count, tasks_for
 from viewkin.sources.scratch import Measured, materialize, measure
 
 # A product's mask has a bit for each giant basket, so this many of the largest are considered.
 MAX_GIANTS = 1024
 
+# Ids are shifted to end below this in a fan, so that twice as many popular products take two bytes each.
+SHORT_IDS = 1 << 15
+
+# The share of the cells from which the number of pairs is estimated.
+SIZING_SAMPLE = 1 / 16
+
 
 @dataclass(frozen=True)
 class ViewMatrix:
@@ -27,7 +35,7 @@ class ViewMatrix:
 
     Attributes:
         cells: `(customer, product)`, each pair once, with any value columns.
-        products: `(product, n, j)`: the number of customers, and an integer id that rises with
+        products: `(product, n, j)`: the number of customers, and an id that counts up from 0 with
             `(n, product)`. Pairs are shuffled as ids, however long the keys are.
         large_baskets: `(customer, size)` of the baskets to be cut into blocks; sizes are estimates.
     """
@@ -45,8 +53,7 @@ class ViewMatrix:
     def from_cells(cls, cells: DataFrame, **product_totals: str) -> "ViewMatrix":
         """A matrix of cells that are distinct and cheap to scan, with further aggregates per product."""
         totals = [F.expr(f"{sql} AS {name}") for name, sql in {"n": "count(*)", **product_totals}.items()]
-        by_rarity = cells.groupBy("product").agg(*totals).orderBy("n", "product")
-        products = measure(by_rarity.withColumn("j", F.monotonically_increasing_id()))
+        products = number_rows(cells.groupBy("product").agg(*totals), ["n", "product"], "j")
         large = large_groups(cells, ["customer"], BLOCK_SIZE.of(cells.sparkSession))
         return cls(cells, products, measure(large, largest="coalesce(max(size), 0)"))
 
@@ -71,29 +78,23 @@ class ViewMatrix:
         be a better neighbour for either product than the other one. With `value`, the rows also
         hold that column of the two cells, as `x` for `j1` and `y` for `j2`.
         """
+        if not value:
+            return self._unfolded(self._fans(), "partners")
         firsts = self._tiles(value).selectExpr("*", "posexplode(own) AS (i, a)")
         both = firsts.selectExpr("*", "posexplode(if(diagonal, slice(own, i + 2, size(own)), others)) AS (k, b)")
         columns = ["least(a, b) AS j1", "greatest(a, b) AS j2", "if(diagonal, i, least(i, k)) AS rarer"]
-        if not value:
-            return both.selectExpr(*columns)
         at_a, at_b = "own_values[i]", "if(diagonal, own_values[i + 1 + k], others_values[k])"
         return both.selectExpr(*columns, f"if(a < b, {at_a}, {at_b}) AS x", f"if(a < b, {at_b}, {at_a}) AS y")
 
     def shared_counts(self, min_shared: int = 1) -> DataFrame:
         """`(j1, j2, co)`: the number of shared customers, for all pairs with at least `min_shared`."""
         giants = _Giants(self, best=0, at_most=min_shared - 1)
-        counts = giants.rest.pairs().groupBy("j1", "j2").agg(F.expr("count(*) AS co"))
-        return giants.add_to(counts).where(f"co >= {min_shared}")
+        return giants.add_to(giants.rest._counts().drop("rarer")).where(f"co >= {min_shared}")
 
     def contending_counts(self, k: int) -> DataFrame:
         """`(j1, j2, co)` without the many pairs that cannot be among either product's best `k`."""
         giants = _Giants(self, best=k)
-        votes = giants.rest.pairs().selectExpr("j1", "j2", "1L AS co", "rarer")
-        counts = (
-            giants.with_contenders(votes)
-            .groupBy("j1", "j2")
-            .agg(F.expr("sum(co) AS co"), F.expr("min(rarer) AS rarer"))
-        )
+        counts = giants.rest._counts(giants.contenders())
         # One shared customer scores by rarity alone, so such a pair loses to its basket's rarest.
         return giants.add_to(counts).where(f"co > 1 OR rarer < {k}").drop("rarer")
 
@@ -102,6 +103,54 @@ class ViewMatrix:
         totals = [column for column in self.products.df.columns if column != "product"]
         return lookup_both(pairs, self.products.select("product AS p", *totals), "j")
 
+    def _counts(self, also: DataFrame | None = None) -> DataFrame:
+        """`(j1, j2, co, rarer)`: the `pairs` summed. Those in `also` get a row in any case, with `rarer` -1."""
+        spark, pairs, fans = self.cells.sparkSession, self.pairs(), self._fans()
+        shared = "count(*)"
+        if also is not None:
+            pairs, shared = pairs.union(also.selectExpr("j1", "j2", "-1")), "count_if(rarer >= 0)"
+            fans = fans.union(also.selectExpr("j1", f"array(int(j2 + {self._shift}))", "-1"))
+
+        def summed(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("j1", "j2").agg(F.expr(f"{shared} AS co"), F.expr("min(rarer) AS rarer"))
+
+        # With a block's worth of products above it, a product holds too few of the cells to crowd its task.
+        popular = self.products.rows - BLOCK_SIZE.of(spark)
+        if popular <= 0:
+            return summed(pairs)
+        is_short = f"j1 + {self._shift} >= {-SHORT_IDS}"
+        packed = fans.where(f"j1 < {popular}").selectExpr(
+            "j1",
+            "rarer",
+            f"if({is_short}, CAST(partners AS array<smallint>), NULL) AS short",
+            f"if({is_short}, NULL, partners) AS wide",
+        )
+        by_product = packed.repartition(tasks_for(spark, self._estimated_pairs()), "j1")
+        rare = self._unfolded(by_product, "coalesce(wide, CAST(short AS array<int>))")
+        return summed(rare).union(summed(pairs.where(f"j1 >= {popular}")))
+
+    def _estimated_pairs(self) -> float:
+        sizes = self.cells.where(lot("customer", "product") < SIZING_SAMPLE).groupBy("customer").count()
+        return sizes.selectExpr("nvl(sum(count * (count - 1) / 2), 0)").first()[0] / SIZING_SAMPLE**2
+
+    @property
+    def _shift(self) -> int:
+        return SHORT_IDS - self.products.rows
+
+    def _fans(self) -> DataFrame:
+        """`(j1, partners, rarer)`: each product of a tile with the shifted ids of its greater partners there."""
+        sides = self._tiles(None).selectExpr("diagonal", "stack(2, own, others, others, own) AS (own, others)")
+        merged = sides.selectExpr("*", "if(diagonal, NULL, sort_array(concat(own, others))) AS tile")
+        firsts = merged.selectExpr("*", "posexplode(own) AS (i, a)")
+        placed = firsts.selectExpr("*", "if(diagonal, i, int(array_position(tile, a)) - 1) AS rarer")
+        greater = "if(diagonal, slice(own, i + 2, size(own)), slice(others, rarer - i + 1, size(others)))"
+        with_partners = placed.where("a < if(diagonal, try_element_at(own, -1), try_element_at(others, -1))")
+        return with_partners.selectExpr(f"bigint(a) - {self._shift} AS j1", f"{greater} AS partners", "rarer")
+
+    def _unfolded(self, fans: DataFrame, partners: str) -> DataFrame:
+        each = fans.selectExpr("j1", f"explode({partners}) AS partner", "rarer")
+        return each.selectExpr("j1", f"bigint(partner) - {self._shift} AS j2", "rarer")
+
     def _cells_in_blocks(self) -> DataFrame:
         size = BLOCK_SIZE.of(self.cells.sparkSession)
         sized = lookup(self.numbered_cells(), self.large_baskets, "customer", "left")
@@ -109,8 +158,8 @@ class ViewMatrix:
         return counted.selectExpr("*", "pmod(hash(j), blocks) AS block")
 
     def _tiles(self, value: str | None) -> DataFrame:
-        """The sorted ids of two blocks of a basket, or of one in a `diagonal` tile, with any values."""
-        member = f"named_struct('j', j, 'value', {value})" if value else "j"
+        """The sorted ids of two blocks of a basket, or of one in a `diagonal` tile: shifted, or with values."""
+        member = f"named_struct('j', j, 'value', {value})" if value else f"int(j + {self._shift})"
         copies = self._cells_in_blocks().selectExpr(
             "customer", f"{member} AS member", "block", "explode(sequence(0, blocks - 1)) AS partner"
         )
@@ -167,14 +216,13 @@ class _Giants:
             chosen = bits.where(f"bit < {self._count}")
             self.rest = replace(matrix, cells=lookup(matrix.cells, chosen, "customer", "left_anti"))
 
-    def with_contenders(self, pairs: DataFrame) -> DataFrame:
-        """Add the pairs that could be among a product's best though they share only giant baskets.
+    def contenders(self) -> DataFrame | None:
+        """Any `(j1, j2)` that could be among a product's best though they share only giant baskets.
 
         Of the products with the same mask, the rarest score highest against any other product.
-        The added rows hold 0 in all columns but `j1` and `j2`.
         """
         if not self._count:
-            return pairs
+            return None
         members = self._members_of(self._count)
         rarest = top_k(members, "bits", ["j"], self._best)
         masks = materialize(rarest.groupBy("bits").agg(F.collect_list("j").alias("rarest")))
@@ -183,8 +231,7 @@ class _Giants:
         partners = lookup(meeting, masks.selectExpr("array_min(rarest) AS other", "explode(rarest) AS b"), "other")
         own = lookup(members, masks.selectExpr("bits", "array_min(rarest) AS mask"), "bits").select("mask", "j")
         met = grid_join(own, materialize(partners.select("mask", "b")), "mask").where("j != b")
-        zeros = [f"0 AS {column}" for column in pairs.columns if column not in ("j1", "j2")]
-        return pairs.unionByName(met.selectExpr("least(j, b) AS j1", "greatest(j, b) AS j2", *zeros))
+        return materialize(met.selectExpr("least(j, b) AS j1", "greatest(j, b) AS j2"))
 
     def add_to(self, counts: DataFrame) -> DataFrame:
         """Raise `co` by the giant baskets that each pair shares."""

@@ -47,8 +47,10 @@ def ranked_pairs(matrix: ViewMatrix, counts: DataFrame, k: int) -> DataFrame:
     The rows hold the `product` with its id `j` and count `n`, the `item` with its id `other`, and
     the pair's `co`, `score` and `rank`.
     """
-    directed = with_cosine(matrix, counts).selectExpr(
-        "stack(2, p1, j1, n1, p2, j2, p2, j2, n2, p1, j1) AS (product, j, n, item, other)", "co", "value AS score"
+    # Of partners that share equally many customers the rarest win, so ids alone rule out most of them.
+    both_ways = counts.selectExpr("stack(2, j1, j2, j2, j1) AS (j1, j2)", "co")
+    directed = with_cosine(matrix, top_k(both_ways, ["j1", "co"], ["j2"], k).drop("rank")).selectExpr(
+        "p1 AS product", "j1 AS j", "n1 AS n", "p2 AS item", "j2 AS other", "co", "value AS score"
     )
     return top_k(directed, "j", [F.desc("score"), "item"], k)
 
