@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewkin.operators.audits import UNUSABLE, basket_costs, key_variants, label_messages
+from viewkin.operators.grouping import per_key
 from viewkin.operators.interactions import PAIR, parse_lines
 from viewkin.plans import definitions as sql
 from viewkin.plans.inputs import Inputs, output_folder
@@ -18,7 +19,7 @@ QUARANTINED_MESSAGES = "message_id bigint, value string, verdict string"
 
 
 def _counted(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return per_key(rows, rows.columns, lambda part: part.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
 
 
 def history_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
