@@ -20,3 +20,9 @@ def test_an_archive_is_counted_in_bounded_tasks(spark, tmp_path):
     counted = loading.archive_interactions(session_with(spark, LIMITS), shop(tmp_path))
     assert_same_rows(counted, [(1, *view, copies) for view, copies in Counter(VIEWS).items()] + [(2, "C1", "P1", 1)])
     assert largest_share(counted) < 0.2
+
+
+def test_a_store_is_counted_in_bounded_tasks(spark, tmp_path):
+    counted = loading.stream_ingest(session_with(spark, LIMITS), shop(tmp_path))
+    assert_same_rows(counted, [(*view, copies) for view, copies in Counter([*VIEWS, ("C1", "P1")]).items()])
+    assert largest_share(counted) < 0.2
