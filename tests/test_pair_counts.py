@@ -1,10 +1,13 @@
 """Pairs are counted exactly, by as many tasks as their number needs."""
 
+import re
+
 from tests import support
 from tests.support import assert_same_rows, session_with, skewed_interactions, table
 from viewkin.operators import matrix
 from viewkin.operators.matrix import ViewMatrix
 from viewkin.operators.similarity import item_similarity, top_neighbours
+from viewkin.store import Store
 
 LIMITS = {"spark.viewkin.blockSize": "16", "spark.viewkin.taskRows": "1000", "spark.viewkin.hotKeyRows": "50"}
 
@@ -23,3 +26,11 @@ def test_more_products_than_two_bytes_can_number_keep_all_their_pairs(spark):
     chain = spark.range(70_000).selectExpr("id AS customer", "explode(array(id, id + 1)) AS product")
     steps = item_similarity(chain).selectExpr("abs(int(p1) - int(p2)) AS step").groupBy("step").count()
     assert_same_rows(steps, [(1, 70_000)])
+
+
+def test_a_store_trains_from_packed_baskets(spark, tmp_path):
+    views = skewed_interactions(seed=5, products=60)
+    origin = support.write_parquet(tmp_path / "views.parquet", views)
+    model = Store(session_with(spark, LIMITS), str(tmp_path / "store"), interactions=origin).train(0)
+    assert not re.search(r"Exchange hashpartitioning\(customer.*REPARTITION", support.physical_plan(model))
+    assert_same_rows(model, support.brute_force_model(views))

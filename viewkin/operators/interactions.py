@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewkin.functions.text import comma_field, json_member
+from viewkin.operators.grouping import per_key
 from viewkin.operators.ranking import require_list_length
 from viewkin.schemas import require_columns
 
@@ -28,6 +29,15 @@ def distinct_interactions(interactions: DataFrame) -> DataFrame:
     return with_both_keys(as_interactions(interactions)).distinct()
 
 
+def cells_by_customer(stored: DataFrame) -> DataFrame:
+    """The `distinct_interactions` of a table that is cheap to scan, with each ordinary customer's side by side."""
+    return per_key(
+        with_both_keys(as_interactions(stored)),
+        ["customer"],
+        lambda views: views.distinct().sortWithinPartitions("customer"),
+    )
+
+
 def parse_lines(messages: DataFrame) -> DataFrame:
     """Add `customer` and `product` from the `CUSTOMER,PRODUCT` text or bytes in `value`.
 

@@ -35,17 +35,18 @@ def require_threshold(threshold: float) -> None:
         raise ValueError(f"The threshold must lie between 0 and 1, got {threshold}")
 
 
-def sampled_similarity(interactions: DataFrame, threshold: float = 0.0) -> DataFrame:
+def sampled_similarity(interactions: DataFrame, threshold: float = 0.0, stored: bool = False) -> DataFrame:
     """`(p1 < p2, value)`: unbiased estimates of the cosine, accurate from `threshold` upwards.
 
     This is DIMSUM (Zadeh and Carlsson, 2013): the more customers a product has, the fewer of them
     are kept, so the pair work stops growing with the number of customers. The threshold is not a
     cut-off. Weaker pairs may be missing, estimates may exceed 1, and 0 gives the exact model.
+    See `ViewMatrix.of` for `stored`.
     """
     require_threshold(threshold)
     if threshold == 0:
-        return item_similarity(interactions)
-    matrix = ViewMatrix.of(interactions)
+        return item_similarity(interactions, stored)
+    matrix = ViewMatrix.of(interactions, stored)
     gamma = max(10 * math.log1p(matrix.products.rows), MIN_EXPECTED_SAMPLES) / threshold
     sample = matrix.numbered_cells().where(lot(*PAIR) < F.sqrt(gamma / F.col("n"))).select(PAIR)
     counts = matrix.describe(replace(matrix, cells=sample).shared_counts())

@@ -98,7 +98,7 @@ class Store:
         """The model of one version of the interactions, whatever is stored meanwhile. It is not published."""
         if not self.interactions.exists():
             raise LookupError(f"{self.path} has no interactions to train on")
-        return sampled_similarity(self.interactions.read(version), self.threshold)
+        return sampled_similarity(self.interactions.read(version), self.threshold, True)
 
     def publish(self, model: DataFrame, version: int) -> DataFrame:
         """Make the result of `train(version)` the current model, and return it as stored."""
