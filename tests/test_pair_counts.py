@@ -2,6 +2,8 @@
 
 import re
 
+import pyarrow.parquet as pq
+
 from tests import support
 from tests.support import assert_same_rows, session_with, skewed_interactions, table
 from viewkin.operators import matrix
@@ -34,3 +36,10 @@ def test_a_store_trains_from_packed_baskets(spark, tmp_path):
     model = Store(session_with(spark, LIMITS), str(tmp_path / "store"), interactions=origin).train(0)
     assert not re.search(r"Exchange hashpartitioning\(customer.*REPARTITION", support.physical_plan(model))
     assert_same_rows(model, support.brute_force_model(views))
+
+
+def test_published_models_are_compressed_tightly(spark, tmp_path):
+    origin = support.write_parquet(tmp_path / "views.parquet", [("C1", "A"), ("C1", "B")])
+    assert_same_rows(Store(spark, str(tmp_path / "store"), interactions=origin).refresh(), [("A", "B", 1.0)])
+    (file,) = (tmp_path / "store" / "model").rglob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"

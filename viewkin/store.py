@@ -47,7 +47,7 @@ class Store:
         self.path = path.rstrip("/")
         self.threshold = threshold
         self.interactions = Table(spark, f"{self.path}/interactions", schemas.INTERACTIONS, origin=interactions)
-        self.model = Table(spark, f"{self.path}/model", schemas.SIMILARITY, origin=model)
+        self.model = Table(spark, f"{self.path}/model", schemas.SIMILARITY, origin=model, options={"compression": "zstd"})
         self.rejected_files = Table(spark, f"{self.path}/rejected_files", "path string")
 
     def checkpoint(self, stream_name: str) -> str:
