@@ -1,5 +1,7 @@
 """Per-customer results that follow the streams: recent products, and followed recommendations."""
 
+import json
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -14,6 +16,7 @@ from viewkin.operators.joins import lookup
 from viewkin.operators.personal import recommend_from_recent
 from viewkin.operators.recommend import DEFAULT_K, top_partners
 from viewkin.operators.sequences import VIEW_TIME, VISIT_GAP_MINUTES, with_follow_through
+from viewkin.session import tasks_for
 from viewkin.sources.scratch import materialize, measure
 from viewkin.sources.tables import FoldingTable, KeyedTable, TotalsTable
 from viewkin.streaming.batches import Trigger, for_each_batch, for_each_update
@@ -23,18 +26,23 @@ PROFILES = "customer string, recent array<string>, items array<string>"
 MOMENTS = "customer string, item string, time timestamp_ntz, slot bigint, request_id bigint, rank int"
 MATCHES = "request_id bigint, rank int, item string, viewed_at timestamp_ntz"
 
+# Customers share this many entries of the state. A checkpoint is valid only for the number that it began with.
+STATE_GROUPS = 16_384
+
 
 class RecentViews:
     """Each customer's latest distinct products, and recommendations drawn from them.
 
     The query's state keeps those few products with the time of their latest view, so a late view finds
-    its right place. A batch reads and rewrites only the customers that it mentions.
+    its right place. Each entry of the state costs a call to Python, so customers are hashed into groups that share
+    one. A batch reads only the groups, and upserts only the customers, that it mentions.
     """
 
     def __init__(self, spark: SparkSession, path: str, model: DataFrame, remembered: int = 5, k: int = DEFAULT_K):
         self._profiles = KeyedTable(spark, f"{path}/profiles", PROFILES, key=["customer"])
         self._checkpoint = f"{path}/checkpoint"
         self._lists = measure(top_partners(model, k + remembered - 1))
+        self._candidates = remembered * (k + remembered - 1)
         self._remembered = remembered
         self._k = k
 
@@ -47,24 +55,31 @@ class RecentViews:
         remembered = self._remembered
 
         # No built-in aggregate keeps a bounded list of distinct values. A busy customer's views come in chunks.
-        def remember(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            latest = list(zip(*state.get)) if state.exists else []
+        def remember(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            latest, changed = json.loads(state.get[0]) if state.exists else {}, {}
             for chunk in chunks:
-                arrived = zip(*(chunk[name].tolist() for name in ("time", "message_id", "product")))
-                in_order = sorted([*latest, *arrived])
-                latest = sorted({view[-1]: view for view in in_order}.values(), reverse=True)[:remembered]
-            state.update(tuple(map(list, zip(*latest))))
-            yield pd.DataFrame({"customer": key, "recent": [[product for *_, product in latest]]})
-
-        views = parse_views(messages).select(*PAIR, microseconds(VIEW_TIME).alias("time"), "message_id")
-        memory = "times array<bigint>, message_ids array<bigint>, products array<string>"
-        recent = views.groupBy("customer").applyInPandasWithState(
-            remember, "customer string, recent array<string>", memory, "update", "NoTimeout"
+                arrived = defaultdict(list)
+                for customer, *view in zip(*(chunk[name].tolist() for name in fields)):
+                    arrived[customer].append(view)
+                for customer, new in arrived.items():
+                    by_product = {view[-1]: view for view in sorted(latest.get(customer, []) + new)}
+                    latest[customer] = sorted(by_product.values(), reverse=True)[:remembered]
+                    changed[customer] = [view[-1] for view in latest[customer]]
+            state.update((json.dumps(latest, separators=(",", ":")),))
+            yield pd.DataFrame({"customer": list(changed), "recent": list(changed.values())})
+
+        fields = "customer", "time", "message_id", "product"
+        group = F.expr(f"pmod(xxhash64(customer), {STATE_GROUPS}) AS state_group")
+        views = parse_views(messages).withColumn("time", microseconds(VIEW_TIME)).select(group, *fields)
+        recent = views.groupBy("state_group").applyInPandasWithState(
+            remember, "customer string, recent array<string>", "latest string", "update", "NoTimeout"
         )
         return for_each_update(recent, self._checkpoint, self._update, trigger)
 
     def _update(self, profiles: DataFrame, label: str) -> None:
-        self._profiles.upsert(recommend_from_recent(profiles, self._lists, self._k), label)
+        # Dealt out by customer once, the candidates are scored, ranked and packed without a further shuffle.
+        dealt = profiles.repartition(tasks_for(profiles.sparkSession, self._candidates * profiles.count()), "customer")
+        self._profiles.upsert(recommend_from_recent(dealt, self._lists, self._k), label)
 
 
 class FollowThrough:
