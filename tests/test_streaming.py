@@ -298,3 +298,13 @@ def test_a_request_repeated_in_a_later_batch_counts_once(spark, tmp_path, path):
         log.send(*batch)
         drain(outcomes.start(log.stream()))
     assert_same_rows(outcomes.hours.read(), [(at(0), "ok", 2), (at(9000), "bad_method", 1)])
+
+
+def test_a_unique_store_resumes_from_state_files_without_replaying_its_pairs(spark, views, tmp_path):
+    stored = Table(spark, str(tmp_path / "stored"), INTERACTIONS)
+    stored.append(table(spark, [("C1", "A")]))
+    for number, value in enumerate(["C1,B", "C1,A"]):
+        views.send(message(number, value))
+        drain(append_new_views(views.stream(), stored, str(tmp_path / "progress")))
+    assert_same_rows(stored.read(), [("C1", "A"), ("C1", "B")])
+    assert any(tmp_path.rglob("*.zip")) and not any(tmp_path.rglob("*.changelog"))

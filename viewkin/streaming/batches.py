@@ -23,12 +23,13 @@ BatchHandler = Callable[[DataFrame, str], Any]
 # Arguments for `DataStreamWriter.trigger`, such as `{"availableNow": True}`. None runs batch after batch.
 Trigger = Mapping[str, Any] | None
 
-# State that has no watermark grows for good, so it belongs on disk rather than on the heap.
+# State that has no watermark grows for good, so it belongs on disk rather than on the heap. Each batch saves
+# its new state files. From a changelog, a restart would insert every entry since the last snapshot again.
 ON_DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
 }
 
 
