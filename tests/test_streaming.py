@@ -308,3 +308,10 @@ def test_a_unique_store_resumes_from_state_files_without_replaying_its_pairs(spa
         drain(append_new_views(views.stream(), stored, str(tmp_path / "progress")))
     assert_same_rows(stored.read(), [("C1", "A"), ("C1", "B")])
     assert any(tmp_path.rglob("*.zip")) and not any(tmp_path.rglob("*.changelog"))
+
+
+def test_the_health_monitor_saves_state_files_to_resume_from(spark, views, tmp_path):
+    health = IngestHealth(spark, str(tmp_path / "health"), table(spark, [("C1", "A")]))
+    views.send(message(1, "C1,B"))
+    drain(health.start(views.stream()))
+    assert any(tmp_path.rglob("*.zip")) and not any(tmp_path.rglob("*.changelog"))
