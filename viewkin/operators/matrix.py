@@ -5,6 +5,7 @@ that a crawler's basket never lands in one task, a large basket is hashed into b
 size. Every two blocks form a tile, and tiles are shuffled independently. Pairs of the most popular
 products recur, and are summed where they arise. The others seldom do. They travel as fans, each a
 product with an array of its partners in one tile, to the task that counts all pairs of that product.
+Where all pairs of a clustered matrix are wanted, they are summed and sent as `PackedPairs`.
 """
 
 from dataclasses import dataclass, replace
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 from viewkin.functions.hashing import lot
 from viewkin.operators.interactions import cells_by_customer, distinct_interactions
 from viewkin.operators.joins import grid_join, large_groups, lookup, lookup_both
+from viewkin.operators.packing import PackedPairs
 from viewkin.operators.ranking import number_rows, top_k
-from viewkin.session import BLOCK_SIZE, GIANT_BASKET, task_count, tasks_for
+from viewkin.session import BLOCK_SIZE, GIANT_BASKET, TASK_ROWS, task_count, tasks_for
 from viewkin.sources.scratch import Measured, materialize, measure
 
 # A product's mask has a bit for each giant basket, so this many of the largest are considered.
@@ -47,8 +49,10 @@ class ViewMatrix:
     clustered: bool = False
 
     @classmethod
-    def of(cls, interactions: DataFrame, stored: bool = False) -> "ViewMatrix":
+    def of(cls, interactions: "DataFrame | ViewMatrix", stored: bool = False) -> "ViewMatrix":
         """The binary matrix of raw interactions. `stored` ones are scanned more often, to shuffle less."""
+        if isinstance(interactions, ViewMatrix):
+            return interactions
         if stored:
             return replace(cls.from_cells(materialize(cells_by_customer(interactions))), clustered=True)
         return cls.from_cells(materialize(distinct_interactions(interactions)))
@@ -92,6 +96,10 @@ class ViewMatrix:
 
     def shared_counts(self, min_shared: int = 1) -> DataFrame:
         """`(j1, j2, co)`: the number of shared customers, for all pairs with at least `min_shared`."""
+        if self.clustered and min_shared == 1:
+            spark = self.cells.sparkSession
+            packed = PackedPairs(self.products.rows, tasks_for(spark, self._estimated_pairs()), TASK_ROWS.of(spark))
+            return packed.counted(self._tiles(None), self._shift)
         giants = _Giants(self, best=0, at_most=min_shared - 1)
         return giants.add_to(giants.rest._counts().drop("rarer")).where(f"co >= {min_shared}")
 

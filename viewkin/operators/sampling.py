@@ -35,7 +35,7 @@ def require_threshold(threshold: float) -> None:
         raise ValueError(f"The threshold must lie between 0 and 1, got {threshold}")
 
 
-def sampled_similarity(interactions: DataFrame, threshold: float = 0.0, stored: bool = False) -> DataFrame:
+def sampled_similarity(interactions: DataFrame | ViewMatrix, threshold: float = 0.0, stored: bool = False) -> DataFrame:
     """`(p1 < p2, value)`: unbiased estimates of the cosine, accurate from `threshold` upwards.
 
     This is DIMSUM (Zadeh and Carlsson, 2013): the more customers a product has, the fewer of them

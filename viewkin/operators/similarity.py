@@ -36,7 +36,7 @@ def cooccurrence(interactions: DataFrame) -> DataFrame:
     return in_key_order(scored_pairs(ViewMatrix.of(interactions)), "co")
 
 
-def item_similarity(interactions: DataFrame, stored: bool = False) -> DataFrame:
+def item_similarity(interactions: DataFrame | ViewMatrix, stored: bool = False) -> DataFrame:
     """The model: `(p1 < p2, value)` with the cosine of every neighbour pair. See `ViewMatrix.of` for `stored`."""
     return in_key_order(scored_pairs(ViewMatrix.of(interactions, stored)), "value")
 

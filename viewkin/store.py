@@ -1,13 +1,16 @@
 """The recommender's stored state, and the batch jobs that fill and maintain it."""
 
 import logging
+import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewkin import schemas
-from viewkin.operators.interactions import PAIR, distinct_interactions
+from viewkin.operators.interactions import PAIR, cells_by_customer, distinct_interactions
 from viewkin.operators.joins import without_known
+from viewkin.operators.matrix import ViewMatrix
 from viewkin.operators.sampling import require_threshold, sampled_similarity
 from viewkin.sources.history import read_history
 from viewkin.sources.scratch import scratch_scope, shuffles_freed
@@ -23,12 +26,15 @@ LOGGED_REJECTIONS = 10
 # `retain` rewrites the interactions as one part when they are spread over more than this.
 MAX_LIVE_PARTS = 4
 
+COMPRESSED = {"compression": "zstd"}
+
 
 class Store:
     """The interaction table and the similarity model, under one folder.
 
     `interactions` and `model` may name existing Parquet tables to start from. They are read in
     place and never changed. Every training uses the sampling `threshold` of `sampled_similarity`.
+    It leaves its distinct pairs in the store, so that the next one need only add the views appended since.
     """
 
     def __init__(
@@ -47,8 +53,11 @@ class Store:
         self.path = path.rstrip("/")
         self.threshold = threshold
         self.interactions = Table(spark, f"{self.path}/interactions", schemas.INTERACTIONS, origin=interactions)
-        self.model = Table(spark, f"{self.path}/model", schemas.SIMILARITY, origin=model, options={"compression": "zstd"})
+        self.model = Table(spark, f"{self.path}/model", schemas.SIMILARITY, origin=model, options=COMPRESSED)
         self.rejected_files = Table(spark, f"{self.path}/rejected_files", "path string")
+        self._cells = Table(spark, f"{self.path}/cells", schemas.INTERACTIONS, options=COMPRESSED)
+        # A table that is read in place may be another one at the next start, so its pairs serve this run only.
+        self._source = uuid.uuid4().hex if interactions else "store"
 
     def checkpoint(self, stream_name: str) -> str:
         """Where a stream that feeds this store saves its progress."""
@@ -98,7 +107,9 @@ class Store:
         """The model of one version of the interactions, whatever is stored meanwhile. It is not published."""
         if not self.interactions.exists():
             raise LookupError(f"{self.path} has no interactions to train on")
-        return sampled_similarity(self.interactions.read(version), self.threshold, True)
+        matrix = replace(ViewMatrix.from_cells(self._cells_of(version)), clustered=True)
+        # Many pairs have equal scores, which take next to no room when they are stored side by side.
+        return sampled_similarity(matrix, self.threshold).sortWithinPartitions("value")
 
     def publish(self, model: DataFrame, version: int) -> DataFrame:
         """Make the result of `train(version)` the current model, and return it as stored."""
@@ -137,7 +148,18 @@ class Store:
         if len(self.interactions.live_parts()) > MAX_LIVE_PARTS:
             self.interactions.rewrite(lambda rows: rows)
         archived = max(map(int, Table(self.spark, archive, ARCHIVE).labels()), default=-1) if archive else None
-        return self.model.free(models) + self.interactions.free(appends_after=archived)
+        return self.model.free(models) + self.interactions.free(appends_after=archived) + self._cells.free()
+
+    def _cells_of(self, version: int) -> DataFrame:
+        """Store the distinct pairs of a version, from those of the last training if only appends lie between."""
+        views = self.interactions.read(version)
+        if parts := self._cells.parts():
+            source, covered, _ = parts[-1].label.split("-")
+            appends = {part.version for part in self.interactions.parts() if part.mode == "append"}
+            since = range(int(covered) + 1, version + 1)
+            if source == self._source and since and appends.issuperset(since):
+                views = self._cells.read(parts[-1].version).union(self.interactions.appended(int(covered), version))
+        return self._cells.replace(cells_by_customer(views), f"{self._source}-{version}-{uuid.uuid4().hex}")
 
     def _train(self, version: int, label: str | None = None) -> None:
         with scratch_scope(self.spark), shuffles_freed(self.spark):
