@@ -48,6 +48,27 @@ class PackedPairs:
 
         return self._exchanged(tiles, send, receive, "co bigint")
 
+    def matched(self, earlier: DataFrame, later: DataFrame) -> DataFrame:
+        """`(j1, j2, earlier, value)` for two tables of distinct `(j1, j2)` with a `value`: a row per `later` pair."""
+
+        def send(batches: Batches) -> Batches:
+            pieces = ((batch["key"].to_numpy(), batch["value"].to_numpy()) for batch in batches)
+            for keys, values in _gathered(pieces, self.chunk):
+                order = np.argsort(keys)
+                yield self._packed(keys[order], values[order], _pack_doubles, sides=2)
+
+        def receive(batches: Batches) -> Batches:
+            for keys, values in _received(batches, _unpack_doubles):
+                at = np.flatnonzero(keys % 2)
+                before = pa.array(values[at - 1], mask=keys[at - 1] != keys[at] - 1)
+                yield from self._rows(keys[at] // 2, earlier=before, value=values[at])
+
+        first, second = (
+            rows.selectExpr(f"(j1 * {self.width} + j2) * 2 + {side} AS key", "value")
+            for side, rows in enumerate((earlier, later))
+        )
+        return self._exchanged(first.union(second), send, receive, "earlier double, value double")
+
     def _exchanged(self, rows: DataFrame, send: Callable, receive: Callable, values: str) -> DataFrame:
         parcels = rows.mapInArrow(send, _PARCELS).repartitionById(self.tasks, "task")
         return parcels.mapInArrow(receive, f"j1 bigint, j2 bigint, {values}")
@@ -117,3 +138,11 @@ def _pack_integers(numbers: np.ndarray) -> bytes:
 def _unpack_integers(packed: bytes, size: int) -> np.ndarray:
     planes = np.frombuffer(pa.decompress(packed, 8 * size, "zstd"), np.uint8).reshape(8, size)
     return np.frombuffer(planes.T.tobytes(), "<i8")
+
+
+def _pack_doubles(numbers: np.ndarray) -> bytes:
+    return pa.compress(numbers.astype("<f8").tobytes(), "zstd", asbytes=True)
+
+
+def _unpack_doubles(packed: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, 8 * size, "zstd"), "<f8")

@@ -7,6 +7,7 @@ from viewkin.application import Recommender
 from viewkin.online import OnlineModel
 from viewkin.operators import sequences, similarity
 from viewkin.operators.audits import merge_key_variants
+from viewkin.operators.comparing import with_earlier_values
 from viewkin.operators.interactions import from_events
 from viewkin.operators.matrix import ViewMatrix
 from viewkin.operators.recommend import top_partners
@@ -15,7 +16,7 @@ from viewkin.plans.inputs import Inputs, output_folder
 from viewkin.sources.scratch import materialize
 from viewkin.sources.streams import backfill
 from viewkin.sources.tables import Table, TotalsTable
-from viewkin.store import Store
+from viewkin.store import COMPRESSED, Store
 from viewkin.streaming.ingest import (
     DEFAULT_REFRESH_SECONDS,
     PAIR_COUNTS,
@@ -100,12 +101,12 @@ def ingest_during_retrain(spark: SparkSession, data_dir: str, first_training_at:
         version = store.interactions.version()
         training = store.train(version)
         views.release_where(~is_early)
-        trained = materialize(training)
+        trained = materialize(training, **COMPRESSED)
         ingestion.processAllAvailable()
     finally:
         ingestion.stop()
-    first = store.publish(trained, version).withColumnRenamed("value", "first_value")
-    return first.join(store.refresh(), ["p1", "p2"], "right")
+    first = store.publish(trained, version)
+    return with_earlier_values(store.refresh(), first, "first_value")
 
 
 INGEST_DURING_RETRAIN_SQL = f"""

@@ -99,11 +99,11 @@ class Passes:
         self._latest = folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and return the written copy."""
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute `rows` now and return the written copy. The `options` go to the Parquet writer."""
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
