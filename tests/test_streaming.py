@@ -303,3 +303,12 @@ def test_the_health_monitor_saves_state_files_to_resume_from(spark, views, tmp_p
     views.send(message(1, "C1,B"))
     drain(health.start(views.stream()))
     assert any(tmp_path.rglob("*.zip")) and not any(tmp_path.rglob("*.changelog"))
+
+
+def test_the_health_monitor_keeps_the_earlier_views_out_of_its_state(spark, views, path):
+    health = IngestHealth(spark, path, table(spark, [(f"C{n}", "A") for n in range(500)] * 2 + [(None, "B")]))
+    views.send(message(1, "C1,A"), message(2, "C1,B"))
+    query = health.start(views.stream())
+    drain(query)
+    assert max(state.numRowsTotal for batch in query.recentProgress for state in batch.stateOperators) == 5
+    assert rows(health.hours.read()) == [(at(0), 2, 2, 0, 0, 1)]

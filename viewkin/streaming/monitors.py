@@ -5,70 +5,88 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewkin.functions.times import hour_start
-from viewkin.operators.interactions import PAIR, parse_lines
+from viewkin.operators.grouping import per_key
+from viewkin.operators.interactions import PAIR, as_interactions, parse_lines, with_both_keys
+from viewkin.operators.joins import narrowed
 from viewkin.operators.requests import check_requests
-from viewkin.sources.tables import TotalsTable
-from viewkin.streaming.batches import KnownPairs, Trigger, for_each_new_row, for_each_update
+from viewkin.schemas import INTERACTIONS
+from viewkin.sources.scratch import measure
+from viewkin.sources.tables import Table, TotalsTable
+from viewkin.streaming.batches import Trigger, for_each_new_row, for_each_update
 
 # How the rows that batches append add up. Deliveries are appended as running totals.
-HEALTH_COUNTS = {"deliveries": "max", "messages": "sum", "unusable": "sum", "late": "sum", "new_pairs": "sum"}
-HEALTH = "hour_start timestamp_ntz, " + ", ".join(f"{name} bigint" for name in HEALTH_COUNTS)
+MESSAGE_COUNTS = {"deliveries": "max", "messages": "sum", "unusable": "sum", "late": "sum"}
+MESSAGES = "hour_start timestamp_ntz, " + ", ".join(f"{name} bigint" for name in MESSAGE_COUNTS)
+ARRIVALS = f"{INTERACTIONS}, hour_start timestamp_ntz"
 OUTCOMES = "hour_start timestamp_ntz, outcome string, requests bigint"
 
 
+class HealthHours:
+    """What `IngestHealth` stores: message counts per hour, each streamed pair's first hour, and the earlier views."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.messages = TotalsTable(spark, f"{path}/hours", MESSAGES, MESSAGE_COUNTS)
+        self.arrivals = TotalsTable(spark, f"{path}/arrivals", ARRIVALS, {"hour_start": "min"})
+        self.earlier = Table(spark, f"{path}/earlier", INTERACTIONS)
+
+    def read(self) -> DataFrame:
+        """The `messages` with each hour's `new_pairs`. Unlike reading those alone, this scans the earlier views."""
+
+        def unknown(pairs: DataFrame) -> DataFrame:
+            found = pairs.groupBy(PAIR).agg(F.expr("min(hour_start) AS hour_start"), F.expr("max(stored) AS stored"))
+            return found.where("stored IS NULL")
+
+        arrivals = measure(self.arrivals.read().where("hour_start IS NOT NULL"))
+        stored = narrowed(self.earlier.read(), arrivals.select(*PAIR)).withColumn("stored", F.lit(True))
+        new = per_key(arrivals.df.unionByName(stored, allowMissingColumns=True), PAIR, unknown)
+        counts = new.groupBy("hour_start").agg(F.count("*").alias("new_pairs"))
+        return self.messages.read().join(counts, "hour_start", "left").fillna({"new_pairs": 0})
+
+
 class IngestHealth:
     """Per hour of arrival: deliveries, distinct messages, the unusable and late ones, and new pairs.
 
-    A pair is new if `interactions` lacks it, and counts in the hour of its earliest arrival. The query's state
-    has an entry for each hour, message and pair, with the batches and hours in which it was seen. A batch reads
-    only its own entries, and adds differences to the `hours` table.
+    A pair is new if `interactions` lacked it at the first start, and counts in the hour of its earliest arrival. The
+    query's state has an entry for each hour, message and streamed pair. A batch reads only its own entries, and adds
+    them to `hours`. The earlier views far outnumber the streamed ones, so they stay out of the state.
     """
 
     def __init__(self, spark: SparkSession, path: str, interactions: DataFrame, late_seconds: int = 120):
-        self.hours = TotalsTable(spark, f"{path}/hours", HEALTH, HEALTH_COUNTS)
+        self.hours = HealthHours(spark, path)
         self._checkpoint = f"{path}/checkpoint"
         self._interactions = interactions
         self._late_seconds = late_seconds
 
     def start(self, messages: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         """Start or resume following a stream of `VIEW_MESSAGES`."""
-        known = KnownPairs(messages.sparkSession, self._checkpoint)
-        known.add(self._interactions, "earlier")
+        self.hours.earlier.append(with_both_keys(as_interactions(self._interactions)), "earlier")
         late = f"arrived_at - sent_at > INTERVAL {self._late_seconds} SECONDS AS late"
         described = parse_lines(messages).select(
             F.expr(f"struct(message_id, product IS NULL AS unusable, {late}) AS message"),
             F.when(F.col("product").isNotNull(), F.struct(*PAIR)).alias("pair"),
-            F.struct(F.current_timestamp().alias("batch"), hour_start("arrived_at").alias("hour")).alias("sighting"),
+            F.current_timestamp().alias("batch"),
+            hour_start("arrived_at").alias("hour_start"),
         )
-        keys = "stack(3, sighting.hour, NULL, NULL, NULL, message, NULL, NULL, NULL, pair) AS (hour, message, pair)"
-        entries = described.selectExpr(keys, "sighting").dropna(how="all", subset=["hour", "message", "pair"])
-        stored = known.stream().select(F.struct(*PAIR).alias("pair"))
-        state = entries.unionByName(stored, allowMissingColumns=True).groupBy("hour", "message", "pair")
+        keys = "stack(3, hour_start, NULL, NULL, NULL, message, NULL, NULL, NULL, pair) AS (hour, message, pair)"
+        entries = described.selectExpr(keys, "batch", "hour_start")
+        state = entries.dropna(how="all", subset=["hour", "message", "pair"]).groupBy("hour", "message", "pair")
         seen = state.agg(
             F.count("*").alias("rows"),
-            F.collect_set("sighting").alias("sightings"),
-            F.expr("bool_or(sighting IS NULL) AS was_stored"),
+            F.min("hour_start").alias("hour_start"),
+            F.expr("min(batch) = max(batch) AS is_new"),
         )
         return for_each_update(seen, self._checkpoint, self._update, trigger)
 
     def _update(self, entries: DataFrame, label: str) -> None:
-        changes = entries.where("hour IS NOT NULL").selectExpr("hour AS hour_start", "rows AS deliveries")
-        messages = entries.where("message IS NOT NULL AND size(sightings) = 1").selectExpr(
-            "sightings[0].hour AS hour_start",
-            "1 AS messages",
-            "int(message.unusable) AS unusable",
-            "int(message.late) AS late",
-        )
-        # A pair counts in its earliest hour, and no longer in the one that earlier batches took for that.
-        counted_in = "array_min(filter(sightings, s -> s.batch < this_batch).hour)"
-        unknown = entries.where("pair IS NOT NULL AND NOT was_stored")
-        pairs = unknown.withColumn("this_batch", F.expr("explode(array(array_max(sightings.batch)))")).selectExpr(
-            f"stack(2, array_min(sightings.hour), 1, {counted_in}, -1) AS (hour_start, new_pairs)"
+        self.hours.arrivals.append(entries.where("pair IS NOT NULL").select("pair.*", "hour_start"), label)
+        by_hour = entries.where("hour IS NOT NULL OR (message IS NOT NULL AND is_new)").groupBy("hour_start")
+        counts = by_hour.agg(
+            F.expr("sum(if(hour IS NULL, 0, rows)) AS deliveries"),
+            F.expr("count(message) AS messages"),
+            F.expr("count_if(message.unusable) AS unusable"),
+            F.expr("count_if(message.late) AS late"),
         )
-        for more in (messages, pairs.where("hour_start IS NOT NULL")):
-            changes = changes.unionByName(more, allowMissingColumns=True)
-        sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in HEALTH_COUNTS]
-        self.hours.append(changes.groupBy("hour_start").agg(*sums), label)
+        self.hours.messages.append(counts, label)
 
 
 class RequestOutcomes:
