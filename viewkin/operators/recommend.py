@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewkin.operators.interactions import most_popular, product_audiences, with_both_keys
-from viewkin.operators.joins import lookup, narrowed
+from viewkin.operators.joins import fits_broadcast, lookup, narrowed
 from viewkin.operators.matrix import ViewMatrix
 from viewkin.operators.ranking import require_list_length, top_k
 from viewkin.operators.similarity import top_neighbours
@@ -20,6 +20,9 @@ from viewkin.sources.scratch import Measured, measure
 
 DEFAULT_K = 3
 
+# The share of a model's pairs that is ranked first, to learn which scores are too low for a list.
+FLOOR_SAMPLE = 1 / 32
+
 # A product's ready list, in the form that a web tier loads.
 SERVING_DOCUMENTS = "product string, items array<string>, scores array<double>, fallback boolean"
 
@@ -70,6 +73,19 @@ def top_partners(model: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     return ranked.select("product", "rank", "item", "score")
 
 
+def contending_partners(model: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """The `partners` without most of those that cannot be among a product's best `k`. The model is read twice.
+
+    A product's `k`-th best score in a sample is at most its `k`-th best overall, so nothing below that floor is
+    needed. The sample decides only how much is left to sort.
+    """
+    sampled = top_k(partners(model.sample(FLOOR_SAMPLE, seed=0)).drop("item"), "product", [F.desc("score")], k)
+    floors = measure(sampled.where(f"rank = {k}").selectExpr("product", "score AS floor"))
+    if not fits_broadcast(floors):
+        return partners(model)
+    return lookup(partners(model), floors, "product", "left").where("floor IS NULL OR score >= floor").drop("floor")
+
+
 def pack_lists(ranked: DataFrame, *key: str) -> DataFrame:
     """One row per key, with its ranked rows as an array of `entries`, best first."""
     return ranked.groupBy(*key).agg(F.expr("sort_array(collect_list(struct(rank, item, score))) AS entries"))
@@ -91,7 +107,8 @@ class ServingLists:
 
     @classmethod
     def from_model(cls, model: DataFrame, k: int = DEFAULT_K) -> "ServingLists":
-        lists = measure(pack_lists(top_partners(model, k), "product"))
+        ranked = top_k(contending_partners(model, k), "product", [F.desc("score"), "item"], k)
+        lists = measure(pack_lists(ranked, "product"))
         return cls(lists, [row.item for row in fallback_items(model, k).collect()])
 
     @classmethod
