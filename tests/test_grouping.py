@@ -26,3 +26,12 @@ def test_a_store_is_counted_in_bounded_tasks(spark, tmp_path):
     counted = loading.stream_ingest(session_with(spark, LIMITS), shop(tmp_path))
     assert_same_rows(counted, [(*view, copies) for view, copies in Counter([*VIEWS, ("C1", "P1")]).items()])
     assert largest_share(counted) < 0.2
+
+
+def test_long_keys_are_counted_by_more_tasks(spark, tmp_path):
+    views = [(f"C{n}", "x" * 1_000) for n in range(300)]
+    folder = shop(tmp_path)
+    write_parquet(tmp_path / "interactions.parquet", views)
+    counted = loading.stream_ingest(session_with(spark, LIMITS | {"spark.viewkin.taskRows": "1000"}), folder)
+    assert_same_rows(counted, [(*view, 1) for view in [*views, ("C1", "P1")]])
+    assert largest_share(counted) < 0.2

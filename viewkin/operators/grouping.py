@@ -9,20 +9,28 @@ from viewkin.operators.joins import MAX_SALTED_KEYS, SAMPLED_ROWS_AT_LIMIT
 from viewkin.session import HOT_KEY_ROWS, tasks_for
 from viewkin.sources.scratch import measure
 
+# An aggregate holds about this many bytes for a key, besides the key's text.
+ENTRY_BYTES = 48
+
+# A task may hold this many bytes of entries for each of its `TASK_ROWS`. Spark keeps them twice, partial and final.
+BYTES_PER_TASK_ROW = 16
+
 
 def per_key(rows: DataFrame, keys: list[str], aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply an `aggregate` that treats each key apart. The `rows` are read up to three times.
 
     Aggregating before the shuffle holds a whole file split in memory, and gains nothing where keys seldom
-    repeat. So only hot keys are treated that way, and the others are first dealt over enough tasks.
+    repeat. So only hot keys are treated that way, and the others are first dealt over tasks by their bytes.
     A sample finds the hot keys and the number of tasks; it has no bearing on the result.
     """
     spark, digest = rows.sparkSession, f"xxhash64({', '.join(keys)})"
     limit = HOT_KEY_ROWS.of(spark)
     fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
-    sampled = rows.select(keys).sample(fraction, seed=0).groupBy(F.expr(f"{digest} AS digest")).count()
-    sizes = measure(sampled, total=f"nvl(sum(count), 0) / {fraction}D", most=f"nvl(max(count), 0) / {fraction}D")
-    tasks = tasks_for(spark, sizes.totals["total"])
+    held = F.expr(f"sum({ENTRY_BYTES} + octet_length(concat_ws('', {', '.join(keys)}))) AS bytes")
+    by_key = rows.select(keys).sample(fraction, seed=0).groupBy(F.expr(f"{digest} AS digest"))
+    sampled = by_key.agg(F.count("*").alias("count"), held)
+    sizes = measure(sampled, held=f"nvl(sum(bytes), 0) / {fraction}D", most=f"nvl(max(count), 0) / {fraction}D")
+    tasks = tasks_for(spark, sizes.totals["held"] / BYTES_PER_TASK_ROW)
     if sizes.totals["most"] <= limit:
         return aggregate(rows.repartition(tasks, *keys))
     heaviest = sizes.df.where(f"count / {fraction}D > {limit}").orderBy(F.desc("count")).take(MAX_SALTED_KEYS)
