@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import lowered_words
-from viewkin.llm.arrays import BETWEEN_WHITE_SPACE, merged_spans, slices, split_words
+from viewkin.llm.arrays import BETWEEN_WHITE_SPACE, distinct_hashes, merged_spans, slices, split_words
 from viewkin.llm.parcels import PARCELS, Blocks, delivered, pack, per_block, records, send, unpack
 
 
@@ -33,6 +33,33 @@ def test_slices_cover_all_texts_and_cut_none():
     assert list(slices(pa.array(["", "a" * 25, "b", "c", "d" * 9]), 10)) == [slice(0, 2), slice(2, 4), slice(4, 5)]
 
 
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1) | st.integers(0, 2**64 - 1)))
+def test_hashes_are_told_apart_by_all_their_bits(hashes):
+    distinct, places = distinct_hashes(np.array(hashes, np.uint64))
+    assert distinct.tolist() == sorted(set(hashes))
+    assert distinct[places].tolist() == hashes
+
+
+@given(
+    st.lists(
+        st.lists(st.tuples(st.integers(0, 2**64 - 1), st.integers(-(2**63), 2**63 - 1), st.booleans(), st.floats())),
+        min_size=1,
+    )
+)
+def test_columns_survive_packing_whatever_bytes_each_part_needs(parts):
+    fields = np.dtype([("key", "u8"), ("count", "i8"), ("flag", "?"), ("weight", "f8")])
+    tables = [np.array(part, fields) for part in parts]
+    joined = unpack(*(pack({name: table[name] for name in fields.names}) for table in tables))
+    assert records(**joined).tobytes() == np.concatenate(tables).tobytes()
+
+
+@given(st.lists(st.integers(0, 9)), st.integers(1, 12))
+def test_sent_columns_reach_the_parcel_of_their_address(to, fan_out):
+    sent = send("places", {"to": np.array(to, np.int32), "place": np.arange(len(to))}, fan_out).to_pylist()
+    arrived = [(row["block"], place) for row in sent for place in unpack(row["data"])["place"]]
+    assert arrived == sorted((block % fan_out, place) for place, block in enumerate(to))
+
+
 def test_records_survive_packing():
     for length in (0, 5):
         table = records(key=np.arange(length, dtype=np.uint64), flag=True, samples=np.ones((length, 3)))

@@ -4,9 +4,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from tests.llm.corpus import ODD_ROWS, documents, lowered_words, numbered
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, session_with
 from viewkin.llm import language_model, parcels
 from viewkin.llm.language_model import PitmanYorModel, Sampler
 from viewkin.llm.seating import draw_tables, log_stirling_numbers
@@ -83,6 +84,34 @@ def test_a_model_in_many_blocks_counts_exactly_and_beats_unigrams(spark, monkeyp
     assert all(row.perplexity == pytest.approx(10 ** (-row.log10_probability / row.n_tokens)) for row in scores)
 
 
+def cost_of_a_sweep(docs, spent):
+    """How much further a counter rises in a fit with one more sweep, and the model of that fit."""
+    readings = [spent()]
+    for burn_in in (0, 1):
+        model = PitmanYorModel.fit(docs, Sampler(burn_in=burn_in, samples=1))
+        readings.append(spent())
+    return np.diff(readings, 2).item(), model
+
+
+def test_a_sweep_does_not_read_the_dishes_of_single_customers(spark):
+    dice = random.Random(0)
+    texts = [" ".join(f"w{dice.randrange(1000)}" for _ in range(1000)) for _ in range(60)]
+    # Hadoop's statistics leave out vectored reads.
+    docs = documents(session_with(spark, {"parquet.hadoop.vectored.io.enabled": "false"}), numbered(texts))
+    files = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem
+    read, model = cost_of_a_sweep(docs, lambda: sum(used.getBytesRead() for used in files.getAllStatistics()))
+    # Nearly every token is a dish of its own, whose key alone takes more than six bytes.
+    assert 0 < read < 3 * model.tokens
+
+
+def test_a_sweep_does_not_start_tasks_for_every_block(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BATCH_BYTES", 600)
+    docs = documents(session_with(spark, {"spark.sql.shuffle.partitions": "30"}), numbered(walks(0, 200)))
+    latest_task = spark.sparkContext.parallelize([0], 1).map(lambda _: TaskContext.get().taskAttemptId())
+    tasks, model = cost_of_a_sweep(docs, latest_task.first)
+    assert 0 < tasks < model.blocks.count
+
+
 def test_each_restaurants_predictions_add_up_to_one(spark):
     model = PitmanYorModel.fit(
         documents(spark, numbered(["a"] * 300 + ["a a a", "", ""])), Sampler(burn_in=1, samples=2)

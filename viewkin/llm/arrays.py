@@ -51,6 +51,39 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes(*columns))
 
 
+def sorted_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit numbers in ascending order, and the place that each came from.
+
+    NumPy sorts values many times faster than it finds their order, so the places ride along in the low bits.
+    """
+    if not len(hashes):
+        return hashes, np.empty(0, np.int64)
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes - hashes.min()
+    tagged <<= np.uint64(64 - max(int(tagged.max()).bit_length(), 1))
+    tagged &= ~low_bits
+    tagged |= np.arange(len(hashes), dtype=np.min_scalar_type(len(hashes)))
+    tagged.sort()
+    tagged &= low_bits
+    order = tagged.view(np.int64)
+    ascending = hashes.take(order)
+    if (ascending[1:] < ascending[:-1]).any():
+        # Some numbers differ only in the bits that the places took.
+        order = order.take(np.argsort(ascending, kind="stable"))
+        ascending = hashes.take(order)
+    return ascending, order
+
+
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, and the place of every given one among them."""
+    ascending, order = sorted_hashes(hashes)
+    is_new = changes(ascending)
+    distinct, places = ascending.compress(is_new), np.empty(len(hashes), np.int32)
+    is_new[:1] = False
+    places[order] = np.cumsum(is_new, dtype=np.int32)
+    return distinct, places
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
@@ -102,12 +135,19 @@ def span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray, seed: int = 1
         return np.empty(0, np.uint64)
     eight_bytes_at = np.ndarray(len(data), "<u8", data + bytes(7), strides=1)
     lengths = ends - starts
-    chunks = (lengths + 7) >> 3
-    bounds, places = bounds_of(chunks), ranges(0, chunks)
-    values = eight_bytes_at[np.repeat(starts, chunks) + (places << 3)]
-    values[bounds[1:] - 1] &= _LOW_BYTES[((lengths - 1) & 7) + 1]
-    values += (places.view(np.uint64) + (seed << 32)) * _GOLDEN
-    return mix(np.add.reduceat(mix(values), bounds[:-1]) + lengths.astype(np.uint64))
+    salt = np.uint64((seed << 32) * _GOLDEN % 2**64)
+    sums = mix((eight_bytes_at[starts] & _LOW_BYTES.take(lengths, mode="clip")) + salt)
+    # Most words end within their first eight bytes.
+    longer = np.flatnonzero(lengths > 8)
+    if len(longer):
+        last = lengths.take(longer) - 1
+        chunks = last >> 3
+        bounds, places = bounds_of(chunks), ranges(1, chunks)
+        values = eight_bytes_at[np.repeat(starts.take(longer), chunks) + (places << 3)]
+        values[bounds[1:] - 1] &= _LOW_BYTES[(last & 7) + 1]
+        values += places.view(np.uint64) * _GOLDEN + salt
+        sums[longer] += np.add.reduceat(mix(values), bounds[:-1])
+    return mix(sums + lengths.astype(np.uint64))
 
 
 class Words(NamedTuple):

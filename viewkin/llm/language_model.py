@@ -15,20 +15,43 @@ Words and bigrams are identified by 64-bit hashes. No table is collected or broa
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewkin.llm.arrays import BETWEEN_WHITE_SPACE, bounds_of, changes, pair_hashes, run_starts, slices, split_words
+from viewkin.llm.arrays import (
+    BETWEEN_WHITE_SPACE,
+    bounds_of,
+    changes,
+    distinct_hashes,
+    pair_hashes,
+    run_starts,
+    slices,
+    sorted_hashes,
+    split_words,
+)
+from viewkin.llm.columns import Columns, taken
 from viewkin.llm.documents import SLICE_BYTES, total_bytes, whole_text
-from viewkin.llm.parcels import PARCELS, Blocks, delivered, keep, of_kind, pack, per_block, records, send, unpack
+from viewkin.llm.parcels import (
+    AS_PACKED,
+    PARCELS,
+    Blocks,
+    by_kind,
+    delivered,
+    keep,
+    of_kind,
+    pack,
+    per_block,
+    send,
+    tasks_of,
+    unpack,
+)
 from viewkin.llm.seating import draw_tables
 from viewkin.operators.ranking import PARTITION_SHIFT, ROW_MASK
 from viewkin.sources.scratch import Passes, materialize, measure, shuffles_freed
@@ -36,6 +59,15 @@ from viewkin.sources.scratch import Passes, materialize, measure, shuffles_freed
 # A batch of texts, and a block of dishes or words, stand for about this much text.
 BATCH_BYTES = 8 * 1024 * 1024
 
+# A block's words and shared dishes are a small part of it, so a task of the sweeps takes this many blocks.
+SWEEP_BLOCKS = 8
+
+# The same for a task that counts or looks up words.
+WORD_BLOCKS = 4
+
+# Arrays of this many numbers stay in the cache through a chain of operations.
+_CACHED = 1 << 15
+
 # The token after each text's last word. It is also the context of the first word.
 END = 0
 
@@ -77,7 +109,7 @@ class _Root(NamedTuple):
 
 @dataclass(frozen=True)
 class PitmanYorModel:
-    """A fitted model. `seating` holds parcels of `dishes` and `words` for each of its `blocks`."""
+    """A fitted model. `seating` holds parcels of `dishes`, their `extra_tables` and `words` for its `blocks`."""
 
     sampler: Sampler
     blocks: Blocks
@@ -97,11 +129,12 @@ class PitmanYorModel:
                 texts = docs.select(whole_text().alias("text")).sortWithinPartitions("text")
                 sent = texts.mapInArrow(partial(_count_bigrams, blocks), PARCELS)
                 bigrams = delivered(blocks, sent, _summed_bigrams)
-                counted = materialize(per_block(blocks, partial(_list_dishes, blocks), bigrams))
+                listed = per_block(blocks, partial(_list_dishes, blocks), bigrams)
+                counted = _stored(listed, "dishes", "tallies", "shared", "named")
                 extra_tables, words, roots = _sample_seating(counted, blocks, sampler)
             with passes.next():
-                dishes = per_block(blocks, _final_dishes, of_kind(counted, "dishes"), extra_tables)
-                return cls(sampler, blocks, materialize(dishes.union(words)), roots)
+                seating = of_kind(counted, "dishes").union(extra_tables).union(words)
+                return cls(sampler, blocks, _stored(seating, "dishes", "extra_tables", "words"), roots)
 
     @property
     def tokens(self) -> int:
@@ -119,36 +152,47 @@ class PitmanYorModel:
             batches, homes = _encoded(docs)
             predictor = _Predictor(self.sampler, self.roots)
 
-            def looked_up(kind: str, blank: np.ndarray) -> DataFrame:
-                asked = delivered(self.blocks, batches.mapInArrow(partial(_ask, kind, self.blocks), PARCELS))
-                answer = partial(_answer, kind, blank, homes)
-                answers = per_block(self.blocks, answer, asked, of_kind(self.seating, kind))
-                return delivered(homes, materialize(answers))
-
-            found = (looked_up("dishes", _no_dish()), looked_up("words", _no_word(self.sampler.samples)))
-            own = batches.unpivot("block", None, "kind", "data")
-            scores = per_block(homes, predictor.score_batch, own, *found, schema=_SCORES)
+            def looked_up(ask: Callable, answer: Callable, own: list[str], known: list[str], share: int) -> DataFrame:
+                asking = batches.select("block", *own).coalesce(tasks_of(docs.sparkSession, homes, share))
+                asked = delivered(self.blocks, asking.mapInArrow(partial(_ask, ask, self.blocks), PARCELS))
+                inputs = asked, of_kind(self.seating, *known)
+                answers = per_block(self.blocks, partial(answer, homes), *inputs, per_task=share)
+                return delivered(homes, materialize(answers, **AS_PACKED))
+
+            dishes = looked_up(_dish_keys, _answer_dishes, ["vocabulary", "tokens"], ["dishes", "extra_tables"], 1)
+            answer_words = partial(_answer_words, self.sampler.samples)
+            words = looked_up(_word_keys, answer_words, ["vocabulary"], ["words"], WORD_BLOCKS)
+            own = of_kind(batches, "vocabulary", "tokens", "texts")
+            scores = per_block(homes, predictor.score_batch, own, dishes, words, schema=_SCORES)
         return scores.withColumn("perplexity", F.expr("pow(10, -log10_probability / n_tokens)"))
 
 
+def _stored(parcels: DataFrame, *kinds: str) -> DataFrame:
+    return materialize(by_kind(parcels, *kinds), **AS_PACKED)
+
+
 def _sample_seating(
     counted: DataFrame, blocks: Blocks, sampler: Sampler
 ) -> tuple[DataFrame, DataFrame, tuple[_Root, ...]]:
     """Run the sweeps. Of those kept, return the dishes' summed `extra_tables`, the `words` and the roots."""
 
     def with_root(parcels: DataFrame) -> tuple[DataFrame, _Root]:
-        written = measure(parcels, **{name: f"coalesce(sum(sums[{at}]), 0)" for at, name in enumerate(_Root._fields)})
+        totals = {name: f"coalesce(sum(sums[{at}]), 0)" for at, name in enumerate(_Root._fields)}
+        written = measure(by_kind(parcels, "words", "weights"), AS_PACKED, **totals)
         return written.df, _Root(**written.totals)
 
+    spark, in_sweep = counted.sparkSession, partial(per_block, blocks, per_task=SWEEP_BLOCKS)
     tallies = delivered(blocks, of_kind(counted, "tallies"), _summed_tallies)
-    by_word, root = with_root(per_block(blocks, _list_words, tallies))
-    shared, carried, roots, passes = of_kind(counted, "shared", "named"), [], [], Passes(counted.sparkSession)
+    by_word, root = with_root(per_block(blocks, _list_words, tallies, per_task=WORD_BLOCKS))
+    # Every sweep reads these, so they get a few files of their own.
+    shared = of_kind(counted, "shared", "named").coalesce(tasks_of(spark, blocks, SWEEP_BLOCKS))
+    shared, carried, roots, passes = materialize(shared, **AS_PACKED), [], [], Passes(spark)
     for number in range(sampler.burn_in + sampler.samples):
         sweep = _Sweep(sampler, blocks, number, root)
         with passes.next():
-            by_dish = materialize(per_block(blocks, sweep.seat_dishes, shared, *carried))
+            by_dish = _stored(in_sweep(sweep.seat_dishes, shared, *carried), "extra_tables", "opened")
             opened = delivered(blocks, of_kind(by_dish, "opened"))
-            by_word, root = with_root(per_block(blocks, sweep.seat_root, of_kind(by_word, "words"), opened))
+            by_word, root = with_root(in_sweep(sweep.seat_root, of_kind(by_word, "words"), opened))
         carried = [of_kind(by_dish, "extra_tables"), delivered(blocks, of_kind(by_word, "weights"))]
         roots.append(root)
     return carried[0], of_kind(by_word, "words"), tuple(roots[sampler.burn_in :])
@@ -172,76 +216,101 @@ def _contexts(tokens: np.ndarray) -> np.ndarray:
     return np.roll(tokens, 1)
 
 
-def _summed(table: np.ndarray, keys: np.ndarray, *fields: str) -> np.ndarray:
+def _pieces(count: int) -> Iterator[slice]:
+    return (slice(start, start + _CACHED) for start in range(0, count, _CACHED))
+
+
+def _keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    keys = np.empty(len(word), np.uint64)
+    for rows in _pieces(len(keys)):
+        keys[rows] = pair_hashes(context[rows], word[rows])
+    return keys
+
+
+def _summed(table: Columns, keys: np.ndarray, *fields: str) -> Columns:
     """One record per key, in the order of the keys, with the `fields` added up."""
-    order = np.argsort(keys)
-    firsts = run_starts(keys[order])
-    summed = table.take(order[firsts])
+    keys, order = sorted_hashes(keys)
+    is_first = changes(keys)
+    summed, repeats = taken(table, order.compress(is_first)), np.flatnonzero(~is_first)
+    sources, targets = order.take(repeats), repeats - np.arange(1, len(repeats) + 1)
     for field in fields:
-        summed[field] = np.add.reduceat(table[field][order], firsts)
+        np.add.at(summed[field], targets, table[field].take(sources))
     return summed
 
 
-def _summed_bigrams(bigrams: np.ndarray) -> np.ndarray:
-    return _summed(bigrams, pair_hashes(bigrams["context"], bigrams["word"]), "count")
+def _summed_bigrams(bigrams: Columns) -> Columns:
+    return _summed(bigrams, _keys(bigrams["context"], bigrams["word"]), "count")
 
 
-def _summed_tallies(tallies: np.ndarray) -> np.ndarray:
+def _summed_tallies(tallies: Columns) -> Columns:
     return _summed(tallies, tallies["key"], "count", "followers", "contexts")
 
 
-def _totals(groups: np.ndarray, values: np.ndarray | None, size: int) -> np.ndarray:
-    return np.bincount(groups, values, size).astype(np.int64)
+def _totals(groups: np.ndarray, values: np.ndarray | int, size: int) -> np.ndarray:
+    totals = np.zeros(size, np.int64)
+    np.add.at(totals, groups, values)
+    return totals
 
 
 def _count_bigrams(blocks: Blocks, batches: Iterator[pa.RecordBatch]) -> Parcels:
-    for batch in _batches(batches):
-        tokens, words = pd.factorize(_tokenized(batch["text"])[0])
-        pairs, counts = np.unique(_contexts(tokens) << 32 | tokens, return_counts=True)
-        context, word = words[pairs >> 32], words[pairs & 0xFFFFFFFF]
-        to = blocks.of(pair_hashes(context, word))
-        yield send("bigrams", records(to=to, context=context, word=word, count=counts), blocks.fan_out)
+    return (send("bigrams", _bigrams(blocks, batch["text"]), blocks.fan_out) for batch in _batches(batches))
+
 
+def _bigrams(blocks: Blocks, texts: pa.Array) -> Columns:
+    words, tokens = distinct_hashes(_tokenized(texts)[0])
+    pairs, counts = np.unique(_contexts(tokens).astype(np.int64) << 32 | tokens, return_counts=True)
+    context, word = words.take(pairs >> 32), words.take(pairs & 0xFFFFFFFF)
+    return {"to": blocks.of(_keys(context, word)), "context": context, "word": word, "count": counts}
 
-def _named_words(dishes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+
+def _named_words(dishes: Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted words that some dishes name, and each dish's context and word as a place among them."""
-    places, words = pd.factorize(np.concatenate([dishes["context"], dishes["word"]]), sort=True)
-    return words, *places.astype(np.int32).reshape(2, -1)
+    words, places = distinct_hashes(np.concatenate([dishes["context"], dishes["word"]]))
+    return words, *places.reshape(2, -1)
 
 
-def _list_dishes(blocks: Blocks, block: int, bigrams: np.ndarray) -> Parcels:
+def _list_dishes(blocks: Blocks, block: int, bigrams: Columns) -> Parcels:
     """Give every dish its first table. Only those `shared` by several customers can ever have more."""
+    del bigrams["to"]
     dishes = _summed_bigrams(bigrams)
-    yield keep("dishes", block, records(key=pair_hashes(dishes["context"], dishes["word"]), count=dishes["count"]))
+    bigrams.clear()
+    yield keep("dishes", block, {"key": _keys(dishes["context"], dishes["word"]), "count": dishes["count"]})
 
     words, context, word = _named_words(dishes)
-    tallies = records(
-        to=blocks.of(words),
-        key=words,
-        count=_totals(word, dishes["count"], len(words)),
-        followers=_totals(context, None, len(words)),
-        contexts=_totals(word, None, len(words)),
-    )
+    tallies = {
+        "to": blocks.of(words),
+        "key": words,
+        "count": _totals(word, dishes["count"], len(words)),
+        "followers": _totals(context, 1, len(words)),
+        "contexts": _totals(word, 1, len(words)),
+    }
     yield send("tallies", tallies, blocks.fan_out)
 
-    shared = dishes.compress(dishes["count"] > 1)
+    shared = taken(dishes, np.flatnonzero(dishes["count"] > 1))
     words, context, word = _named_words(shared)
-    yield keep("shared", block, records(context=context, word=word, count=shared["count"]))
-    yield keep("named", block, words)
+    yield keep("shared", block, {"context": context, "word": word, "count": shared["count"]})
+    yield keep("named", block, {"key": words})
 
 
-def _list_words(block: int, tallies: np.ndarray) -> Parcels:
+def _list_words(block: int, tallies: Columns) -> Parcels:
+    del tallies["to"]
     words = _summed_tallies(tallies)
-    none_yet = np.empty((len(words), 0), np.int64)
-    yield _word_parcel(block, words, [none_yet] * 3, words["contexts"].sum(), len(words))
+    yield _word_parcel(block, words, words["contexts"].sum(), len(words["key"]))
+
 
+def _word_parcel(block: int, words: Columns, customers: int, tables: int) -> pa.RecordBatch:
+    return keep("words", block, words, [customers, tables, len(words["key"]), words["count"].sum()])
 
-def _word_parcel(
-    block: int, words: np.ndarray, samples: list[np.ndarray], customers: int, tables: int
-) -> pa.RecordBatch:
-    fixed = {name: words[name] for name in ("key", "count", "followers", "contexts")}
-    table = records(**fixed, **dict(zip(_SAMPLED, samples)))
-    return keep("words", block, table, [customers, tables, len(words), words["count"].sum()])
+
+def _sampled(sample: int) -> list[str]:
+    """The columns that one of the kept sweeps adds to the words."""
+    return [f"{name}_{sample}" for name in _SAMPLED]
+
+
+def _addressed(blocks: Blocks, keys: np.ndarray, home: int) -> Columns:
+    """Records for the blocks of some keys, with the `home` and `place` that an answer goes back to."""
+    places = np.arange(len(keys), dtype=np.int32)
+    return {"to": blocks.of(keys), "key": keys, "home": np.full_like(places, home), "place": places}
 
 
 @dataclass(frozen=True)
@@ -260,10 +329,10 @@ class _Sweep:
     def seat_dishes(
         self,
         block: int,
-        shared: np.ndarray,
-        named: np.ndarray,
-        weights: np.ndarray | None = None,
-        extra_tables: np.ndarray | int = 0,
+        shared: Columns,
+        named: Columns,
+        weights: Columns | None = None,
+        extra_tables: Columns | None = None,
     ) -> Parcels:
         """Draw the tables of each shared dish, and tell its two words how many it `opened` beyond the first."""
         sampler = self.sampler
@@ -272,57 +341,37 @@ class _Sweep:
             tables = np.rint(shared["count"] ** sampler.discount).astype(np.int64)
         else:
             weights = _by_place(weights)
-            parent = weights["parent"][shared["word"]].astype(float) / (sampler.strength + self.root.customers)
+            parent = weights["parent"].take(shared["word"]).astype(float) / (sampler.strength + self.root.customers)
             dice = np.random.default_rng([sampler.seed, self.number, 0, block])
-            new_table = weights["opening"][shared["context"]] * parent
+            new_table = weights["opening"].take(shared["context"]) * parent
             tables = draw_tables(shared["count"], new_table, sampler.discount, dice)
-        yield keep("extra_tables", block, extra_tables + (tables - 1) * self.is_kept)
-        opened = records(
-            to=self.blocks.of(named),
-            key=named,
-            home=np.int32(block),
-            place=np.arange(len(named), dtype=np.int32),
-            as_context=_totals(shared["context"], tables - 1, len(named)),
-            as_word=_totals(shared["word"], tables - 1, len(named)),
-        )
-        yield send("opened", opened, self.blocks.fan_out)
+        extra, size = tables - 1, len(named["key"])
+        so_far = extra_tables["count"] if extra_tables else 0
+        yield keep("extra_tables", block, {"count": so_far + extra * self.is_kept})
+        opened = {f"as_{role}": _totals(shared[role], extra, size) for role in ("context", "word")}
+        yield send("opened", _addressed(self.blocks, named["key"], block) | opened, self.blocks.fan_out)
 
-    def seat_root(self, block: int, words: np.ndarray, opened: np.ndarray | None = None) -> Parcels:
+    def seat_root(self, block: int, words: Columns, opened: Columns | None = None) -> Parcels:
         """Seat those tables as customers of the root, and answer with newly drawn `weights` of each word."""
         sampler, dice = self.sampler, np.random.default_rng([self.sampler.seed, self.number, 1, block])
         tables, servings = words["followers"], words["contexts"]
         if opened is not None:
             asked = np.searchsorted(words["key"], opened["key"])
-            tables = tables + _totals(asked, opened["as_context"], len(words))
-            servings = servings + _totals(asked, opened["as_word"], len(words))
+            tables = tables + _totals(asked, opened["as_context"], len(tables))
+            servings = servings + _totals(asked, opened["as_word"], len(servings))
         new_table = self.root.new_table_weight(sampler)
-        root_tables = draw_tables(servings, np.full(len(words), new_table), sampler.discount, dice)
+        root_tables = draw_tables(servings, np.full(len(servings), new_table), sampler.discount, dice)
 
-        samples = [words[name] for name in _SAMPLED]
         if self.is_kept:
-            samples = [np.column_stack(both) for both in zip(samples, (tables, servings, root_tables))]
-        yield _word_parcel(block, words, samples, servings.sum(), root_tables.sum())
+            words = words | dict(zip(_sampled(self.number - sampler.burn_in), (tables, servings, root_tables)))
+        yield _word_parcel(block, words, servings.sum(), root_tables.sum())
         if opened is not None:
             drawn = {
                 "opening": sampler.discount * dice.gamma(sampler.strength / sampler.discount + tables),
                 "parent": dice.gamma(servings - sampler.discount * root_tables + new_table),
             }
             rounded = {name: np.maximum(values, 1e-30).astype(np.float32)[asked] for name, values in drawn.items()}
-            yield send("weights", records(to=opened["home"], place=opened["place"], **rounded), self.blocks.fan_out)
-
-
-def _final_dishes(block: int, dishes: np.ndarray, extra_tables: np.ndarray) -> Parcels:
-    extra = np.zeros(len(dishes), np.int64)
-    extra[dishes["count"] > 1] = extra_tables
-    yield keep("dishes", block, records(key=dishes["key"], count=dishes["count"], extra_tables=extra))
-
-
-def _no_dish() -> np.ndarray:
-    return records(count=[0], extra_tables=0)
-
-
-def _no_word(samples: int) -> np.ndarray:
-    return records(count=[0], **dict.fromkeys(_SAMPLED, np.zeros((1, samples), np.int64)))
+            yield send("weights", {"to": opened["home"], "place": opened["place"], **rounded}, self.blocks.fan_out)
 
 
 def _encoded(docs: DataFrame) -> tuple[DataFrame, Blocks]:
@@ -331,10 +380,10 @@ def _encoded(docs: DataFrame) -> tuple[DataFrame, Blocks]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _batches(batches):
             hashes, lengths = _tokenized(batch["text"])
-            tokens, words = pd.factorize(hashes)
+            words, tokens = distinct_hashes(hashes)
             ids = batch["doc_id"]
-            texts = records(doc_id=ids.fill_null(0), has_no_id=ids.is_null(), length=lengths)
-            parts = {"vocabulary": words, "tokens": tokens.astype(np.int32), "texts": texts}
+            texts = {"doc_id": np.asarray(ids.fill_null(0)), "has_no_id": np.asarray(ids.is_null()), "length": lengths}
+            parts = {"vocabulary": {"key": words}, "tokens": {"word": tokens}, "texts": texts}
             yield pa.record_batch({name: [pack(part)] for name, part in parts.items()})
 
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
@@ -342,6 +391,7 @@ def _encoded(docs: DataFrame) -> tuple[DataFrame, Blocks]:
         rows.mapInArrow(encode, "vocabulary binary, tokens binary, texts binary")
         .withColumn("id", F.monotonically_increasing_id())
         .selectExpr("*", f"shiftright(id, {PARTITION_SHIFT}) AS part", f"id & {ROW_MASK} AS number"),
+        AS_PACKED,
         parts="coalesce(max(part) + 1, 1)",
         numbers="coalesce(max(number) + 1, 1)",
     )
@@ -350,37 +400,66 @@ def _encoded(docs: DataFrame) -> tuple[DataFrame, Blocks]:
     return numbered, Blocks.holding(parts * numbers - 1, 1)
 
 
-def _ask(kind: str, blocks: Blocks, batches: Iterator[pa.RecordBatch]) -> Parcels:
-    for row in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch))):
-        keys = unpack(row["vocabulary"])
-        if kind == "dishes":
-            # In sorted order both the keys and their places compress well.
-            keys = np.sort(_bigram_keys(keys, unpack(row["tokens"])))
-            keys = keys[changes(keys)]
-        places = np.arange(len(keys), dtype=np.int32)
-        asked = records(to=blocks.of(keys), key=keys, home=np.int32(row["block"]), place=places)
-        yield send("asked", asked, blocks.fan_out)
+def _ask(keys_of: Callable[..., np.ndarray], blocks: Blocks, batches: Iterator[pa.RecordBatch]) -> Parcels:
+    """Send each batch's distinct keys to their blocks. In sorted order both they and their places compress well."""
+    for home, *parts in (row for batch in batches for row in zip(*batch.columns)):
+        keys = keys_of(*(unpack(part.as_buffer()) for part in parts))
+        yield send("asked", _addressed(blocks, keys, home.as_py()), blocks.fan_out)
 
 
-def _bigram_keys(vocabulary: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    hashes = vocabulary.take(tokens)
-    return pair_hashes(_contexts(hashes), hashes)
+def _word_keys(vocabulary: Columns) -> np.ndarray:
+    return vocabulary["key"]
 
 
-def _by_place(answers: np.ndarray) -> np.ndarray:
-    order = np.empty(len(answers), np.int64)
-    order[answers["place"]] = np.arange(len(answers))
-    return answers.take(order)
+def _dish_keys(vocabulary: Columns, tokens: Columns) -> np.ndarray:
+    keys = _bigram_keys(vocabulary["key"], tokens["word"])
+    keys.sort()
+    return keys.compress(changes(keys))
 
 
-def _answer(kind: str, blank: np.ndarray, homes: Blocks, _: int, **tables: np.ndarray) -> Parcels:
-    if "asked" not in tables:
-        return
-    asked, known = tables["asked"], tables.get(kind, blank[:0])
-    # An unknown key gets row -1, where the blank is appended.
-    rows = pd.Index(known["key"] if len(known) else asked["key"][:0]).get_indexer(asked["key"])
-    values = {name: np.concatenate([known[name], blank[name]]).take(rows, axis=0) for name in blank.dtype.names}
-    yield send(kind, records(to=asked["home"], place=asked["place"], **values), homes.fan_out)
+def _bigram_keys(vocabulary: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    hashes = vocabulary.take(np.concatenate([tokens[-1:], tokens]))
+    return _keys(hashes[:-1], hashes[1:])
+
+
+def _by_place(answers: Columns) -> Columns:
+    order = np.empty(len(answers["place"]), np.int64)
+    order[answers["place"]] = np.arange(len(order))
+    return taken({name: column for name, column in answers.items() if name not in ("to", "place")}, order)
+
+
+def _answer_dishes(
+    homes: Blocks,
+    _: int,
+    asked: Columns | None = None,
+    dishes: Columns | None = None,
+    extra_tables: Columns | None = None,
+) -> Parcels:
+    if dishes:
+        dishes["extra_tables"] = np.zeros_like(dishes["count"])
+        dishes["extra_tables"][dishes["count"] > 1] = extra_tables["count"]
+    if asked:
+        yield send("dishes", _answers(asked, dishes, ["count", "extra_tables"]), homes.fan_out)
+
+
+def _answer_words(
+    samples: int, homes: Blocks, _: int, asked: Columns | None = None, words: Columns | None = None
+) -> Parcels:
+    if asked:
+        fields = ["count", *(name for sample in range(samples) for name in _sampled(sample))]
+        yield send("words", _answers(asked, words, fields), homes.fan_out)
+
+
+def _answers(asked: Columns, known: Columns | None, fields: list[str]) -> Columns:
+    """The `fields` of each key that was asked for, addressed to its home. They are zero for an unknown key."""
+    answers = {"to": asked["home"], "place": asked["place"]}
+    if known is None:
+        return answers | dict.fromkeys(fields, np.zeros(len(asked["key"]), np.int64))
+    keys, places = distinct_hashes(asked["key"])
+    rows = np.searchsorted(known["key"], keys)
+    # An unknown key gets row -1, where a zero is appended.
+    rows[known["key"].take(rows, mode="clip") != keys] = -1
+    return answers | taken({name: np.append(known[name], 0) for name in fields}, rows.take(places))
 
 
 @dataclass(frozen=True)
@@ -389,33 +468,32 @@ class _Predictor:
     roots: tuple[_Root, ...]
 
     def score_batch(
-        self,
-        _: int,
-        vocabulary: np.ndarray,
-        tokens: np.ndarray,
-        texts: np.ndarray,
-        dishes: np.ndarray,
-        words: np.ndarray,
+        self, _: int, vocabulary: Columns, tokens: Columns, texts: Columns, dishes: Columns, words: Columns
     ) -> Iterator[pa.RecordBatch]:
         discount, strength, samples = self.sampler.discount, self.sampler.strength, len(self.roots)
-        dishes, words, contexts = _by_place(dishes), _by_place(words), _contexts(tokens)
+        words, tokens, seated = _by_place(words), tokens["word"], np.empty(len(dishes["place"]))
+        contexts, bigrams = _contexts(tokens), distinct_hashes(_bigram_keys(vocabulary["key"], tokens))[1]
 
         # Only the numerators differ between sweeps, and their first part is linear in the tables.
-        seated = dishes["count"] - discount * ((dishes["count"] > 0) + dishes["extra_tables"] / samples)
-        numerators = seated[np.unique(_bigram_keys(vocabulary, tokens), return_inverse=True)[1]]
+        customers = dishes["count"]
+        seated[dishes["place"]] = customers - discount * ((customers > 0) + dishes["extra_tables"] / samples)
+        backing_off, denominators, predicted = [], strength + words["count"], np.empty(len(tokens))
         for sample, root in enumerate(self.roots):
-            tables, servings, root_tables = (words[name][:, sample] for name in _SAMPLED)
+            tables, servings, root_tables = (words[name] for name in _sampled(sample))
             in_root = servings - discount * root_tables + root.new_table_weight(self.sampler)
-            parent = in_root / (strength + root.customers)
-            numerators += ((strength + discount * tables) / samples).take(contexts) * parent.take(tokens)
-        predicted = np.log10(numerators / (strength + words["count"]).take(contexts))
+            backing_off.append(((strength + discount * tables) / samples, in_root / (strength + root.customers)))
+        for rows in _pieces(len(tokens)):
+            context, word, numerators = np.intp(contexts[rows]), np.intp(tokens[rows]), seated.take(bigrams[rows])
+            for opening, parent in backing_off:
+                numerators += opening.take(context) * parent.take(word)
+            predicted[rows] = np.log10(numerators / denominators.take(context))
         unigram = np.log10(words["count"] + 1) - math.log10(self.roots[0].tokens + self.roots[0].words + 1)
 
         firsts = bounds_of(texts["length"])[:-1]
         yield pa.record_batch(
             {
-                "doc_id": pa.array(texts["doc_id"].copy(), mask=texts["has_no_id"].copy()),
-                "n_tokens": texts["length"].copy(),
+                "doc_id": pa.array(texts["doc_id"], mask=texts["has_no_id"]),
+                "n_tokens": texts["length"],
                 "n_known": np.add.reduceat((words["count"] > 0)[tokens], firsts, dtype=np.int64),
                 "unigram_log10": np.add.reduceat(unigram[tokens], firsts),
                 "log10_probability": np.add.reduceat(predicted, firsts),

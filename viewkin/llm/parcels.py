@@ -3,9 +3,10 @@
 Some operators have a record for every few bytes of text. As Spark rows these would outweigh the
 corpus several times, so all records that a task has for one hash block travel as one compressed row,
 a parcel. Spark still partitions, shuffles, stores and retries them. The number of blocks grows with
-the corpus, so the size of a block does not.
+the corpus, so the size of a block does not. Records come as one array, or as `Columns`.
 """
 
+import math
 import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -15,10 +16,11 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewkin.llm.arrays import run_starts
+from viewkin.llm.columns import Columns, pack_columns, taken, unpack_columns
 from viewkin.session import task_count
 
 PARCELS = "kind string, block int, data binary, sums array<bigint>"
@@ -29,6 +31,11 @@ _ARROW_PARCELS = pa.schema(
 # A task addresses at most this many parcels, so they stay large however many blocks there are.
 FAN_OUT = 1024
 
+# Parquet options for packed data, which is compressed already, never repeats and is never searched by value.
+AS_PACKED = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.column.statistics.enabled": "false"}
+
+Table = np.ndarray | Columns
+
 
 def records(**columns: np.ndarray | int) -> np.ndarray:
     """A structured array. The first column gives the length; a matrix becomes a field of vectors."""
@@ -39,35 +46,57 @@ def records(**columns: np.ndarray | int) -> np.ndarray:
     return table
 
 
-def pack(table: np.ndarray) -> bytes:
-    """Serialise an array. Bytes of the same significance are put together, where most of them compress away."""
+def pack(table: Table) -> bytes:
+    """Serialise records. Bytes of the same significance are put together, where most of them compress away."""
+    if isinstance(table, dict):
+        return pickle.dumps(next(pack_columns(table)))
     planes = np.ascontiguousarray(table).view(np.uint8).reshape(len(table), table.itemsize).T.ravel()
     return pickle.dumps((table.dtype, len(table), pa.compress(planes, "zstd", asbytes=True)))
 
 
-def unpack(data: bytes) -> np.ndarray:
-    dtype, count, compressed = pickle.loads(data)
+def unpack(*data: bytes | pa.Buffer) -> Table:
+    """The records of some parcels of one kind, end to end."""
+    parts = [pickle.loads(parcel) for parcel in data]
+    if isinstance(parts[0][0], np.dtype):
+        return np.concatenate([_unpack_array(*part) for part in parts])
+    return unpack_columns(parts)
+
+
+def _unpack_array(dtype: np.dtype, count: int, compressed: bytes) -> np.ndarray:
     planes = np.frombuffer(pa.decompress(compressed, count * dtype.itemsize, "zstd", asbytes=True), np.uint8)
     return planes.reshape(dtype.itemsize, count).T.copy().reshape(-1).view(dtype)
 
 
-def keep(kind: str, block: int, table: np.ndarray, sums: Sequence[int] | None = None) -> pa.RecordBatch:
+def keep(kind: str, block: int, table: Table, sums: Sequence[int] | None = None) -> pa.RecordBatch:
     """One parcel for a later step of the same block, with any figures that Spark is to add up over all blocks."""
     return pa.record_batch([[kind], [block], [pack(table)], [sums]], _ARROW_PARCELS)
 
 
-def send(kind: str, table: np.ndarray, fan_out: int) -> pa.RecordBatch:
+def send(kind: str, table: Table, fan_out: int) -> pa.RecordBatch:
     """Parcels that start each record on its way to the block in its field `to`. `Blocks.delivered` completes it."""
-    addresses = table["to"] % fan_out
+    to = table["to"]
     # NumPy sorts short integers by radix, which is many times faster.
-    order = np.argsort(addresses.astype(np.min_scalar_type(fan_out)), kind="stable")
-    firsts = run_starts(addresses[order])
-    data = [pack(table.take(rows)) for rows in np.split(order, firsts)[1:]]
-    return pa.record_batch([[kind] * len(data), addresses[order[firsts]], data, [None] * len(data)], _ARROW_PARCELS)
+    addresses = (to if to.max(initial=0) < fan_out else to % fan_out).astype(np.min_scalar_type(fan_out))
+    if (addresses[1:] < addresses[:-1]).any():
+        order = np.argsort(addresses, kind="stable")
+        addresses, table = addresses.take(order), taken(table, order) if isinstance(table, dict) else table.take(order)
+    firsts = run_starts(addresses)
+    if isinstance(table, dict):
+        data = [pickle.dumps(part) for part in pack_columns(table, firsts.tolist())]
+    else:
+        data = [pack(part) for part in np.split(table, firsts)[1:]]
+    return pa.record_batch([[kind] * len(data), np.int32(addresses[firsts]), data, [None] * len(data)], _ARROW_PARCELS)
+
+
+def by_kind(parcels: DataFrame, *kinds: str) -> DataFrame:
+    """Parcels with a column for each kind. Once they are written, `of_kind` reads one kind without the others."""
+    columns = {kind: F.when(F.col("kind") == kind, F.col("data")) for kind in kinds}
+    return parcels.withColumns(columns).drop("kind", "data")
 
 
-def of_kind(parcels: DataFrame, *kinds: str) -> DataFrame:
-    return parcels.where(F.col("kind").isin(*kinds))
+def of_kind(stored: DataFrame, *kinds: str) -> DataFrame:
+    """The parcels in some columns of a table that is laid out `by_kind`."""
+    return stored.unpivot("block", list(kinds), "kind", "data").where(F.col("data").isNotNull())
 
 
 @dataclass(frozen=True)
@@ -85,16 +114,20 @@ class Blocks:
         return ((hashes >> 32) * self.count >> 32).astype(np.int32)
 
 
-def delivered(
-    blocks: Blocks, parcels: DataFrame, combine: Callable[[np.ndarray], np.ndarray] | None = None
-) -> DataFrame:
+def tasks_of(spark: SparkSession, blocks: Blocks, per_task: int) -> int:
+    """Tasks that take `per_task` blocks each, as far as that leaves no core idle."""
+    wanted = max(math.ceil(blocks.count / per_task), spark.sparkContext.defaultParallelism)
+    return min(blocks.count, task_count(spark), wanted)
+
+
+def delivered(blocks: Blocks, parcels: DataFrame, combine: Callable[[Table], Table] | None = None) -> DataFrame:
     """Address sent parcels to their final blocks.
 
     Beyond `fan_out` blocks that takes further shuffles. At each, `combine` may merge records, so
     that a key which occurs everywhere is reduced in a tree and not in one task.
     """
 
-    def forward(fan_out: int, _: int, **tables: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def forward(fan_out: int, _: int, **tables: Table) -> Iterator[pa.RecordBatch]:
         return (send(kind, combine(table) if combine else table, fan_out) for kind, table in tables.items())
 
     reached = blocks.fan_out
@@ -106,20 +139,27 @@ def delivered(
 
 
 def per_block(
-    blocks: Blocks, step: Callable[..., Iterable[pa.RecordBatch]], *inputs: DataFrame, schema: str = PARCELS
+    blocks: Blocks,
+    step: Callable[..., Iterable[pa.RecordBatch]],
+    *inputs: DataFrame,
+    schema: str = PARCELS,
+    per_task: int = 1,
 ) -> DataFrame:
-    """Call `step(block, kind=records, ...)` for every block that has parcels, one block at a time."""
+    """Call `step(block, kind=records, ...)` for every block that has parcels, one block at a time.
+
+    Where a block is less work than starting a task, `per_task` blocks should share one.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns))
         for block, parcels in groupby(rows, lambda row: row[0].as_py()):
             parts = defaultdict(list)
             for _, kind, data in parcels:
-                parts[kind.as_py()].append(unpack(data.as_py()))
-            yield from step(block, **{kind: np.concatenate(parts.pop(kind)) for kind in list(parts)})
+                parts[kind.as_py()].append(data.as_buffer())
+            yield from step(block, **{kind: unpack(*parts.pop(kind)) for kind in list(parts)})
 
     together = reduce(lambda a, b: a.union(b), (parcels.select("block", "kind", "data") for parcels in inputs))
-    tasks = min(blocks.count, task_count(together.sparkSession))
+    tasks = tasks_of(together.sparkSession, blocks, per_task)
     # With its input in a fixed order, a task that runs again sends the very same parcels.
     in_order = together.repartitionById(tasks, "block").sortWithinPartitions("block", "kind", "data")
     return in_order.mapInArrow(run, schema)

@@ -5,6 +5,8 @@ S(c, t) × weight^t. S are the generalised Stirling numbers of the discount (Teh
 of a new table depends on the rest of the restaurant and on the dish's probability in its parent.
 """
 
+from functools import lru_cache
+
 import numpy as np
 
 # Up to this many customers the tables are drawn from the exact distribution.
@@ -24,15 +26,26 @@ def log_stirling_numbers(discount: float, customers: int) -> np.ndarray:
     return table
 
 
+@lru_cache(maxsize=4)
+def _stirling_by_tables(discount: float) -> np.ndarray:
+    return log_stirling_numbers(discount, EXACT_CUSTOMERS).T.copy()
+
+
 def draw_tables(customers: np.ndarray, weights: np.ndarray, discount: float, dice: np.random.Generator) -> np.ndarray:
     """Seat the customers of each dish anew, all at once, and return the number of its tables."""
     tables = np.ones(len(customers), np.int64)
-    stirling = log_stirling_numbers(discount, EXACT_CUSTOMERS)
+    stirling, waiting = _stirling_by_tables(discount), np.flatnonzero(customers > 1)
     for most in 2 ** np.arange(1, EXACT_CUSTOMERS.bit_length()):
-        dishes = np.flatnonzero((customers > most // 2) & (customers <= most))
+        fits = customers.take(waiting) <= most
+        dishes, waiting = waiting.compress(fits), waiting.compress(~fits)
         for some in np.array_split(dishes, len(dishes) * most // _WEIGHTS_AT_ONCE + 1):
-            odds = stirling[customers[some] - 1, :most].T + np.outer(np.arange(most), np.log(weights[some]))
-            cumulative = np.exp(odds - odds.max(axis=0)).cumsum(axis=0)
+            odds = stirling[:most].take(customers[some] - 1, axis=1)
+            odds += np.outer(np.arange(most, dtype=float), np.log(weights[some]))
+            odds -= odds.max(axis=0)
+            cumulative = np.exp(odds, out=odds)
+            # Adding whole rows is much faster than a `cumsum` down each short column.
+            for above, row in zip(cumulative, cumulative[1:]):
+                row += above
             tables[some] += (cumulative < cumulative[-1] * dice.random(len(some))).sum(axis=0)
     crowds = customers > EXACT_CUSTOMERS
     tables[crowds] += _further_tables(customers[crowds] - 1, weights[crowds], discount, dice)

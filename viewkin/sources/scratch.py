@@ -132,12 +132,12 @@ class Measured:
         return Measured(self.df.unionByName(other.df), self.rows + other.rows, self.bytes + other.bytes, {})
 
 
-def measure(rows: DataFrame, **totals: str) -> Measured:
-    """Materialize `rows` and, in the same pass, take their size and the SQL aggregates in `totals`."""
+def measure(rows: DataFrame, options: Mapping[str, str] | None = None, /, **totals: str) -> Measured:
+    """Materialize `rows` with any writer `options` and, in the same pass, take their size and the SQL `totals`."""
     metrics = {"_rows": "count(*)", "_bytes": f"coalesce(sum({_struct_bytes(rows.schema)}), 0)", **totals}
     observation = Observation()
     columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in metrics.items()]
-    written = materialize(rows.observe(observation, *columns))
+    written = materialize(rows.observe(observation, *columns), **(options or {}))
     seen = observation.get
     return Measured(written, seen["_rows"], seen["_bytes"], {name: seen[name] for name in totals})
 
